@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +36,13 @@ def weekday_shares(daily_mentions: DataFrame, min_mentions: int = MIN_MENTIONS)
 def with_profiles(shares: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Add ``profile``, the symbol's k-means cluster by its ``weekday_shares``."""
     shares = materialize(shares)
-    if shares.isEmpty():
+    # Spark's k-means fails if asked for more clusters than there are distinct points.
+    clusters = shares.select("weekday_shares").distinct().limit(profiles).count()
+    if clusters < 2:
         return shares.withColumn("profile", F.lit(0))
-    k_means = KMeans(
-        featuresCol="weekday_shares",
-        predictionCol="profile",
-        k=profiles,
-        seed=_SEED,
-        maxIter=_MAX_ITERATIONS,
-    )
-    return k_means.fit(shares).transform(shares)
+    points = shares.withColumn("features", array_to_vector(F.col("weekday_shares")))
+    k_means = KMeans(predictionCol="profile", k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS)
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def profile_means(profiled: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ TONES = (-1, 0, 1)
 
 # Hashing keeps the model's size fixed, however large the vocabulary grows.
 _HASHED_TERMS = 1 << 16
-_REGULARISATION = 0.02
 _MAX_ITERATIONS = 20
 
 _NEGATION = r"\A(?:no|not|never|neither|nor|cannot|hardly|without|.*n't)\z"

@@ -15,19 +15,31 @@ COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("is_small", [True, False])
-def test_a_lookup_joins_like_a_plain_join(spark, how, is_small):
+@pytest.mark.parametrize("size", [100, 12 << 20, 1 << 40])
+def test_a_lookup_of_any_size_joins_like_a_plain_join(spark, how, size):
     facts = frame(spark, "key string, n long", [(k, n) for n, k in enumerate([*"aaaaabc", None])])
     rows = frame(spark, "key string, value long", [("a", 1), ("b", 2), ("b", 3), (None, 4)])
-    assert_same_rows(Lookup(rows, is_small).join_to(facts, "key", how), facts.join(rows, "key", how))
+    assert_same_rows(Lookup(rows, size).join_to(facts, "key", how), facts.join(rows, "key", how))
 
 
-def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark):
-    facts = spark.range(8_000).withColumn("key", F.concat(F.lit("k"), F.col("id") % 1))
-    lookup = Lookup(frame(spark, "key string", [("k0",)]), is_small=False)
+def largest_task_of_a_hot_join(spark, size):
+    facts = spark.range(0, 80_000, 1, 16).withColumn("key", F.col("id") % 1)
+    joined = Lookup(spark.range(100).toDF("key").distinct(), size).join_to(facts, "key")
     with session_setting(spark, COALESCING, "false"):
-        sizes = rows_of(lookup.join_to(facts, "key").groupBy(F.spark_partition_id()).count())
-    assert max(size for _, size in sizes) < 3_000
+        return max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count()))
+
+
+def test_salts_spread_a_hot_key_over_tasks(spark):
+    assert largest_task_of_a_hot_join(spark, 12 << 20) < 35_000
+
+
+def test_adaptive_execution_splits_a_hot_key_when_copies_are_too_costly(spark):
+    with (
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100"),
+        session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+    ):
+        assert largest_task_of_a_hot_join(spark, 1 << 40) < 10_000
 
 
 def test_a_lookup_is_measured_by_its_bytes(spark):

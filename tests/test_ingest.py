@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, at, frame, july, line, post, rows_of
+from tests.support import assert_same_rows, at, frame, july, line, post, rows_of, session_setting
 from tickertide import schemas
 from tickertide.jobs import ingest
 from tickertide.operators import feed
@@ -70,6 +70,18 @@ def test_the_last_valid_line_gives_the_whole_post(spark):
     assert_same_rows(latest, [(*last[:-1], at("2021-07-03"), 3)])
 
 
+def test_feed_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
+    files = {"a.jsonl": ["", "x"], "b.jsonl": [f"line {n}" for n in range(500)]}
+    (tmp_path / "landed").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "landed" / name).write_text("\n".join(lines))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        packed = ingest.pack_feed_files(spark, str(tmp_path / "landed"), str(tmp_path / "feed"))
+    in_order = [(name, text) for name, lines in files.items() for text in lines]
+    schemas.check_schema("post_feed", packed.schema, schemas.POST_FEED)
+    assert_same_rows(packed.drop("landed_at"), [(n, *row) for n, row in enumerate(in_order, 1)])
+
+
 def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path):
     same, edited, moved, beside = (post(n, f"2021-07-0{d}", "x") for n, d in enumerate((1, 2, 3, 2)))
     changes = [post(1, "2021-07-02", None), post(2, "2021-07-04", "x"), post(9, "2021-07-04", "y")]

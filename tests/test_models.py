@@ -49,6 +49,13 @@ def test_tone_model_learns_negation_and_ignores_later_ratings(spark, inputs_with
     assert rows[131][2] in (-1, 0, 1)
 
 
+@pytest.mark.parametrize("text", ["sales are good", None])
+def test_a_single_rating_is_enough_to_train_on(spark, inputs_with, text):
+    headlines = rated_headlines((text, -1, july(1), 1), ("other news", None, None, 1))
+    result = models.headline_tone_model(spark, inputs_with(headlines=headlines).folder)
+    assert_same_rows(result, [(0, "train", -1, -1), (1, "unrated", None, -1)])
+
+
 def test_learned_valences_follow_clear_ratings(spark, tables):
     counted = f"""
         SELECT token, count(*), avg(tone)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 from datetime import date
 from html import escape
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, july, page, read_rows, rows_of
+from tickertide.functions import markup
 from tickertide.functions.markup import parse_news_table
 from tickertide.functions.news import news_date, published_at
 from tickertide.plans import news
@@ -82,6 +85,19 @@ def test_rendered_rows_come_back_unchanged(rows, with_end_tags):
     assert parsed(html) == rows
 
 
+def test_taking_plain_rows_in_one_step_changes_nothing(monkeypatch):
+    choose = random.Random(3)
+    row = re.findall("<[^>]*>|[^<]+", "<tr> <td>s</td> <td><div><a>h</a> <span>w</span></div></td></tr>")
+    strays = [*row, "", "<table>", "</table>", "<th>", "<b>", "<!--", "-->", "<a x='>", "<tbody>"]
+    pages = [
+        NEWS + "".join(choose.choice(strays) if choose.random() < 0.08 else part for part in row * 4)
+        for _ in range(5_000)
+    ]
+    in_one_step = list(map(parsed, pages))
+    monkeypatch.setattr(markup, "_PLAIN_ROW", re.compile("(?!)"))
+    assert list(map(parsed, pages)) == in_one_step
+
+
 def test_news_dates(spark):
     valid = {
         "Jul-03-21": july(3),

@@ -46,6 +46,14 @@ def test_a_half_stored_load_is_completed_and_never_doubled(table, rows):
     assert_same_rows(table.read_without("load"), ROWS)
 
 
+def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(table, rows):
+    table.append(rows.limit(0))
+    finished_task = f"{table.current_path()}/_temporary/0/task_202107010000_0001_m_000000"
+    rows.write.partitionBy("run_date").parquet(finished_task)
+    table.append_once(rows, "load")
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_a_failed_replacement_leaves_the_old_rows(table, rows):
     table.replace(rows)
     failing = F.when(F.col("mention_count") == 3, F.raise_error("disk full")).otherwise("x")

@@ -26,7 +26,8 @@ def _decoded_feed(inputs: InputTables) -> DataFrame:
     """The feed, parsed once for all its uses. Only invalid lines keep their payload."""
     inputs.check("post_feed")
     payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    return materialize(feed.decode_lines(inputs["post_feed"]).withColumn("payload", payload))
+    decoded = feed.decode_lines(inputs.spread("post_feed"))
+    return materialize(decoded.withColumn("payload", payload))
 
 
 def _quarantine(inputs: InputTables, decoded: DataFrame, quarantine: str) -> DataFrame:
@@ -47,6 +48,11 @@ def _valid_posts(inputs: InputTables, quarantine: str) -> DataFrame:
     return feed.latest_versions(decoded)
 
 
+def pack_feed_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Pack the post archive's files of JSON lines into a Parquet feed table."""
+    return write_and_read(landed.read_feed_files(spark, source), target)
+
+
 def quarantine_feed_lines(inputs: InputTables, quarantine: str) -> DataFrame:
     """Write the feed lines that cannot be loaded, in folders by reason, and return them."""
     return _quarantine(inputs, _decoded_feed(inputs), quarantine)

@@ -17,7 +17,7 @@ MIN_RATED_HEADLINES = 5
 
 # Words get far more hash slots than they need, so that few share a weight, up to a fixed size.
 _SLOTS_PER_WORD = 32
-_MAX_SLOTS = 1 << 22
+_MAX_SLOTS = 1 << 20
 # The ridge penalty, as the number of headlines that it takes to earn half of an effect.
 _PRIOR_HEADLINES = 3
 _MAX_ITERATIONS = 25

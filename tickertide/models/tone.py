@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +19,12 @@ log = logging.getLogger(__name__)
 
 TONES = (-1, 0, 1)
 
-# Hashing keeps the model's size fixed, however large the vocabulary grows.
-_HASHED_TERMS = 1 << 16
+# The model has a weight for this many of the commonest terms, however large the archive grows.
+_VOCABULARY = 1 << 17
 _MAX_ITERATIONS = 20
 
+# A text without any letter is a word of its own, so that every headline has a term.
+_WORD = r"\p{L}+(?:'\p{L}+)?|\A\P{L}*\z"
 _NEGATION = r"\A(?:no|not|never|neither|nor|cannot|hardly|without|.*n't)\z"
 _NEGATION_REACH = 3
 
@@ -58,7 +60,7 @@ def _with_terms(headlines: DataFrame) -> DataFrame:
         "_contrast": F.array_position(words, CONTRAST_WORD),
     }
     return (
-        headlines.withColumn("_words", find_all(text, r"\p{L}+(?:'\p{L}+)?"))
+        headlines.withColumn("_words", find_all(text, _WORD))
         .withColumns(context)
         .select(*headlines.columns, F.transform(words, term).alias("terms"))
     )
@@ -69,7 +71,7 @@ def train_tone_model(rated: DataFrame) -> PipelineModel:
     label = (F.col("tone") - min(TONES)).cast("double").alias("label")
     examples = materialize(_with_terms(rated).select("terms", label))
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True),
         LogisticRegression(
             family="multinomial",
             regParam=1 / examples.count(),

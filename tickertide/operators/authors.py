@@ -39,38 +39,29 @@ def author_concentration(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
 def _posting_pace(posts: DataFrame) -> DataFrame:
     """Per author: posts, active days and the exact median gap between consecutive posts.
 
-    No task sorts all posts of an author. Gaps are first taken within each hour and tallied by
-    length, leaving one row for the hour's first post, whose gap then comes from the hour before.
-    The tally stays small, because gaps that add up to n take fewer than sqrt(2n) lengths.
+    No task sorts all posts of an author. Gaps are taken within each hour and tallied by length,
+    which leaves few rows, since gaps that add up to n have fewer than sqrt(2n) lengths. The first
+    post of each hour then gets its gap from the hour before.
     """
-    in_hour = Window.partitionBy("author", "hour").orderBy("micros")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    micros = F.col("micros")
-    hour_ends = F.struct(
-        micros.alias("first"), F.max(micros).over(whole_hour).alias("last"), F.col("day")
-    )
+    micros = F.unix_micros("created_at")
+    in_hour = Window.partitionBy("author", "hour").orderBy("created_at")
     tally = (
         posts.select("post_id", "author", "created_at")
         .distinct()
-        .select(
-            "author",
-            F.unix_micros("created_at").alias("micros"),
-            time_slot(F.col("created_at"), HOUR_SECONDS).alias("hour"),
-            utc_day(F.col("created_at")).alias("day"),
-        )
-        .withColumns({"gap": micros - F.lag(micros).over(in_hour), "ends": hour_ends})
-        .withColumn("ends", F.when(F.col("gap").isNull(), F.col("ends")))
-        .groupBy("author", "gap", "ends.first", "ends.last", "ends.day")
-        .agg(F.count("*").alias("posts"))
+        .withColumn("hour", time_slot(F.col("created_at"), HOUR_SECONDS))
+        .withColumn("gap", micros - F.lag(micros).over(in_hour))
+        .groupBy("author", "hour", "gap")
+        .agg(F.count("*").alias("posts"), F.max("created_at").alias("created_at"))
     )
-    hours = Window.partitionBy("author").orderBy("first")
-    gap = F.coalesce("gap", F.col("first") - F.lag("last").over(hours))
+    hours = Window.partitionBy("author").orderBy("hour")
+    last_before = F.max(micros).over(hours.rangeBetween(Window.unboundedPreceding, -1))
+    days = F.collect_set(utc_day(F.col("created_at")))
     return (
-        tally.withColumn("gap", gap)
+        tally.withColumn("gap", F.coalesce("gap", micros - last_before))
         .groupBy("author")
         .agg(
             F.sum("posts").alias("post_count"),
-            F.size(F.collect_set("day")).cast("long").alias("active_days"),
+            F.size(days).cast("long").alias("active_days"),
             (F.percentile("gap", 0.5, F.col("posts")) / SECOND_MICROS).alias("median_gap_seconds"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.operators.graph import connected_components
-from tickertide.operators.lookup import Lookup
+from tickertide.operators.lookup import Lookup, shuffle_partitions
 from tickertide.operators.mentions import SymbolMatcher
 from tickertide.workspace import materialize
 
@@ -42,12 +42,11 @@ def shared_posts(sets: DataFrame) -> DataFrame:
     """
     size, start = F.size("symbols"), F.col("start")
     starts = F.sequence(F.lit(1), size - 1, F.lit(_ANCHORS_PER_ROW))
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     portions = (
         sets.where(size >= 2)
         .withColumn("start", F.explode(starts))
         .select("posts", F.slice("symbols", start, size).alias("symbols"))
-        .repartition(partitions, "symbols")
+        .repartition(shuffle_partitions(sets.sparkSession), "symbols")
     )
     anchors = F.posexplode(F.slice("symbols", 1, _ANCHORS_PER_ROW)).alias("index", "symbol_a")
     return (

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SALTS = 16
-
 _FIELD_BYTES = 16
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
+# How much of a salted table's copies one task of the join may receive.
+_COPIED_BYTES_PER_TASK = 16 << 20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
@@ -22,41 +23,50 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of plain columns, uncompressed, against the broadcast limit."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of a table of plain columns, counted rather than estimated."""
     row_bytes = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    [(total,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (total or 0) <= broadcast_limit(rows.sparkSession)
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` with a broadcast hint if they fit, for joins on a key that cannot be hot."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if Lookup.measured(rows).is_small else rows
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join, together with the outcome of measuring it.
+    """The smaller side of a join, together with a measured bound on its size.
 
-    A small table is broadcast. A larger one is copied under ``SALTS`` salts and shuffled, which
-    spreads the rows of a hot key over as many tasks. Both sides of that join come straight from a
-    shuffle, so adaptive execution can split whatever partition is still too large.
+    A table within the broadcast limit is broadcast. A larger one is shuffled, and copied under as
+    many salts as its size affords, which spreads a hot key over as many tasks. Both sides of that
+    join come straight from a shuffle, so adaptive execution splits what is still too large.
     """
 
     rows: DataFrame
-    is_small: bool
+    size_bytes: int
 
     @classmethod
     def measured(cls, rows: DataFrame) -> Lookup:
         """Measure ``rows`` once. Materialize them first if they are costly to compute."""
-        return cls(rows, fits_broadcast(rows))
+        return cls(rows, measure_bytes(rows))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def with_rows(self, rows: DataFrame) -> Lookup:
         """Reuse the measurement for a table that is known to be no larger."""
-        return Lookup(rows, self.is_small)
+        return Lookup(rows, self.size_bytes)
 
     def renamed(self, *names: str) -> Lookup:
         """The same table under other column names."""
@@ -67,7 +77,9 @@ class Lookup:
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
+        tasks = shuffle_partitions(facts.sparkSession)
+        salts = max(2, tasks * _COPIED_BYTES_PER_TASK // max(self.size_bytes, _COPIED_BYTES_PER_TASK))
         # The salt is a function of the row, so a retried task sends each row where it went before.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -16,7 +16,7 @@ from tickertide.functions import titles
 from tickertide.operators.catalog import listed_symbols, with_listings
 from tickertide.operators.lookup import Lookup
 from tickertide.operators.posts import with_post_date
-from tickertide.operators.words import collect_removal_words, removal_words
+from tickertide.operators.words import collect_removal_words
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,7 @@ class TitleTokenizer:
     @classmethod
     def from_word_lists(cls, common_words: DataFrame, stop_words: DataFrame) -> TitleTokenizer:
         """A tokenizer that deletes the entries of two tables with a ``word`` column."""
-        words = collect_removal_words(removal_words(common_words, stop_words))
-        return cls(titles.removal_pattern(words))
+        return cls(titles.removal_pattern(collect_removal_words(common_words, stop_words)))
 
     def clean_title(self) -> Column:
         """The ``title`` column without the removal words."""
@@ -62,23 +61,30 @@ class SymbolMatcher:
     ) -> SymbolMatcher:
         """A matcher for a catalog and two word lists; it serves any number of post tables."""
         tokenizer = TitleTokenizer.from_word_lists(common_words, stop_words)
-        return cls(tokenizer, Lookup.measured(listed_symbols(assets)))
-
-    def mention_rows(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """Like ``mentions``, but repeated posts stay repeated. It keeps no state on a stream."""
-        return self.symbols.join_to(self._candidates(posts, carried), "symbol", "left_semi")
+        catalog = Lookup.measured(assets.select("symbol"))
+        return cls(tokenizer, catalog.with_rows(listed_symbols(assets)))
 
     def mentions(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """One row per ``post_id`` and ``symbol``, with ``mention_count`` and carried columns."""
-        if self.symbols.is_small:
-            return self.mention_rows(posts, *carried).distinct()
-        # Copies of a post share their salt, so they have to go before a shuffled join.
-        candidates = self._candidates(posts, carried).distinct()
-        return self.symbols.join_to(candidates, "symbol", "left_semi")
-
-    def _candidates(self, posts: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+        """One row per ``post_id`` and ``symbol``, with ``mention_count`` and carried columns.
+
+        On a stream, a carried column with a watermark lets the memory of old posts expire.
+        """
+        rows = self.mention_rows(posts, *carried)
+        return _without_copies(rows) if self.symbols.is_small else rows
+
+    def mention_rows(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """Like ``mentions``, but it may keep repeated posts where that saves a shuffle."""
         tokens = self.tokenizer.token_rows(posts, "post_id", *carried)
-        return tokens.withColumnsRenamed({"token": "symbol", "occurrences": "mention_count"})
+        rows = tokens.withColumnsRenamed({"token": "symbol", "occurrences": "mention_count"})
+        if not self.symbols.is_small:
+            # Copies of a post share their salt, so they have to go before a shuffled join.
+            rows = _without_copies(rows)
+        return self.symbols.join_to(rows, "symbol", "left_semi")
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    # A stream's saved state needs the keys in one order, on whichever side of the join this runs.
+    return rows.dropDuplicates(sorted(set(rows.columns) - {"mention_count"}))
 
 
 def total_mentions() -> Column:

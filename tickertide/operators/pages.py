@@ -23,15 +23,6 @@ def fetch_list(tickers: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> Data
     return tickers.select("ticker", F.concat(F.lit(url_prefix), "ticker").alias("url"))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give every core pages to parse if the scan has fewer splits than there are cores.
-
-    HTML compresses so well that one small split can hold much work. Large inputs stay in place.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
-
-
 def _fetch_summary(pages: DataFrame) -> DataFrame:
     """Per ticker: its fetches, its failures and the ``page_id`` of its latest success."""
     succeeded = is_success(F.col("status"))
@@ -59,7 +50,7 @@ def page_coverage(pages: DataFrame, tickers: DataFrame) -> DataFrame:
         return row["stamp"].isNotNull() & row["headline"].isNotNull()
 
     summary = materialize(tickers.join(_fetch_summary(pages), "ticker", "left"))
-    contents = spread(_pages_named_in(summary, pages)).select(
+    contents = _pages_named_in(summary, pages).select(
         page_ticker(F.col("page_key")).alias("ticker"),
         F.exists(news_table(F.col("html")), is_complete).alias("has_headlines"),
     )

@@ -35,7 +35,8 @@ class HeadlineScorer:
     def from_tables(cls, lexicon: DataFrame, modifier_words: DataFrame) -> Self:
         """A scorer for the lines of a lexicon and a table of boosters, dampeners and negators."""
         entries = lexicon_entries(lexicon).select(F.col("token").alias("word"), "valence")
-        return cls(Lookup.measured(entries), Lookup.measured(modifier_words.select("word", "kind")))
+        lines = Lookup.measured(lexicon.select("token", "valence"))
+        return cls(lines.with_rows(entries), Lookup.measured(modifier_words.select("word", "kind")))
 
     def scores(self, headlines: DataFrame, *keys: str) -> DataFrame:
         """The keys and ``compound`` of every headline; 0 for those without a known word."""

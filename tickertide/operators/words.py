@@ -23,12 +23,12 @@ def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _entries(common_words, stop_words).select("word").distinct()
 
 
-def collect_removal_words(words: DataFrame) -> list[str]:
-    """Fetch the ``removal_words`` to build a pattern from them, refusing an implausible list."""
-    rows = words.orderBy("word").limit(MAX_REMOVAL_WORDS + 1).collect()
+def collect_removal_words(common_words: DataFrame, stop_words: DataFrame) -> set[str]:
+    """Fetch the ``removal_words`` to build a pattern from them, refusing implausibly many."""
+    rows = _entries(common_words, stop_words).select("word").take(MAX_REMOVAL_WORDS + 1)
     if len(rows) > MAX_REMOVAL_WORDS:
-        raise ValueError(f"the word lists hold more than {MAX_REMOVAL_WORDS} distinct entries")
-    return [row.word for row in rows]
+        raise ValueError(f"the word lists hold more than {MAX_REMOVAL_WORDS} entries")
+    return {row.word for row in rows}
 
 
 def removal_word_report(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:

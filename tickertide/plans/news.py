@@ -23,17 +23,17 @@ def page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per tracked ticker, whether the crawl gave usable news and, if not, why."""
     inputs = InputTables(spark, folder)
     tickers = pages.tracked_tickers(inputs["mention_history"])
-    return pages.page_coverage(inputs["quote_pages"], tickers)
+    return pages.page_coverage(inputs.spread("quote_pages"), tickers)
 
 
 def news_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows of the news table of every successfully fetched page."""
-    return news.news_rows(InputTables(spark, folder)["quote_pages"])
+    return news.news_rows(InputTables(spark, folder).spread("quote_pages"))
 
 
 def dated_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The news rows as headlines, with each date carried down to the rows that show only a time."""
-    return news.page_headlines(InputTables(spark, folder)["quote_pages"])
+    return news.page_headlines(InputTables(spark, folder).spread("quote_pages"))
 
 
 def rejected_news_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -14,19 +14,19 @@ from tickertide.workspace import new_folder
 def headline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each headline's score from -1 to 1."""
     inputs = InputTables(spark, folder)
-    return inputs.scorer().scores(inputs["headlines"], "headline_id")
+    return inputs.scorer().scores(inputs.spread("headlines"), "headline_id")
 
 
 def headline_polarity_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each headline's negative, neutral and positive shares beside its score."""
     inputs = InputTables(spark, folder)
-    return inputs.scorer().score_records(inputs["headlines"], "headline_id", "ticker")
+    return inputs.scorer().score_records(inputs.spread("headlines"), "headline_id", "ticker")
 
 
 def headline_scores_full_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each headline's score under the complete rules, with idioms, "least" and "never so"."""
     inputs = InputTables(spark, folder)
-    return inputs.scorer(FullRuleScorer).scores(inputs["headlines"], "headline_id")
+    return inputs.scorer(FullRuleScorer).scores(inputs.spread("headlines"), "headline_id")
 
 
 def archive_daily_sentiment(
@@ -34,7 +34,7 @@ def archive_daily_sentiment(
 ) -> DataFrame:
     """Rescore the archive into daily sentiment, write it by ticker and day, and return it."""
     inputs = InputTables(spark, folder)
-    days = sentiment.archive_daily_sentiment(inputs["headlines"], inputs.scorer())
+    days = sentiment.archive_daily_sentiment(inputs.spread("headlines"), inputs.scorer())
     output = output or new_folder(spark, "sentiment")
     return write_and_read(days.orderBy(*sentiment.TICKER_DAY), output)
 
@@ -42,11 +42,11 @@ def archive_daily_sentiment(
 def weightiest_words(spark: SparkSession, folder: str) -> DataFrame:
     """The five lexicon words that weigh most in each ticker's headlines."""
     inputs = InputTables(spark, folder)
-    return sentiment.weightiest_words(inputs["headlines"], inputs["lexicon"])
+    return sentiment.weightiest_words(inputs.spread("headlines"), inputs["lexicon"])
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of each ticker's scores, which tells divided news from bland news."""
     inputs = InputTables(spark, folder)
-    scores = inputs.scorer().scores(inputs["headlines"], "headline_id", "ticker")
+    scores = inputs.scorer().scores(inputs.spread("headlines"), "headline_id", "ticker")
     return sketches.score_quantiles(scores)

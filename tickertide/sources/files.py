@@ -25,6 +25,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def size_bytes(self) -> int:
+        """The size of all files at or below this path."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def mark(self, name: str) -> None:
         """Create an empty file. Having no content, it is either there in full or not at all."""
         file_system, path = (self / name)._locate()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.functions.news import page_ticker
+from tickertide.operators.ranking import with_place
 
 ASSET_CSV_OPTIONS = {
     "header": "true",
@@ -76,13 +79,35 @@ def read_assets(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     return reader.load(path, file_format)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the post archive's JSON files, undecoded, as rows of ``post_feed``.
+
+    A file has landed when it was last modified. ``line_id`` follows the order of the files' paths
+    and of the lines within them, also where a large file is read by several tasks.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("payload"),
+    )
+    numbered = with_place(lines, [F.asc(name) for name in lines.columns[:3]])
+    return numbered.withColumnRenamed("place", "line_id").select(*schemas.POST_FEED.names)
+
+
 def page_file_name(page_id: Column, page_key: Column) -> Column:
     """The name under which a crawler lands a page, such as ``17-AMC_retry.html``."""
     return F.format_string("%s-%s.html", page_id, F.url_encode(page_key))
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file that is named by ``page_file_name``, with its whole text."""
+    """One row per UTF-8 file that is named by ``page_file_name``, with its whole text.
+
+    The rows can serve as ``quote_pages``: a file counts as a successful fetch at the time when it
+    was last modified.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
     page_key = F.url_decode(F.regexp_extract("path", _PAGE_FILE_NAME, 2))
     return files.select(
@@ -90,5 +115,6 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         page_key.alias("page_key"),
         page_ticker(page_key).alias("ticker"),
         F.col("modificationTime").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("status"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )

@@ -9,6 +9,7 @@ the storage's retention rules. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -95,7 +96,9 @@ class StoredTable:
         return copy.path if copy else None
 
     def _append(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self._writable_copy().path, mode="append")
+        # Under the default attempt id, the commit would also publish what a killed run left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).parquet(self._writable_copy().path, mode="append")
 
     def _read_with_loads(self) -> DataFrame:
         schema = extended(self.schema, **{_LOAD_ID: STRING})

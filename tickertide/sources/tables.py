@@ -10,10 +10,13 @@ from tickertide import schemas
 from tickertide.operators.mentions import SymbolMatcher, TitleTokenizer
 from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertide.operators.scoring import HeadlineScorer
+from tickertide.sources.files import Folder
 
 MENTION_INPUTS = ("submissions", "assets", "common_words", "stop_words")
 SENTIMENT_INPUTS = ("quote_pages", "lexicon", "modifier_words")
 
+_MIN_TASK_BYTES = 128 << 10
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -25,6 +28,19 @@ class InputTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self._path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows are costly to process, dealt out if its scan would leave cores idle.
+
+        Text compresses so well that one small split can hold much work. A table with enough splits
+        is not shuffled.
+        """
+        rows = self[name]
+        splits, cores = rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
+        if 2 * splits > cores:
+            return rows
+        tasks = min(cores, Folder(self.spark, self._path(name)).size_bytes() // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
+
     def check(self, *names: str) -> None:
         """Compare the files with the declared schemas, which would read a lost column as nulls."""
         for name in names:

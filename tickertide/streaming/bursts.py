@@ -48,9 +48,8 @@ class MentionBursts(StreamJob):
         """Extend, join and close bursts with the posts that landed since the last run."""
         on_time = posts.where(~is_late())
         clocked = on_time.withWatermark("retrieved_at", f"{LANDING_SLACK_SECONDS} seconds")
-        mentions = matcher.mention_rows(clocked, "created_at", "retrieved_at")
-        unseen = mentions.dropDuplicates(["retrieved_at", "post_id", "symbol"])
-        self._drain(bursts=self._into(unseen, self._store))
+        mentions = matcher.mentions(clocked, "created_at", "retrieved_at")
+        self._drain(bursts=self._into(mentions, self._store))
 
     def read(self) -> DataFrame:
         """All bursts with enough posts, open ones included."""

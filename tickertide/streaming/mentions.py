@@ -38,8 +38,7 @@ class IncrementalMentions(StreamJob):
             self.increments.append_once(as_daily_mentions(counts, assets), load_id)
 
         dated = posts.withColumn("run_date", utc_day(F.col("created_at")))
-        unseen = matcher.mention_rows(dated, "run_date").dropDuplicates(["post_id", "symbol"])
-        self._drain(counts=self._into(unseen, store))
+        self._drain(counts=self._into(matcher.mentions(dated, "run_date"), store))
 
     def read(self) -> DataFrame:
         """The mentions per listing and day, summed over all runs."""
@@ -74,8 +73,7 @@ class DailyMentions(StreamJob):
         """Take in the posts that landed since the last run and store the days that they close."""
         on_time = posts.where(~is_late()).withWatermark("created_at", _ON_TIME)
         counts = (
-            matcher.mention_rows(on_time.withColumn("day", F.window("created_at", "1 day")), "day")
-            .dropDuplicates(["day", "post_id", "symbol"])
+            matcher.mentions(on_time.withColumn("day", F.window("created_at", "1 day")), "day")
             .groupBy("day", "symbol")
             .agg(total_mentions())
             .withColumn("run_date", utc_day(F.col("day.start")))
@@ -113,8 +111,7 @@ class TrendingSymbols(StreamJob):
         is_ahead = F.col("created_at") > F.col("retrieved_at")
         clocked = on_time.where(~is_ahead).withWatermark("created_at", _ON_TIME)
         counts = (
-            matcher.mention_rows(clocked.unionByName(on_time.where(is_ahead)), "created_at")
-            .dropDuplicates(["created_at", "post_id", "symbol"])
+            matcher.mentions(clocked.unionByName(on_time.where(is_ahead)), "created_at")
             .groupBy(F.window("created_at", TRENDING_WINDOW, TRENDING_SLIDE), "symbol")
             .agg(F.count("*").alias("post_count"), total_mentions())
             .where(F.col("post_count") >= MIN_TRENDING_POSTS)

@@ -168,8 +168,9 @@ class Scorer:
                 value += math.copysign(0.733, value)
             for earlier, fade in zip(reversed(words[:index]), (1, 0.95, 0.9), strict=False):
                 step = math.copysign(0.293 * fade, value)
-                changed = {"booster": value + step, "dampener": value - step, "negator": value * -0.74}
-                value = changed.get(self.kinds.get(earlier), value)
+                kind = self.kinds.get(earlier)
+                value += {"booster": step, "dampener": -step}.get(kind, 0)
+                value *= -0.74 if kind == "negator" else 1
             if "but" in words and index != words.index("but"):
                 value *= 0.5 if index < words.index("but") else 1.5
             total += value

@@ -11,6 +11,7 @@ from tickertide.operators import ranking
 from tickertide.operators.lookup import Lookup, broadcast_limit
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+SKEW_THRESHOLD = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
@@ -35,7 +36,7 @@ def test_salts_spread_a_hot_key_over_tasks(spark):
 
 def test_adaptive_execution_splits_a_hot_key_when_copies_are_too_costly(spark):
     with (
-        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100"),
+        session_setting(spark, SKEW_THRESHOLD, "100"),
         session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100"),
         session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
     ):
@@ -50,7 +51,8 @@ def test_a_lookup_is_measured_by_its_bytes(spark):
 
 
 def test_places_run_through_all_partitions(spark):
-    rows = spark.range(5_000).withColumn("total", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1))
+    mostly_tied = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1)
+    rows = spark.range(5_000).withColumn("total", mostly_tied)
     with session_setting(spark, COALESCING, "false"):
         placed = ranking.with_place(rows, [F.desc("total"), F.asc("id")])
     assert placed.rdd.getNumPartitions() > 1

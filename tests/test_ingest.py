@@ -10,7 +10,7 @@ from tickertide import schemas
 from tickertide.jobs import ingest
 from tickertide.operators import feed
 from tickertide.sources import landed
-from tickertide.sources.stored import PostTable
+from tickertide.sources.stored import InvalidLineTable, PostTable
 
 VALID = '{"id": 1, "created_utc": 2}'
 
@@ -83,7 +83,8 @@ def test_feed_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path):
-    same, edited, moved, beside = (post(n, f"2021-07-0{d}", "x") for n, d in enumerate((1, 2, 3, 2)))
+    days = ["2021-07-01", "2021-07-02", "2021-07-03", "2021-07-02"]
+    same, edited, moved, beside = (post(n, day, "x") for n, day in enumerate(days))
     changes = [post(1, "2021-07-02", None), post(2, "2021-07-04", "x"), post(9, "2021-07-04", "y")]
     inputs = inputs_with(
         submissions=[same, same, edited, moved, beside],
@@ -97,14 +98,15 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path
     rows = zip([same, beside, *changes], kinds, strict=True)
     expected = [(*row[:-1], kind, row[1].date()) for row, kind in rows]
     for _ in range(2):
-        ingest.merge_post_feed(inputs, table, str(tmp_path / "quarantine"))
+        ingest.merge_post_feed(inputs, table, InvalidLineTable(spark, str(tmp_path / "invalid")))
         assert_same_rows(table.read(), expected)
     assert set(untouched.iterdir()) == files
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet"])
 def test_catalog_text_survives_every_format(spark, tmp_path, file_format):
-    names = [None, "", " padded ", 'A, "B" \\', "two\nlines", "cr\r\nlf", "Müll", "null", "\\N", "#1"]
+    names = [None, "", " padded ", 'A, "B" \\', "two\nlines", "cr\r\nlf"]
+    names += ["Müll", "null", "\\N", "#1"]
     assets = [(n, "AB ", name, None, "active", None) for n, name in enumerate(names)]
     writer = frame(spark, schemas.ASSETS, assets * 2).write
     source, target = str(tmp_path / "landed"), str(tmp_path / "catalog")
@@ -135,7 +137,7 @@ def test_word_files_are_trimmed_upper_cased_and_ordered(spark, tmp_path):
             ("THE", 1, 1, 5),
         ],
     )
-    with_defaults = rows_of(ingest.load_removal_words(spark, str(common), target))
+    with_defaults = rows_of(ingest.load_removal_words(spark, str(common), f"{target}-default"))
     assert ("DON'T", 0, 1) in [row[:3] for row in with_defaults]
 
 

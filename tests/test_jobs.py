@@ -13,7 +13,13 @@ from tickertide.jobs import mentions as mention_jobs
 from tickertide.jobs import sentiment as sentiment_jobs
 from tickertide.jobs.refresh import daily_refresh
 from tickertide.sources.files import ProgressLog
-from tickertide.sources.stored import MentionTable, SentimentTable, SightingTable, StoryArchive
+from tickertide.sources.stored import (
+    MentionTable,
+    RejectedRowTable,
+    SentimentTable,
+    SightingTable,
+    StoryArchive,
+)
 from tickertide.sources.tables import InputTables
 
 POSTS = [
@@ -31,9 +37,10 @@ AFTER_MIDNIGHT = {24: "AMC GME GME", 23: "AMC F GME", 21: "BB GME TSLA"}
 WHOLE_DAYS = AFTER_MIDNIGHT | {21: "BB GME TSLA GM"}
 
 GOOD, BAD = 0.4588, -0.4588
+LATEST_NEWS = [("Jul-23-21 09:00AM", "good"), ("08:00AM", "Q"), ("Today 1", "x")]
 PAGES = [
     page(1, "AMC", "2021-07-23", ("Jul-22-21 09:00AM", "bad")),
-    page(2, "AMC_2", "2021-07-24", ("Jul-23-21 09:00AM", "good"), ("08:00AM", "Q"), ("Today 1", "x")),
+    page(2, "AMC_2", "2021-07-24", *LATEST_NEWS),
     page(3, "AMC", "2021-07-25", ("Jul-23-21 09:00AM", "bad"), status=503),
     page(4, "GME", "2021-07-24", ("Jul-23-21 09:00AM", "good")),
     page(5, "GME", "2021-07-24"),
@@ -73,8 +80,8 @@ def progress(spark, tmp_path):
 
 
 @pytest.fixture
-def quarantine(tmp_path):
-    return str(tmp_path / "quarantine")
+def quarantine(spark, tmp_path):
+    return RejectedRowTable(spark, str(tmp_path / "quarantine"))
 
 
 def test_the_daily_job_appends_once_even_to_stored_days(spark, inputs, mentions):
@@ -118,7 +125,8 @@ def test_a_backfill_resumes_without_redoing_finished_days(inputs, mentions, prog
 
 
 def test_compaction_keeps_the_greatest_count_of_each_listing(spark, mentions):
-    stored = [("AMC", n, july(1), name, None) for n, name in [(3, None), (3, None), (5, None), (5, "")]]
+    counts = [(3, None), (3, None), (5, None), (5, "")]
+    stored = [("AMC", count, july(1), name, None) for count, name in counts]
     mentions.replace(frame(spark, schemas.DAILY_MENTIONS, stored))
     audit = mention_jobs.compact_mentions(mentions)
     assert_same_rows(audit, [(*stored[2], 3, 6), (*stored[3], 1, 0)])
@@ -135,7 +143,7 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(
     daily_refresh(inputs, mentions, sentiment, quarantine, progress, july(22))
     assert_same_rows(mentions.read(), stored_rows(AFTER_MIDNIGHT))
     assert_same_rows(sentiment.read(), [("AMC", july(23), GOOD / 2)])
-    assert_same_rows(spark.read.parquet(quarantine), [(2, 2, "AMC", "Today 1", "bad_date")])
+    assert_same_rows(quarantine.read(), [(2, 2, "AMC", "Today 1", "bad_date")])
 
 
 @pytest.mark.parametrize("table", ["lexicon", "assets"])
@@ -162,7 +170,8 @@ def test_an_upsert_keeps_the_days_that_left_the_pages(
     assert_same_rows(sentiment.read(), [row[:3] for row in expected])
 
 
-def test_sentiment_of_the_sample_pages(spark, tables, mentions, sentiment, quarantine, no_broadcasts):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_sentiment_of_the_sample_pages(spark, tables, mentions, sentiment, quarantine):
     inputs = InputTables(spark, tables)
     mentions.replace(inputs["mention_history"])
     sentiment_jobs.overwrite_daily_sentiment(inputs, mentions, sentiment, quarantine)

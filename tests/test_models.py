@@ -148,7 +148,7 @@ def test_related_symbols_are_named_together_in_later_posts(spark, tables):
         elif row["author"] not in (None, "[deleted]"):
             authors[row["symbol"]].add(row["author"])
     eligible = {symbol for symbol, names in authors.items() if len(names) >= 5}
-    together = {pair for named in later_posts.values() for pair in permutations(named & eligible, 2)}
+    together = {p for named in later_posts.values() for p in permutations(named & eligible, 2)}
     rows = sorted(rows_of(models.related_symbols(spark, tables)))
     pairs = {(symbol, related) for symbol, _, related, _ in rows}
     assert [row[:2] for row in rows] == [(s, n) for s in sorted(eligible) for n in range(1, 6)]
@@ -160,7 +160,8 @@ def test_related_symbols_are_named_together_in_later_posts(spark, tables):
 
 def test_a_shared_audience_outweighs_popularity(spark, inputs_with):
     titles = [(f"ape{n}", title) for n in range(8) for title in ("GME", "BB")]
-    titles += [(f"fan{n}", "TSLA") for n in range(20)] + [("[deleted]", "GME AMC"), (None, "AMC")] * 9
+    titles += [(f"fan{n}", "TSLA") for n in range(20)]
+    titles += [("[deleted]", "GME AMC"), (None, "AMC")] * 9
     posts = [post(n, "2021-07-01", title, author) for n, (author, title) in enumerate(titles)]
     result = models.related_symbols(spark, inputs_with(submissions=posts).folder)
     ranked = {"GME": ("BB", "TSLA"), "BB": ("GME", "TSLA"), "TSLA": ("BB", "GME")}
@@ -171,17 +172,22 @@ def test_a_shared_audience_outweighs_popularity(spark, inputs_with):
 
 
 def test_context_tells_the_stock_from_the_word(spark, inputs_with):
-    titles = ["bought $GME calls", "sold 10 AMC shares", "we YOLO in today", "is THE end near"] * 20
-    titles += ["bought $ALL calls", "we ALL in today", "sold 250 F shares", None]
-    posts = [post(n, "2021-07-01", title) for n, title in enumerate(titles)] * 2
-    result = models.ticker_sense_model(spark, inputs_with(submissions=posts).folder)
-    assert_same_rows(
-        result.select("post_id", "token", "is_stock"),
-        [(80, "ALL", True), (81, "ALL", False), (82, "F", True)],
-    )
-
-
-def test_sense_model_is_right_on_held_out_posts(spark, tables, caplog):
+    # Title, whether its symbol means the stock, and how often it is posted. GM is on no word list.
+    cases = [
+        ("sold 10 GME shares", True, 200),
+        ("sold 25 ALL shares", True, 10),
+        ("we are ALL in", False, 30),
+        ("we are $ALL in", True, 1),
+        ("sold 7 GM shares", True, 10),
+        ("a hearty GM everyone", False, 30),
+    ]
+    rows = list(enumerate(case for case in cases for _ in range(case[2])))
+    posts = [post(n, "2021-07-01", case[0]) for n, case in rows] + [post(-1, "2021-07-01", None)]
+    result = models.ticker_sense_model(spark, inputs_with(submissions=posts * 2).folder)
+    assert_same_rows(result.select("post_id", "is_stock"), [(n, case[1]) for n, case in rows])
+
+
+def test_sense_model_recognises_the_listed_words_without_learning_from_them(spark, tables, caplog):
     with caplog.at_level("INFO", logger="tickertide"):
         models.ticker_sense_model(spark, tables)
     assert caplog.records[-1].args[0] > 0.9

@@ -41,7 +41,7 @@ MARKUP = {
     "entities": (f"{NEWS}<tr><td> s&nbsp;<td><a>&amp;lt; &#x27;</a>", [(" s\xa0", "&lt; '")]),
     "split entity": (f"{NEWS}<tr><td>s<td><a>&am<b></b>p;</a>", [("s", "&amp;")]),
     "nested tags": (f"{NEWS}<tr><td>s<td><a>a<b>b</b><!--x--><br>c</a><a>d</a>", [("s", "abc")]),
-    "omitted ends": (f"{NEWS}<tr><td>1<td><a>a<tr><td>2<td><a>b</table>c", [("1", "a"), ("2", "b")]),
+    "no end tags": (f"{NEWS}<tr><td>1<td><a>a<tr><td>2<td><a>b</table>c", [("1", "a"), ("2", "b")]),
     "link ends link": (f"{NEWS}<tr><td>s<td><a>h<a>more</a>", [("s", "h")]),
     "block ends link": (f"{NEWS}<tr><td>s<td><div><a>h</div>wire", [("s", "h")]),
     "stray end tag": (f"<div>{NEWS}<tr><td>s</div>t</td><td><a>h</a>", [("st", "h")]),
@@ -87,10 +87,11 @@ def test_rendered_rows_come_back_unchanged(rows, with_end_tags):
 
 def test_taking_plain_rows_in_one_step_changes_nothing(monkeypatch):
     choose = random.Random(3)
-    row = re.findall("<[^>]*>|[^<]+", "<tr> <td>s</td> <td><div><a>h</a> <span>w</span></div></td></tr>")
+    plain = "<tr> <td>s</td> <td><div><a>h</a> <span>w</span></div></td></tr>"
+    row = re.findall("<[^>]*>|[^<]+", plain)
     strays = [*row, "", "<table>", "</table>", "<th>", "<b>", "<!--", "-->", "<a x='>", "<tbody>"]
     pages = [
-        NEWS + "".join(choose.choice(strays) if choose.random() < 0.08 else part for part in row * 4)
+        NEWS + "".join(choose.choice(strays) if choose.random() < 0.08 else p for p in row * 4)
         for _ in range(5_000)
     ]
     in_one_step = list(map(parsed, pages))
@@ -106,8 +107,8 @@ def test_news_dates(spark):
         "Feb-29-20": date(2020, 2, 29),
         "Dec-31-99": date(2099, 12, 31),
     }
-    invalid = "Feb-29-21 Sep-31-21 Jul-3-21 Jul-03-2021 Foo-03-21 2021-7-3 2021-13-01 0000-01-01 Today"
-    expected = valid | dict.fromkeys([*invalid.split(), "", None])
+    invalid = "Feb-29-21 Sep-31-21 Jul-3-21 Jul-03-2021 Foo-03-21 2021-7-3 2021-13-01 0000-01-01"
+    expected = valid | dict.fromkeys([*invalid.split(), "Today", "", None])
     texts = frame(spark, "text string", [(text,) for text in expected])
     assert dict(rows_of(texts.select("text", news_date(F.col("text"))))) == expected
 
@@ -115,7 +116,8 @@ def test_news_dates(spark):
 def test_clock_times(spark):
     valid = {"12:00AM": "00:00", "12:59PM": "12:59", "01:05AM": "01:05", "11:59PM": "23:59"}
     expected = {clock: at(f"2021-07-03 {time}") for clock, time in valid.items()}
-    expected |= dict.fromkeys(["00:10AM", "13:00PM", "9:05PM", "09:60PM", "09:05pm", "09:05PM\n", None])
+    invalid = ["00:10AM", "13:00PM", "9:05PM", "09:60PM", "09:05pm", "09:05PM\n", None]
+    expected |= dict.fromkeys(invalid)
     clocks = frame(spark, "clock string", [(clock,) for clock in expected])
     found = clocks.select("clock", published_at(F.lit(july(3)), F.col("clock")))
     assert dict(rows_of(found)) == expected
@@ -155,7 +157,7 @@ def test_dates_are_carried_down_within_a_page_and_only_by_usable_rows(spark, inp
 def test_news_rows_of_the_sample_pages(spark, tables, sample_pages):
     assert_same_rows(
         news.news_rows(spark, tables),
-        [(p.page_id, n, p.ticker, *row) for p in sample_pages for n, row in enumerate(p.rows or [])],
+        [(p.page_id, n, p.ticker, *r) for p in sample_pages for n, r in enumerate(p.rows or [])],
     )
 
 

@@ -13,7 +13,7 @@ HISTORY = [
     ("AMC", 1, july(23), None, "NYSE"),
     ("AMC", 1, july(23), None, "NYSE"),
     ("AMC", 2, july(24), "", "NYSE"),
-    ("F", 1, july(24), "Motors", None),
+    ("F", 1, july(24), "Cars", None),
     ("BB", 9, july(22), "Phones", "NYSE"),
 ]
 
@@ -26,7 +26,7 @@ def folder(inputs_with):
 def test_leaderboard_and_cloud(spark, folder):
     assert_same_rows(
         dashboard.leaderboard(spark, folder).select("place", "symbol", "name", "submission_count"),
-        [(1, "GME", "100% Games", 3), (2, "AMC", "", 2), (3, "AMC", None, 2), (4, "F", "Motors", 1)],
+        [(1, "GME", "100% Games", 3), (2, "AMC", "", 2), (3, "AMC", None, 2), (4, "F", "Cars", 1)],
     )
     weights = dashboard.word_cloud(spark, folder).select("weight")
     assert_same_rows(weights, [(8.0,), (17 / 3,), (17 / 3,), (10 / 3,)])
@@ -44,7 +44,9 @@ def test_pages_search_literally_and_sort_either_way(spark, folder):
 
 
 # The injection attempts are made up for the test.
-@pytest.mark.parametrize("text", ["2021-07-23' OR '1'='1", "2021-02-30", "20210723", "2021-07-23\n"])
+@pytest.mark.parametrize(
+    "text", ["2021-07-23' OR '1'='1", "2021-02-30", "20210723", "2021-07-23\n"]
+)
 def test_a_start_that_is_no_date_is_refused(spark, folder, text):
     with pytest.raises(ValueError):
         dashboard.mentions_since(spark, folder, text)
@@ -84,8 +86,9 @@ def test_median_gaps_span_hours_days_ties_and_fractions(spark, inputs_with):
 def test_the_hours_around_a_headline_include_their_start_only(spark, inputs_with):
     midnight = at("2021-07-02")
     offsets = [-3600.5, -3600, -0.5, 0, 1, 3599.5, 3600]
+    posts = [post(n, midnight + timedelta(seconds=s), "AMC AMC") for n, s in enumerate(offsets)]
     folder = inputs_with(
-        submissions=[post(n, midnight + timedelta(seconds=s), "AMC AMC") for n, s in enumerate(offsets)],
+        submissions=posts,
         headlines=[(n, t, july(2), "12:00AM", None, None) for n, t in enumerate(["AMC", "amc"])],
     ).folder
     assert_same_rows(

@@ -19,8 +19,9 @@ def folder(request, spark, tables, tmp_path_factory):
     if request.param == "sample":
         return tables
     rare_tokens = islice(map("".join, product(ascii_uppercase, repeat=5)), 60_000)
+    days = ["2021-07-01", "2021-07-07", "2021-07-13"]
     posts = [
-        post(n, f"2021-07-{1 + n % 3 * 6:02d}", f"AMC {token}", f"u{n % 25_000}", delay=n * 7 % 9_000 - 50)
+        post(n, days[n % 3], f"AMC {token}", f"u{n % 25_000}", delay=n * 7 % 9_000 - 50)
         for n, token in enumerate(rare_tokens)
     ]
     posts += [post(-n, "2021-07-01", "MOON BB", author="") for n in range(1, 300)] * 2

@@ -48,7 +48,7 @@ def folder(tmp_path):
     return str(tmp_path / "stream")
 
 
-def test_every_post_counts_once_however_late_or_often_it_lands(spark, folder, land, inputs, matcher):
+def test_a_post_counts_once_however_late_or_often_it_lands(spark, folder, land, inputs, matcher):
     job = IncrementalMentions(spark, folder)
     first = post(1, "2021-07-20", "GME GME")
     with stop_after(job.increments, "append_once"):
@@ -79,7 +79,7 @@ def test_windows_fill_across_runs_despite_a_post_from_the_future(spark, folder,
     first = [post(1, "2021-07-01 10:00", "GME GME"), post(2, "2021-07-01 10:30", "GME")]
     ahead = [post(n, "2021-07-09 00:00", "BB", delay=-653_400) for n in (7, 8, 9)]
     job.run(land("submissions", *first, *ahead), matcher)
-    more = [post(3, "2021-07-01 10:20", "GME", delay=900), post(4, "2021-07-01 10:20", "GME", delay=3600)]
+    more = [post(n, "2021-07-01 10:20", "GME", delay=delay) for n, delay in ((3, 900), (4, 3600))]
     posts = land("submissions", first[1], *more)
     with stop_after(job.windows, "upsert"):
         job.run(posts, matcher)
@@ -138,10 +138,11 @@ def test_an_older_page_never_replaces_a_newer_one(spark, folder, land, inputs):
     newer = page(1, "AMC", "2021-07-24", ("Jul-23-21 09:00AM", "good"), ("08:00AM", "plain"))
     with stop_after(job.days, "upsert"):
         job.run(land("quote_pages", newer), scorer)
-    older = page(2, "AMC_2", "2021-07-23", ("Jul-23-21 07:00AM", "bad"), ("Jul-22-21 07:00AM", "bad"))
+    older = page(2, "AMC_2", "2021-07-23", *((f"Jul-{day}-21 07:00AM", "bad") for day in (23, 22)))
     failed = page(3, "AMC", "2021-07-25", ("Jul-23-21 09:00AM", "bad"), status=None)
     job.run(land("quote_pages", older, failed), scorer)
-    assert_same_rows(job.read(), [("AMC", july(23), 1, 2, 0.2294), ("AMC", july(22), 2, 1, -0.4588)])
+    expected = [("AMC", july(23), 1, 2, 0.2294), ("AMC", july(22), 2, 1, -0.4588)]
+    assert_same_rows(job.read(), expected)
 
 
 def test_no_match_is_lost_whichever_side_lands_first(spark, folder, land, matcher):

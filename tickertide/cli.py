@@ -22,7 +22,7 @@ from tickertide.jobs import sentiment as sentiment_jobs
 from tickertide.plans import dashboard, feed, forum, history, mentions, models, news, sentiment
 from tickertide.session import build_session
 from tickertide.sources.database import Database
-from tickertide.sources.files import ProgressLog
+from tickertide.sources.files import Folder
 from tickertide.sources.stored import StoredTable
 from tickertide.sources.tables import InputTables
 
@@ -120,7 +120,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     value = getattr(options, parameter.name)
     if kind is Database:
         return Database.from_settings_file(spark, value)
-    if inspect.isclass(kind) and issubclass(kind, (InputTables, StoredTable, ProgressLog)):
+    if inspect.isclass(kind) and issubclass(kind, (InputTables, StoredTable, Folder)):
         return kind(spark, value)
     return value
 

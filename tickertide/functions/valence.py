@@ -55,7 +55,7 @@ def punctuation_gain(headline: Column) -> Column:
 
 def degree_gain(kind: Column) -> Column:
     """The magnitude that a booster adds or a dampener takes away; 0 for other words."""
-    return F.when(kind == "booster", DEGREE_GAIN).when(kind == "dampener", -DEGREE_GAIN).otherwise(0)
+    return F.when(kind == "booster", 1).when(kind == "dampener", -1).otherwise(0) * DEGREE_GAIN
 
 
 def contrast_factor(position: Column, contrast_position: Column) -> Column:

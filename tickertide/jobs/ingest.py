@@ -1,4 +1,4 @@
-"""The jobs that load landed files into typed tables."""
+"""The jobs that load landed files into typed tables. A ``target`` path must be a new folder."""
 
 from __future__ import annotations
 
@@ -15,52 +15,43 @@ from tickertide.operators.lookup import broadcast_if_small
 from tickertide.operators.posts import with_post_date
 from tickertide.operators.words import lexicon_entries, removal_word_report
 from tickertide.sources import landed
-from tickertide.sources.stored import FeedPostTable, PostTable, write_and_read
+from tickertide.sources.files import write_and_read
+from tickertide.sources.stored import FeedPostTable, InvalidLineTable, PostTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def _decoded_feed(inputs: InputTables) -> DataFrame:
-    """The feed, parsed once for all its uses. Only invalid lines keep their payload."""
-    inputs.check("post_feed")
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    decoded = feed.decode_lines(inputs.spread("post_feed"))
-    return materialize(decoded.withColumn("payload", payload))
-
-
-def _quarantine(inputs: InputTables, decoded: DataFrame, quarantine: str) -> DataFrame:
-    stored = write_and_read(feed.invalid_lines(decoded), quarantine, folders_by="reason")
-    read, valid, set_aside = (
-        rows.count()
-        for rows in (inputs["post_feed"], decoded.where(F.col("reason").isNull()), stored)
-    )
-    log.info("read %d feed lines: %d valid, %d quarantined", read, valid, set_aside)
-    if valid + set_aside != read:
-        raise RuntimeError(f"{valid} valid and {set_aside} quarantined lines, but {read} were read")
-    return stored
-
-
-def _valid_posts(inputs: InputTables, quarantine: str) -> DataFrame:
-    decoded = _decoded_feed(inputs)
-    _quarantine(inputs, decoded, quarantine)
-    return feed.latest_versions(decoded)
-
-
 def pack_feed_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Pack the post archive's files of JSON lines into a Parquet feed table."""
     return write_and_read(landed.read_feed_files(spark, source), target)
 
 
-def quarantine_feed_lines(inputs: InputTables, quarantine: str) -> DataFrame:
-    """Write the feed lines that cannot be loaded, in folders by reason, and return them."""
-    return _quarantine(inputs, _decoded_feed(inputs), quarantine)
+def screen_feed(inputs: InputTables, quarantine: InvalidLineTable) -> DataFrame:
+    """Quarantine the feed lines that cannot be loaded and return the posts of the others.
+
+    The feed is parsed once for both, and the two must add up to the lines read.
+    """
+    inputs.check("post_feed")
+    is_valid = F.col("reason").isNull()
+    decoded = feed.decode_lines(inputs.spread("post_feed"))
+    decoded = materialize(decoded.withColumn("payload", F.when(~is_valid, F.col("payload"))))
+    quarantine.replace(feed.invalid_lines(decoded))
+    read, valid, invalid = (
+        rows.count() for rows in (inputs["post_feed"], decoded.where(is_valid), quarantine.read())
+    )
+    log.info("read %d feed lines: %d valid, %d quarantined", read, valid, invalid)
+    if valid + invalid != read:
+        raise RuntimeError(f"{valid} valid and {invalid} quarantined lines, but {read} were read")
+    return feed.latest_versions(decoded)
 
 
-def load_post_feed(inputs: InputTables, target: FeedPostTable, quarantine: str) -> None:
+def load_post_feed(
+    inputs: InputTables, target: FeedPostTable, quarantine: InvalidLineTable
+) -> None:
     """Load the latest valid version of each post of the feed, quarantining invalid lines."""
-    target.replace(with_post_date(_valid_posts(inputs, quarantine)))
+    target.replace(with_post_date(screen_feed(inputs, quarantine)))
 
 
 def start_post_table(inputs: InputTables, target: PostTable) -> None:
@@ -70,9 +61,9 @@ def start_post_table(inputs: InputTables, target: PostTable) -> None:
     target.replace(with_post_date(posts).withColumn("last_change", F.lit("unchanged")))
 
 
-def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: str) -> None:
+def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidLineTable) -> None:
     """Upsert the feed's posts into the stored post table, rewriting only the days that change."""
-    incoming = materialize(_valid_posts(inputs, quarantine))
+    incoming = materialize(screen_feed(inputs, quarantine))
     stored = target.read()
     known = stored.join(broadcast_if_small(incoming.select("post_id")), "post_id", "left_semi")
     changes = materialize(with_post_date(feed.post_changes(known, incoming)))
@@ -99,12 +90,15 @@ def load_asset_catalog(
 
 
 def load_removal_words(
-    spark: SparkSession, common_words: str, target: str, stop_words: str = ""
+    spark: SparkSession, common_words: str, target: str, stop_words: str | None = None
 ) -> DataFrame:
     """Combine two word files into the removal words. Stop words default to Spark's English ones."""
-    common = landed.read_word_list(spark, common_words)
-    stop = landed.read_word_list(spark, stop_words) if stop_words else landed.default_stop_words(spark)
-    return write_and_read(removal_word_report(common, stop), target)
+    if stop_words:
+        stop = landed.read_word_list(spark, stop_words)
+    else:
+        stop = landed.default_stop_words(spark)
+    words = removal_word_report(landed.read_word_list(spark, common_words), stop)
+    return write_and_read(words, target)
 
 
 def load_lexicon(

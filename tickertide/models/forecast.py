@@ -29,11 +29,12 @@ def forecast_week(
 
     offset = F.datediff("run_date", F.lit(first_day))
     entry = F.when(offset >= -weeks * WEEK_DAYS, F.struct(offset, "mention_count"))
+    counts_by_offset = F.map_from_entries(F.collect_list(entry))
     through_week = daily_mentions.where(F.col("run_date") < first_day + timedelta(days=WEEK_DAYS))
     series = (
         mentions_per_day(through_week)
         .groupBy("symbol")
-        .agg(F.min(offset).alias("first"), F.map_from_entries(F.collect_list(entry)).alias("counts"))
+        .agg(F.min(offset).alias("first"), counts_by_offset.alias("counts"))
         .where(F.col("first") < 0)
     )
 

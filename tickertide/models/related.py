@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.operators.graph import both_ways
 from tickertide.operators.lookup import Lookup
 from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.posts import has_known_author
@@ -26,15 +27,12 @@ def _moves(interests: DataFrame) -> DataFrame:
     """
     numbered = with_place(interests, [F.asc("author"), F.asc("first_at"), F.asc("symbol")])
     following = numbered.select(
-        "author", (F.col("place") - 1).alias("place"), F.col("symbol").alias("related_symbol")
+        "author", (F.col("place") - 1).alias("place"), F.col("symbol").alias("target")
     )
-    pair = F.struct("symbol", "related_symbol")
-    reverse = F.struct(F.col("related_symbol").alias("symbol"), F.col("symbol").alias("related_symbol"))
-    return (
-        numbered.join(following, ["author", "place"])
-        .select(F.inline(F.array(pair, reverse)))
-        .withColumn("moves", F.lit(1))
+    steps = numbered.join(following, ["author", "place"]).select(
+        F.col("symbol").alias("source"), "target", F.lit(1).alias("moves")
     )
+    return both_ways(steps).toDF("symbol", "related_symbol", "moves")
 
 
 def related_symbols(

@@ -105,7 +105,7 @@ def learn_tones(headlines: DataFrame, test_from: date, model_path: str) -> DataF
         log.warning("no rated headline before %s to learn from", test_from)
         predictions = rows.withColumn("predicted_tone", F.lit(0))
     else:
-        train_tone_model(train).write().overwrite().save(model_path)
+        train_tone_model(train).save(model_path)
         predictions = predict_tone(PipelineModel.load(model_path), rows)
     test = predictions.where(F.col("data_split") == "test")
     log.info("accuracy on the test rows: %s", accuracy(test))

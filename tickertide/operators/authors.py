@@ -126,7 +126,8 @@ def coordinated_posting(
         )
         .where(F.col("author_count") >= min_authors)
     )
-    group, sizes, span = ("post_date", "title"), ("author_count", "post_count"), ("first_at", "last_at")
+    group = ("post_date", "title")
+    sizes, span = ("author_count", "post_count"), ("first_at", "last_at")
     return (
         matcher.mention_rows(groups, *group, *sizes, *span)
         .groupBy(*group, *sizes, *span)

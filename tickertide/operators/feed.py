@@ -37,9 +37,8 @@ def decode_lines(feed: DataFrame) -> DataFrame:
     payload, records = F.col("payload"), F.col("_records")
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(',{"id":'), seal, F.lit("}]"))
-    is_one_object = (
-        payload.rlike(r"\A[ \t\r\n]*\{") & (F.size(records) == 2) & (F.get(records, 1)["id"] == seal)
-    )
+    is_one_value = (F.size(records) == 2) & (F.get(records, 1)["id"] == seal)
+    is_one_object = is_one_value & payload.rlike(r"\A[ \t\r\n]*\{")
     record = F.get(records, 0)
     seconds = _whole_number(record["created_utc"])
     fields = {

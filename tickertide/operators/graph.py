@@ -22,7 +22,8 @@ _STEPS_PER_CHECKPOINT = 5
 _MAX_STEPS = 1_000
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link once in either direction, from a single pass over the links."""
     others = [name for name in links.columns if name not in ("source", "target")]
     reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     return links.select(F.inline(F.array(F.struct("source", "target"), reverse)), *others)
@@ -36,8 +37,8 @@ def _with_least_neighbour(links: DataFrame, nodes: Lookup) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that points somewhere has no other link."""
     ends = links.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
-    roles = ends.groupBy("node").agg(F.max("is_source").alias("points"), F.count("*").alias("links"))
-    return roles.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()
+    is_inner = (F.max("is_source") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,10 +53,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.greatest(source, target).alias("source"), F.least(source, target).alias("target")
         )
     )
-    nodes = Lookup.measured(_both_ways(downward).groupBy("source").agg(F.max("target").alias("to")))
+    nodes = Lookup.measured(both_ways(downward).groupBy("source").agg(F.max("target").alias("to")))
     while not _is_star_forest(downward):
         large_star = (
-            _with_least_neighbour(_both_ways(downward), nodes)
+            _with_least_neighbour(both_ways(downward), nodes)
             .where(target > source)
             .select(target.alias("source"), least.alias("target"))
             .distinct()
@@ -78,7 +79,7 @@ def page_rank(
     undirected graph has real eigenvalues, so second-order Richardson iteration applies (Golub and
     Varga, 1961); in the worst case it takes under a third of the steps of power iteration.
     """
-    arcs = materialize(_both_ways(links))
+    arcs = materialize(both_ways(links))
     nodes = materialize(
         arcs.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
@@ -125,13 +126,14 @@ def propagate(links: DataFrame, known: DataFrame, steps: int = PROPAGATION_STEPS
     Known values never change. The other nodes start at 0 and, in each step, all at once take the
     mean of their neighbours' values by the links' ``weight``.
     """
-    arcs = materialize(_both_ways(links))
+    arcs = materialize(both_ways(links))
     nodes = materialize(
         arcs.select(F.col("source").alias("node")).distinct().join(known, "node", "left")
     )
     per_node = Lookup.measured(nodes)
-    arcs = per_node.renamed("target", "kept").join_to(arcs, "target").where(F.col("kept").isNull())
-    open_arcs = materialize(per_node.renamed("source", "fixed").join_to(arcs.drop("kept"), "source"))
+    arcs = per_node.renamed("target", "kept").join_to(arcs, "target")
+    to_unknown = arcs.where(F.col("kept").isNull()).drop("kept")
+    open_arcs = materialize(per_node.renamed("source", "fixed").join_to(to_unknown, "source"))
 
     value, weight = F.col("value"), F.col("weight")
     mean = (F.sum(F.coalesce("fixed", value) * weight) / F.sum(weight)).alias("value")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 _FIELD_BYTES = 16
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
-# How much of a salted table's copies one task of the join may receive.
+# The most copies of a salted table, and how much of them one task of the join may receive.
+_MAX_SALTS = 32
 _COPIED_BYTES_PER_TASK = 16 << 20
 
 
@@ -77,8 +78,8 @@ class Lookup:
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        tasks = shuffle_partitions(facts.sparkSession)
-        salts = max(2, tasks * _COPIED_BYTES_PER_TASK // max(self.size_bytes, _COPIED_BYTES_PER_TASK))
+        affordable = shuffle_partitions(facts.sparkSession) * _COPIED_BYTES_PER_TASK
+        salts = min(max(2, affordable // max(self.size_bytes, 1)), _MAX_SALTS)
         # The salt is a function of the row, so a retried task sends each row where it went before.
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

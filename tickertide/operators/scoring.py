@@ -93,7 +93,8 @@ class HeadlineScorer:
         """Add what a word list says about each earlier token, as ``<name>_1`` to ``<name>_3``."""
         for distance in valence.DEGREE_FADE:
             tokens = tokens.withColumn("_earlier", F.lower(f"before_{distance}"))
-            tokens = words.renamed("_earlier", f"{name}_{distance}").join_to(tokens, "_earlier", "left")
+            entries = words.renamed("_earlier", f"{name}_{distance}")
+            tokens = entries.join_to(tokens, "_earlier", "left")
         return tokens.drop("_earlier")
 
     def _tokens(self, headline: Column) -> Column:
@@ -109,8 +110,8 @@ class HeadlineScorer:
         for distance, fade in valence.DEGREE_FADE.items():
             kind = F.col(f"kind_{distance}")
             graded = value + F.signum(value) * valence.degree_gain(kind) * fade
-            negated = value * valence.NEGATION_FACTOR
-            tokens = tokens.withColumn("value", F.when(kind == "negator", negated).otherwise(graded))
+            negated = F.when(kind == "negator", value * valence.NEGATION_FACTOR)
+            tokens = tokens.withColumn("value", negated.otherwise(graded))
         return tokens
 
 

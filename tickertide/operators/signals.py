@@ -66,8 +66,8 @@ def lead_lag(
     ]
     pairs = (
         _timeline(daily_mentions, daily_sentiment)
-        .withColumn("shifted", F.array(*shifted))
-        .select("symbol", F.col("mention_count").alias("x"), F.posexplode("shifted").alias("n", "y"))
+        .withColumns({"x": F.col("mention_count"), "shifted": F.array(*shifted)})
+        .select("symbol", "x", F.posexplode("shifted").alias("n", "y"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))

@@ -28,7 +28,8 @@ def _quantiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
 
 def rolling_reach(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Per symbol and day: posts by known authors, and distinct authors of the day and the week."""
-    mentions = matcher.mentions(with_post_date(posts.where(has_known_author())), "post_date", "author")
+    attributed = with_post_date(posts.where(has_known_author()))
+    mentions = matcher.mentions(attributed, "post_date", "author")
     # Sketches skip empty text, which is a name like any other here.
     authors = F.hll_sketch_agg(F.xxhash64("author"), _LOG_REGISTERS)
     daily = mentions.groupBy("symbol", F.col("post_date").alias("run_date")).agg(
@@ -68,7 +69,7 @@ def heavy_tokens(
 
 
 def arrival_delays(submissions: DataFrame) -> DataFrame:
-    """Per community and day: posts, late posts and quantiles of the time it took to archive them."""
+    """Per community and day: posts, late posts and quantiles of their delay."""
     posts = submissions.select("post_id", "subreddit", "created_at", "retrieved_at").distinct()
     shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     return (

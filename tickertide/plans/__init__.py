@@ -1 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder that holds the input tables."""
+"""Ready-made queries. Each takes a session and the folder that holds the input tables.
+
+Those that also write something take an ``output`` path, by default a new folder in the shared one.
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.jobs.ingest import load_post_feed, quarantine_feed_lines
-from tickertide.sources.stored import FeedPostTable
+from tickertide.jobs.ingest import load_post_feed, screen_feed
+from tickertide.sources.stored import FeedPostTable, InvalidLineTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import new_folder
 
@@ -14,11 +14,13 @@ def ingest_post_feed(spark: SparkSession, folder: str, output: str | None = None
     """Load the feed into a typed post table and return it: each post in its latest version."""
     output = output or new_folder(spark, "feed")
     target = FeedPostTable(spark, f"{output}/posts")
-    load_post_feed(InputTables(spark, folder), target, f"{output}/quarantine")
+    quarantine = InvalidLineTable(spark, f"{output}/quarantine")
+    load_post_feed(InputTables(spark, folder), target, quarantine)
     return target.read().drop("post_date")
 
 
 def post_feed_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the feed lines that cannot be loaded and return them with file and reason."""
-    output = output or new_folder(spark, "quarantine")
-    return quarantine_feed_lines(InputTables(spark, folder), output)
+    quarantine = InvalidLineTable(spark, output or new_folder(spark, "quarantine"))
+    screen_feed(InputTables(spark, folder), quarantine)
+    return quarantine.read()

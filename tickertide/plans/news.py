@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.jobs.publish import write_addresses
 from tickertide.operators import news, pages
-from tickertide.sources.stored import write_and_read
+from tickertide.sources.stored import RejectedRowTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize, new_folder
 
@@ -38,8 +38,9 @@ def dated_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_news_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the news rows that yield no dated headline and return them with the reason."""
-    rejected = news.rejected_rows(news.with_dates(news_rows(spark, folder)))
-    return write_and_read(rejected, output or new_folder(spark, "quarantine"))
+    quarantine = RejectedRowTable(spark, output or new_folder(spark, "quarantine"))
+    quarantine.replace(news.rejected_rows(news.with_dates(news_rows(spark, folder))))
+    return quarantine.read()
 
 
 def syndicated_headlines(spark: SparkSession, folder: str) -> DataFrame:

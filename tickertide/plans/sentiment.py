@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.operators import sentiment, sketches
 from tickertide.operators.full_rules import FullRuleScorer
-from tickertide.sources.stored import write_and_read
+from tickertide.sources.files import write_and_read
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import new_folder
 

@@ -1,11 +1,22 @@
-"""Small markers and listings on any file system that Spark can reach. Nothing is ever deleted."""
+"""Folders and markers on any file system that Spark can reach. Nothing here deletes anything."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_COPY_NAME = re.compile(r"v([0-9]+)")
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -15,41 +26,68 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
-
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        file_system, path = self._locate()
+        file_system, path = self._locate(self.path)
         if not file_system.exists(path):
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
     def size_bytes(self) -> int:
         """The size of all files at or below this path."""
-        file_system, path = self._locate()
+        file_system, path = self._locate(self.path)
         return file_system.getContentSummary(path).getLength()
 
-    def mark(self, name: str) -> None:
-        """Create an empty file. Having no content, it is either there in full or not at all."""
-        file_system, path = (self / name)._locate()
-        file_system.createNewFile(path)
-
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    def _locate(self, text: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(text)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-class ProgressLog:
-    """The lasting record of the steps that a job has finished, one marker file each."""
+class ProgressLog(Folder):
+    """The lasting record of the steps that a job has finished.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+    Each step is an empty file, which is either there in full or not at all.
+    """
 
     def finished(self) -> set[str]:
         """The steps recorded so far."""
-        return {unquote(name) for name in self._folder.names()}
+        return {unquote(name) for name in self.names()}
 
     def record(self, step: str) -> None:
-        """Record a step. Call this only once its output is stored."""
-        self._folder.mark(quote(step, safe=""))
+        """Record a step; recording it again changes nothing."""
+        file_system, marker = self._locate(f"{self.path}/{quote(step, safe='')}")
+        file_system.createNewFile(marker)
+
+
+class VersionedFolder(Folder):
+    """Numbered copies of an output that is replaced as a whole: ``v00001``, ``v00002`` and so on.
+
+    The current copy is the last one with a mark in its ``_complete`` folder, so a stop halfway
+    through a write leaves the one before in force. Superseded copies are left to the storage's
+    retention rules. There must be one writer at a time.
+    """
+
+    def current(self) -> str | None:
+        """The path of the current copy; None before the first."""
+        return next((copy for copy in map(self._copy, self._numbers()) if self.marks(copy)), None)
+
+    def marks(self, copy: str) -> set[str]:
+        """The marks that a copy was completed with."""
+        return self._completion(copy).finished()
+
+    @contextmanager
+    def next_copy(self, mark: str = "full") -> Iterator[str]:
+        """An unused path to write to. It becomes current if the block ends without an error."""
+        copy = self._copy(max(self._numbers(), default=0) + 1)
+        yield copy
+        self._completion(copy).record(mark)
+
+    def _numbers(self) -> list[int]:
+        matches = filter(None, map(_COPY_NAME.fullmatch, self.names()))
+        return sorted((int(match[1]) for match in matches), reverse=True)
+
+    def _copy(self, number: int) -> str:
+        return f"{self.path}/v{number:05d}"
+
+    def _completion(self, copy: str) -> ProgressLog:
+        return ProgressLog(self.spark, f"{copy}/_complete")

@@ -43,7 +43,7 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 def write_lexicon(lexicon: DataFrame, path: str) -> None:
     """Write lexicon lines in the form that ``read_lexicon`` reads."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in schemas.LEXICON.names]
-    lexicon.select(F.concat_ws("\t", *fields)).write.mode("overwrite").text(path)
+    lexicon.select(F.concat_ws("\t", *fields)).write.text(path)
 
 
 def read_unnumbered_lexicon(spark: SparkSession, path: str) -> DataFrame:

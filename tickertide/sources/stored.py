@@ -1,14 +1,11 @@
 """The Parquet tables that jobs write and the dashboard reads.
 
-A table's folder holds numbered copies: ``v00001``, ``v00002`` and so on. Appends and day
-replacements go into the current copy. A full replacement is written as the next copy and counts
-only once it is marked, so a stop halfway leaves the old one in force. Superseded copies are left to
-the storage's retention rules. A table takes one writer at a time.
+A table is a ``VersionedFolder``. Appends and day replacements go into its current copy, and a full
+replacement makes the next one.
 """
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -20,27 +17,31 @@ from pyspark.sql.types import StructType
 from tickertide import schemas
 from tickertide.operators.news import STORY
 from tickertide.operators.ranking import latest_per_key
-from tickertide.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, extended
-from tickertide.sources.files import Folder, ProgressLog
+from tickertide.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, extended, schema_of
+from tickertide.sources.files import Folder, ProgressLog, VersionedFolder
 from tickertide.workspace import materialize
 
-_COPY_NAME = re.compile(r"v([0-9]+)")
 _LOAD_ID = "load_id"
 
 
 class StoredTable:
-    """A table with a declared ``schema``, in one folder per ``day_column`` value if it has one.
+    """A table with a declared ``schema``, in one folder per value of ``folders_by`` if that is set.
 
     ``key`` names the columns that identify a row within one load.
     """
 
     schema: StructType
     key: Sequence[str]
-    day_column: str | None = None
+    folders_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.path = path
+        self._copies = VersionedFolder(spark, path)
+
+    def current_path(self) -> str | None:
+        """The plain Parquet folder that holds the rows now, for readers outside this library."""
+        return self._copies.current()
 
     def read(self) -> DataFrame:
         """The rows as they are now; none if nothing was written yet."""
@@ -54,51 +55,51 @@ class StoredTable:
         """Add rows, whatever the table holds."""
         self._append(self._conformed(rows))
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key the table does not hold yet."""
+        self.append(self._missing_from(self.read(), rows))
+
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of a load, except those that an earlier attempt at it already stored."""
         rows = self._conformed(rows).withColumn(_LOAD_ID, F.lit(load_id))
-        attempts = ProgressLog(self.spark, (self._folder / "_attempts").path)
+        attempts = ProgressLog(self.spark, f"{self.path}/_attempts")
         if load_id in attempts.finished():
             stored = self._read_with_loads().where(F.col(_LOAD_ID) == load_id)
-            rows = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
+            rows = self._missing_from(stored, rows)
         attempts.record(load_id)
         self._append(rows)
 
     def replace(self, rows: DataFrame, load_id: str = "full") -> None:
         """Swap all rows for others, which may be computed from this very table."""
-        copy = self._next_copy()
-        self._writer(self._conformed(rows)).parquet(copy.path)
-        self._marks(copy).record(load_id)
+        with self._copies.next_copy(load_id) as copy:
+            self._writer(self._conformed(rows)).parquet(copy)
 
     def was_replaced_by(self, load_id: str) -> bool:
         """Whether the last ``replace`` was that of this load."""
-        copy = self._current_copy()
-        return copy is not None and load_id in self._marks(copy).finished()
+        copy = self.current_path()
+        return copy is not None and load_id in self._copies.marks(copy)
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Swap the rows of some days, leaving the folders of all other days untouched."""
+        """In a table with one folder per day, swap the rows of some days and touch no others."""
         rows = materialize(self._conformed(rows))
-        filled = {day for (day,) in rows.select(self.day_column).distinct().collect()}
-        if strays := filled - set(days):
-            raise ValueError(f"rows of days that are not being replaced: {sorted(map(str, strays))}")
+        filled = {day for (day,) in rows.select(self.folders_by).distinct().collect()}
+        if strays := sorted(map(str, filled - set(days))):
+            raise ValueError(f"rows of days that are not being replaced: {strays}")
         copy = self._writable_copy()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(copy.path, mode="overwrite")
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(copy, "overwrite")
         # A dynamic overwrite passes over the days that have no rows any more.
-        stored = set(copy.names())
-        nothing = rows.drop(self.day_column).limit(0)
-        for name in stored & {f"{self.day_column}={day}" for day in set(days) - filled}:
-            nothing.write.parquet((copy / name).path, mode="overwrite")
-
-    def current_path(self) -> str | None:
-        """The plain Parquet folder that holds the rows now, for readers outside this library."""
-        copy = self._current_copy()
-        return copy.path if copy else None
+        for day in set(days) - filled:
+            folder = Folder(self.spark, f"{copy}/{self.folders_by}={day}")
+            if folder.names():
+                rows.drop(self.folders_by).limit(0).write.parquet(folder.path, "overwrite")
 
     def _append(self, rows: DataFrame) -> None:
         # Under the default attempt id, the commit would also publish what a killed run left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).parquet(self._writable_copy().path, mode="append")
+        self._writer(rows).options(**attempt).parquet(self._writable_copy(), "append")
+
+    def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
 
     def _read_with_loads(self) -> DataFrame:
         schema = extended(self.schema, **{_LOAD_ID: STRING})
@@ -106,35 +107,20 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        schemas.check_schema(self._folder.path, rows.schema, self.schema)
+        schemas.check_schema(self.path, rows.schema, self.schema)
         return rows.select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return write_by(rows, self.day_column) if self.day_column else rows.write
-
-    def _copy_numbers(self) -> list[int]:
-        matches = filter(None, map(_COPY_NAME.fullmatch, self._folder.names()))
-        return sorted((int(match[1]) for match in matches), reverse=True)
-
-    def _copy(self, number: int) -> Folder:
-        return self._folder / f"v{number:05d}"
-
-    def _marks(self, copy: Folder) -> ProgressLog:
-        return ProgressLog(self.spark, (copy / "_complete").path)
-
-    def _current_copy(self) -> Folder | None:
-        copies = map(self._copy, self._copy_numbers())
-        return next((copy for copy in copies if self._marks(copy).finished()), None)
+        if self.folders_by is None:
+            return rows.write
+        # Rebalancing lets small folders share a task and gives large ones several.
+        return rows.hint("rebalance", self.folders_by).write.partitionBy(self.folders_by)
 
-    def _next_copy(self) -> Folder:
-        return self._copy(max(self._copy_numbers(), default=0) + 1)
-
-    def _writable_copy(self) -> Folder:
-        copy = self._current_copy()
-        if copy is None:
-            copy = self._next_copy()
-            self._marks(copy).record("empty")
-        return copy
+    def _writable_copy(self) -> str:
+        if copy := self.current_path():
+            return copy
+        with self._copies.next_copy("empty") as copy:
+            return copy
 
 
 class UpsertTable(StoredTable):
@@ -158,24 +144,12 @@ class UpsertTable(StoredTable):
         self.replace(self.read())
 
 
-def write_by(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer with one folder per value. Small values share a task; large ones get several."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
-
-
-def write_and_read(rows: DataFrame, path: str, folders_by: str | None = None) -> DataFrame:
-    """Overwrite a plain Parquet folder with a job's output and return it as stored."""
-    writer = write_by(rows, folders_by) if folders_by else rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 class MentionTable(StoredTable):
     """Mentions per listing and day."""
 
     schema = schemas.DAILY_MENTIONS
     key = ("symbol", "run_date", "name", "exchange")
-    day_column = "run_date"
+    folders_by = "run_date"
 
 
 class SentimentTable(StoredTable):
@@ -190,7 +164,7 @@ class FeedPostTable(StoredTable):
 
     schema = extended(schemas.POSTS, line_id=LONG, post_date=DATE)
     key = ("post_id",)
-    day_column = "post_date"
+    folders_by = "post_date"
 
 
 class PostTable(StoredTable):
@@ -198,7 +172,22 @@ class PostTable(StoredTable):
 
     schema = extended(schemas.POSTS, last_change=STRING, post_date=DATE)
     key = ("post_id",)
-    day_column = "post_date"
+    folders_by = "post_date"
+
+
+class InvalidLineTable(StoredTable):
+    """The quarantine for feed lines that cannot be loaded."""
+
+    schema = schema_of(line_id=LONG, file_name=STRING, reason=STRING, payload=STRING)
+    key = ("line_id",)
+    folders_by = "reason"
+
+
+class RejectedRowTable(StoredTable):
+    """The quarantine for news rows that yield no dated headline."""
+
+    schema = schema_of(page_id=LONG, row_idx=INT, ticker=STRING, stamp=STRING, reason=STRING)
+    key = ("page_id", "row_idx")
 
 
 _STORY_SCHEMA = StructType([schemas.HEADLINES[name] for name in STORY])

@@ -12,16 +12,11 @@ from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import LONG, STRING, TIMESTAMP, schema_of
-from tickertide.sources.stored import StoredTable
+from tickertide.sources.stored import InvalidLineTable, StoredTable
 from tickertide.streaming.base import StreamJob
 from tickertide.workspace import materialize
 
 
-class _InvalidLines(StoredTable):
-    schema = schema_of(line_id=LONG, file_name=STRING, reason=STRING, payload=STRING)
-    key = ("line_id",)
-
-
 class _CountedVersions(StoredTable):
     schema = schema_of(
         post_id=LONG,
@@ -46,7 +41,7 @@ class FeedLeaderboard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quarantine = _InvalidLines(spark, f"{folder}/quarantine")
+        self.quarantine = InvalidLineTable(spark, f"{folder}/quarantine")
         self.versions = _CountedVersions(spark, f"{folder}/versions")
         self.totals = _Totals(spark, f"{folder}/leaderboard")
 

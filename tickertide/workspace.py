@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertide.sources.files import write_and_read
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,7 +48,4 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     It is slower to set up than a checkpoint, but later reads prune columns and the optimizer
     sees the true size instead of an estimate inherited from the old plan.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_and_read(rows, new_folder(rows.sparkSession, "table"))

@@ -30,8 +30,8 @@ def largest_task_of_a_hot_join(spark, size):
         return max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count()))
 
 
-def test_salts_spread_a_hot_key_over_tasks(spark):
-    assert largest_task_of_a_hot_join(spark, 12 << 20) < 35_000
+def test_salts_spread_a_hot_key_over_tasks(spark, no_broadcasts):
+    assert largest_task_of_a_hot_join(spark, 1 << 20) < 35_000
 
 
 def test_adaptive_execution_splits_a_hot_key_when_copies_are_too_costly(spark):

@@ -1,10 +1,11 @@
-"""Every query that SQL can state, compared with its statement on the sample tables."""
+"""Every query that SQL can state, compared with its statement on sample and awkward tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, session_setting
+from tests.awkward import awkward_rows
+from tests.support import assert_matches_sql, make_inputs, session_setting
 from tickertide.plans import dashboard, feed, forum, history, mentions, news, sentiment
 from tickertide.plans.sql import statement
 
@@ -70,6 +71,16 @@ WITH_LOOKUPS = [
 WITH_INSTANTS = ["recent_posts", "daily_post_volume", "mention_series", "posts_around_headlines"]
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return make_inputs(spark, tmp_path_factory.mktemp("awkward"), **awkward_rows()).folder
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement_on_awkward_rows(spark, awkward, name):
+    assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement(name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), tables, statement(name))

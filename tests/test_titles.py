@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame, post, rows_of
 from tickertide.functions.titles import removal_pattern
 from tickertide.operators import words
-from tickertide.operators.mentions import TitleTokenizer, candidate_tokens, clean_titles
+from tickertide.operators.mentions import TitleTokenizer, clean_titles
 
 # Title, its tokens, its mentions.
 CASES = [
@@ -50,7 +50,7 @@ def test_tokens_and_mentions_of_worked_examples(inputs_with):
     posts = [post(n, "2021-07-24", title) for n, (title, _, _) in enumerate(CASES)]
     inputs = inputs_with(submissions=posts * 2)
     assert_same_rows(
-        candidate_tokens(inputs.posts(), inputs.tokenizer()),
+        inputs.tokenizer().post_tokens(inputs.posts()),
         [(n, tokens.split()) for n, (_, tokens, _) in enumerate(CASES)],
     )
     assert_same_rows(

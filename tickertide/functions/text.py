@@ -14,7 +14,7 @@ WORD_CHARACTER = "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]"
 
 # Java's own \b also takes combining marks, such as the selector after an emoji, as word parts.
 WORD_BOUNDARY = (
-    f"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?<={WORD_CHARACTER})(?!{WORD_CHARACTER}))"
+    f"(?:(?<!{WORD_CHARACTER})(?={WORD_CHARACTER})|(?!{WORD_CHARACTER})(?<={WORD_CHARACTER}))"
 )
 
 

@@ -48,7 +48,7 @@ def related_symbols(
     exact best are found among the observed moves and the few most popular symbols.
     """
     interests = materialize(
-        matcher.mention_rows(posts.where(has_known_author()), "author", "created_at")
+        matcher.occurrences(posts.where(has_known_author()), "author", "created_at")
         .groupBy("author", "symbol")
         .agg(F.min("created_at").alias("first_at"))
     )

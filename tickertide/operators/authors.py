@@ -21,11 +21,7 @@ def _with_most_mentions(name: str) -> Column:
 
 def author_concentration(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Per symbol: its known authors, the loudest one's share and the sum of all squared shares."""
-    per_author = (
-        matcher.mentions(posts.where(has_known_author()), "author")
-        .groupBy("symbol", "author")
-        .agg(total_mentions())
-    )
+    per_author = matcher.count(posts.where(has_known_author()), "author")
     count = F.col("mention_count").cast("double")
     return per_author.groupBy("symbol").agg(
         total_mentions(),
@@ -36,33 +32,49 @@ def author_concentration(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     )
 
 
-def _posting_pace(posts: DataFrame) -> DataFrame:
-    """Per author: posts, active days and the exact median gap between consecutive posts.
+def _gap_tally(posts: DataFrame) -> DataFrame:
+    """How many ``posts`` of each author follow the one before after a ``gap`` of microseconds.
 
-    No task sorts all posts of an author. Gaps are taken within each hour and tallied by length,
-    which leaves few rows, since gaps that add up to n have fewer than sqrt(2n) lengths. The first
-    post of each hour then gets its gap from the hour before.
+    No task sorts all posts of an author. They are reduced to distinct instants, whose gaps are
+    taken within each hour and tallied by length. That leaves few rows, since gaps that add up to n
+    have fewer than sqrt(2n) lengths. An hour's first instant gets its gap from earlier hours.
     """
-    micros = F.unix_micros("created_at")
-    in_hour = Window.partitionBy("author", "hour").orderBy("created_at")
+    instant = F.col("created_at")
+    in_hour = Window.partitionBy("author", "hour").orderBy(instant)
+    earlier_hours = (
+        Window.partitionBy("author").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    )
     tally = (
-        posts.select("post_id", "author", "created_at")
-        .distinct()
-        .withColumn("hour", time_slot(F.col("created_at"), HOUR_SECONDS))
-        .withColumn("gap", micros - F.lag(micros).over(in_hour))
+        posts.groupBy("author", instant)
+        .agg((F.count_distinct("post_id") - 1).alias("ties"))
+        .withColumn("hour", time_slot(instant, HOUR_SECONDS))
+        .withColumn("gap", F.unix_micros(instant) - F.unix_micros(F.lag(instant).over(in_hour)))
         .groupBy("author", "hour", "gap")
-        .agg(F.count("*").alias("posts"), F.max("created_at").alias("created_at"))
+        .agg(F.count("*"), F.sum("ties"), F.max(instant))
+        .toDF("author", "hour", "gap", "posts", "ties", "created_at")
+        .withColumn("before", F.max(instant).over(earlier_hours))
     )
-    hours = Window.partitionBy("author").orderBy("hour")
-    last_before = F.max(micros).over(hours.rangeBetween(Window.unboundedPreceding, -1))
-    days = F.collect_set(utc_day(F.col("created_at")))
+    gap = F.coalesce("gap", F.unix_micros(instant) - F.unix_micros("before"))
+    starts_day = F.col("gap").isNull() & ~utc_day(instant).eqNullSafe(utc_day(F.col("before")))
+    spaced, tied = (gap, "posts", starts_day), (F.lit(0).cast("long"), "ties", F.lit(False))
+    both = F.stack(F.lit(2), *spaced, *tied).alias("gap", "posts", "starts_day")
+    return tally.select("author", both).where(F.col("posts") > 0)
+
+
+def _posting_pace(posts: DataFrame) -> DataFrame:
+    """Per author: posts, active days and the exact median gap between consecutive posts."""
+    gap, author = F.col("gap"), Window.partitionBy("author")
+    gaps = F.sum(F.when(gap.isNotNull(), F.col("posts")))
+    past_half = F.col("past_half")
+    lower, upper = F.min(F.when(past_half >= 0, gap)), F.min(F.when(past_half > 0, gap))
     return (
-        tally.withColumn("gap", F.coalesce("gap", micros - last_before))
+        _gap_tally(posts)
+        .withColumn("past_half", 2 * gaps.over(author.orderBy(gap)) - gaps.over(author))
         .groupBy("author")
         .agg(
             F.sum("posts").alias("post_count"),
-            F.size(days).cast("long").alias("active_days"),
-            (F.percentile("gap", 0.5, F.col("posts")) / SECOND_MICROS).alias("median_gap_seconds"),
+            F.count_if("starts_day").alias("active_days"),
+            ((lower + upper) / (2 * SECOND_MICROS)).alias("median_gap_seconds"),
         )
     )
 
@@ -71,9 +83,7 @@ def author_activity(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Each author's posting pace and favourite stock."""
     posts = posts.where(F.col("author").isNotNull())
     interests = (
-        matcher.mentions(posts, "author")
-        .groupBy("author", "symbol")
-        .agg(total_mentions())
+        matcher.count(posts, "author")
         .groupBy("author")
         .agg(
             total_mentions(),
@@ -93,11 +103,7 @@ def community_leaderboards(
     submissions: DataFrame, matcher: SymbolMatcher, count: int = SYMBOLS_PER_COMMUNITY
 ) -> DataFrame:
     """Each community's most mentioned symbols and their share of all its mentions."""
-    counts = (
-        matcher.mentions(submissions.where(F.col("subreddit").isNotNull()), "subreddit")
-        .groupBy("subreddit", "symbol")
-        .agg(total_mentions())
-    )
+    counts = matcher.count(submissions.where(F.col("subreddit").isNotNull()), "subreddit")
     totals = counts.groupBy("subreddit").agg(F.sum("mention_count").alias("total"))
     top = first_per_group(counts, "subreddit", [F.desc("mention_count"), F.asc("symbol")], count)
     share = F.col("mention_count") / F.col("total")
@@ -129,7 +135,7 @@ def coordinated_posting(
     group = ("post_date", "title")
     sizes, span = ("author_count", "post_count"), ("first_at", "last_at")
     return (
-        matcher.mention_rows(groups, *group, *sizes, *span)
+        matcher.mentions(groups, *group, *sizes, *span)
         .groupBy(*group, *sizes, *span)
         .agg(
             F.sort_array(F.collect_list("symbol")).alias("symbols"),

@@ -20,7 +20,7 @@ _ANCHORS_PER_ROW = 64
 def symbol_sets(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Each distinct sorted set of ``symbols`` that a title names, and its number of ``posts``."""
     return materialize(
-        matcher.mention_rows(posts)
+        matcher.occurrences(posts)
         .groupBy("post_id")
         .agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
         .groupBy("symbols")

@@ -14,7 +14,7 @@ _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 # The most copies of a salted table, and how much of them one task of the join may receive.
 _MAX_SALTS = 32
-_COPIED_BYTES_PER_TASK = 16 << 20
+_COPIED_BYTES_PER_TASK = 4 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.text import NOT_SPACE, WORD_CHARACTER, find_all
-from tickertide.functions.titles import group_size, group_word, repeat_groups
-from tickertide.operators.mentions import SymbolMatcher, count_by_symbol, total_mentions
+from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.posts import with_post_date
 from tickertide.workspace import materialize
 
@@ -21,9 +20,10 @@ def daily_post_volume(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
         )
     )
     mentioning = (
-        matcher.mentions(posts, "post_date")
+        matcher.occurrences(posts, "post_date")
         .groupBy("post_date")
-        .agg(F.count_distinct("post_id").alias("mentioning_posts"), total_mentions())
+        .agg(F.count_distinct("post_id"), F.count("*"))
+        .toDF("post_date", "mentioning_posts", "mention_count")
     )
     span = read.agg(F.sequence(F.min("post_date"), F.max("post_date")).alias("days"))
     calendar = span.select(F.explode("days").alias("post_date"))
@@ -32,7 +32,7 @@ def daily_post_volume(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
 
 def unlisted_tokens(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """The tokens that are no symbol, with how often and when they occur."""
-    tokens = matcher.tokenizer.token_rows(with_post_date(posts), "post_id", "post_date").distinct()
+    tokens = matcher.tokenizer.token_counts(with_post_date(posts), "post_date")
     totals = tokens.groupBy("token").agg(
         F.sum("occurrences").alias("occurrences"),
         F.count("*").alias("post_count"),
@@ -71,18 +71,19 @@ def unmatchable_symbols(posts: DataFrame, symbols: DataFrame, words: DataFrame)
 def mention_rule_comparison(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Each symbol's mentions beside its occurrences as a whole word and as a cashtag."""
     words = find_all(F.col("title"), rf"\$?{WORD_CHARACTER}+")
-    group = F.col("group")
-    word_rows = posts.select("post_id", F.explode(repeat_groups(words)).alias("group")).select(
-        "post_id",
-        F.ltrim(group_word(group), F.lit("$")).alias("symbol"),
-        group.startswith("$").alias("is_cashtag"),
-        group_size(group).alias("occurrences"),
-    )
-    tagged = F.when(F.col("is_cashtag"), F.col("occurrences")).otherwise(0)
-    strict_counts = (
-        matcher.symbols.join_to(word_rows, "symbol", "left_semi")
+    # Both readings of a title come from one pass and are counted before they meet the catalog.
+    readings = F.posexplode(F.array(matcher.tokenizer.tokens(), words)).alias("reading", "terms")
+    term, is_word = F.col("term"), F.col("reading") == 1
+    counts = (
+        posts.select("post_id", "title")
         .distinct()
-        .groupBy("symbol")
-        .agg(F.sum("occurrences").alias("word_count"), F.sum(tagged).alias("cashtag_count"))
+        .select(readings)
+        .select("reading", F.explode("terms").alias("term"))
+        .groupBy(F.ltrim(term, F.lit("$")).alias("symbol"))
+        .agg(
+            F.count_if(~is_word).alias("mention_count"),
+            F.count_if(is_word).alias("word_count"),
+            F.count_if(term.startswith("$")).alias("cashtag_count"),
+        )
     )
-    return count_by_symbol(posts, matcher).join(strict_counts, "symbol", "full").fillna(0)
+    return counts.join(matcher.symbols.rows, "symbol")

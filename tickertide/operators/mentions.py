@@ -1,7 +1,7 @@
 """Finding listed stock symbols in post titles and counting them.
 
-Titles are tokenised and matched with the catalog in the task that scans them. Only narrow
-``(post, symbol, count)`` rows are shuffled to drop repeated posts, never the titles.
+Titles are tokenised in the task that scans them. Only a post's few tokens are shuffled to drop its
+copies, never the title.
 """
 
 from __future__ import annotations
@@ -38,13 +38,27 @@ class TitleTokenizer:
         """The tokens of the ``title`` column, in order and with repeats."""
         return titles.capital_tokens(self.clean_title())
 
-    def token_rows(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """Per input row and distinct ``token``: its ``occurrences`` and the carried columns."""
-        groups = posts.withColumn("_group", F.explode(titles.repeat_groups(self.tokens())))
-        return groups.select(
-            *carried,
-            titles.group_word(F.col("_group")).alias("token"),
-            titles.group_size(F.col("_group")).alias("occurrences"),
+    def post_tokens(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """One row per ``post_id``, with the carried columns and its ``tokens``.
+
+        On a stream, a carried column with a watermark lets the memory of old posts expire.
+        """
+        rows = posts.select("post_id", *carried, self.tokens().alias("tokens"))
+        return rows.dropDuplicates(["post_id", *carried])
+
+    def occurrences(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """One row per occurrence of a ``token`` in a post, with the carried columns."""
+        tokens = self.post_tokens(posts, *carried)
+        return tokens.select("post_id", *carried, F.explode("tokens").alias("token"))
+
+    def token_counts(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """One row per post and distinct ``token``, with ``occurrences`` and the carried columns."""
+        groups = F.explode(titles.repeat_groups(F.col("tokens")))
+        token, occurrences = titles.group_word(F.col("_group")), titles.group_size(F.col("_group"))
+        return (
+            self.post_tokens(posts, *carried)
+            .withColumn("_group", groups)
+            .select("post_id", *carried, token.alias("token"), occurrences.alias("occurrences"))
         )
 
 
@@ -64,27 +78,24 @@ class SymbolMatcher:
         catalog = Lookup.measured(assets.select("symbol"))
         return cls(tokenizer, catalog.with_rows(listed_symbols(assets)))
 
-    def mentions(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """One row per ``post_id`` and ``symbol``, with ``mention_count`` and carried columns.
-
-        On a stream, a carried column with a watermark lets the memory of old posts expire.
-        """
-        rows = self.mention_rows(posts, *carried)
-        return _without_copies(rows) if self.symbols.is_small else rows
+    def listed(self, tokens: DataFrame) -> DataFrame:
+        """The rows whose ``token`` is in the catalog, with that column renamed to ``symbol``."""
+        candidates = tokens.withColumnRenamed("token", "symbol")
+        return self.symbols.join_to(candidates, "symbol", "left_semi")
 
-    def mention_rows(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """Like ``mentions``, but it may keep repeated posts where that saves a shuffle."""
-        tokens = self.tokenizer.token_rows(posts, "post_id", *carried)
-        rows = tokens.withColumnsRenamed({"token": "symbol", "occurrences": "mention_count"})
-        if not self.symbols.is_small:
-            # Copies of a post share their salt, so they have to go before a shuffled join.
-            rows = _without_copies(rows)
-        return self.symbols.join_to(rows, "symbol", "left_semi")
+    def occurrences(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """One row per mention, with ``post_id``, ``symbol`` and the carried columns."""
+        return self.listed(self.tokenizer.occurrences(posts, *carried))
 
+    def mentions(self, posts: DataFrame, *carried: str) -> DataFrame:
+        """One row per ``post_id`` and ``symbol``, with ``mention_count`` and carried columns."""
+        counts = self.listed(self.tokenizer.token_counts(posts, *carried))
+        return counts.withColumnRenamed("occurrences", "mention_count")
 
-def _without_copies(rows: DataFrame) -> DataFrame:
-    # A stream's saved state needs the keys in one order, on whichever side of the join this runs.
-    return rows.dropDuplicates(sorted(set(rows.columns) - {"mention_count"}))
+    def count(self, posts: DataFrame, *by: str) -> DataFrame:
+        """The ``mention_count`` per ``symbol`` and value of some columns of the posts."""
+        occurrences = self.occurrences(posts, *by)
+        return occurrences.groupBy("symbol", *by).agg(F.count("*").alias("mention_count"))
 
 
 def total_mentions() -> Column:
@@ -98,20 +109,10 @@ def clean_titles(posts: DataFrame, tokenizer: TitleTokenizer) -> DataFrame:
     return distinct.select("post_id", tokenizer.clean_title().alias("clean_title"))
 
 
-def candidate_tokens(posts: DataFrame, tokenizer: TitleTokenizer) -> DataFrame:
-    """Each post's tokens, listed or not."""
-    return posts.select("post_id", tokenizer.tokens().alias("tokens")).distinct()
-
-
-def count_by_symbol(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
-    """Mentions per symbol."""
-    return matcher.mentions(posts).groupBy("symbol").agg(total_mentions())
-
-
 def count_by_calendar_day(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
     """Mentions per symbol and ``run_date``, the UTC day on which the posts were created."""
-    mentions = matcher.mentions(with_post_date(posts), "post_date")
-    return mentions.groupBy("symbol", F.col("post_date").alias("run_date")).agg(total_mentions())
+    counts = matcher.count(with_post_date(posts), "post_date")
+    return counts.withColumnRenamed("post_date", "run_date")
 
 
 def as_daily_mentions(counts: DataFrame, assets: DataFrame) -> DataFrame:

@@ -52,13 +52,11 @@ def heavy_tokens(
     Counts are off by less than a fifth of that share.
     """
     most = int(1 / min_share) + 1
-    per_post = posts.select("post_id", matcher.tokenizer.tokens().alias("tokens")).distinct()
     sketch = F.call_function(
         "approx_top_k", F.col("token"), F.lit(2 * most), F.lit(most * _COUNTERS_PER_HEAVY_TOKEN)
     )
     heavy = (
-        per_post.select(F.explode_outer("tokens").alias("token"))
-        .dropna()
+        matcher.tokenizer.occurrences(posts)
         .agg(F.count("*").alias("total"), sketch.alias("top"))
         .select("total", F.inline("top").alias("token", "occurrences"))
         .where(F.col("occurrences") >= F.col("total") * min_share)

@@ -25,9 +25,9 @@ def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def collect_removal_words(common_words: DataFrame, stop_words: DataFrame) -> set[str]:
     """Fetch the ``removal_words`` to build a pattern from them, refusing implausibly many."""
-    rows = _entries(common_words, stop_words).select("word").take(MAX_REMOVAL_WORDS + 1)
+    rows = removal_words(common_words, stop_words).take(MAX_REMOVAL_WORDS + 1)
     if len(rows) > MAX_REMOVAL_WORDS:
-        raise ValueError(f"the word lists hold more than {MAX_REMOVAL_WORDS} entries")
+        raise ValueError(f"the word lists hold more than {MAX_REMOVAL_WORDS} distinct entries")
     return {row.word for row in rows}
 
 

@@ -32,7 +32,7 @@ def clean_titles(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's runs of capitals, which are then looked up in the catalog."""
     inputs = InputTables(spark, folder)
-    return mentions.candidate_tokens(inputs.posts(), inputs.tokenizer())
+    return inputs.tokenizer().post_tokens(inputs.posts())
 
 
 def post_mentions(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ class FeedLeaderboard(StreamJob):
 
 def _with_mentions(versions: DataFrame, matcher: SymbolMatcher, community: str) -> DataFrame:
     mentions = (
-        matcher.mention_rows(in_community(versions, community))
+        matcher.mentions(in_community(versions, community))
         .groupBy("post_id")
         .agg(F.collect_list(F.struct("symbol", "mention_count")).alias("mentions"))
     )

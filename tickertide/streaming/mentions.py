@@ -34,11 +34,11 @@ class IncrementalMentions(StreamJob):
         """Count the posts that landed since the last run."""
 
         def store(mentions: DataFrame, load_id: str) -> None:
-            counts = mentions.groupBy("symbol", "run_date").agg(total_mentions())
+            counts = mentions.groupBy("symbol", "run_date").agg(F.count("*").alias("mention_count"))
             self.increments.append_once(as_daily_mentions(counts, assets), load_id)
 
         dated = posts.withColumn("run_date", utc_day(F.col("created_at")))
-        self._drain(counts=self._into(matcher.mentions(dated, "run_date"), store))
+        self._drain(counts=self._into(matcher.occurrences(dated, "run_date"), store))
 
     def read(self) -> DataFrame:
         """The mentions per listing and day, summed over all runs."""
@@ -72,12 +72,8 @@ class DailyMentions(StreamJob):
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:
         """Take in the posts that landed since the last run and store the days that they close."""
         on_time = posts.where(~is_late()).withWatermark("created_at", _ON_TIME)
-        counts = (
-            matcher.mentions(on_time.withColumn("day", F.window("created_at", "1 day")), "day")
-            .groupBy("day", "symbol")
-            .agg(total_mentions())
-            .withColumn("run_date", utc_day(F.col("day.start")))
-        )
+        counts = matcher.count(on_time.withColumn("day", F.window("created_at", "1 day")), "day")
+        counts = counts.withColumn("run_date", utc_day(F.col("day.start")))
         self._drain(
             counts=self._into(counts, self.closed_days.append_once),
             late=self._into(posts.where(is_late()), lambda late, _: self.late_posts.upsert(late)),

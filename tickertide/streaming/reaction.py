@@ -14,8 +14,6 @@ from tickertide.sources.stored import StoredTable, UpsertTable
 from tickertide.streaming.base import StreamJob
 from tickertide.workspace import materialize
 
-_CELL = ("symbol", "hour")
-
 
 class _Events(StoredTable):
     schema = schema_of(is_post=BOOLEAN, id=LONG, symbol=STRING, instant=TIMESTAMP, hour=LONG)
@@ -45,7 +43,9 @@ class PostsAfterNews(StreamJob):
 
     def run(self, posts: DataFrame, headlines: DataFrame, matcher: SymbolMatcher) -> None:
         """Match what landed on either stream since the last run."""
-        mentions = _as_events(matcher.mention_rows(posts, "created_at"), "post_id", "created_at")
+        token = F.explode(F.array_distinct(matcher.tokenizer.tokens())).alias("token")
+        named = matcher.listed(posts.select("post_id", "created_at", token))
+        mentions = _as_events(named, "post_id", "created_at")
         news = _as_events(timed_headlines(headlines), "headline_id", "published_at")
         self._drain(matches=self._into(mentions.unionByName(news), self._store))
 
@@ -54,19 +54,23 @@ class PostsAfterNews(StreamJob):
         return self.matches.read()
 
     def _store(self, increment: DataFrame, load_id: str) -> None:
-        increment = materialize(increment.distinct())
-        hour, is_post = F.col("hour"), F.col("is_post")
-        first, last = increment.agg(F.min(hour), F.max(hour)).first()
+        increment = materialize(increment)
+        first, last = increment.agg(F.min("hour"), F.max("hour")).first()
         if first is None:
             return
         self.events.append_once(increment, load_id)
-        logged = self.events.read().where(hour.between(first - 1, last + 1))
-        # News bears on the posts of its own hour and the next.
-        post_cells = _cells(increment, F.when(~is_post, hour + 1))
-        news_cells = _cells(post_cells, hour - 1)
-        mentions = _events_in(post_cells, logged.where(is_post), "post_id", "created_at")
-        news = _events_in(news_cells, logged.where(~is_post), "headline_id", "published_at")
-        self.matches.upsert(news_before_posts(news, materialize(mentions)))
+        logged = self.events.read().where(F.col("hour").between(first - 1, last + 1))
+        logged = logged.withColumn("cell", _cell(F.col("is_post")))
+        cells = Lookup.measured(materialize(_touched_cells(increment)))
+        touched = materialize(cells.join_to(logged, "cell", "left_semi").distinct())
+
+        def side(is_post: bool, *names: str) -> DataFrame:
+            rows = touched.where(F.col("is_post") == is_post)
+            return rows.select("id", "symbol", "instant").toDF(*names)
+
+        news = side(False, "headline_id", "symbol", "published_at")
+        mentions = side(True, "post_id", "symbol", "created_at")
+        self.matches.upsert(news_before_posts(news, mentions))
 
 
 def _as_events(rows: DataFrame, id_column: str, instant: str) -> DataFrame:
@@ -79,11 +83,15 @@ def _as_events(rows: DataFrame, id_column: str, instant: str) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, other_hour: Column) -> DataFrame:
-    hours = F.explode(F.array("hour", other_hour)).alias("hour")
-    return rows.select("symbol", hours).dropna().distinct()
+def _cell(is_post: Column | bool, hours_later: int = 0) -> Column:
+    """A short name for one side of a stock-hour. A collision only recomputes more than needed."""
+    return F.xxhash64(F.lit(is_post), "symbol", F.col("hour") + hours_later)
 
 
-def _events_in(cells: DataFrame, events: DataFrame, id_column: str, instant: str) -> DataFrame:
-    found = Lookup.measured(cells).join_to(events, _CELL, "left_semi")
-    return found.select("id", "symbol", "instant").distinct().toDF(id_column, "symbol", instant)
+def _touched_cells(increment: DataFrame) -> DataFrame:
+    """The cells of the posts whose match may change, and of all news that bears on those posts."""
+    own_hour = [_cell(True), _cell(False), _cell(False, -1)]
+    # News also reaches the posts of the next hour.
+    next_hour = [F.when(~F.col("is_post"), _cell(is_post, 1)) for is_post in (True, False)]
+    cells = F.explode(F.array(*own_hour, *next_hour)).alias("cell")
+    return increment.select(cells).dropna().distinct()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -127,6 +128,12 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def run_side_by_side(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict:
+    """Per query, a finished future with its rows. Small queries mostly wait, so they overlap."""
+    with ThreadPoolExecutor(6) as pool:
+        return {q: pool.submit(lambda q=q: q(spark, folder).toArrow()) for q in queries}
+
+
 def run_sql(folder: str, text: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -155,9 +162,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-12) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, text: str) -> None:
     expected = run_sql(folder, text)
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.support import make_inputs, rows_of
+from tests.support import make_inputs, rows_of, run_side_by_side
 from tickertide.cli import QUERIES
 from tickertide.plans import dashboard, forum, mentions, news, sentiment
 
@@ -21,14 +21,15 @@ def plan_of(spark, tables, capsys):
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
+def results_without_rows(spark, tmp_path_factory):
     lists = dict.fromkeys(["assets", "common_words", "stop_words", "lexicon", "modifier_words"], ())
-    return make_inputs(spark, tmp_path_factory.mktemp("empty"), **lists).folder
+    folder = make_inputs(spark, tmp_path_factory.mktemp("empty"), **lists).folder
+    return run_side_by_side(spark, folder, QUERIES)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_an_empty_result(spark, empty_tables, query):
-    assert rows_of(query(spark, empty_tables)) == []
+def test_empty_tables_give_an_empty_result(results_without_rows, query):
+    assert rows_of(results_without_rows[query].result()) == []
 
 
 def test_community_and_time_filters_reach_the_scan(plan_of):

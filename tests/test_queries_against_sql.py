@@ -71,19 +71,21 @@ WITH_LOOKUPS = [
 WITH_INSTANTS = ["recent_posts", "daily_post_volume", "mention_series", "posts_around_headlines"]
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, spark, tables, tmp_path_factory):
+    if request.param == "sample":
+        return tables
     return make_inputs(spark, tmp_path_factory.mktemp("awkward"), **awkward_rows()).folder
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement(name))
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_side_by_side(spark, folder, QUERIES.values())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, statement(name))
+def test_query_matches_its_statement(folder, results, name):
+    assert_matches_sql(results[QUERIES[name]].result(), folder, statement(name))
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)

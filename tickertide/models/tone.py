@@ -23,10 +23,9 @@ TONES = (-1, 0, 1)
 _VOCABULARY = 1 << 17
 _MAX_ITERATIONS = 20
 
-# A text without any letter is a word of its own, so that every headline has a term.
-_WORD = r"\p{L}+(?:'\p{L}+)?|\A\P{L}*\z"
-_NEGATION = r"\A(?:no|not|never|neither|nor|cannot|hardly|without|.*n't)\z"
-_NEGATION_REACH = 3
+_WORD = r"\p{L}+(?:'\p{L}+)?"
+# A negation and the three words that it reaches, in text where a space precedes every word.
+_NEGATED = r"( (?:no|not|never|neither|nor|cannot|hardly|without|[a-z]++'t)) (\S+) ?(\S*) ?(\S*)"
 
 
 def is_rated() -> Column:
@@ -45,25 +44,17 @@ def with_split(headlines: DataFrame, test_from: date) -> DataFrame:
 
 
 def _with_terms(headlines: DataFrame) -> DataFrame:
-    """Add the words as ``terms``, marked where a negation or a later "but" changes their sense."""
-    words = F.col("_words")
-
-    def term(word: Column, index: Column) -> Column:
-        reach = F.least(index, F.lit(_NEGATION_REACH))
-        is_negated = F.array_contains(F.slice("_negations", index - reach + 1, reach), True)
-        is_conceded = index + 1 < F.col("_contrast")
-        return F.concat_ws(":", F.when(is_conceded, "conceded"), F.when(is_negated, "not"), word)
-
-    text = F.lower(F.coalesce("headline", F.lit("")))
-    context = {
-        "_negations": F.transform(words, lambda word: word.rlike(_NEGATION)),
-        "_contrast": F.array_position(words, CONTRAST_WORD),
-    }
-    return (
-        headlines.withColumn("_words", find_all(text, _WORD))
-        .withColumns(context)
-        .select(*headlines.columns, F.transform(words, term).alias("terms"))
-    )
+    """Add the words as ``terms``, marked where a negation or a later "but" changes their sense.
+
+    Every headline has at least the empty term.
+    """
+    words = find_all(F.lower(F.coalesce("headline", F.lit(""))), _WORD)
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "))
+    text, contrast = F.col("_text"), F.instr("_text", f" {CONTRAST_WORD} ")
+    conceded = F.replace(F.left(text, contrast - 1), F.lit(" "), F.lit(" conceded:"))
+    terms = F.split(F.concat(conceded, F.substr(text, contrast)), " ")
+    marked = F.regexp_replace(spaced, _NEGATED, "$1 not:$2 not:$3 not:$4")
+    return headlines.withColumn("_text", marked).select(*headlines.columns, terms.alias("terms"))
 
 
 def train_tone_model(rated: DataFrame) -> PipelineModel:

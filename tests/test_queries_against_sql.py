@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward import awkward_rows
-from tests.support import assert_matches_sql, make_inputs, session_setting
+from tests.support import assert_matches_sql, make_inputs, run_side_by_side, session_setting
 from tickertide.plans import dashboard, feed, forum, history, mentions, news, sentiment
 from tickertide.plans.sql import statement
 

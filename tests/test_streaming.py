@@ -51,14 +51,24 @@ def folder(tmp_path):
 def test_a_post_counts_once_however_late_or_often_it_lands(spark, folder, land, inputs, matcher):
     job = IncrementalMentions(spark, folder)
     first = post(1, "2021-07-20", "GME GME")
-    with stop_after(job.increments, "append_once"):
-        job.run(land("submissions", first, first), matcher, inputs["assets"])
+    for table in (job.increments, job.counted):
+        with stop_after(table, "append_once"):
+            job.run(land("submissions", first, first), matcher, inputs["assets"])
     more = land("submissions", first, post(2, "2021-07-20", "GME"), post(3, "2021-07-01", "GME"))
     for _ in range(2):
         job.run(more, matcher, inputs["assets"])
     assert_same_rows(job.read().select("run_date", "mention_count"), [(july(20), 3), (july(1), 1)])
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time(spark, folder, land, inputs, matcher, tmp_path):
+    for post_id in (1, 2):
+        land("submissions", post(1, "2021-07-20", "GME"), post(post_id, "2021-07-20", "GME"))
+    job = IncrementalMentions(spark, folder)
+    posts = read_landed(spark, str(tmp_path / "submissions"), "submissions", files_per_increment=1)
+    job.run(posts, matcher, inputs["assets"])
+    assert_same_rows(job.increments.read().select("mention_count"), [(1,), (1,)])
+
+
 def test_a_day_is_emitted_when_any_on_time_post_closes_it(spark, folder, land, matcher):
     job = DailyMentions(spark, folder)
     early = post(1, "2021-07-01 23:30:00", "GME", delay=3599)

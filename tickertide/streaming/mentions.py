@@ -12,6 +12,7 @@ from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late
 from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import MentionTable, StoredTable, UpsertTable
 from tickertide.streaming.base import StreamJob
+from tickertide.workspace import materialize
 
 TRENDING_WINDOW, TRENDING_SLIDE = "1 hour", "15 minutes"
 MIN_TRENDING_POSTS = 3
@@ -19,26 +20,39 @@ MIN_TRENDING_POSTS = 3
 _ON_TIME = f"{LATE_AFTER_SECONDS} seconds"
 
 
+class _CountedPosts(StoredTable):
+    schema = schema_of(post_id=LONG, run_date=DATE)
+    key = ("post_id",)
+
+
 class IncrementalMentions(StreamJob):
     """Adds the counts of newly landed posts to a mention table; every post counts exactly once.
 
-    A post may come again at any time, so its id stays in the state store for good. On a large
-    archive, use the RocksDB store, as ``build_session`` does.
+    A post may come again at any time, so a state store could never forget one. The ids of counted
+    posts go to a table instead, of which an increment reads only its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.increments = MentionTable(spark, f"{folder}/mentions")
+        self.counted = _CountedPosts(spark, f"{folder}/counted_posts")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher, assets: DataFrame) -> None:
         """Count the posts that landed since the last run."""
 
-        def store(mentions: DataFrame, load_id: str) -> None:
-            counts = mentions.groupBy("symbol", "run_date").agg(F.count("*").alias("mention_count"))
+        def store(increment: DataFrame, load_id: str) -> None:
+            landed = materialize(matcher.tokenizer.post_tokens(increment, "run_date"))
+            days = [day for (day,) in landed.select("run_date").distinct().collect()]
+            counted = self.counted.read_without(load_id).where(F.col("run_date").isin(days))
+            unseen = materialize(landed.join(counted, "post_id", "left_anti"))
+            tokens = unseen.select("post_id", "run_date", F.explode("tokens").alias("token"))
+            per_day = matcher.listed(tokens).groupBy("symbol", "run_date")
+            counts = per_day.agg(F.count("*").alias("mention_count"))
             self.increments.append_once(as_daily_mentions(counts, assets), load_id)
+            self.counted.append_once(unseen, load_id)
 
         dated = posts.withColumn("run_date", utc_day(F.col("created_at")))
-        self._drain(counts=self._into(matcher.occurrences(dated, "run_date"), store))
+        self._drain(counts=self._into(dated.select("post_id", "run_date", "title"), store))
 
     def read(self) -> DataFrame:
         """The mentions per listing and day, summed over all runs."""

@@ -85,7 +85,7 @@ def test_a_day_is_emitted_when_any_on_time_post_closes_it(spark, folder, land, m
 
 
 def test_windows_fill_across_runs_despite_a_post_from_the_future(spark, folder, land, matcher):
-    job = TrendingSymbols(spark, folder)
+    job = TrendingSymbols(spark, folder, state_partitions=2)
     first = [post(1, "2021-07-01 10:00", "GME GME"), post(2, "2021-07-01 10:30", "GME")]
     ahead = [post(n, "2021-07-09 00:00", "BB", delay=-653_400) for n in (7, 8, 9)]
     job.run(land("submissions", *first, *ahead), matcher)
@@ -94,6 +94,7 @@ def test_windows_fill_across_runs_despite_a_post_from_the_future(spark, folder,
     with stop_after(job.windows, "upsert"):
         job.run(posts, matcher)
     job.run(posts, matcher)
+    assert len(list(Path(folder).glob("progress/counts/state/0/[0-9]*"))) == 2
     starts = ["08 23:15", "08 23:30", "08 23:45", "09 00:00"]
     assert_same_rows(
         job.read(),

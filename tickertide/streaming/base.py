@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertide import schemas
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landed(
     spark: SparkSession, folder: str, table: str, files_per_increment: int = 0
@@ -28,11 +30,15 @@ class StreamJob:
 
     After a stop, Spark hands the unfinished increment to the job again under the same load id.
     Every write either recognises that id or is harmless when repeated.
+
+    A job that keeps state saves each of its partitions in every increment, and the first run fixes
+    their number. ``state_partitions`` chooses it apart from the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
         self.spark = spark
         self.folder = folder
+        self.state_partitions = state_partitions
 
     def _into(
         self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
@@ -42,13 +48,22 @@ class StreamJob:
             lambda increment, number: store(increment, f"increment-{number}")
         )
 
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
+        # A query takes a copy of the session's settings when it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(availableNow=True).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def _drain(self, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side until they have handled all that has landed."""
         queries = {}
         try:
             for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-                queries[name] = writer.trigger(availableNow=True).start()
+                queries[name] = self._start(writer, name)
             for name, query in queries.items():
                 query.awaitTermination()
                 dropped = sum(

@@ -39,8 +39,8 @@ class MentionBursts(StreamJob):
     The others move to a table that is only appended to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.open_bursts = _Bursts(spark, f"{folder}/open_bursts")
         self.closed_bursts = _Bursts(spark, f"{folder}/closed_bursts")
 

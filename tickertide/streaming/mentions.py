@@ -78,8 +78,8 @@ class DailyMentions(StreamJob):
     for a batch recount. Posts must land in the order in which they were retrieved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.closed_days = _ClosedDays(spark, f"{folder}/closed_days")
         self.late_posts = _LatePosts(spark, f"{folder}/late_posts")
 
@@ -110,8 +110,8 @@ class TrendingSymbols(StreamJob):
     Posts must land in the order in which they were retrieved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.windows = _WindowCounts(spark, f"{folder}/windows")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:

@@ -5,7 +5,17 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, at, frame, july, line, post, rows_of, session_setting
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    july,
+    line,
+    post,
+    rows_of,
+    session_setting,
+    stop_after,
+)
 from tickertide import schemas
 from tickertide.jobs import ingest
 from tickertide.operators import feed
@@ -103,6 +113,21 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path
     assert set(untouched.iterdir()) == files
 
 
+def test_a_merge_that_stops_while_swapping_a_day_loses_no_post(spark, inputs_with, tmp_path):
+    kept, old, edited = (post(n, "2021-07-01", text) for n, text in [(1, "x"), (2, "x"), (2, "y")])
+    inputs = inputs_with(submissions=[kept, old], post_feed=[line(1, "2021-07-05", edited)])
+    table = PostTable(spark, str(tmp_path / "posts"))
+    quarantine = InvalidLineTable(spark, str(tmp_path / "invalid"))
+    ingest.start_post_table(inputs, table)
+    with stop_after(table, "_overwrite_folders"):
+        ingest.merge_post_feed(inputs, table, quarantine)
+    # The state of a commit that was cut short: the day's old files are gone, its new ones missing.
+    spark.range(0).write.parquet(f"{table.current_path()}/post_date={july(1)}", "overwrite")
+    ingest.merge_post_feed(inputs, table, quarantine)
+    stored = table.read().select("title", "last_change")
+    assert_same_rows(stored, [("x", "unchanged"), ("y", "updated")])
+
+
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet"])
 def test_catalog_text_survives_every_format(spark, tmp_path, file_format):
     names = [None, "", " padded ", 'A, "B" \\', "two\nlines", "cr\r\nlf"]

@@ -64,6 +64,7 @@ def start_post_table(inputs: InputTables, target: PostTable) -> None:
 def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidLineTable) -> None:
     """Upsert the feed's posts into the stored post table, rewriting only the days that change."""
     incoming = materialize(screen_feed(inputs, quarantine))
+    target.repair()
     stored = target.read()
     known = stored.join(broadcast_if_small(incoming.select("post_id")), "post_id", "left_semi")
     changes = materialize(with_post_date(feed.post_changes(known, incoming)))

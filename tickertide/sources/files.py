@@ -72,15 +72,19 @@ class VersionedFolder(Folder):
         return next((copy for copy in map(self._copy, self._numbers()) if self.marks(copy)), None)
 
     def marks(self, copy: str) -> set[str]:
-        """The marks that a copy was completed with."""
+        """The marks of a copy; none if it was left unfinished."""
         return self._completion(copy).finished()
 
+    def mark(self, copy: str, mark: str) -> None:
+        """Add a mark to a copy that is written in full."""
+        self._completion(copy).record(mark)
+
     @contextmanager
     def next_copy(self, mark: str = "full") -> Iterator[str]:
         """An unused path to write to. It becomes current if the block ends without an error."""
         copy = self._copy(max(self._numbers(), default=0) + 1)
         yield copy
-        self._completion(copy).record(mark)
+        self.mark(copy, mark)
 
     def _numbers(self) -> list[int]:
         matches = filter(None, map(_COPY_NAME.fullmatch, self.names()))

@@ -18,7 +18,7 @@ from tickertide import schemas
 from tickertide.operators.news import STORY
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, extended, schema_of
-from tickertide.sources.files import Folder, ProgressLog, VersionedFolder
+from tickertide.sources.files import Folder, ProgressLog, VersionedFolder, write_and_read
 from tickertide.workspace import materialize
 
 _LOAD_ID = "load_id"
@@ -81,18 +81,23 @@ class StoredTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """In a table with one folder per day, swap the rows of some days and touch no others."""
-        rows = materialize(self._conformed(rows))
+        self._swap_days(materialize(self._conformed(rows)), days)
+
+    def _swap_days(self, rows: DataFrame, days: Collection[date]) -> None:
         filled = {day for (day,) in rows.select(self.folders_by).distinct().collect()}
         if strays := sorted(map(str, filled - set(days))):
             raise ValueError(f"rows of days that are not being replaced: {strays}")
-        copy = self._writable_copy()
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(copy, "overwrite")
+        self._overwrite_folders(rows)
         # A dynamic overwrite passes over the days that have no rows any more.
         for day in set(days) - filled:
-            folder = Folder(self.spark, f"{copy}/{self.folders_by}={day}")
+            folder = Folder(self.spark, f"{self.current_path()}/{self.folders_by}={day}")
             if folder.names():
                 rows.drop(self.folders_by).limit(0).write.parquet(folder.path, "overwrite")
 
+    def _overwrite_folders(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._writable_copy(), "overwrite")
+
     def _append(self, rows: DataFrame) -> None:
         # Under the default attempt id, the commit would also publish what a killed run left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
@@ -174,6 +179,23 @@ class PostTable(StoredTable):
     key = ("post_id",)
     folders_by = "post_date"
 
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Swap some days. Posts cannot be recomputed, so they are first saved for ``repair``."""
+        with self._saved_days().next_copy("saved") as saved:
+            rows = write_and_read(self._conformed(rows), saved)
+        self._swap_days(rows, days)
+        self._saved_days().mark(saved, "applied")
+
+    def repair(self) -> None:
+        """Restore the days of a swap that was stopped between removing and adding their files."""
+        saves = self._saved_days()
+        if (saved := saves.current()) and "applied" not in saves.marks(saved):
+            self._overwrite_folders(self.spark.read.schema(self.schema).parquet(saved))
+            saves.mark(saved, "applied")
+
+    def _saved_days(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self._writable_copy()}/_saved_days")
+
 
 class InvalidLineTable(StoredTable):
     """The quarantine for feed lines that cannot be loaded."""

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -80,3 +81,18 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names():
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))
+
+
+def test_a_run_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = workspace.materialize_as_table(spark.range(1))
+    with workspace.temporary_scratch(spark):
+        own = workspace.new_folder(spark, "table")
+        spark.range(1).write.parquet(own)
+    assert not Path(own).exists() and earlier.count() == 1
+
+
+def test_a_sample_is_bounded_and_ignores_partitioning(spark):
+    tables = [spark.range(0, 5_000, 1, tasks) for tasks in (1, 7)]
+    samples = [ranking.bounded_sample(rows, "id", 50) for rows in tables]
+    assert samples[0].count() == 50
+    assert_same_rows(*samples)

@@ -13,6 +13,7 @@ from tickertide.workspace import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 1 << 33
+_DRAW_RANGE = 1 << 52
 
 
 def with_place(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -41,6 +42,18 @@ def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFram
     return rows.orderBy(*order).limit(count).withColumn("place", place)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by the hash of ``key`` and so the same in every run.
+
+    The table is thinned out where it is scanned, so only about twice the limit is ever sorted.
+    """
+    if (count := rows.count()) <= limit:
+        return rows
+    draw = F.pmod(F.xxhash64(key), F.lit(_DRAW_RANGE))
+    thinned = rows.where(draw < (2 * limit + 100) / count * _DRAW_RANGE)
+    return thinned.orderBy(draw, key).limit(limit)
+
+
 def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group with their ``place``.
 

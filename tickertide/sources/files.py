@@ -1,14 +1,16 @@
-"""Folders and markers on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folders and markers on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import secrets
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COPY_NAME = re.compile(r"v([0-9]+)")
 
@@ -19,6 +21,13 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a folder."""
+    # Under the default attempt id, the commit would also publish what a killed run left behind.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, "append")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder, reached through the session's Hadoop file systems."""
@@ -43,6 +52,18 @@ class Folder:
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name inside ``parent``, removed again at the end of the block."""
+    made = Folder(spark, f"{parent.rstrip('/')}/run-{uuid.uuid4().hex}")
+    file_system, path = made._locate(made.path)
+    file_system.mkdirs(path)
+    try:
+        yield made.path
+    finally:
+        file_system.delete(path, True)
+
+
 class ProgressLog(Folder):
     """The lasting record of the steps that a job has finished.
 
@@ -53,11 +74,18 @@ class ProgressLog(Folder):
         """The steps recorded so far."""
         return {unquote(name) for name in self.names()}
 
+    def __contains__(self, step: str) -> bool:
+        file_system, marker = self._marker(step)
+        return file_system.exists(marker)
+
     def record(self, step: str) -> None:
         """Record a step; recording it again changes nothing."""
-        file_system, marker = self._locate(f"{self.path}/{quote(step, safe='')}")
+        file_system, marker = self._marker(step)
         file_system.createNewFile(marker)
 
+    def _marker(self, step: str):
+        return self._locate(f"{self.path}/{quote(step, safe='')}")
+
 
 class VersionedFolder(Folder):
     """Numbered copies of an output that is replaced as a whole: ``v00001``, ``v00002`` and so on.
@@ -69,7 +97,11 @@ class VersionedFolder(Folder):
 
     def current(self) -> str | None:
         """The path of the current copy; None before the first."""
-        return next((copy for copy in map(self._copy, self._numbers()) if self.marks(copy)), None)
+        return next((copy for copy in self.copies() if self.marks(copy)), None)
+
+    def copies(self) -> list[str]:
+        """The paths of all copies, finished or not, the newest first."""
+        return list(map(self._copy, self._numbers()))
 
     def marks(self, copy: str) -> set[str]:
         """The marks of a copy; none if it was left unfinished."""
@@ -86,6 +118,17 @@ class VersionedFolder(Folder):
         yield copy
         self.mark(copy, mark)
 
+    @contextmanager
+    def safeguard(self, write: Callable[[str], None]) -> Iterator[str]:
+        """A new copy, filled by ``write``, that stays only if the block ends with an error."""
+        with self.next_copy() as copy:
+            write(copy)
+        yield copy
+        # The marks go first, so that a half-removed copy cannot count as current.
+        for made in (self._completion(copy).path, copy):
+            file_system, path = self._locate(made)
+            file_system.delete(path, True)
+
     def _numbers(self) -> list[int]:
         matches = filter(None, map(_COPY_NAME.fullmatch, self.names()))
         return sorted((int(match[1]) for match in matches), reverse=True)

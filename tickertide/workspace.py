@@ -9,12 +9,28 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.sources.files import write_and_read
+from tickertide.sources.files import temporary_folder, write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "tickertide.scratch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +49,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder inside the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_SCRATCH_SETTING, None) or shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Within the block, new folders go into one that is made for it and removed at its end."""
+    with (
+        temporary_folder(spark, shared_folder(spark)) as folder,
+        _setting_unless_set(spark, _SCRATCH_SETTING, folder),
+    ):
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,6 +73,8 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet.
 
     It is slower to set up than a checkpoint, but later reads prune columns and the optimizer
-    sees the true size instead of an estimate inherited from the old plan.
+    sees the true size instead of an estimate inherited from the old plan. Spark frees the shuffle
+    files as soon as the table is written, instead of at some later garbage collection.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    with _setting_unless_set(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return write_and_read(rows, new_folder(rows.sparkSession, "table"))

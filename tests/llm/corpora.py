@@ -15,8 +15,9 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
-CLASHING = """anchor bucket content count digest features found id ids kept key kind names place range
-    rank root row row_id salt score shard size slot spans taken target vector version""".split()
+CLASHING = """anchor bucket content count digest features found id ids kept key kind names place
+    range rank root row row_id salt score shard size slot spans taken target vector
+    version""".split()
 
 
 def prose(seed: int, words: int) -> str:

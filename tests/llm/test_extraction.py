@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import time
 from html import unescape
-from itertools import product
+from itertools import compress, product
 from random import Random
 
 import pytest
@@ -88,7 +88,7 @@ def test_decoding_finds_the_best_consistent_choice():
             for kept in product([False, True], repeat=8)
             if all(is_text[n] or kept[n] == any(kept[c] for c in children[n]) for n in range(8))
         ]
-        scores = [sum(x for x, keep in zip(logits, kept, strict=True) if keep) for kept in consistent]
+        scores = [sum(compress(logits, kept)) for kept in consistent]
         assert decode_tree(parents, is_text, logits) == consistent[scores.index(max(scores))]
 
 

@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tests.support import assert_same_rows, read_rows, rows_of, session_setting
+from tests.support import read_rows, rows_of, session_setting
 from tickertide.llm.mixing import mix, plan_mix
 from tickertide.llm.queries import source_mix
 

@@ -22,7 +22,8 @@ def brute_force(rows):
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in groups for pair in combinations(ids, 2)}:
         common = sum(min(bags[a][key], bags[b][key]) for key in bags[a].keys() & bags[b].keys())
         if common / (bags[a].total() + bags[b].total() - common) >= 0.8:
             low, high = sorted((classes[a], classes[b]))
@@ -30,7 +31,9 @@ def brute_force(rows):
     return [(doc_id, root, doc_id == root) for doc_id, root in classes.items()]
 
 
-@pytest.mark.parametrize(("elements", "scale"), [(1, 40), (6, 9), (300, 3), (5000, 1.5), (40, 0.01)])
+@pytest.mark.parametrize(
+    ("elements", "scale"), [(1, 40), (6, 9), (300, 3), (5000, 1.5), (40, 0.01)]
+)
 def test_signatures_agree_as_often_as_weighted_jaccard_says(elements, scale):
     random, errors = np.random.default_rng(elements), []
     for _ in range(30):

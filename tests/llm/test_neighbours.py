@@ -16,13 +16,14 @@ def embeddings(spark, rows):
 
 
 def recall(found, vectors: np.ndarray) -> float:
-    """The share of the true 20 nearest that was found for every 20th row, whose number is its id."""
+    """The share of the true 20 nearest found for every 20th row, whose number is its id."""
     found, vectors, hits = sorted(rows_of(found)), vectors.astype(float), 0
     for query in range(0, len(vectors), 20):
         scores = (vectors * vectors[query]).sum(axis=1)
         nearest = [n for n in np.argsort(-scores, kind="stable") if n != query][:20]
         _, ranks, ids, claimed = zip(*(row for row in found if row[0] == query), strict=True)
-        assert ranks == tuple(range(1, 21)) and claimed == pytest.approx(scores[list(ids)], abs=1e-12)
+        assert ranks == tuple(range(1, 21))
+        assert claimed == pytest.approx(scores[list(ids)], abs=1e-12)
         assert list(ids) == sorted(set(ids) - {query}, key=lambda n: (-scores[n], n))
         hits += len(set(ids) & set(nearest))
     return hits / len(found)
@@ -35,7 +36,7 @@ def test_recall_on_the_sample(spark, tables):
 
 def test_recall_across_shards_with_uneven_lengths_and_one_hot_vector(spark):
     random = np.random.default_rng(0)
-    vectors = (random.normal(size=(6000, 24)) * random.uniform(0.5, 2, (6000, 1))).astype(np.float32)
+    vectors = np.float32(random.normal(size=(6000, 24)) * random.uniform(0.5, 2, (6000, 1)))
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors))
     graph = NeighbourGraph.build(rows, shard_rows=2500)

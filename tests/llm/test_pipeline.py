@@ -28,12 +28,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert docs.dtypes == columns
         docs = materialize_as_table(stage(spark, docs, "unused"))
         ids.append(Counter(row.doc_id for row in docs.collect()))
-    assert ids[:3] == [Counter(kept) for kept in ([1, 2, 3, 4, 4, None], [2, 3, 4, None], [2, 4, None])]
+    assert ids[:3] == list(map(Counter, ([1, 2, 3, 4, 4, None], [2, 3, 4, None], [2, 4, None])))
     assert ids[3][2] == 3 and ids[3].total() == 4
     assert ids[4] == ids[3] and docs.where("not round_trip").isEmpty()
 
 
-@pytest.mark.parametrize(("name", "rows_out"), [("language_id", 7), ("exact_dedup", 7), ("near_dedup", 6), ("mix_sources", 19), ("encode_pieces", 10)])
+@pytest.mark.parametrize(
+    ("name", "rows_out"),
+    [
+        ("language_id", 7),
+        ("exact_dedup", 7),
+        ("near_dedup", 6),
+        ("mix_sources", 19),
+        ("encode_pieces", 10),
+    ],
+)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, rows_out):
     stage = dict(corpus_pipeline.STAGES)[name]
     long = (9, prose(9, 100_000), "en", "b")

@@ -8,7 +8,6 @@ from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import assert_same_rows, frame, read_rows, rows_of
 from tickertide.llm.quality import AdditiveModel, score_quality
 from tickertide.llm.queries import quality_scores
-from tickertide.llm.training import bounded_sample
 
 LABELS = "doc_id long, quality int"
 
@@ -54,9 +53,3 @@ def test_no_labels_and_no_rows(spark):
     nothing = frame(spark, LABELS, [])
     assert_same_rows(score_quality(documents(spark, [(1, "text")]), nothing), [(1, 0.5)])
     assert score_quality(documents(spark, []), nothing).isEmpty()
-
-
-def test_the_sample_is_bounded_and_ignores_partitioning(spark):
-    samples = [bounded_sample(spark.range(0, 5000, 1, tasks), "id", 50) for tasks in (1, 7)]
-    assert samples[0].count() == 50
-    assert_same_rows(*samples)

@@ -30,14 +30,17 @@ class _Tree:
         return 2 * nodes + (bins.ravel().take(cells) > cuts.take(nodes))
 
     @classmethod
-    def grow(cls, bins: np.ndarray, usable: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> _Tree:
+    def grow(
+        cls, bins: np.ndarray, usable: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
+    ) -> _Tree:
         nodes, levels = np.zeros(len(gradient), np.intp), []
         for width in 2 ** np.arange(DEPTH):
             cells = nodes * BINS + bins[usable]
-            left, weight = (
-                np.array([np.bincount(row, values, width * BINS) for row in cells]).reshape(-1, width, BINS).cumsum(2)
+            histograms = [
+                [np.bincount(row, values, width * BINS) for row in cells]
                 for values in (gradient, curvature)
-            )
+            ]
+            left, weight = np.reshape(histograms, (2, -1, width, BINS)).cumsum(axis=-1)
             right, right_weight = left[..., -1:] - left, weight[..., -1:] - weight
             gains = left**2 / (weight + _RIDGE) + right**2 / (right_weight + _RIDGE)
             features, cuts = np.divmod(gains.transpose(1, 0, 2).reshape(width, -1).argmax(1), BINS)
@@ -63,7 +66,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int = TREES) -> BoostedTrees:
-        """Learn 0/1 labels by Newton steps. Each tree may use a fixed random half of the features."""
+        """Learn 0/1 labels by Newton steps. Each tree sees a fixed random half of the features."""
         model = cls(log_odds(labels), quantile_edges(features, BINS), [])
         bins, logits = to_bins(features, model.edges), np.full(len(labels), model.intercept)
         random = np.random.default_rng(0)

@@ -19,7 +19,9 @@ from tickertide.llm.words import STEP, count_up, scramble
 _POISSON = (np.cumsum([2**32 / math.e / math.factorial(n) for n in range(12)])).astype(np.uint32)
 
 
-def _hits(elements: np.ndarray, weights: np.ndarray, max_rank: float) -> tuple[np.ndarray, np.ndarray]:
+def _hits(
+    elements: np.ndarray, weights: np.ndarray, max_rank: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and ranks of the darts up to ``max_rank`` that hit a set.
 
     Region r of an element spans the weights from 2**r - 1 to 2**(r + 1) - 1. Along the ranks it is
@@ -31,7 +33,8 @@ def _hits(elements: np.ndarray, weights: np.ndarray, max_rank: float) -> tuple[n
         reaches = weights > width - 1
         elements, weights = scramble(elements[reaches]), weights[reaches]
         depth = math.ceil(max_rank * width)
-        cells = scramble(elements[:, None] + np.arange(1, depth + 1, dtype=np.uint64) * STEP).ravel()
+        rows = np.arange(1, depth + 1, dtype=np.uint64) * STEP
+        cells = scramble(elements[:, None] + rows).ravel()
         counts = np.searchsorted(_POISSON, (cells >> 32).astype(np.uint32))
         cell = np.repeat(np.arange(len(cells)), counts)
         darts = scramble(cells[cell] + count_up(counts).view(np.uint64) * STEP)

@@ -22,11 +22,13 @@ TAG_CUES = {
 # What the words in a node's class, id and role say about it.
 WORD_CUES = {
     "content": "article body content entry main post story text",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination search tags toolbar",
+    "menu": """breadcrumb breadcrumbs menu nav navbar navigation pager pagination search tags
+        toolbar""",
     "frame": "colophon contentinfo copyright foot footer masthead topbar",
     "top": "head header",
     "side": "aside complementary recommended related share sharing side sidebar social widget",
-    "notice": "alert banner consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
+    "notice": """alert banner consent cookie cookies gdpr modal newsletter notice popup signup
+        subscribe""",
     "advert": "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored",
     "comments": "comment commentlist comments discussion disqus replies reply respond",
 }
@@ -40,12 +42,19 @@ _BLOCK_BITS = dict.fromkeys("address center details div hgroup section summary".
     tag: CUES[cue] for cue, tags in TAG_CUES.items() for tag in tags.split()
 }
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+# The open elements that a start tag ends, besides a paragraph.
+_ENDS_OPEN = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|svg\b[^<>]*/>"
-    r"|(script|style|title|textarea|select|template|noscript|iframe|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|select|template|noscript|iframe|svg)"
+    r"(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -58,8 +67,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 def _read_attributes(source: str) -> tuple[int, bool, str | None]:
     """An element's word cues, whether it is hidden, and its label."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    cues = 0
-    for word in _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role"))):
+    cues, names = 0, " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    for word in _NAME_WORD.findall(names):
         cues |= _WORD_BITS.get(word.lower(), 0)
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return cues, is_hidden, values.get(LABEL_ATTRIBUTE)

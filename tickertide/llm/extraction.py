@@ -21,8 +21,9 @@ from tickertide.llm.boosted_trees import BoostedTrees
 from tickertide.llm.dom import Forest
 from tickertide.llm.layouts import labelled_page
 from tickertide.llm.node_features import NodeTable
-from tickertide.llm.training import as_matrix, bounded_sample
+from tickertide.llm.training import as_matrix
 from tickertide.llm.words import readable
+from tickertide.operators.ranking import bounded_sample
 
 SAMPLE_PAGES = 300
 COMPOSED_PAGES = 900
@@ -45,7 +46,10 @@ def decode_tree(parents: list[int], is_text: list[bool], logits: list[float]) ->
                 best_gain[parent], best_child[parent] = gain, node
     kept = []
     for node, (gain, parent) in enumerate(zip(gains, parents, strict=True)):
-        kept.append(gain > 0 if parent < 0 else kept[parent] and (gain > 0 or best_child[parent] == node))
+        if parent < 0:
+            kept.append(gain > 0)
+        else:
+            kept.append(kept[parent] and (gain > 0 or best_child[parent] == node))
     return kept
 
 
@@ -69,7 +73,8 @@ def _examples(html: str) -> tuple[np.ndarray, np.ndarray]:
     is_main, is_told = np.array(forest.labels) == "main", any(forest.labels)
     if not is_told:
         is_plain = ~table.within(table.is_furniture())
-        is_innermost = table.has("article") & is_plain & (table.below(table.has("article") & is_plain) == 1)
+        is_article = table.has("article") & is_plain
+        is_innermost = is_article & (table.below(is_article) == 1)
         is_main, is_told = table.within(is_innermost) & is_plain, is_innermost.sum() == 1
     nodes = np.flatnonzero((table.below(table.sizes) > 0) & is_told)
     nodes = nodes[:: len(nodes) // NODES_PER_PAGE + 1]
@@ -94,7 +99,8 @@ def fit_extractor(
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", sample_pages)
     crawled = sample.select(F.xxhash64("html").alias("order"), readable("html"))
     composed = pages.sparkSession.range(max(composed_pages, 1)).select("id", F.lit(None))
-    rows = map_rows(crawled.union(composed), list_examples, "order long, node int, features array<float>, label int")
+    schema = "order long, node int, features array<float>, label int"
+    rows = map_rows(crawled.union(composed), list_examples, schema)
     table = rows.toArrow().sort_by([("order", "ascending"), ("node", "ascending")])
     features = as_matrix(table["features"], len(table["features"][0]))
     return BoostedTrees.fit(features, table["label"].to_numpy())

@@ -64,6 +64,13 @@ def ngram_rows(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.nda
         yield starts, buckets
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    for batch in batches:
+        groups = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
+        for language, texts in zip(groups["lang"], groups["text_list"], strict=True):
+            yield from ((language.as_py(), some.to_pylist()) for some in slices(texts.values))
+
+
 def _bucket_counts(docs: DataFrame, bits: int) -> DataFrame:
     """How often the texts of each ``lang`` fill each ``bucket``."""
 
@@ -75,14 +82,11 @@ def _bucket_counts(docs: DataFrame, bits: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals = defaultdict(lambda: np.zeros((1 << bits) + 1, np.int64))
-        for batch in batches:
-            groups = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
-            for language, texts in zip(groups["lang"].to_pylist(), groups["text_list"], strict=True):
-                for some in slices(texts.values):
-                    for _, buckets in ngram_rows(some.to_pylist(), bits):
-                        totals[language] += np.bincount(buckets, minlength=(1 << bits) + 1)
-                if len(totals) > _LANGUAGES_PER_TASK:
-                    yield from drain(totals)
+        for language, texts in _by_language(batches):
+            for _, buckets in ngram_rows(texts, bits):
+                totals[language] += np.bincount(buckets, minlength=(1 << bits) + 1)
+            if len(totals) > _LANGUAGES_PER_TASK:
+                yield from drain(totals)
         yield from drain(totals)
 
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", readable().alias("text"))
@@ -110,8 +114,8 @@ class LanguageModel:
         Raises ``ValueError`` if so many languages would exceed ``MAX_MODEL_BYTES`` at this number
         of ``bits``. That is checked before anything is fetched.
         """
-        counts = _bucket_counts(docs, bits).select("lang", F.struct("bucket", "count").alias("cell"))
-        rows = materialize_as_table(counts.groupBy("lang").agg(F.collect_list("cell").alias("cells")))
+        cells = F.collect_list(F.struct("bucket", "count")).alias("cells")
+        rows = materialize_as_table(_bucket_counts(docs, bits).groupBy("lang").agg(cells))
         language_count, width = rows.count(), 1 << bits
         if language_count * width * 4 > MAX_MODEL_BYTES:
             raise ValueError(f"{language_count} languages need fewer than {bits} bucket bits")

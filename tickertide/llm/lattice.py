@@ -40,7 +40,9 @@ class PieceIndex:
         is_free[1:-1] = ~self.binds.ravel().take(pairs)
         return is_free
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per length, the starts and ids of the pieces in ``data`` that fit their start's room."""
         starts, states = np.arange(len(data), dtype=np.int32), np.full(len(data), -1)
         for length in range(1, self.longest + 1):
@@ -93,7 +95,9 @@ class Lattice:
     def _edges(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
         """Source node, target node, piece and the target's depth of every edge, by that depth."""
         sizes = np.diff(self.offsets)
-        depth = count_up(sizes).astype(np.min_scalar_type(sizes.max(initial=0) + self.index.longest))
+        # NumPy sorts narrow integers in linear time.
+        narrowest = np.min_scalar_type(sizes.max(initial=0) + self.index.longest)
+        depth = count_up(sizes).astype(narrowest)
         node = (np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)).astype(np.int32)
         character_bytes = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).astype(np.uint8)[data]
         self.is_unknown = np.ones(len(data), bool)
@@ -103,7 +107,10 @@ class Lattice:
             self.is_unknown[known[:, None] + np.arange(length)] = False
         unknown = np.flatnonzero(self.is_unknown)
         found.append((1, unknown, self.index.byte_ids[data[unknown]]))
-        edges = [(at := node.take(starts), at + n, ids, depth.take(starts) + n) for n, starts, ids in found]
+        edges = []
+        for length, starts, pieces in found:
+            sources = node.take(starts)
+            edges.append((sources, sources + length, pieces, depth.take(starts) + length))
         columns = [np.concatenate(column) for column in zip(*edges, strict=True)]
         order = columns[-1].argsort(kind="stable")
         return tuple(column.take(order) for column in columns)
@@ -138,4 +145,5 @@ class Lattice:
             chunk = chunks[place]
             for start, piece in self._edges_into(chunk, end):
                 more = forward(end + chunk) - forward(start + chunk) - score(piece)
-                heapq.heappush(heap, (loss + more, place, start, next(tickets), (place, piece, tail)))
+                longer = (place, piece, tail)
+                heapq.heappush(heap, (loss + more, place, start, next(tickets), longer))

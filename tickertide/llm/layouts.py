@@ -7,11 +7,20 @@ model never sees words, so theirs are filler.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 from tickertide.llm.dom import LABEL_ATTRIBUTE, WORD_CUES
 
-_SEMANTIC_TAGS = {"content": "article", "menu": "nav", "frame": "footer", "top": "header", "side": "aside"}
+_SEMANTIC_TAGS = {
+    "content": "article",
+    "menu": "nav",
+    "frame": "footer",
+    "top": "header",
+    "side": "aside",
+}
+# How likely a page of each style is to mark a part by its tag, and by its class.
+_STYLES = [(1, 0.2), (1, 0.6), (0.6, 1), (0, 1), (0, 1), (0, 0.1)]
 
 
 class _Composer:
@@ -19,60 +28,67 @@ class _Composer:
 
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.tag_chance, self.class_chance = self.random.choice(
-            [(1, 0.2), (1, 0.6), (0.6, 1), (0, 1), (0, 1), (0, 0.1)]
-        )
+        self.tag_chance, self.class_chance = self.random.choice(_STYLES)
+        self.mark_chance = max(self.tag_chance, self.class_chance)
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random.random() < chance else ""
 
-    def some(self, most: int, make) -> str:
+    def some(self, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.random.randint(1, most)))
 
+    def wrapped(self, html: str, *start_tags: str) -> str:
+        """The markup inside one of the elements; an empty start tag stands for none."""
+        tag = self.random.choice(start_tags)
+        return f"<{tag}>{html}</{tag.split()[0]}>" if tag else html
+
     def words(self, most: int) -> str:
         return self.some(most, lambda: "x" * self.random.randint(2, 9) + " ")
 
-    def prose(self, sentences: int) -> str:
-        return self.some(sentences, lambda: self.words(22) + self.maybe(0.1, self.link(3)) + self.maybe(0.9, ". "))
+    def sentence(self) -> str:
+        return self.words(22) + self.maybe(0.1, self.link(3)) + self.maybe(0.9, ". ")
 
     def link(self, words: int) -> str:
         return f'<a href="/">{self.words(words)}</a> '
 
     def links(self, words: int) -> str:
-        outer, item = self.random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{}"), ("{}", "<p>{}</p>")])
-        return outer.format(self.some(7, lambda: item.format(self.link(words))))
+        outer, item = self.random.choice([("ul", "li"), ("", ""), ("", "p")])
+        return self.wrapped(self.some(7, lambda: self.wrapped(self.link(words), item)), outer)
 
     def blurb(self, sentences: int) -> str:
-        return self.random.choice(["{}", "<p>{}</p>"]).format(self.prose(sentences) + self.maybe(0.3, self.link(3)))
+        text = self.some(sentences, self.sentence) + self.maybe(0.3, self.link(3))
+        return self.wrapped(text, "", "p")
 
     def box(self, role: str, inner: str, label: str = "other") -> str:
         tag = self.maybe(self.tag_chance, _SEMANTIC_TAGS.get(role, ""))
-        chance = self.class_chance if tag else max(self.tag_chance, self.class_chance)
+        chance = self.class_chance if tag else self.mark_chance
         name = self.maybe(chance, self.random.choice(WORD_CUES[role].split()))
         if name and role != "content":
             name += self.maybe(0.2, "-content")
-        return f'<{tag or "div"} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag or "div"}>'
+        return self.wrapped(inner, f'{tag or "div"} class="{name}" {LABEL_ATTRIBUTE}="{label}"')
 
     def heading(self) -> str:
-        return f"<h3>{self.words(7)}</h3>"
+        return self.wrapped(self.words(7), "h3")
 
     def form(self) -> str:
         fields = f"<label>{self.words(3)}</label><input><button>{self.words(2)}</button>"
         return f'<form {LABEL_ATTRIBUTE}="other">{self.maybe(0.5, self.blurb(2))}{fields}</form>'
 
+    def comment(self) -> str:
+        name = self.maybe(0.6 * self.class_chance, "comment")
+        author = self.maybe(0.6, f"<div>{self.link(2)}</div>")
+        return f'<div class="{name}">{author}{self.some(2, lambda: self.blurb(6))}</div>'
+
     def comments(self) -> str:
-        def comment() -> str:
-            name = self.maybe(0.6 * self.class_chance, "comment")
-            author = self.maybe(0.6, f"<div>{self.link(2)}</div>")
-            return f'<div class="{name}">{author}{self.some(2, lambda: self.blurb(6))}</div>'
+        thread = self.maybe(0.6, self.heading()) + self.some(5, self.comment)
+        return self.box("comments", thread + self.maybe(0.3, self.form()))
 
-        return self.box("comments", self.maybe(0.6, self.heading()) + self.some(5, comment) + self.maybe(0.3, self.form()))
+    def widget(self) -> str:
+        content = self.random.choice([self.links(8), self.links(4), self.blurb(4)])
+        return self.maybe(0.6, self.heading()) + content
 
     def sidebar(self) -> str:
-        def widget() -> str:
-            return self.maybe(0.6, self.heading()) + self.random.choice([self.links(8), self.links(4), self.blurb(4)])
-
-        return self.box("side", self.some(2, widget))
+        return self.box("side", self.some(2, self.widget))
 
     def interruption(self) -> str:
         role = self.random.choice(["advert", "advert", "notice", "side", "form"])
@@ -81,46 +97,60 @@ class _Composer:
         return self.sidebar() if role == "side" else self.form()
 
     def block(self, sentences: int, tag: str) -> str:
+        """A paragraph, or now and then a heading, list, table, quotation or interruption."""
         kind = self.random.randrange(24)
         if kind < 2:
             return self.heading()
         if kind == 2:
-            return f"<ul>{self.some(5, lambda: f'<li>{self.words(12)}</li>')}</ul>"
+            return self.wrapped(self.some(5, lambda: self.wrapped(self.words(12), "li")), "ul")
         if kind == 3:
-            row = f"<tr>{self.some(3, lambda: f'<td>{self.words(3)}</td>')}</tr>"
-            return f"<table>{row * 2}</table>"
+            row = self.wrapped(self.some(3, lambda: self.wrapped(self.words(3), "td")), "tr")
+            return self.wrapped(row * 2, "table")
         if kind == 4:
-            return f"<blockquote>{self.blurb(3)}</blockquote>"
-        if kind < 7 and self.tag_chance + self.class_chance > 0.5:
+            return self.wrapped(self.blurb(3), "blockquote")
+        if kind < 7 and self.mark_chance == 1:
             return self.interruption()
-        text = self.words(2) if kind == 7 else self.prose(sentences)
-        return f"<{tag}>{text}{self.maybe(0.05, self.link(8))}</{tag}>"
+        text = self.words(2) if kind == 7 else self.some(sentences, self.sentence)
+        return self.wrapped(text + self.maybe(0.05, self.link(8)), tag)
 
     def story(self) -> str:
-        sentences, tag = self.random.choice([1, 3, 6, 15]), self.random.choice([*"ppppp", "div"])
-        body = f"<{tag}>{self.prose(sentences)}</{tag}>"
-        body += self.maybe(0.9, self.some(self.random.choice([2, 8, 20]), lambda: self.block(sentences, tag)))
-        body = self.random.choice(["{}", "{}", "<section>{}</section>", '<div class="text">{}</div>']).format(body)
-        title = self.maybe(0.85, f"<h1>{self.words(12)}</h1>")
-        title = self.maybe(0.2 * self.tag_chance, f"<header>{title}</header>") or title
+        sentences, blocks = self.random.choice([1, 3, 6, 15]), self.random.choice([2, 8, 20])
+        tag = self.maybe(0.15, "div") or "p"
+        body = self.wrapped(self.some(sentences, self.sentence), tag)
+        body += self.maybe(0.9, self.some(blocks, lambda: self.block(sentences, tag)))
+        body = self.wrapped(body, "", "", "section", 'div class="text"')
+        title = self.maybe(0.85, self.wrapped(self.words(12), "h1"))
+        title = self.wrapped(title, self.maybe(0.2 * self.tag_chance, "header"))
         after = self.maybe(0.2, self.box("frame", self.blurb(1))) + self.maybe(0.2, self.comments())
-        return self.box("content", title + body + self.maybe(max(self.tag_chance, self.class_chance), after), "main")
+        return self.box("content", title + body + self.maybe(self.mark_chance, after), "main")
 
-    def page(self) -> str:
+    def masthead(self) -> str:
         menu = self.box("menu", self.links(2))
-        logo = self.random.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>"]).format(self.words(6))
-        top = self.random.choice([menu, self.box("top", logo + menu), self.box("top", logo) + menu])
+        logo = self.wrapped(self.words(6), "h1", "div", "p")
+        choices = [menu, self.box("top", logo + menu), self.box("top", logo) + menu]
+        return self.random.choice(choices)
+
+    def middle(self) -> str:
         columns = [self.story() + self.maybe(0.4, self.comments()), self.maybe(0.5, self.sidebar())]
         self.random.shuffle(columns)
-        wrappers = ["{}", "{}", "<div>{}</div>", self.maybe(self.tag_chance, "<main>{}</main>") or "{}"]
-        wrappers.append(self.maybe(self.class_chance, '<div id="content">{}</div>') or "{}")
-        middle = self.random.choice(wrappers).format("".join(columns))
-        middle = self.maybe(0.05, "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)) or middle
-        bottom = self.box("frame", self.blurb(2) + self.maybe(0.4, self.links(2)))
-        parts = [self.maybe(0.2, self.interruption()), self.maybe(0.9, top), self.maybe(0.4, self.interruption())]
-        parts += [self.maybe(0.97, middle), self.maybe(0.2, self.interruption()), self.maybe(0.9, bottom)]
-        bare = f'<body {LABEL_ATTRIBUTE}="main">{self.some(3, lambda: self.blurb(4))}'
-        return self.maybe(0.04, bare) or self.random.choice(["{}", "<div>{}</div>"]).format("".join(parts))
+        if self.random.random() < 0.05:
+            return "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
+        by_tag = self.maybe(self.tag_chance, "main")
+        by_name = self.maybe(self.class_chance, 'div id="content"')
+        return self.wrapped("".join(columns), "", "", "div", by_tag, by_name)
+
+    def page(self) -> str:
+        if self.random.random() < 0.04:
+            return f'<body {LABEL_ATTRIBUTE}="main">{self.some(3, lambda: self.blurb(4))}'
+        parts = [
+            self.maybe(0.2, self.interruption()),
+            self.maybe(0.9, self.masthead()),
+            self.maybe(0.4, self.interruption()),
+            self.maybe(0.97, self.middle()),
+            self.maybe(0.2, self.interruption()),
+            self.maybe(0.9, self.box("frame", self.blurb(2) + self.maybe(0.4, self.links(2)))),
+        ]
+        return self.wrapped("".join(parts), "", "div")
 
 
 def labelled_page(seed: int) -> str:

@@ -62,8 +62,8 @@ def _with_target(sources: DataFrame, total_words: int | None, max_epochs: float)
         if share <= words_per_weight:
             break
         words_per_weight = share
-    target = F.least(limit, weight * words_per_weight)
-    return sources.select("source", "source_size", target.alias("target"), F.floor(limit).alias("limit"))
+    target = F.least(limit, weight * words_per_weight).alias("target")
+    return sources.select("source", "source_size", target, F.floor(limit).alias("limit"))
 
 
 def plan_mix(
@@ -87,9 +87,8 @@ def plan_mix(
     """
     source = F.struct(F.col("source").isNull().alias("is_null"), F.col("source").alias("name"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = materialize_as_table(
-        docs.select("doc_id", source.alias("source"), _random_key(seed), size.alias("size")).distinct()
-    )
+    sized = docs.select("doc_id", source.alias("source"), _random_key(seed), size.alias("size"))
+    sized = materialize_as_table(sized.distinct())
     range_count = max(4 * shuffle_partitions(docs.sparkSession), sized.count() // _ROWS_PER_RANGE)
     sized = sized.withColumn("range", F.shiftright("key", 64 - range_count.bit_length()))
 
@@ -97,7 +96,7 @@ def plan_mix(
     sources = materialize_as_table(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _with_target(_with_weight(sources, weights), total_words, max_epochs)
     earlier_ranges = F.sum("range_size").over(Window.partitionBy("source").orderBy("range"))
-    offsets = ranges.withColumn("offset", earlier_ranges - F.col("range_size")).join(targets, "source")
+    ranges = ranges.withColumn("offset", earlier_ranges - F.col("range_size"))
 
     in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
     before = F.col("offset") + F.sum("size").over(in_range) - F.col("size")
@@ -106,8 +105,11 @@ def plan_mix(
     rest = budget % epoch_size
     epochs = F.round((budget - rest) / epoch_size).cast("long")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest - before, F.col("size")))
-    return sized.join(offsets, ["source", "range"]).withColumn("taken", taken).select(
-        "doc_id", F.col("source.name").alias("source"), "key", "size", "source_size", "target", "taken"
+    return (
+        sized.join(ranges.join(targets, "source"), ["source", "range"])
+        .withColumn("taken", taken)
+        .withColumn("source", F.col("source.name"))
+        .select("doc_id", "source", "key", "size", "source_size", "target", "taken")
     )
 
 
@@ -124,7 +126,8 @@ def mix(
     ``n_chars`` follows if there is such a column. Texts without a word add nothing and go.
     """
     plan = plan_mix(docs, weights, total_words, max_epochs, seed).where(F.col("taken") > 0)
-    rows = docs.select(F.struct(_random_key(seed), "doc_id").alias("id"), F.struct("*").alias("row"))
+    identity = F.struct(_random_key(seed), "doc_id")
+    rows = docs.select(identity.alias("id"), F.struct("*").alias("row"))
     taken = rows.dropDuplicates(["id"]).join(
         plan.select(F.struct("key", "doc_id").alias("id"), "size", "taken"), "id"
     )

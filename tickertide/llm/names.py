@@ -10,14 +10,17 @@ GIVEN_NAMES = {
         François George Hans Henry Jacques James Javier Jean John José Joseph Juan Jürgen Klaus
         Louis Luis Lukas Manuel Matthew Michael Miguel Nicolas Pablo Paul Peter Pierre Richard
         Robert Stefan Thomas William Wolfgang""".split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    ("Cyrillic", "female"): """Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
+        Татьяна""".split(),
+    ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай
+        Сергей""".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
 # Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Srta".split()
+TITLES = """Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra
+    Srta""".split()
 
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "ev eva ov ova ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου".split()

@@ -31,6 +31,7 @@ BEAM = 256
 _ENTRY_POINTS = 64
 _EXPANDED_AT_ONCE = 16
 _SLOTS = pa.list_(pa.int32())
+_HIT = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def _two_hops(links: DataFrame) -> DataFrame:
     )
     is_fresh = F.col("place") < F.col("fresh_count")
     beyond = F.when(is_fresh, F.concat("fresh", "tried")).otherwise(F.col("fresh"))
-    onward = links.withColumnRenamed("slot", "via")
-    return hops.join(onward, ["shard", "via"]).select("shard", "slot", "via", beyond.alias("beyond"))
+    joined = hops.join(links.withColumnRenamed("slot", "via"), ["shard", "via"])
+    return joined.select("shard", "slot", "via", beyond.alias("beyond"))
 
 
 def _relink(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
@@ -120,7 +121,9 @@ def _relink(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
     return pa.table(columns, ["shard", "slot", "fresh", "tried"])
 
 
-def greedy_search(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int
+) -> np.ndarray:
     """The best ``beam`` slots, once none of them has a link left to follow."""
     is_seen = np.zeros(len(vectors), bool)
     found = np.arange(0, len(vectors), max(1, len(vectors) // _ENTRY_POINTS))
@@ -141,7 +144,7 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, bea
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
     """For each query, the ``count`` nearest other rows found in a shard."""
-    found = {"query_id": [], "vec_id": [], "score": []}
+    found = []
     if len(nodes) and len(queries):
         nodes = nodes.sort_by("slot")
         exact, ids = _padded(nodes["vector"]).astype(float), nodes["ids"].to_pylist()
@@ -153,12 +156,9 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
             slots = np.sort(greedy_search(vectors, links, _single_precision(query), beam))
             scores = (exact[slots] * query).sum(axis=1)
             best = (-scores).argsort(kind="stable")[: count + 1]
-            rows = sorted((-scores[n], each) for n in best for each in ids[slots[n]] if each != query_id)
-            for score, vec_id in rows[:count]:
-                found["query_id"].append(query_id)
-                found["vec_id"].append(vec_id)
-                found["score"].append(-score)
-    return pa.table(found, pa.schema(zip(found, [pa.int64(), pa.int64(), pa.float64()], strict=True)))
+            ranked = sorted((-scores[n], each) for n in best for each in ids[slots[n]])
+            found += [(query_id, each, -loss) for loss, each in ranked if each != query_id][:count]
+    return pa.Table.from_struct_array(pa.array(found, _HIT))
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ class NodeTable:
         self.roots = np.repeat(forest.roots, self.ends[forest.roots] - forest.roots)
         self.sizes = np.array(list(map(len, forest.texts)))
         self.link_sizes = np.array(forest.link_sizes)
-        self.stops = np.array([text.count(".") + text.count(",") + text.count("。") for text in forest.texts])
+        self.stops = np.array([sum(map(text.count, ".,。")) for text in forest.texts])
 
     def has(self, *cues: str) -> np.ndarray:
         """Whether each node has any of the cues."""
@@ -46,7 +46,8 @@ class NodeTable:
     def distance(self, is_marked: np.ndarray) -> np.ndarray:
         """How many levels up that node is."""
         found = self.nearest(is_marked)
-        return np.where(is_marked[found], np.minimum(self.depths - self.depths[found], _FAR - 1), _FAR)
+        levels = np.minimum(self.depths - self.depths[found], _FAR - 1)
+        return np.where(is_marked[found], levels, _FAR)
 
     def within(self, is_marked: np.ndarray) -> np.ndarray:
         """Whether each node is marked or lies in a marked one."""
@@ -107,5 +108,6 @@ class NodeTable:
         for is_marked in (is_article, is_content):
             # Above 0 in or around such a node, below 0 beside one, and 0 if the page has none.
             held = self.below(is_marked)
-            columns.append(np.where(self.within(is_marked) | (held > 0), 1, -np.sign(held[self.roots])))
+            is_related = self.within(is_marked) | (held > 0)
+            columns.append(np.where(is_related, 1, -np.sign(held[self.roots])))
         return np.array(columns, np.float32).T

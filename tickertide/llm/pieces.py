@@ -115,7 +115,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     Zipf's law turns the ranks into log-probabilities. Its best path is then often, but not always,
     the segmentation that merging by rank gives. A byte piece scores below every other.
     """
-    model = SentencePieceProcessor(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    model = SentencePieceProcessor(model_file)
     numbers = list(range(model.get_piece_size()))
     spellings, ids = [], {}
     for number, piece in enumerate(model.id_to_piece(numbers)):
@@ -151,7 +152,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> Dat
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    encoding = over_texts(docs.sparkSession, lambda texts: vocabulary.encode_batch(texts, n_best), _ENCODING)
+    encoding = over_texts(
+        docs.sparkSession, lambda texts: vocabulary.encode_batch(texts, n_best), _ENCODING
+    )
     encoded = docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

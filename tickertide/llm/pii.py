@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.llm.pii_detection import PATTERN, names_in, parts_of, pattern_with
@@ -47,9 +47,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     assigned = None
     for attempt in count():
         seeded = waiting.withColumn("seed", keyed_seed(key, kind, old, F.lit(attempt)))
-        drawn = materialize_as_table(
-            seeded.withColumn("surrogate", candidate(key, kind, old, F.col("seed"), attempt)).drop("seed")
-        )
+        surrogate = candidate(key, kind, old, F.col("seed"), attempt)
+        drawn = materialize_as_table(seeded.withColumn("surrogate", surrogate).drop("seed"))
         winners = materialize_as_table(
             drawn.groupBy("kind", "surrogate")
             .agg(F.min_by(F.struct(*drawn.columns), "identity").alias("winner"))
@@ -63,6 +62,23 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return assigned
 
 
+def _piece(mention: Column, part: Column, text: Column, kind: Column) -> Column:
+    """A stretch of the rewritten text. Pieces sort into their order."""
+    fields = {"mention": mention, "part": part, "text": text, "kind": kind}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _edits(parts: DataFrame) -> DataFrame:
+    """Per text with mentions: their new ``pieces``, and the ``names`` among the old ones."""
+    kind, value = F.col("kind"), F.col("value")
+    new_value = F.when(kind.isNull(), value).otherwise(laid_out(kind, value, F.col("surrogate")))
+    piece = _piece(F.col("mention"), F.col("part"), F.concat("lead", new_value), kind)
+    name = F.when(kind.endswith("_name") & (F.length(value) > 1), value)
+    return parts.groupBy("row_id").agg(
+        F.collect_set(piece).alias("pieces"), F.collect_set(name).alias("names")
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Per row: ``doc_id``, the rewritten ``text``, ``n_replaced`` and the ``kinds`` replaced.
 
@@ -76,23 +92,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a key")
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("row_id"), "text")
+    row_id = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    rows = docs.select(row_id.alias("row_id"), "text")
     parts = with_salt(materialize_as_table(_find_parts(rows)), "row_id")
-    entities = parts.where(F.col("kind").isNotNull()).groupBy("kind", "identity").agg(salts_present())
-    parts = join_back(parts, assign_surrogates(entities, key), ["kind", "identity"], "left")
-
-    kind, value = F.col("kind"), F.col("value")
-    new_value = F.when(kind.isNull(), value).otherwise(laid_out(kind, value, F.col("surrogate")))
-    piece = F.struct("mention", "part", F.concat("lead", new_value).alias("text"), "kind")
-    edits = parts.select("*", piece.alias("piece")).groupBy("row_id").agg(
-        F.collect_set("piece").alias("pieces"),
-        F.collect_set(F.when(kind.endswith("_name") & (F.length(value) > 1), value)).alias("names"),
-    )
+    entities = parts.dropna(subset="kind").groupBy("kind", "identity").agg(salts_present())
+    edits = _edits(join_back(parts, assign_surrogates(entities, key), ["kind", "identity"], "left"))
     between = F.transform(
         F.split("text", pattern_with(F.col("names"))),
-        lambda text, n: F.struct(
-            n.alias("mention"), F.lit(-1).alias("part"), text.alias("text"), F.lit(None).alias("kind")
-        ),
+        lambda text, mention: _piece(mention, F.lit(-1), text, F.lit(None)),
     )
     rewritten = F.array_join(F.sort_array(F.concat(between, "pieces"))["text"], "")
     kinds = F.coalesce(F.array_compact("pieces.kind"), F.array())

@@ -19,22 +19,30 @@ _NAME = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
 # Per kind: the pattern of a lead, which stays, and that of the value after it, which is replaced.
 # Neither has a capturing group. Where several kinds fit at one place, the first wins.
 KINDS = {
-    "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,}+"),
+    "email": (
+        "",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,}+",
+    ),
     "secret": (
         r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
         r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))|Bearer (?=\S{20})""",
         r"""(?=\S{0,8}[\p{L}\p{N}])[^\s"']{6,}+""",
     ),
     "key": (r"A[KS]IA|AIza|gh[pousr]_|sk[-_]|xox[abps]-", r"(?=[\w-]{0,40}[A-Z0-9])[\w-]{16,}+"),
-    "iban": ("", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}})(?: ?(?=[A-Z]{{0,3}}\d)[A-Z0-9]{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}"),
+    "iban": (
+        "",
+        r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?" + _END,
+    ),
     "ipv6": (
         "",
-        rf"{_GROUP}:(?:(?:{_GROUP}:){{6}}|(?<=\d.{{1,4}})(?:{_GROUP}:){{0,5}}:(?:{_GROUP}:){{0,5}}){_GROUP}{_END}",
+        rf"{_GROUP}:(?:(?:{_GROUP}:){{6}}|"
+        rf"(?<=\d.{{1,4}})(?:{_GROUP}:){{0,5}}:(?:{_GROUP}:){{0,5}}){_GROUP}{_END}",
     ),
     "ipv4": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_END}(?!\.\d)"),
     "card": (
         "",
-        rf"(?=\d){_NUMBER_START}(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3\d{{3}}[ -]?\d{{6}}[ -]?\d{{4,5}}){_NUMBER_END}",
+        rf"(?=\d){_NUMBER_START}"
+        rf"(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3\d{{3}}[ -]?\d{{6}}[ -]?\d{{4,5}}){_NUMBER_END}",
     ),
     "ssn": ("", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
     "phone": (

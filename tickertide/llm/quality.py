@@ -19,14 +19,8 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.batches import over_texts
 from tickertide.llm.text_features import FEATURES, measure
-from tickertide.llm.training import (
-    as_matrix,
-    bounded_sample,
-    log_odds,
-    quantile_edges,
-    sigmoid,
-    to_bins,
-)
+from tickertide.llm.training import as_matrix, log_odds, quantile_edges, sigmoid, to_bins
+from tickertide.operators.ranking import bounded_sample
 from tickertide.workspace import materialize_as_table
 
 MAX_TRAINING_ROWS = 100_000
@@ -48,7 +42,8 @@ def _grow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.nd
     for axis in range(gradient.ndim if depth else 0):
         others = tuple(other for other in range(gradient.ndim) if other != axis)
         left, left_weight = gradient.sum(others).cumsum(), curvature.sum(others).cumsum()
-        gains = left**2 / (left_weight + _RIDGE) + (total - left) ** 2 / (weight - left_weight + _RIDGE)
+        right, right_weight = total - left, weight - left_weight
+        gains = left**2 / (left_weight + _RIDGE) + right**2 / (right_weight + _RIDGE)
         if len(gains) > 1 and gains[:-1].max() > best_gain:
             best_gain, best_cut = gains[:-1].max(), ([gains[:-1].argmax() + 1], axis)
     if best_cut is None:
@@ -125,7 +120,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         values = pa.array(measure(texts.to_pylist()).ravel())
         return pa.FixedSizeListArray.from_arrays(values, len(FEATURES)).cast(pa.list_(pa.float32()))
 
-    return docs.select("doc_id", over_texts(docs.sparkSession, compute, "array<float>").alias("features"))
+    features = over_texts(docs.sparkSession, compute, "array<float>")
+    return docs.select("doc_id", features.alias("features"))
 
 
 def fit_quality(
@@ -135,7 +131,8 @@ def fit_quality(
 
     Labels other than 0 and 1 are ignored, and of several for one document the lowest counts.
     """
-    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    usable = labels.where(F.col("quality").isin(0, 1))
+    verdicts = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = bounded_sample(verdicts, "doc_id", max_training_rows)
     rows = measured.join(sample, "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     return AdditiveModel.fit(as_matrix(rows["features"], len(FEATURES)), rows["quality"].to_numpy())

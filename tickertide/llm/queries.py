@@ -107,7 +107,8 @@ def pseudonymised_texts(spark: SparkSession, folder: str, key: str = TRIAL_KEY)
 
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document how many have its text, and which of them stays."""
-    return mark_copies(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+    marked = mark_copies(read_table(spark, folder, "documents"))
+    return marked.withColumnRenamed("digest", "text_sha256")
 
 
 def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

@@ -80,6 +80,10 @@ class ReferenceBlock:
             start += length - self.window + 1
 
 
+def _digest(words: list[bytes]) -> bytes:
+    return blake2b(b" ".join(words), digest_size=16).digest()
+
+
 def _index_entries(texts: DataFrame, window: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -141,7 +145,7 @@ def _with_words(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
 
 
 def _factors(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """The word ranges of all long factors, and of the windows left over, which have a ``digest``."""
+    """The word ranges of all long factors and, with a ``digest``, of the windows left over."""
     passages = with_salt(passages, "doc_id", "begin")
     wanted = (
         passages.groupBy("source_id", "source_begin")
@@ -152,7 +156,8 @@ def _factors(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     blocks = _with_words(texts, wanted, "block").select(
         F.col("doc_id").alias("source_id"), F.col("begin").alias("source_begin"), "salts", "block"
     )
-    pairs = join_back(_with_words(texts, passages, "passage"), blocks, ["source_id", "source_begin"])
+    passages = _with_words(texts, passages, "passage")
+    pairs = join_back(passages, blocks, ["source_id", "source_begin"])
 
     def factor(rows: Iterator[tuple]) -> Iterator[tuple]:
         reference = ReferenceBlock(b"", window)
@@ -163,7 +168,7 @@ def _factors(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
             lead = begin - source_begin if source_id == doc_id else len(reference.words)
             for start, length in reference.factor(words, lead):
                 end = start + (length or window)
-                digest = None if length else blake2b(b" ".join(words[start:end]), digest_size=16).digest()
+                digest = None if length else _digest(words[start:end])
                 yield doc_id, begin + start, begin + end, digest
 
     pairs = pairs.select("doc_id", "begin", "passage", "source_id", "source_begin", "block")

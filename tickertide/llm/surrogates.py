@@ -7,7 +7,7 @@ its mentions may have. Its surrogate has the same form as the identity.
 from __future__ import annotations
 
 import hmac
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ ATTEMPTS_IN_FORMAT = 8
 _GROUPED_KINDS = ["card", "iban", "phone", "ssn"]
 _CASELESS_KINDS = ["email", "ipv6"]
 
+# The top-level domain stays, and so does the ending that shows a family name's gender.
+_KEPT_ENDINGS = {"email": r"\.[^.]+$", "family_name": f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"}
+
 
 def identity(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
@@ -54,30 +57,40 @@ def _draw(seed: Column, place: Column | int, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(choices)).cast("int")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often the expression made by ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _scrambled(text: Column, seed: Column) -> Column:
     """Each letter and digit replaced by one of its kind and case. Hexadecimal stays so."""
 
-    def replace(old: Column, place: Column, hex_digits: Column) -> Column:
-        kinds = (F.when(F.lower(old).rlike(kind), letters) for kind, letters in ALPHABETS)
-        alphabet = F.coalesce(F.when(old.rlike("[a-fA-F]"), hex_digits), *kinds, old)
-        pick = F.transform(F.array(alphabet), lambda a: F.substr(a, _draw(seed, place, F.length(a)) + 1, F.lit(1)))
-        return _in_case_of(old, pick[0])
+    def replace_all(hex_letters: Column) -> Column:
+        def replace(old: Column, place: Column) -> Column:
+            def pick(alphabet: Column) -> Column:
+                return F.substr(alphabet, _draw(seed, place, F.length(alphabet)) + 1, F.lit(1))
+
+            kinds = (F.when(F.lower(old).rlike(kind), letters) for kind, letters in ALPHABETS)
+            alphabet = F.coalesce(F.when(old.rlike("[a-fA-F]"), hex_letters), *kinds, old)
+            return _in_case_of(old, _let(alphabet, pick))
 
-    # An array of one binds a value that would otherwise be computed again for every character.
-    hex_digits = F.array(F.when(text.rlike("^(?=.*[0-9])[0-9a-fA-F:]+$"), "abcdef"))
-    replaced = F.transform(hex_digits, lambda h: F.transform(_characters(text), lambda old, n: replace(old, n, h)))
-    return F.array_join(replaced[0], "")
+        return F.array_join(F.transform(_characters(text), replace), "")
+
+    return _let(F.when(text.rlike("^(?=.*[0-9])[0-9a-fA-F:]+$"), "abcdef"), replace_all)
 
 
 def _digits(count: Column, seed: Column) -> Column:
-    return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda n: _draw(seed, n, 10).cast("string")), "")
+    digits = F.transform(F.array_repeat(F.lit(0), count), lambda _, n: _draw(seed, n + 1, 10))
+    return F.array_join(digits.cast("array<string>"), "")
 
 
 def _with_luhn_digit(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(_characters(F.reverse(digits)), weigh), F.lit(0), lambda a, b: a + b)
+    weights = F.transform(_characters(F.reverse(digits)), weigh)
+    total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -92,41 +105,49 @@ def _with_iban_digits(account: Column, country: Column) -> Column:
 def _ipv4(address: Column, seed: Column, keeps_width: Column) -> Column:
     def replace(octet: Column, place: Column) -> Column:
         width = F.when(keeps_width, F.length(octet)).otherwise(0)
-        least, choices = F.get(F.lit([1, 1, 10, 100]), width), F.get(F.lit([254, 9, 90, 155]), width)
+        least = F.get(F.lit([1, 1, 10, 100]), width)
+        choices = F.get(F.lit([254, 9, 90, 155]), width)
         return (least + _draw(seed, place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 
 
+def _signed(key: str, text: str) -> str:
+    return hmac.digest(key.encode(), text.encode(), "sha256").hex()
+
+
 def _given_names(key: str) -> Column:
     """A keyed cycle through the names of each script and gender, which no name shares or keeps."""
     pairs = []
     for names in GIVEN_NAMES.values():
-        cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        cycle = sorted(names, key=lambda name: _signed(key, name))
         pairs += zip(cycle, cycle[1:] + cycle[:1], strict=True)
     return F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in pairs)))
 
 
 def keyed_seed(key: str, *values: Column) -> Column:
     """A digest of the values that cannot be computed without the key."""
-    inner, outer = (F.lit(hmac.digest(key.encode(), pad, "sha256").hex()) for pad in (b"in", b"out"))
+    inner, outer = F.lit(_signed(key, "inner")), F.lit(_signed(key, "outer"))
     message = F.concat_ws("\n", inner, *(value.cast("string") for value in values))
     return F.sha2(F.concat(outer, F.sha2(message, 256)), 256)
 
 
 def candidate(key: str, kind: Column, old: Column, seed: Column, attempt: int) -> Column:
-    """A surrogate for the identity ``old``: of its kind, format and script, with valid checksums."""
+    """A surrogate of the kind, format and script of the identity ``old``, with valid checksums."""
     extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
     length, first = F.length(old) + extra, F.left(old, F.lit(1))
-    # The top-level domain, and the ending that shows a family name's gender, stay.
-    ending = F.when(kind == "email", r"\.[^.]+$").when(kind == "family_name", f"(?<=..)({'|'.join(GENDERED_ENDINGS)})$")
-    ending = F.coalesce(F.regexp_substr(old, ending), F.lit(""))
+    endings = (
+        F.when(kind == name, F.regexp_extract(old, pattern, 0))
+        for name, pattern in _KEPT_ENDINGS.items()
+    )
+    ending = F.coalesce(*endings, F.lit(""))
     stem = F.left(old, F.length(old) - F.length(ending))
-    last_letter = F.regexp_substr(F.reverse(stem), F.lit(r"[\p{L}\p{N}]"))
+    last_letter = F.regexp_extract(F.reverse(stem), r"[\p{L}\p{N}]", 0)
     scrambled = F.concat(_scrambled(F.concat(stem, F.repeat(last_letter, extra)), seed), ending)
     trunk_digit = F.when(first == "0", first).otherwise((2 + _draw(seed, 0, 8)).cast("string"))
-    overflow = _digits(F.lit(extra - ATTEMPTS_IN_FORMAT), seed) if extra > ATTEMPTS_IN_FORMAT else F.lit("")
-    special = {
+    # An address first gives up the widths of its numbers, and only then grows.
+    overflow = _digits(F.lit(max(0, extra - ATTEMPTS_IN_FORMAT)), seed)
+    by_kind = {
         "given_name": F.try_element_at(_given_names(key), old),
         "phone": F.concat(trunk_digit, _digits(length - 1, seed)),
         "ssn": F.concat((1 + _draw(seed, 0, 5)).cast("string"), _digits(length - 1, seed)),
@@ -134,4 +155,4 @@ def candidate(key: str, kind: Column, old: Column, seed: Column, attempt: int) -
         "iban": _with_iban_digits(F.substr(scrambled, F.lit(5)), F.left(old, F.lit(2))),
         "ipv4": F.concat(_ipv4(old, seed, F.lit(not extra)), overflow),
     }
-    return reduce(lambda rest, name: F.when(kind == name, special[name]).otherwise(rest), special, scrambled)
+    return F.coalesce(*(F.when(kind == name, new) for name, new in by_kind.items()), scrambled)

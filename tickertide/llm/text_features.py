@@ -11,7 +11,7 @@ import numpy as np
 
 from tickertide.llm.batches import map_characters
 
-CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "stop", "pause", "exclaim", "symbol", "broken")
+CHARACTER_CLASSES = "lower upper digit space stop pause exclaim symbol broken".split()
 WORD_MEASURES = (
     "words",
     "word_length",

@@ -1,30 +1,18 @@
-"""Choosing the rows that a model learns from, and what the boosted models have in common."""
+"""The rows that are held out from learning, and what the boosted models have in common."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DRAW_RANGE = 1 << 52
-
 
 def is_held_out() -> Column:
     """Whether a document is in the fixed third that is kept for testing; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by the hash of ``key`` and so the same in every run.
-
-    The table is thinned out where it is scanned, so only about twice the limit is ever sorted.
-    """
-    draw = F.pmod(F.xxhash64(key), F.lit(_DRAW_RANGE))
-    share = (2 * limit + 100) / max(rows.count(), 1)
-    return rows.where(draw < share * _DRAW_RANGE).orderBy(draw, key).limit(limit)
-
-
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long number lists as one row per list."""
     if isinstance(lists, pa.ChunkedArray):
@@ -44,9 +32,10 @@ def log_odds(labels: np.ndarray) -> float:
 
 def quantile_edges(features: np.ndarray, bins: int) -> list[np.ndarray]:
     """Per feature, the edges of at most ``bins`` equally filled bins, midway between values."""
-    edges = []
+    edges, rows = [], len(features)
+    places = np.arange(1, bins if rows else 0) * rows // bins
     for column in np.sort(features, axis=0).T:
-        quantiles = np.unique(column[np.arange(1, bins if len(column) else 0) * len(column) // bins])
+        quantiles = np.unique(column[places])
         above = np.searchsorted(column, quantiles, "right")
         has_next = above < len(column)
         edges.append((quantiles[has_next].astype(float) + column[above[has_next]]) / 2)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from datetime import date
 from html import escape
@@ -76,6 +77,14 @@ def test_markup(case):
     assert parsed(html) == expected
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<b></i>", "<span><a>", "<table><tr><td>"])
+def test_unclosed_tags_take_linear_time(unclosed):
+    html = f"{NEWS}<tr><td>s<td>{unclosed * (400_000 // len(unclosed))}"
+    started = time.process_time()
+    assert parsed(html)[0][0] == "s"
+    assert time.process_time() - started < 5
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.text(), st.text())), st.booleans())
 def test_rendered_rows_come_back_unchanged(rows, with_end_tags):

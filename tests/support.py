@@ -67,6 +67,19 @@ def session_setting(spark: SparkSession, name: str, value: str):
             spark.conf.set(name, before)
 
 
+def files_in(table, folder: str) -> set[Path]:
+    """The files in one of a stored table's folders, which must have some."""
+    files = set(Path(table.current_path(), f"{table.folders_by}={folder}").iterdir())
+    assert files
+    return files
+
+
+def damage(table, folder: str) -> None:
+    """Make a folder's files unreadable, so that any job that opens them fails."""
+    for file in files_in(table, folder):
+        file.write_bytes(b"damaged by the test")
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

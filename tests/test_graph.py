@@ -13,7 +13,11 @@ from tickertide.operators import co_mentions, graph
 from tickertide.plans import forum
 from tickertide.plans.sql import statement
 
-LINKS = "source string, target string, weight long"
+GROUPS = "nodes array<string>, weight long"
+
+
+def groups_of(spark, links):
+    return frame(spark, GROUPS, [([a, b], weight) for a, b, weight in links])
 
 
 def weight_matrix(links):
@@ -49,7 +53,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 
 def test_page_rank_converges_where_the_walk_oscillates(spark):
     links = [("hub", f"s{n}", n + 1) for n in range(9)] + [("a", "b", 100), ("b", "c", 1)]
-    assert_same_rows(graph.page_rank(frame(spark, LINKS, links)), solved_ranks(links), 1e-9)
+    expected = [(node, strength, rank) for node, _, strength, rank in solved_ranks(links)]
+    assert_same_rows(graph.page_rank(groups_of(spark, links)), expected, 1e-9)
 
 
 def test_centrality_of_the_sample_solves_the_equations(spark, tables, sample_links):
@@ -57,7 +62,7 @@ def test_centrality_of_the_sample_solves_the_equations(spark, tables, sample_lin
 
 
 def test_values_spread_one_link_per_step(spark, no_broadcasts):
-    links = frame(spark, LINKS, [("a", "b", 3), ("b", "c", 1), ("c", "d", 1), ("x", "y", 1)])
+    links = groups_of(spark, [("a", "b", 3), ("b", "c", 1), ("c", "d", 1), ("x", "y", 1)])
     known = frame(spark, "node string, value double", [("a", 0.8), ("unlinked", 1.0)])
     estimates = {"b": 0.6, "c": 0.3, "d": 0.0, "x": 0.0, "y": 0.0}
     assert_same_rows(
@@ -83,3 +88,19 @@ def test_a_long_watchlist_gives_each_of_its_pairs_once(spark):
     symbols = [f"S{n:03d}" for n in range(130)]
     sets = frame(spark, "symbols array<string>, posts long", [(symbols, 2), (["S000"], 5)])
     assert_same_rows(co_mentions.shared_posts(sets), [(*p, 2) for p in combinations(symbols, 2)])
+
+
+def test_a_title_of_a_thousand_symbols_adds_a_thousand_rows_to_a_step(spark):
+    symbols = [f"S{n}" for n in range(1_000)]
+    groups = frame(spark, GROUPS, [(symbols, 2), (["ALONE"], 9)])
+    with graph.memberships(groups) as members:
+        assert members.count() == 1_000
+    assert_same_rows(graph.page_rank(groups), [(symbol, 1_998, 0.001) for symbol in symbols], 1e-9)
+
+
+def test_themes_link_symbols_up_to_twenty_times_as_frequent(spark):
+    sets = [(["A", "B"], 2), (["B"], 38), (["C", "D"], 2), (["D"], 39), (["E", "F"], 1)]
+    rows = [(*each, set_id) for set_id, each in enumerate(sets)]
+    schema = "symbols array<string>, posts long, set_id long"
+    themes = co_mentions.themes(frame(spark, schema, rows))
+    assert_same_rows(themes, [("A", "A", 2), ("B", "A", 2), *((s, s, 1) for s in "CDEF")])

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
     at,
+    files_in,
     frame,
     july,
     line,
@@ -17,10 +19,10 @@ from tests.support import (
     stop_after,
 )
 from tickertide import schemas
-from tickertide.jobs import ingest
+from tickertide.jobs import ingest, upkeep
 from tickertide.operators import feed
 from tickertide.sources import landed
-from tickertide.sources.stored import InvalidLineTable, PostTable
+from tickertide.sources.stored import InvalidLineTable, PostTable, PostVersionTable
 
 VALID = '{"id": 1, "created_utc": 2}'
 
@@ -92,6 +94,43 @@ def test_feed_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert_same_rows(packed.drop("landed_at"), [(n, *row) for n, row in enumerate(in_order, 1)])
 
 
+def test_a_later_pack_adds_only_new_files_under_new_ids(spark, tmp_path):
+    source, target = tmp_path / "landed", str(tmp_path / "feed")
+    source.mkdir()
+    for name in ("b.jsonl", "a.jsonl"):
+        (source / name).write_text("x\ny\n")
+        packed = ingest.pack_feed_files(spark, str(source), target)
+    files = ["b.jsonl", "b.jsonl", "a.jsonl", "a.jsonl"]
+    assert_same_rows(packed.select("line_id", "file_name"), enumerate(files, start=1))
+
+
+def test_expiry_erases_superseded_versions_and_nothing_else(spark, inputs_with, tmp_path):
+    archive = [post(n, f"2021-07-0{n}", "x") for n in (1, 2, 3)]
+    removed, moved = post(2, "2021-07-02", "[removed]"), post(3, "2021-07-04", "x")
+    table = PostVersionTable(spark, str(tmp_path / "versions"))
+    quarantine = InvalidLineTable(spark, str(tmp_path / "invalid"))
+
+    def load(*lines):
+        upkeep.load_post_versions(inputs_with(post_feed=lines), table, quarantine)
+
+    upkeep.start_post_versions(inputs_with(submissions=archive * 2), table)
+    load(line(1, "2021-07-09", removed), line(2, "2021-07-09", moved))
+    untouched = files_in(table, july(1))
+    days = {1: (1, 0, 1, 0, 0), 2: (2, 1, 1, 1, 1), 3: (1, 1, 0, 0, 0), 4: (1, 0, 1, 1, 0)}
+    report = upkeep.expire_superseded_versions(table)
+    assert_same_rows(report, [(july(day), *counts) for day, counts in days.items()])
+    assert table.expired_paths() == []
+
+    untouched |= files_in(table, july(4))
+    load(line(3, "2021-07-08", post(3, "2021-07-05", "an older line")))
+    with stop_after(table, "_overwrite_folders"):
+        upkeep.expire_superseded_versions(table)
+    assert upkeep.expire_superseded_versions(table).where("versions_erased > 0").isEmpty()
+    stored = spark.read.parquet(table.current_path()).select(*schemas.POSTS.names)
+    assert_same_rows(stored, [row[:-1] for row in (archive[0], removed, moved)])
+    assert files_in(table, july(1)) | files_in(table, july(4)) == untouched
+
+
 def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path):
     days = ["2021-07-01", "2021-07-02", "2021-07-03", "2021-07-02"]
     same, edited, moved, beside = (post(n, day, "x") for n, day in enumerate(days))
@@ -138,7 +177,7 @@ def test_catalog_text_survives_every_format(spark, tmp_path, file_format):
     writer.options(**landed.ASSET_CSV_OPTIONS).save(source, file_format)
     listings = ingest.load_asset_catalog(spark, source, target, file_format)
     assert_same_rows(listings, [("AB ", name, None, 2, len(names)) for name in names])
-    assert_same_rows(spark.read.parquet(f"{target}/symbols"), [("AB ",)])
+    assert_same_rows(spark.read.parquet(f"{target}.symbols"), [("AB ",)])
 
 
 def test_a_broken_catalog_is_not_loaded(spark, tmp_path):
@@ -190,10 +229,22 @@ def test_page_files_are_read_whole_with_their_tickers(spark, tmp_path):
     html = "\ufeff<p>é\r\n\r🚀</p>\n"
     tickers = {"1-AMC": "AMC", "2-BRK.B_retry_2": "BRK.B", "3-a-b%2Fc+": "a-b/c ", "4-_x": ""}
     (tmp_path / "crawl").mkdir()
-    for name in tickers:
+    strays = ["AMC_1", "5-bad%zz", "99999999999999999999-AMC"]
+    for name in [*tickers, *strays]:
         (tmp_path / "crawl" / f"{name}.html").write_bytes(html.encode())
     pages = ingest.pack_page_files(spark, str(tmp_path / "crawl"), str(tmp_path / "pages"))
     assert_same_rows(
         pages.select("page_id", "ticker", "html"),
         [(n, ticker, html) for n, ticker in enumerate(tickers.values(), start=1)],
     )
+    assert spark.read.parquet(str(tmp_path / "pages.stray")).count() == len(strays)
+
+
+def test_a_page_file_name_can_carry_time_and_status(spark, tmp_path):
+    rows = [(-1, "A@B", at("1969-07-01 00:00:00.5"), None, "x")]
+    rows += [(2, "", at("2021-07-01"), 503, "x")]
+    name = landed.page_file_name("page_id", "page_key", (F.col("fetched_at"), F.col("status")))
+    for (file_name,) in rows_of(frame(spark, schemas.QUOTE_PAGES, rows).select(name)):
+        (tmp_path / file_name).write_text("x")
+    pages, _ = landed.read_page_files(spark, str(tmp_path))
+    assert_same_rows(pages.drop("ticker"), rows)

@@ -7,7 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, july, page, post, read_rows, stop_after
+from tests.support import (
+    assert_same_rows,
+    at,
+    files_in,
+    frame,
+    july,
+    page,
+    post,
+    read_rows,
+    stop_after,
+)
 from tickertide import schemas
 from tickertide.jobs import mentions as mention_jobs
 from tickertide.jobs import sentiment as sentiment_jobs
@@ -156,6 +166,26 @@ def test_a_refresh_writes_nothing_if_any_input_is_off(
     assert mentions.current_path() is None
 
 
+def test_a_query_refuses_a_table_without_a_needed_column(inputs):
+    pq.write_table(pa.table({"token": ["good"], "valence": [2.0]}), inputs.path("lexicon"))
+    with pytest.raises(schemas.SchemaError, match="line_no is missing"):
+        inputs.scorer()
+
+
+def test_the_daily_job_reads_the_posts_once(inputs, mentions):
+    rows_read = inputs.spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    counted = inputs["submissions"].mapInArrow(count_rows, schemas.SUBMISSIONS)
+    watched = inputs.with_live(submissions=lambda: counted)
+    mention_jobs.append_daily_mentions(watched, mentions, july(22))
+    assert rows_read.value == len(POSTS)
+
+
 def test_an_upsert_keeps_the_days_that_left_the_pages(
     spark, inputs_with, mentions, sentiment, quarantine
 ):
@@ -164,10 +194,13 @@ def test_an_upsert_keeps_the_days_that_left_the_pages(
     mentions.replace(frame(spark, schemas.DAILY_MENTIONS, stored_rows({1: "AMC"})))
     days = [(1, 0.5, "kept"), (23, 0.0, "replaced"), (24, BAD, "inserted")]
     expected = [("AMC", july(day), compound, origin) for day, compound, origin in days]
+    untouched = files_in(sentiment, july(1))
     merged = sentiment_jobs.upsert_daily_sentiment(inputs, mentions, sentiment, quarantine)
     assert_same_rows(merged, expected)
-    sentiment_jobs.upsert_daily_sentiment(inputs, mentions, sentiment, quarantine)
+    with stop_after(sentiment, "_overwrite_folders"):
+        sentiment_jobs.upsert_daily_sentiment(inputs, mentions, sentiment, quarantine)
     assert_same_rows(sentiment.read(), [row[:3] for row in expected])
+    assert files_in(sentiment, july(1)) == untouched
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -188,8 +221,10 @@ def test_overlapping_merges_count_each_page_once(spark, inputs_with, tmp_path):
     archive = StoryArchive(spark, str(tmp_path / "archive"))
     sightings = SightingTable(spark, str(tmp_path / "sightings"))
     sentiment_jobs.start_story_archive(inputs_with(headlines=headlines), archive)
+    undated = files_in(archive, "__HIVE_DEFAULT_PARTITION__")
     for landed in (pages[:1], pages, pages[1:]):
         sentiment_jobs.merge_story_archive(inputs_with(quote_pages=landed), archive, sightings)
+    assert all(file.exists() for file in undated)
     assert_same_rows(
         archive.read(),
         [

@@ -2,16 +2,22 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import permutations, product
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, july, post, rows_of, run_sql
+from tests.support import assert_same_rows, at, frame, july, post, read_rows, rows_of, run_sql
+from tickertide import schemas
+from tickertide.jobs import senses
+from tickertide.models.forecast import forecast_week
+from tickertide.models.ridge import INTERCEPT, fit_ridge
+from tickertide.models.tone import train_tone_model
 from tickertide.plans import models
 from tickertide.plans.sql import statement
 from tickertide.sources.landed import read_lexicon
+from tickertide.sources.stored import SenseCountTable, SenseModel
 
 
 def rated_headlines(*groups):
@@ -56,6 +62,23 @@ def test_a_single_rating_is_enough_to_train_on(spark, inputs_with, text):
     assert_same_rows(result, [(0, "train", -1, -1), (1, "unrated", None, -1)])
 
 
+def test_the_tone_model_keeps_every_term(spark):
+    words = list(map("".join, product("cdfgjklmpqs", repeat=5)))
+    rated = [(n, " ".join(words[n::100]), 1) for n in range(100)]
+    model = train_tone_model(frame(spark, "headline_id long, headline string, tone int", rated))
+    assert len(words) > 1 << 17 and set(words) <= set(model.stages[0].vocabulary)
+
+
+def test_ridge_weights_solve_the_normal_equations(spark, no_broadcasts):
+    random, terms = np.random.default_rng(0), [INTERCEPT, "ranfrofen", "mibnalyar", "other"]
+    held = np.column_stack([np.ones(60), random.random((60, 3)) < 0.4])
+    labels = held @ [0.1, 1, -1, 0] + random.normal(0, 0.1, 60)
+    rows = [(list(np.compress(row, terms)[1:]), y) for row, y in zip(held, labels, strict=True)]
+    weights = fit_ridge(frame(spark, "terms array<string>, label double", rows), 2, 1e-6)
+    solved = np.linalg.solve(held.T @ held + 2 * np.eye(4), held.T @ labels)
+    assert_same_rows(weights, zip(terms, solved.tolist(), strict=True), 1e-5)
+
+
 def test_learned_valences_follow_clear_ratings(spark, tables):
     counted = f"""
         SELECT token, count(*), avg(tone)
@@ -106,13 +129,26 @@ def test_forecast_keeps_the_rhythm_and_ignores_spikes_and_the_future(spark, inpu
     first = july(26)
     mondays = {first - timedelta(weeks=n): 8 for n in range(1, 9)} | {july(19): 900, first: 70}
     history = [("AMC", count, day, None, None) for day, count in mondays.items()] * 2
-    history += [("OLD", 5, date(2020, 1, 1), None, None), ("NEW", 5, first, None, None)]
+    history += [("OLD", 5, min(mondays), None, None), ("NEW", 5, first, None, None)]
     result = models.mention_forecast(spark, inputs_with(mention_history=history).folder, first)
     rows = {row[:2]: row[2:] for row in rows_of(result)}
-    assert rows.pop(("AMC", first)) == (70, pytest.approx(40 / 6))
+    assert rows.pop(("AMC", first)) == (70, pytest.approx(8))
     assert len(rows) == 13 and set(rows.values()) == {(0, 0.0)}
 
 
+def test_every_earlier_week_weighs_in_by_its_age(spark):
+    first = july(26)
+    weeks = {"RECENT": range(1, 5), "OLDER": [*range(1, 5), 13], "FIRST": [20]}
+    history = [(s, 8, first - timedelta(weeks=n), None, None) for s in weeks for n in weeks[s]]
+    week = forecast_week(frame(spark, schemas.DAILY_MENTIONS, history), first)
+    weights = 0.5 ** (np.arange(20) / 12)
+    shares = {s: weights[np.array(ages) - 1].sum() / weights.sum() for s, ages in weeks.items()}
+    assert_same_rows(
+        week.where(week.run_date == first).select("symbol", "forecast"),
+        [(symbol, 8 * max(float(share) - 0.25, 0.0) / 0.5) for symbol, share in shares.items()],
+    )
+
+
 def test_profiles_are_tight_clusters_of_the_exact_shares(spark, tables, tmp_path):
     weekdays = defaultdict(lambda: [0] * 7)
     for (symbol, day), count in daily_counts(tables).items():
@@ -171,23 +207,59 @@ def test_a_shared_audience_outweighs_popularity(spark, inputs_with):
     )
 
 
-def test_context_tells_the_stock_from_the_word(spark, inputs_with):
-    # Title, whether its symbol means the stock, and how often it is posted. GM is on no word list.
-    cases = [
-        ("sold 10 GME shares", True, 200),
-        ("sold 25 ALL shares", True, 10),
-        ("we are ALL in", False, 30),
-        ("we are $ALL in", True, 1),
-        ("sold 7 GM shares", True, 10),
-        ("a hearty GM everyone", False, 30),
+def test_a_saved_sense_model_judges_every_occurrence_by_its_context(spark, inputs_with, tmp_path):
+    # Titles with a reader's mark. GM is on no word list.
+    marked = [
+        ("sold 10 GME shares", "GME", "stock"),
+        ("sold 25 ALL shares", "ALL", "stock"),
+        ("we are ALL in", "ALL", "word"),
+        ("we are $ALL in", "ALL", "stock"),
+        ("a hearty GM everyone", "GM", "word"),
+        ("a hearty GM everyone", "GM", "unsure"),
+    ]
+    labelled = [
+        (n, at("2021-07-01"), title, [(title.index(symbol) + 1, symbol, sense)] * 2)
+        for n, (title, symbol, sense) in enumerate(marked * 40)
     ]
-    rows = list(enumerate(case for case in cases for _ in range(case[2])))
-    posts = [post(n, "2021-07-01", case[0]) for n, case in rows] + [post(-1, "2021-07-01", None)]
-    result = models.ticker_sense_model(spark, inputs_with(submissions=posts * 2).folder)
-    assert_same_rows(result.select("post_id", "is_stock"), [(n, case[1]) for n, case in rows])
+    verdicts = {
+        "sold 7 GM shares": [(8, "GM", True)],
+        "🚀 we are ALL in": [(10, "ALL", False)],
+        "we are $ALL in": [(9, "ALL", True)],
+        "a hearty GM everyone": [(10, "GM", False)],
+        "GME's run, not GMEs": [(1, "GME", True)],
+        "I like GME.It flies": [(8, "GME", True)],
+        "AB2 and AB-C or AB-CD": [(1, "AB2", True), (9, "AB-C", True)],
+        None: [],
+    }
+    symbols = ["GME", "ALL", "GM", "AB2", "AB-C", "GM "]
+    inputs = inputs_with(
+        submissions=[post(n, "2021-07-01", title) for n, title in enumerate(verdicts)] * 2,
+        labelled_posts=[*labelled, (-1, at("2021-07-01"), None, None)],
+        assets=[(n, symbol, None, None, None, None) for n, symbol in enumerate(symbols * 2)],
+    )
+    result = models.ticker_sense_model(spark, inputs.folder, str(tmp_path / "model"))
+    assert_same_rows(
+        result.select("post_id", "position", "symbol", "is_stock"),
+        [(n, *verdict) for n, found in enumerate(verdicts.values()) for verdict in found],
+    )
+    counts = SenseCountTable(spark, str(tmp_path / "counts"))
+    senses.count_sense_mentions(inputs, SenseModel(spark, str(tmp_path / "model")), counts)
+    assert_same_rows(
+        counts.read().drop("run_date"),
+        [("GM", 2, 3, 1), ("ALL", 2, 0, 1), ("GME", 2, 2, 2), ("AB2", 1, 0, 1), ("AB-C", 1, 0, 1)],
+    )
 
 
-def test_sense_model_recognises_the_listed_words_without_learning_from_them(spark, tables, caplog):
+def test_sense_counts_follow_the_marks_on_the_counted_posts(spark, tables, caplog):
     with caplog.at_level("INFO", logger="tickertide"):
-        models.ticker_sense_model(spark, tables)
-    assert caplog.records[-1].args[0] > 0.9
+        counts = models.sense_mention_counts(spark, tables)
+    assert min(caplog.records[-1].args.values()) > 0.85
+    marks = defaultdict(list)
+    counted = {row[0] for row in rows_of(run_sql(tables, statement("community_posts")))}
+    for post_id, *_, labels in read_rows(tables, "labelled_posts"):
+        for mark in labels or []:
+            if post_id in counted and mark["sense"] in ("stock", "word"):
+                marks[mark["symbol"]].append(mark["sense"] == "stock")
+    totals = rows_of(counts.groupBy("symbol").sum("stock_count", "occurrence_count"))
+    gaps = [stock / n - fmean(marks[s]) for s, stock, n in totals if len(marks[s]) >= 100]
+    assert gaps and max(map(abs, gaps)) < 0.1

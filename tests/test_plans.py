@@ -8,7 +8,9 @@ import pytest
 
 from tests.support import make_inputs, rows_of, run_side_by_side
 from tickertide.cli import QUERIES
+from tickertide.operators import pages
 from tickertide.plans import dashboard, forum, mentions, news, sentiment
+from tickertide.sources.tables import InputTables
 
 
 @pytest.fixture
@@ -66,3 +68,21 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(dashboard.word_cloud)
     assert "TakeOrderedAndProject" in plan_of(dashboard.leaderboard_page)
     assert re.search("WindowGroupLimit .*Partial", plan_of(forum.community_leaderboards, "simple"))
+
+
+def test_copies_of_posts_are_dropped_without_sorting(plan_of):
+    assert "Sort" not in plan_of(mentions.post_mentions)
+
+
+def test_dates_are_carried_down_without_a_shuffle(plan_of):
+    after_parsing = plan_of(news.dated_headlines, "simple").split("ArrowEvalPython")[0]
+    assert not re.search("Exchange|Sort|Window", after_parsing)
+
+
+def test_the_oldest_chosen_fetch_bounds_the_scan_of_pages(plan_of):
+    def latest_pages(spark, folder):
+        inputs = InputTables(spark, folder)
+        tickers = pages.tracked_tickers(inputs["mention_history"])
+        return pages.latest_pages(inputs["quote_pages"], tickers)
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at", plan_of(latest_pages))

@@ -1,11 +1,24 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
+from statistics import fmean
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, at, july, post, rows_of
+from tests import brute_force
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    july,
+    post,
+    read_rows,
+    rows_of,
+    run_sql,
+)
 from tickertide.plans import dashboard, forum, history
+from tickertide.plans.sentiment import forum_sentiment_vs_news
 from tickertide.plans.sql import statement
 
 HISTORY = [
@@ -95,3 +108,18 @@ def test_the_hours_around_a_headline_include_their_start_only(spark, inputs_with
         forum.posts_around_headlines(spark, folder),
         [(0, "AMC", midnight, 2, 3), (1, "amc", midnight, 0, 0)],
     )
+
+
+def test_forum_sentiment_beside_the_news(spark, tables):
+    scorer, scores = brute_force.Scorer(tables), defaultdict(list)
+    titles = {post_id: title for post_id, _, _, title, *_ in read_rows(tables, "submissions")}
+    for row in run_sql(tables, statement("mentions")).to_pylist():
+        scores[row["symbol"], row["post_date"]].append(scorer.score(titles[row["post_id"]]))
+    archive = run_sql(tables, statement("archive_daily_sentiment")).to_pylist()
+    news = {(row["ticker"], row["news_date"]): row["compound"] for row in archive}
+    expected = []
+    for key, values in scores.items():
+        counts = len(values), sum(v > 0 for v in values), sum(v < 0 for v in values)
+        gap = fmean(values) - news[key] if key in news else None
+        expected.append((*key, *counts, fmean(values), news.get(key), gap))
+    assert_same_rows(forum_sentiment_vs_news(spark, tables), expected)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, july
+from tests.support import assert_same_rows, frame, july, stop_after
 from tickertide import schemas
+from tickertide.jobs.upkeep import list_expired_copies
 from tickertide.schemas import LONG, STRING, SchemaError, schema_of
 from tickertide.sources.stored import MentionTable, UpsertTable
 
@@ -81,6 +82,29 @@ def test_replacing_days_empties_those_without_rows_and_touches_no_others(spark,
     assert set(first_day.iterdir()) == files
 
 
+def test_a_stopped_swap_loses_no_day_and_the_next_write_completes_it(spark, table, rows):
+    table.replace(rows)
+    fresh = ("GME", 9, july(2), "", None)
+    with stop_after(table, "_overwrite_folders"):
+        table.replace_days(frame(spark, schemas.DAILY_MENTIONS, [fresh]), [july(2), july(3)])
+    # The state of a commit that was cut short: the day's old files are gone, its new ones missing.
+    spark.range(0).write.parquet(f"{table.current_path()}/run_date={july(2)}", "overwrite")
+    assert_same_rows(table.read(), [ROWS[0], fresh])
+    assert table.expired_paths() == []
+    table.append(rows)
+    plain = spark.read.schema(table.schema).parquet(table.current_path())
+    assert_same_rows(plain.select(*table.schema.names), [ROWS[0], fresh, *ROWS])
+    assert table.expired_paths() == [f"{table.current_path()}/_saved_days/v00001"]
+
+
+def test_only_superseded_copies_are_listed_as_expired(spark, table, rows, tmp_path):
+    for _ in range(2):
+        table.replace(rows)
+    table.replace_days(rows, [july(1), july(2), july(3)])
+    list_expired_copies(table, str(tmp_path / "expired"))
+    assert_same_rows(spark.read.text(str(tmp_path / "expired")), [(f"{table.path}/v00001",)])
+
+
 def test_rows_that_do_not_fit_are_refused(table, rows):
     with pytest.raises(ValueError, match="2021-07-03"):
         table.replace_days(rows, [july(1), july(2)])

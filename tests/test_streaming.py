@@ -8,7 +8,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, at, july, line, page, post, stop_after
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    damage,
+    files_in,
+    july,
+    line,
+    page,
+    post,
+    stop_after,
+)
 from tickertide import schemas
 from tickertide.streaming.base import read_landed
 from tickertide.streaming.bursts import MentionBursts
@@ -60,6 +71,14 @@ def test_a_post_counts_once_however_late_or_often_it_lands(spark, folder, land,
     assert_same_rows(job.read().select("run_date", "mention_count"), [(july(20), 3), (july(1), 1)])
 
 
+def test_an_increment_opens_only_its_own_days_of_posts(spark, folder, land, inputs, matcher):
+    job = IncrementalMentions(spark, folder)
+    for day in (1, 2):
+        job.run(land("submissions", post(day, f"2021-07-0{day}", "GME")), matcher, inputs["assets"])
+        damage(job.counted, july(day))
+    assert job.read().count() == 2
+
+
 def test_a_backlog_can_be_taken_a_file_at_a_time(spark, folder, land, inputs, matcher, tmp_path):
     for post_id in (1, 2):
         land("submissions", post(1, "2021-07-20", "GME"), post(post_id, "2021-07-20", "GME"))
@@ -77,24 +96,51 @@ def test_a_day_is_emitted_when_any_on_time_post_closes_it(spark, folder, land, m
     assert_same_rows(job.read(), [])
     last_second = post(4, "2021-07-01 23:59:59", "GME", delay=3599)
     posts = land("submissions", early, late, last_second, post(5, "2021-07-02 01:00:00", None))
-    with stop_after(job.closed_days, "append_once"):
-        job.run(posts, matcher)
+    for table, write in ((job.closed_days, "append_once"), (job.open_mentions, "replace")):
+        with stop_after(table, write):
+            job.run(posts, matcher)
     job.run(posts, matcher)
     assert_same_rows(job.read(), [("GME", july(1), 2)])
     assert_same_rows(job.late_posts.read(), [late])
+    assert_same_rows(job.open_mentions.read(), [(3, "AMC", july(2), 1)])
+
+
+def test_a_post_from_the_future_closes_no_day_that_still_fills(spark, folder, land, matcher):
+    job = DailyMentions(spark, folder)
+    ahead = post(2, "2021-07-09 00:00", None, delay=-653_400)
+    job.run(land("submissions", post(1, "2021-07-01 10:00", "GME"), ahead), matcher)
+    titles = enumerate(["GME", "AMC", "BB"], start=1)
+    job.run(land("submissions", *(post(-n, f"2021-07-0{n} 12:00", t) for n, t in titles)), matcher)
+    assert_same_rows(job.read(), [("GME", july(1), 2), ("AMC", july(2), 1)])
+    job.finish()
+    out_of_order = post(9, "2021-07-03 13:00", "BB")
+    job.run(land("submissions", out_of_order), matcher)
+    assert_same_rows(job.read(), [("GME", july(1), 2), ("AMC", july(2), 1), ("BB", july(3), 1)])
+    assert_same_rows(job.late_posts.read(), [out_of_order])
+    assert_same_rows(job.open_mentions.read(), [])
+
+
+@pytest.mark.parametrize(("kind", "rows_per_group"), [(TrendingSymbols, 4), (MentionBursts, 1)])
+def test_a_file_out_of_order_counts_and_opens_no_other_day(
+    spark, folder, land, matcher, kind, rows_per_group
+):
+    job = kind(spark, folder)
+    job.run(land("submissions", *(post(n, "2021-07-09 12:00", "BB") for n in (1, 2, 3))), matcher)
+    damage(job.mentions, "2021-07-09")
+    job.run(land("submissions", *(post(n, "1969-12-31 00:10", "BB") for n in (4, 5, 6))), matcher)
+    assert_same_rows(job.read().select("symbol", "post_count"), [("BB", 3)] * 2 * rows_per_group)
 
 
 def test_windows_fill_across_runs_despite_a_post_from_the_future(spark, folder, land, matcher):
-    job = TrendingSymbols(spark, folder, state_partitions=2)
+    job = TrendingSymbols(spark, folder)
     first = [post(1, "2021-07-01 10:00", "GME GME"), post(2, "2021-07-01 10:30", "GME")]
     ahead = [post(n, "2021-07-09 00:00", "BB", delay=-653_400) for n in (7, 8, 9)]
     job.run(land("submissions", *first, *ahead), matcher)
     more = [post(n, "2021-07-01 10:20", "GME", delay=delay) for n, delay in ((3, 900), (4, 3600))]
     posts = land("submissions", first[1], *more)
-    with stop_after(job.windows, "upsert"):
+    with stop_after(job.mentions, "append"):
         job.run(posts, matcher)
     job.run(posts, matcher)
-    assert len(list(Path(folder).glob("progress/counts/state/0/[0-9]*"))) == 2
     starts = ["08 23:15", "08 23:30", "08 23:45", "09 00:00"]
     assert_same_rows(
         job.read(),
@@ -112,14 +158,13 @@ def test_a_post_that_arrives_out_of_order_joins_two_bursts(spark, folder, land,
     too_far = post(4, "2021-07-02 01:00:00.001", "GME")
     next_day = [post(n, "2021-07-03", "GME") for n in (5, 6, 7)]
     posts = land("submissions", apart[1], bridge, too_far, *next_day)
-    for table, write in ((job.closed_bursts, "append_once"), (job.open_bursts, "replace")):
+    for table, write in ((job.mentions, "append"), (job.bursts, "_overwrite_folders")):
         with stop_after(table, write):
             job.run(posts, matcher)
     job.run(posts, matcher)
     closed = ("GME", at("2021-07-01 23:30"), at("2021-07-02 00:30"), 3, 4)
     still_open = ("GME", at("2021-07-03"), at("2021-07-03"), 3, 3)
     assert_same_rows(job.read(), [closed, still_open])
-    assert_same_rows(job.open_bursts.read(), [still_open])
 
 
 def test_later_versions_take_back_mentions_and_older_ones_do_not(spark, folder, land, matcher):
@@ -142,6 +187,9 @@ def test_later_versions_take_back_mentions_and_older_ones_do_not(spark, folder,
     job.run(land("post_feed", line(8, "2021-07-05", post(1, day, "GM GM"))), matcher)
     assert_same_rows(job.read(), [("GME", 1, 1), ("GM", 2, 1)])
     assert_same_rows(job.quarantine.read(), [(7, "posts.jsonl", "malformed", "{")])
+    damage(job.versions, "0")
+    job.run(land("post_feed", line(9, "2021-07-05", post(5_000_000, day, "GM"))), matcher)
+    assert_same_rows(job.read(), [("GME", 1, 1), ("GM", 3, 2)])
 
 
 def test_an_older_page_never_replaces_a_newer_one(spark, folder, land, inputs):
@@ -154,6 +202,12 @@ def test_an_older_page_never_replaces_a_newer_one(spark, folder, land, inputs):
     job.run(land("quote_pages", older, failed), scorer)
     expected = [("AMC", july(23), 1, 2, 0.2294), ("AMC", july(22), 2, 1, -0.4588)]
     assert_same_rows(job.read(), expected)
+    job.compact()
+    assert_same_rows(job.days.read_versions().drop("fetched_at"), expected)
+    files = files_in(job.days, july(22))
+    job.run(land("quote_pages", newer), scorer)
+    job.compact()
+    assert files_in(job.days, july(22)) == files
 
 
 def test_no_match_is_lost_whichever_side_lands_first(spark, folder, land, matcher):
@@ -168,4 +222,7 @@ def test_no_match_is_lost_whichever_side_lands_first(spark, folder, land, matche
         job.run(land("submissions"), news((4, "09:11AM")), matcher)
     later = [post(2, "2021-07-01 09:11", "GME"), post(3, "2021-07-01 11:05", "GME")]
     job.run(land("submissions", first, *later), news(), matcher)
+    damage(job.events, july(1))
+    far_apart = [post(4, "2021-06-01", "GME"), post(5, "2021-08-01", "GME")]
+    job.run(land("submissions", *far_apart), news(), matcher)
     assert_same_rows(job.read(), [(1, "GME", 2, 2, 330), (2, "GME", 4, 2, 0)])

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, post, rows_of
-from tickertide.functions.titles import removal_pattern
-from tickertide.operators import words
-from tickertide.operators.mentions import TitleTokenizer, clean_titles
+from tickertide.functions.titles import capital_tokens, removal_pattern
+from tickertide.operators.mentions import clean_titles
+from tickertide.operators.tokenizers import MAX_PATTERN_WORDS, PatternTokenizer, TableTokenizer
 
 # Title, its tokens, its mentions.
 CASES = [
@@ -46,6 +48,21 @@ def titles_of(spark, titles):
     return frame(spark, "post_id long, title string", enumerate(titles))
 
 
+def by_pattern(spark, words):
+    return PatternTokenizer(removal_pattern(words))
+
+
+def by_table(spark, words):
+    return TableTokenizer.from_words(frame(spark, "word string", [(word,) for word in words]))
+
+
+def assert_agrees_with_brute_force(spark, tokenizer, titles, removal_words):
+    found = tokenizer.cleaned(titles_of(spark, titles))
+    found = found.withColumn("tokens", capital_tokens(F.col("clean_title")))
+    cleaned = [brute_force.clean_title(title, removal_words) for title in titles]
+    assert_same_rows(found, [(n, c, brute_force.capital_tokens(c)) for n, c in enumerate(cleaned)])
+
+
 def test_tokens_and_mentions_of_worked_examples(inputs_with):
     posts = [post(n, "2021-07-24", title) for n, (title, _, _) in enumerate(CASES)]
     inputs = inputs_with(submissions=posts * 2)
@@ -59,7 +76,8 @@ def test_tokens_and_mentions_of_worked_examples(inputs_with):
     )
 
 
-def test_the_longest_word_that_stands_alone_is_deleted(spark):
+@pytest.mark.parametrize("make", [by_pattern, by_table])
+def test_the_longest_word_that_stands_alone_is_deleted(spark, make):
     expected = {
         "DON'T SELL": "SELL",
         "DON'TS SELL": "'TS SELL",
@@ -73,7 +91,7 @@ def test_the_longest_word_that_stands_alone_is_deleted(spark):
         "THE": "",
         None: None,
     }
-    tokenizer = TitleTokenizer(removal_pattern("DON,DON'T,THE,ALL,ALL IN,A.M,C++".split(",")))
+    tokenizer = make(spark, "DON,DON'T,THE,ALL,ALL IN,A.M,C++".split(","))
     cleaned = clean_titles(titles_of(spark, expected), tokenizer)
     assert_same_rows(cleaned, enumerate(expected.values()))
 
@@ -81,10 +99,14 @@ def test_the_longest_word_that_stands_alone_is_deleted(spark):
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
 @given(st.lists(texts, min_size=40, max_size=60), st.sets(entries.filter(bool), max_size=12))
 def test_patterns_agree_with_reading_character_by_character(spark, titles, removal_words):
-    tokenizer = TitleTokenizer(removal_pattern(removal_words))
-    found = titles_of(spark, titles).select("post_id", tokenizer.clean_title(), tokenizer.tokens())
-    cleaned = [brute_force.clean_title(title, removal_words) for title in titles]
-    assert_same_rows(found, [(n, c, brute_force.capital_tokens(c)) for n, c in enumerate(cleaned)])
+    assert_agrees_with_brute_force(spark, by_pattern(spark, removal_words), titles, removal_words)
+
+
+def test_the_table_agrees_with_reading_character_by_character(spark, no_broadcasts):
+    random = Random(0)
+    titles = ["".join(random.choices(FRAGMENTS, k=random.randrange(15))) for _ in range(2_000)]
+    words = {"".join(random.choices(FRAGMENTS, k=n % 4 + 1)).strip() for n in range(300)} - {""}
+    assert_agrees_with_brute_force(spark, by_table(spark, words), titles, words)
 
 
 def test_a_huge_title_is_counted_in_full(inputs_with):
@@ -93,7 +115,10 @@ def test_a_huge_title_is_counted_in_full(inputs_with):
     assert dict(rows_of(counts)) == {"GME": 50_000, "F": 50_000, "AMC": 1}
 
 
-def test_an_implausibly_long_word_list_is_refused(inputs_with, monkeypatch):
-    monkeypatch.setattr(words, "MAX_REMOVAL_WORDS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        inputs_with().tokenizer()
+def test_a_list_too_long_for_a_pattern_is_applied_in_full(inputs_with):
+    words = [(f"gme{n}",) for n in range(MAX_PATTERN_WORDS + 1)]
+    title = f"F GME0 GME{MAX_PATTERN_WORDS} AND GME GME{MAX_PATTERN_WORDS + 1}"
+    inputs = inputs_with(submissions=[post(1, "2021-07-24", title)] * 2, common_words=words)
+    matcher = inputs.matcher()
+    assert isinstance(matcher.tokenizer, TableTokenizer)
+    assert_same_rows(matcher.count(inputs.posts()), [("F", 1), ("GME", 2)])

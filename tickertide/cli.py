@@ -10,21 +10,22 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from types import ModuleType
+from types import ModuleType, NoneType
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickertide.functions.dates import parse_day
-from tickertide.jobs import ingest, publish, refresh, streams
+from tickertide.jobs import ingest, publish, refresh, senses, streams, upkeep
 from tickertide.jobs import mentions as mention_jobs
 from tickertide.jobs import sentiment as sentiment_jobs
 from tickertide.plans import dashboard, feed, forum, history, mentions, models, news, sentiment
 from tickertide.session import build_session
 from tickertide.sources.database import Database
 from tickertide.sources.files import Folder
-from tickertide.sources.stored import StoredTable
-from tickertide.sources.tables import InputTables
+from tickertide.sources.stored import MentionTable, PostTable, SentimentTable, StoredTable
+from tickertide.sources.tables import InputTables, Source
+from tickertide.workspace import temporary_scratch
 
 JOBS = (
     refresh.import_history,
@@ -37,6 +38,9 @@ JOBS = (
     sentiment_jobs.upsert_daily_sentiment,
     sentiment_jobs.start_story_archive,
     sentiment_jobs.merge_story_archive,
+    senses.train_sense_model,
+    senses.count_sense_mentions,
+    ingest.load_landed_files,
     ingest.pack_feed_files,
     ingest.load_post_feed,
     ingest.start_post_table,
@@ -45,6 +49,10 @@ JOBS = (
     ingest.load_removal_words,
     ingest.load_lexicon,
     ingest.pack_page_files,
+    upkeep.start_post_versions,
+    upkeep.load_post_versions,
+    upkeep.expire_superseded_versions,
+    upkeep.list_expired_copies,
     publish.refresh_dashboard,
     publish.write_fetch_list,
     publish.publish_to_database,
@@ -58,6 +66,13 @@ JOBS = (
 )
 QUERY_MODULES = (mentions, feed, news, sentiment, dashboard, history, forum, models)
 
+# The options with which a query reads a stored table in place of one of the input tables.
+_STORED_INPUTS = {
+    "mentions": ("mention_history", MentionTable),
+    "sentiment": ("sentiment_history", SentimentTable),
+    "posts": ("submissions", PostTable),
+}
+
 
 def _public_functions(module: ModuleType) -> Iterator[Callable]:
     for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -72,8 +87,14 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function, eval_str=True).parameters.values())
 
 
+def _kind(parameter: inspect.Parameter):
+    """A parameter's type, without the None that makes it optional."""
+    choices = get_args(parameter.annotation)
+    return choices[0] if NoneType in choices else parameter.annotation
+
+
 def _option(parameter: inspect.Parameter) -> dict:
-    kind = parameter.annotation
+    kind = _kind(parameter)
     if kind is bool:
         return {"action": "store_true"}
     option = {"type": {date: parse_day, int: int}.get(kind, str)}
@@ -91,7 +112,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     )
     command.set_defaults(function=function)
     for parameter in _parameters(function):
-        if parameter.annotation is not SparkSession:
+        if parameter.annotation not in (SparkSession, Source):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return command
 
@@ -104,20 +125,38 @@ def build_parser() -> argparse.ArgumentParser:
     job_commands = jobs.add_subparsers(required=True, metavar="name")
     for function in JOBS:
         _add_command(job_commands, function).set_defaults(show=0, save=None)
-    queries = kinds.add_parser("query", help="answer a question from a folder of input tables")
+    queries = kinds.add_parser("query", help="answer a question from input and stored tables")
     query_commands = queries.add_subparsers(required=True, metavar="name")
     for function in QUERIES:
         command = _add_command(query_commands, function)
+        command.add_argument("--folder", help="the folder of input tables")
+        for option, (name, _) in _STORED_INPUTS.items():
+            command.add_argument(f"--{option}", help=f"a stored table to read as {name}")
+        command.add_argument("--database", help="settings of a database with both histories")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         command.add_argument("--save", help="a new folder for all rows, instead of printing some")
     return parser
 
 
+def _query_inputs(spark: SparkSession, options: argparse.Namespace) -> InputTables:
+    inputs = InputTables(spark, options.folder)
+    if options.database:
+        database = Database.from_settings_file(spark, options.database)
+        inputs = publish.with_published_history(inputs, database)
+    for option, (name, table) in _STORED_INPUTS.items():
+        if path := getattr(options, option):
+            inputs = inputs.with_live(**{name: table(spark, path).read})
+    return inputs
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
-    kind = parameter.annotation
+    kind = _kind(parameter)
     if kind is SparkSession:
         return spark
-    value = getattr(options, parameter.name)
+    if kind == Source:
+        return _query_inputs(spark, options)
+    if (value := getattr(options, parameter.name)) is None:
+        return None
     if kind is Database:
         return Database.from_settings_file(spark, value)
     if inspect.isclass(kind) and issubclass(kind, (InputTables, StoredTable, Folder)):
@@ -132,8 +171,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tickertide").setLevel(logging.INFO)
     spark = build_session()
     parameters = _parameters(options.function)
-    result: DataFrame = options.function(*(_argument(spark, each, options) for each in parameters))
-    if options.save:
-        result.write.parquet(options.save)
-    elif options.show:
-        result.show(options.show, truncate=False)
+    with temporary_scratch(spark):
+        result = options.function(*(_argument(spark, each, options) for each in parameters))
+        if options.save:
+            result.write.parquet(options.save)
+        elif options.show:
+            result.show(options.show, truncate=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -56,6 +57,12 @@ def day_range(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
 
 
+def widened(days: Iterable[date], *shifts: int) -> set[date]:
+    """The days together with those that lie the given numbers of days after them."""
+    numbers = {day.toordinal() + shift for day in days for shift in (0, *shifts)}
+    return {date.fromordinal(number) for number in numbers if 0 < number <= date.max.toordinal()}
+
+
 def parse_day(text: str) -> date:
     """Read a user's year-month-day text; anything else raises ``ValueError``."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):

@@ -11,6 +11,7 @@ NOT_SPACE = r"\P{IsWhite_Space}"
 # Letters, digits and the underscore. The letter beyond U+FFFF adds nothing to the class, but Java
 # looks behind by whole code points only in patterns that spell out such a character.
 WORD_CHARACTER = "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]"
+NOT_WORD_CHARACTER = f"[^{WORD_CHARACTER[1:]}"
 
 # Java's own \b also takes combining marks, such as the selector after an emoji, as word parts.
 WORD_BOUNDARY = (

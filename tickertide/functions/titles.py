@@ -9,7 +9,13 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertide.functions.text import SPACE, WORD_BOUNDARY, find_all
+from tickertide.functions.text import (
+    NOT_WORD_CHARACTER,
+    SPACE,
+    WORD_BOUNDARY,
+    WORD_CHARACTER,
+    find_all,
+)
 
 # Capitals that no lower-case letter follows: two or more, or a single one that has another such
 # capital one white-space character away. No group repeats, so long titles cannot exhaust the stack.
@@ -52,6 +58,36 @@ def clean_title(title: Column, pattern: str) -> Column:
     return F.regexp_replace(title, pattern, "")
 
 
+def segments(text: Column) -> Column:
+    """The text cut at its word boundaries: words and the stretches between them, in turn."""
+    return find_all(text, f"{WORD_CHARACTER}++|{NOT_WORD_CHARACTER}++")
+
+
+def without_spans(parts: Column, spans: Column) -> Column:
+    """Join ``segments`` again, leaving out spans of them and the white space after each.
+
+    A span has a ``start`` from 0 and a ``length``. They must be in order, and one that begins
+    inside a deleted span is ignored.
+    """
+
+    def kept(start: Column, end: Column) -> Column:
+        text = F.array_join(F.slice(parts, start + 1, end - start), "")
+        return F.when(start == 0, text).otherwise(F.regexp_replace(text, rf"\A{SPACE}+", ""))
+
+    def state(text: Column, end: Column) -> Column:
+        return F.struct(text.alias("text"), end.alias("end"))
+
+    def delete(so_far: Column, span: Column) -> Column:
+        text = F.concat(so_far["text"], kept(so_far["end"], span["start"]))
+        after = state(text, span["start"] + span["length"])
+        return F.when(span["start"] >= so_far["end"], after).otherwise(so_far)
+
+    def finish(so_far: Column) -> Column:
+        return F.concat(so_far["text"], kept(so_far["end"], F.size(parts)))
+
+    return F.aggregate(spans, state(F.lit(""), F.lit(0)), delete, finish)
+
+
 def capital_tokens(text: Column) -> Column:
     """The pieces of all runs of capitals, in order, with repeats; empty for null text.
 

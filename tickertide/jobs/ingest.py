@@ -1,4 +1,7 @@
-"""The jobs that load landed files into typed tables. A ``target`` path must be a new folder."""
+"""The jobs that load landed files into typed tables, which the other jobs take as inputs.
+
+A ``target`` path must be a new folder, except that of the feed, which grows.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from tickertide.operators.lookup import broadcast_if_small
 from tickertide.operators.posts import with_post_date
 from tickertide.operators.words import lexicon_entries, removal_word_report
 from tickertide.sources import landed
-from tickertide.sources.files import write_and_read
+from tickertide.sources.files import Folder, append_files, write_and_read
 from tickertide.sources.stored import FeedPostTable, InvalidLineTable, PostTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
@@ -24,12 +27,15 @@ log = logging.getLogger(__name__)
 
 
 def pack_feed_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Pack the post archive's files of JSON lines into a Parquet feed table."""
-    return write_and_read(landed.read_feed_files(spark, source), target)
+    """Add the post archive's new files of JSON lines to a Parquet feed table, and return it."""
+    reader = spark.read.schema(landed.PACKED_FEED)
+    packed = reader.parquet(*([target] if Folder(spark, target).names() else []))
+    append_files(landed.read_feed_files(spark, source, packed).write, target)
+    return reader.parquet(target).select(*schemas.POST_FEED.names)
 
 
 def screen_feed(inputs: InputTables, quarantine: InvalidLineTable) -> DataFrame:
-    """Quarantine the feed lines that cannot be loaded and return the posts of the others.
+    """Quarantine the feed lines that cannot be loaded and return the others, decoded.
 
     The feed is parsed once for both, and the two must add up to the lines read.
     """
@@ -44,14 +50,14 @@ def screen_feed(inputs: InputTables, quarantine: InvalidLineTable) -> DataFrame:
     log.info("read %d feed lines: %d valid, %d quarantined", read, valid, invalid)
     if valid + invalid != read:
         raise RuntimeError(f"{valid} valid and {invalid} quarantined lines, but {read} were read")
-    return feed.latest_versions(decoded)
+    return decoded.where(is_valid)
 
 
 def load_post_feed(
     inputs: InputTables, target: FeedPostTable, quarantine: InvalidLineTable
 ) -> None:
     """Load the latest valid version of each post of the feed, quarantining invalid lines."""
-    target.replace(with_post_date(screen_feed(inputs, quarantine)))
+    target.replace(with_post_date(feed.latest_versions(screen_feed(inputs, quarantine))))
 
 
 def start_post_table(inputs: InputTables, target: PostTable) -> None:
@@ -63,7 +69,7 @@ def start_post_table(inputs: InputTables, target: PostTable) -> None:
 
 def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidLineTable) -> None:
     """Upsert the feed's posts into the stored post table, rewriting only the days that change."""
-    incoming = materialize(screen_feed(inputs, quarantine))
+    incoming = materialize(feed.latest_versions(screen_feed(inputs, quarantine)))
     target.repair()
     stored = target.read()
     known = stored.join(broadcast_if_small(incoming.select("post_id")), "post_id", "left_semi")
@@ -73,7 +79,7 @@ def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidL
     log.info("the feed changes posts of %d days", len(days))
     if days:
         changed_ids = broadcast_if_small(changes.select("post_id"))
-        kept = stored.where(F.col("post_date").isin(days)).join(changed_ids, "post_id", "left_anti")
+        kept = target.read_days(days).join(changed_ids, "post_id", "left_anti")
         target.replace_days(kept.unionByName(changes.drop("old_date")), days)
 
 
@@ -83,10 +89,10 @@ def load_asset_catalog(
     target: str,
     file_format: Literal["json", "csv", "parquet"] = "json",
 ) -> DataFrame:
-    """Load catalog files into ``listings`` and ``symbols`` under the target; return the first."""
+    """Load catalog files into a table of listings, and their symbols into ``<target>.symbols``."""
     assets = landed.read_assets(spark, source, file_format)
-    listings = write_and_read(listing_report(assets), f"{target}/listings")
-    listed_symbols(listings).write.parquet(f"{target}/symbols", mode="overwrite")
+    listings = write_and_read(listing_report(assets), target)
+    listed_symbols(listings).write.parquet(f"{target}.symbols")
     return listings
 
 
@@ -110,9 +116,43 @@ def load_lexicon(
     lines = read(spark, source)
     if skipped := lines.where(F.col("valence").isNull()).count():
         log.warning("left out %d lexicon lines without a valence", skipped)
-    return write_and_read(lexicon_entries(lines), target)
+    return write_and_read(lexicon_entries(lines), target).drop("line_no")
 
 
 def pack_page_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Pack a crawler's folder of HTML files, one per fetch, into a Parquet page table."""
-    return write_and_read(landed.read_page_files(spark, source).hint("rebalance"), target)
+    """Pack a crawler's folder of HTML files, one per fetch, into a Parquet page table.
+
+    Files whose names tell no page are listed in ``<target>.stray`` instead.
+    """
+    pages, strays = landed.read_page_files(spark, source)
+    if count := write_and_read(strays.hint("rebalance"), f"{target}.stray").count():
+        log.warning("quarantined %d page files with unusable names", count)
+    return write_and_read(pages.hint("rebalance"), target)
+
+
+def load_landed_files(
+    source: str,
+    inputs: InputTables,
+    posts: PostTable,
+    quarantine: InvalidLineTable,
+    catalog_format: Literal["json", "csv", "parquet"] = "json",
+    unnumbered_lexicon: bool = False,
+) -> None:
+    """Load a delivery of raw files into a new folder of inputs, and its feed into the post table.
+
+    ``source`` holds a file or folder each called ``common_words``, ``stop_words``, ``catalog``,
+    ``lexicon``, ``modifier_words``, ``feed`` and ``pages``. Without ``stop_words``, Spark's English
+    ones apply. Afterwards, the daily refresh can run on ``inputs`` and ``posts``.
+    """
+    spark, path = inputs.spark, inputs.path
+    has_stop_words = "stop_words" in Folder(spark, source).names()
+    stop_words = f"{source}/stop_words" if has_stop_words else None
+    words = load_removal_words(spark, f"{source}/common_words", path("common_words"), stop_words)
+    words.where(F.col("stop_count") > 0).write.parquet(path("stop_words"))
+    load_asset_catalog(spark, f"{source}/catalog", path("assets"), catalog_format)
+    load_lexicon(spark, f"{source}/lexicon", path("lexicon"), unnumbered_lexicon)
+    modifiers = landed.read_modifier_words(spark, f"{source}/modifier_words")
+    modifiers.write.parquet(path("modifier_words"))
+    pack_page_files(spark, f"{source}/pages", path("quote_pages"))
+    pack_feed_files(spark, f"{source}/feed", path("post_feed"))
+    merge_post_feed(inputs, posts, quarantine)

@@ -1,7 +1,8 @@
 """One run of each streaming job over Parquet files that land in a folder.
 
 ``folder`` holds the job's saved progress and its tables; give every run the same one. The catalog
-and word lists come from ``inputs`` and are read afresh for each run.
+and word lists come from ``inputs`` and are read afresh for each run. ``files_per_increment`` works
+off a large backlog in steps instead of all at once.
 """
 
 from __future__ import annotations
@@ -18,60 +19,96 @@ from tickertide.streaming.reaction import PostsAfterNews
 from tickertide.streaming.sentiment import PageSentiment
 
 
-def _landed_posts(inputs: InputTables, posts: str, community: str) -> DataFrame:
-    return in_community(read_landed(inputs.spark, posts, "submissions"), community)
+def _landed_posts(inputs: InputTables, posts: str, community: str, files: int) -> DataFrame:
+    return in_community(read_landed(inputs.spark, posts, "submissions", files), community)
 
 
 def stream_incremental_mentions(
-    inputs: InputTables, posts: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    posts: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
 ) -> None:
     """Add the counts of newly landed posts to the stored mentions."""
-    stream = _landed_posts(inputs, posts, community)
+    stream = _landed_posts(inputs, posts, community, files_per_increment)
     IncrementalMentions(inputs.spark, folder).run(stream, inputs.matcher(), inputs["assets"])
 
 
 def stream_daily_mentions(
-    inputs: InputTables, posts: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    posts: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
+    last_run: bool = False,
 ) -> None:
-    """Store the counts of the days that newly landed posts close, setting late posts aside."""
-    stream = _landed_posts(inputs, posts, community)
-    DailyMentions(inputs.spark, folder).run(stream, inputs.matcher())
+    """Store the counts of the days that newly landed posts close, setting late posts aside.
+
+    The ``last_run`` also stores the days that only a post dated ahead of its retrieval has closed.
+    """
+    job = DailyMentions(inputs.spark, folder)
+    job.run(_landed_posts(inputs, posts, community, files_per_increment), inputs.matcher())
+    if last_run:
+        job.finish()
+    job.compact()
 
 
 def stream_trending_symbols(
-    inputs: InputTables, posts: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    posts: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
 ) -> None:
     """Update the sliding one-hour counts with newly landed posts."""
-    stream = _landed_posts(inputs, posts, community)
+    stream = _landed_posts(inputs, posts, community, files_per_increment)
     TrendingSymbols(inputs.spark, folder).run(stream, inputs.matcher())
 
 
 def stream_mention_bursts(
-    inputs: InputTables, posts: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    posts: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
 ) -> None:
     """Update the bursts of talk about each stock with newly landed posts."""
-    stream = _landed_posts(inputs, posts, community)
+    stream = _landed_posts(inputs, posts, community, files_per_increment)
     MentionBursts(inputs.spark, folder).run(stream, inputs.matcher())
 
 
 def stream_posts_after_news(
-    inputs: InputTables, posts: str, headlines: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    posts: str,
+    headlines: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
 ) -> None:
     """Link mentions to the news of the hour before, whichever of the two landed first."""
-    news = read_landed(inputs.spark, headlines, "headlines")
-    stream = _landed_posts(inputs, posts, community)
-    PostsAfterNews(inputs.spark, folder).run(stream, news, inputs.matcher())
+    news = read_landed(inputs.spark, headlines, "headlines", files_per_increment)
+    job = PostsAfterNews(inputs.spark, folder)
+    job.run(_landed_posts(inputs, posts, community, files_per_increment), news, inputs.matcher())
+    job.compact()
 
 
 def stream_feed_leaderboard(
-    inputs: InputTables, lines: str, folder: str, community: str = DEFAULT_COMMUNITY
+    inputs: InputTables,
+    lines: str,
+    folder: str,
+    community: str = DEFAULT_COMMUNITY,
+    files_per_increment: int = 0,
 ) -> None:
     """Update the live leaderboard with newly landed feed lines."""
-    stream = read_landed(inputs.spark, lines, "post_feed")
+    stream = read_landed(inputs.spark, lines, "post_feed", files_per_increment)
     FeedLeaderboard(inputs.spark, folder).run(stream, inputs.matcher(), community)
 
 
-def stream_page_sentiment(inputs: InputTables, pages: str, folder: str) -> None:
+def stream_page_sentiment(
+    inputs: InputTables, pages: str, folder: str, files_per_increment: int = 0
+) -> None:
     """Update the daily sentiment with newly landed quote pages."""
-    stream = read_landed(inputs.spark, pages, "quote_pages")
-    PageSentiment(inputs.spark, folder).run(stream, inputs.scorer())
+    job = PageSentiment(inputs.spark, folder)
+    job.run(read_landed(inputs.spark, pages, "quote_pages", files_per_increment), inputs.scorer())
+    job.compact()

@@ -1,57 +1,62 @@
 """A week's forecast of every stock's daily mentions.
 
 Counts follow a weekly rhythm that sudden spikes and outages interrupt. The forecast for a day is
-therefore the interquartile mean of the same weekday in recent weeks, which ignores both.
+therefore the interquartile mean of the same weekday in all earlier weeks, weighted by their
+age, which ignores both.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.operators.trends import WEEK_DAYS, mentions_per_day
 
-HISTORY_WEEKS = 12
+HALF_LIFE_WEEKS = 12
 
 
 def forecast_week(
-    daily_mentions: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS
+    daily_mentions: DataFrame, first_day: date, half_life_weeks: int = HALF_LIFE_WEEKS
 ) -> DataFrame:
-    """Seven rows per symbol that was stored before ``first_day``, learned from those days only.
+    """Seven rows per symbol that was stored before ``first_day``, learned from all those days.
 
-    Beside the ``forecast`` stand the day's ``actual_count`` and its count a ``week_earlier``.
+    A week weighs half as much as the one ``half_life_weeks`` after it. Beside the ``forecast``
+    stand the day's ``actual_count`` and its count a ``week_earlier``.
     """
     history = daily_mentions.where(F.col("run_date") < first_day)
     earliest = history.agg(F.min("run_date")).first()[0] or first_day
-    weeks = max(1, min(history_weeks, (first_day - earliest).days // WEEK_DAYS))
+    fade = 0.5 ** (1 / half_life_weeks)
 
     offset = F.datediff("run_date", F.lit(first_day))
-    entry = F.when(offset >= -weeks * WEEK_DAYS, F.struct(offset, "mention_count"))
-    counts_by_offset = F.map_from_entries(F.collect_list(entry))
+    day, age, weight, count = F.col("day"), F.col("age"), F.col("weight"), F.col("mention_count")
+    weeks = F.greatest(F.floor((day + (first_day - earliest).days) / WEEK_DAYS), F.lit(1))
+    share = F.when(age > 0, (1 - fade) * fade ** (age - 1) / (1 - fade**weeks)).otherwise(0.0)
+    # Weeks without a row count 0 and would come last, so they need no row here either.
+    largest_first = Window.partitionBy("symbol", "day").orderBy(count.desc(), "age")
+    above = F.sum(weight).over(largest_first)
+    middle_part = F.least(above, F.lit(0.75)) - F.greatest(above - weight, F.lit(0.25))
     through_week = daily_mentions.where(F.col("run_date") < first_day + timedelta(days=WEEK_DAYS))
-    series = (
+    known = (
         mentions_per_day(through_week)
-        .groupBy("symbol")
-        .agg(F.min(offset).alias("first"), counts_by_offset.alias("counts"))
-        .where(F.col("first") < 0)
+        .withColumns({"day": F.pmod(offset, F.lit(WEEK_DAYS)), "age": -F.floor(offset / WEEK_DAYS)})
+        .withColumn("weight", share)
+        .withColumn("weight", 2 * F.greatest(middle_part, F.lit(0.0)))
+        .groupBy("symbol", "day")
+        .agg(
+            F.max(F.when(age == 0, count)).alias("actual_count"),
+            F.sum(count * weight).alias("forecast"),
+            F.max(F.when(age == 1, count)).alias("week_earlier"),
+        )
     )
-
-    day = F.col("day")
-    weeks_back = [
-        F.coalesce(F.try_element_at("counts", day - n * WEEK_DAYS), F.lit(0))
-        for n in range(weeks + 1)
-    ]
-    trimmed = weeks // 4
-    kept = weeks - 2 * trimmed
-    middle = F.slice(F.sort_array(F.array(*weeks_back[1:])), trimmed + 1, kept)
-    return series.withColumn("day", F.explode(F.lit(list(range(WEEK_DAYS))))).select(
-        "symbol",
-        F.date_add(F.lit(first_day), day).alias("run_date"),
-        weeks_back[0].alias("actual_count"),
-        (F.aggregate(middle, F.lit(0.0), lambda total, n: total + n) / kept).alias("forecast"),
-        weeks_back[1].alias("week_earlier"),
+    days = F.explode(F.lit(list(range(WEEK_DAYS))))
+    week = history.select("symbol").distinct().withColumn("day", days)
+    return (
+        week.join(known, ["symbol", "day"], "left")
+        .fillna(0)
+        .withColumn("day", F.date_add(F.lit(first_day), day))
+        .withColumnRenamed("day", "run_date")
     )
 
 

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertide.functions.valence import MAX_VALENCE, headline_words
+from tickertide.models.ridge import fit_ridge
 from tickertide.models.tone import is_rated
 from tickertide.operators.ranking import with_place
 from tickertide.operators.words import lexicon_entries
-from tickertide.workspace import materialize
 
 MIN_RATED_HEADLINES = 5
 
-# Words get far more hash slots than they need, so that few share a weight, up to a fixed size.
-_SLOTS_PER_WORD = 32
-_MAX_SLOTS = 1 << 20
 # The ridge penalty, as the number of headlines that it takes to earn half of an effect.
 _PRIOR_HEADLINES = 3
-_MAX_ITERATIONS = 25
 
 
 def learn_jargon(headlines: DataFrame, lexicon: DataFrame, modifier_words: DataFrame) -> DataFrame:
@@ -29,31 +23,19 @@ def learn_jargon(headlines: DataFrame, lexicon: DataFrame, modifier_words: DataF
     The valence is the word's weight in a ridge regression of tone on all words, so a word gets no
     credit for the company it keeps. A weight of a whole tone step is the greatest valence.
     """
-    words = F.array_distinct(headline_words(F.col("headline"))).alias("words")
-    rated = materialize(headlines.where(is_rated()).select(words, F.col("tone").alias("label")))
-    vocabulary = materialize(
-        rated.select(F.explode("words").alias("token"), "label")
+    terms = F.array_distinct(headline_words(F.col("headline"))).alias("terms")
+    rated = headlines.where(is_rated()).select(terms, F.col("tone").alias("label"))
+    known = lexicon_entries(lexicon).select("token").union(modifier_words.select("word"))
+    jargon = (
+        rated.select(F.explode("terms").alias("token"), "label")
         .groupBy("token")
         .agg(F.count("*").alias("rated_count"), F.avg("label").alias("mean_tone"))
+        .where(F.col("rated_count") >= MIN_RATED_HEADLINES)
+        .join(known, "token", "left_anti")
     )
-    known = lexicon_entries(lexicon).select("token").union(modifier_words.select("word"))
-    frequent = vocabulary.where(F.col("rated_count") >= MIN_RATED_HEADLINES)
-    jargon = frequent.join(known, "token", "left_anti")
-    slots = min(vocabulary.count() * _SLOTS_PER_WORD, _MAX_SLOTS)
-    if not slots:
-        return jargon.withColumn("valence", F.lit(0.0))
-
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
-    regression = LinearRegression(
-        solver="l-bfgs",
-        regParam=_PRIOR_HEADLINES / rated.count(),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    )
-    model = regression.fit(hashing.transform(rated))
-    alone = model.transform(hashing.transform(jargon.withColumn("words", F.array("token"))))
-    weight = F.greatest(F.lit(-1), F.least(F.lit(1), F.col("prediction") - model.intercept))
-    return alone.select(*jargon.columns, (weight * MAX_VALENCE).alias("valence"))
+    weights = fit_ridge(rated, _PRIOR_HEADLINES).withColumnRenamed("term", "token")
+    valence = F.greatest(F.lit(-1), F.least(F.lit(1), "weight")) * MAX_VALENCE
+    return jargon.join(weights, "token").select(*jargon.columns, valence.alias("valence"))
 
 
 def as_lexicon_lines(jargon: DataFrame, lexicon: DataFrame) -> DataFrame:

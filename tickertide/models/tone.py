@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.text import find_all
 from tickertide.functions.valence import CONTRAST_WORD
+from tickertide.operators.ranking import bounded_sample
 from tickertide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 TONES = (-1, 0, 1)
 
-# The model has a weight for this many of the commonest terms, however large the archive grows.
-_VOCABULARY = 1 << 17
+# The model learns from at most this many rated headlines, with a weight for each of their terms.
+MAX_TRAINING_ROWS = 1_000_000
+
+_EVERY_TERM = (1 << 31) - 1
 _MAX_ITERATIONS = 20
 
 _WORD = r"\p{L}+(?:'\p{L}+)?"
@@ -57,12 +60,13 @@ def _with_terms(headlines: DataFrame) -> DataFrame:
     return headlines.withColumn("_text", marked).select(*headlines.columns, terms.alias("terms"))
 
 
-def train_tone_model(rated: DataFrame) -> PipelineModel:
+def train_tone_model(rated: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
     """Fit a multinomial logistic regression of ``tone`` on the terms of ``headline``."""
     label = (F.col("tone") - min(TONES)).cast("double").alias("label")
-    examples = materialize(_with_terms(rated).select("terms", label))
+    sample = bounded_sample(rated, "headline_id", max_rows).hint("rebalance", "headline_id")
+    examples = materialize(_with_terms(sample).select("terms", label))
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM, binary=True),
         LogisticRegression(
             family="multinomial",
             regParam=1 / examples.count(),
@@ -85,7 +89,9 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.where(is_rated()).agg(F.avg(is_right)).first()[0]
 
 
-def learn_tones(headlines: DataFrame, test_from: date, model_path: str) -> DataFrame:
+def learn_tones(
+    headlines: DataFrame, test_from: date, model_path: str, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train on the ratings before a day, save the model, and apply the saved model to all rows.
 
     Without any rating to learn from there is no model, and every headline counts as neutral.
@@ -96,7 +102,7 @@ def learn_tones(headlines: DataFrame, test_from: date, model_path: str) -> DataF
         log.warning("no rated headline before %s to learn from", test_from)
         predictions = rows.withColumn("predicted_tone", F.lit(0))
     else:
-        train_tone_model(train).save(model_path)
+        train_tone_model(train, max_rows).save(model_path)
         predictions = predict_tone(PipelineModel.load(model_path), rows)
     test = predictions.where(F.col("data_split") == "test")
     log.info("accuracy on the test rows: %s", accuracy(test))

@@ -16,10 +16,10 @@ MAX_GAP_SECONDS = 30 * MINUTE_SECONDS
 MIN_BURST_POSTS = 3
 
 
-def _combined(stretches: DataFrame, together: Column) -> DataFrame:
+def _combined(stretches: DataFrame, together: Column, *by: str) -> DataFrame:
     return (
         stretches.withColumn("_together", together)
-        .groupBy("symbol", "_together")
+        .groupBy("symbol", *by, "_together")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
@@ -30,19 +30,19 @@ def _combined(stretches: DataFrame, together: Column) -> DataFrame:
     )
 
 
-def burst_fragments(mentions: DataFrame) -> DataFrame:
+def burst_fragments(mentions: DataFrame, *by: str) -> DataFrame:
     """Mentions, one row per post and symbol, summed over slots too short to hold a long silence."""
     created_at = F.col("created_at")
     posts = mentions.withColumns(
         {"first_at": created_at, "last_at": created_at, "post_count": F.lit(1)}
     )
-    return _combined(posts, time_slot(created_at, MAX_GAP_SECONDS))
+    return _combined(posts, time_slot(created_at, MAX_GAP_SECONDS), *by)
 
 
-def merge_bursts(stretches: DataFrame) -> DataFrame:
-    """Join the fragments or bursts of each symbol that overlap or lie close enough."""
-    in_order = Window.partitionBy("symbol").orderBy("first_at", "last_at")
+def merge_bursts(stretches: DataFrame, *by: str) -> DataFrame:
+    """Join a symbol's fragments or bursts that lie close enough and agree in the given columns."""
+    in_order = Window.partitionBy("symbol", *by).orderBy("first_at", "last_at")
     latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_silence = seconds_between(latest_before, F.col("first_at")) > MAX_GAP_SECONDS
     marked = stretches.withColumn("_after_silence", after_silence)
-    return _combined(marked, F.count_if("_after_silence").over(in_order))
+    return _combined(marked, F.count_if("_after_silence").over(in_order), *by)

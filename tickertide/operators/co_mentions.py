@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.operators.graph import connected_components
+from tickertide.operators.graph import connected_components, page_rank
 from tickertide.operators.lookup import Lookup, shuffle_partitions
 from tickertide.operators.mentions import SymbolMatcher
 from tickertide.workspace import materialize
@@ -18,13 +20,13 @@ _ANCHORS_PER_ROW = 64
 
 
 def symbol_sets(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
-    """Each distinct sorted set of ``symbols`` that a title names, and its number of ``posts``."""
+    """Each distinct sorted set of ``symbols`` in a title, its number of ``posts``, and an id."""
     return materialize(
         matcher.occurrences(posts)
         .groupBy("post_id")
         .agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
         .groupBy("symbols")
-        .agg(F.count("*").alias("posts"))
+        .agg(F.count("*").alias("posts"), F.min("post_id").alias("set_id"))
     )
 
 
@@ -34,11 +36,14 @@ def posts_per_symbol(sets: DataFrame) -> DataFrame:
     return members.groupBy("symbol").agg(F.sum("posts").alias("posts"))
 
 
-def shared_posts(sets: DataFrame) -> DataFrame:
+def shared_posts(
+    sets: DataFrame, may_pair: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
     """Per pair of symbols that a title names together, the number of posts that do so.
 
-    A set is expanded once, however many posts repeat it, and only into pairs of the result. A very
-    long watchlist is dealt out to several tasks, each pairing a few of its symbols with the rest.
+    A set is expanded once, however many posts repeat it, and only into the pairs that ``may_pair``
+    allows. A very long watchlist is dealt out to several tasks, each pairing a few of its symbols
+    with the rest.
     """
     size, start = F.size("symbols"), F.col("start")
     starts = F.sequence(F.lit(1), size - 1, F.lit(_ANCHORS_PER_ROW))
@@ -49,9 +54,12 @@ def shared_posts(sets: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(sets.sparkSession), "symbols")
     )
     anchors = F.posexplode(F.slice("symbols", 1, _ANCHORS_PER_ROW)).alias("index", "symbol_a")
+    partners = F.slice("symbols", F.col("index") + 2, size)
+    if may_pair:
+        partners = F.filter(partners, lambda partner: may_pair(F.col("symbol_a"), partner))
     return (
         portions.select("*", anchors)
-        .withColumn("symbol_b", F.explode(F.slice("symbols", F.col("index") + 2, size)))
+        .withColumn("symbol_b", F.explode(partners))
         .groupBy("symbol_a", "symbol_b")
         .agg(F.sum("posts").alias("shared_posts"))
     )
@@ -66,21 +74,45 @@ def co_mentions(sets: DataFrame) -> DataFrame:
     return pairs.select("symbol_a", "symbol_b", "shared_posts", "posts_a", "posts_b", overlap)
 
 
-def co_mention_links(sets: DataFrame) -> DataFrame:
-    """The pairs as ``source``, ``target`` and ``weight``, for the graph operators."""
-    return shared_posts(sets).toDF("source", "target", "weight")
+def as_groups(sets: DataFrame) -> DataFrame:
+    """The ``symbol_sets`` as the weighted groups that the graph operators take."""
+    return sets.select(F.col("symbols").alias("nodes"), F.col("posts").alias("weight"))
 
 
-def themes(sets: DataFrame) -> DataFrame:
-    """Every mentioned symbol with the first symbol and the size of its closely linked cluster."""
+def centrality(sets: DataFrame) -> DataFrame:
+    """Each linked symbol's neighbours, strength and PageRank. Only the first takes pairs, once."""
+    ends = shared_posts(sets).select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
+    neighbours = ends.groupBy("symbol").agg(F.count("*").alias("neighbour_count"))
+    return neighbours.join(page_rank(as_groups(sets)).withColumnRenamed("node", "symbol"), "symbol")
+
+
+def _close_pairs(sets: DataFrame) -> DataFrame:
+    """The pairs that belong to one theme, as ``source`` and ``target``.
+
+    A pair shares no more posts than its rarer symbol has. So neither a symbol with too few posts,
+    nor one with too few beside its partner, is ever paired.
+    """
+    totals = posts_per_symbol(sets).toDF("symbol", "total")
+    frequent = Lookup.measured(totals.where(F.col("total") >= THEME_MIN_SHARED_POSTS))
+    members = sets.select("set_id", "posts", F.explode("symbols").alias("symbol"))
+    rarest_first = (
+        frequent.join_to(members, "symbol")
+        .groupBy("set_id", "posts")
+        .agg(F.sort_array(F.collect_list(F.struct("total", "symbol"))).alias("symbols"))
+    )
     shared = F.col("shared_posts")
-    close_pairs = (
-        co_mentions(sets)
+    return (
+        shared_posts(rarest_first, lambda a, b: a["total"] * THEME_OVERLAP_DIVISOR >= b["total"])
+        .withColumns({"posts_a": F.col("symbol_a.total"), "posts_b": F.col("symbol_b.total")})
         .where(shared >= THEME_MIN_SHARED_POSTS)
         .where(shared * THEME_OVERLAP_DIVISOR >= _posts_of_either())
-        .select(F.col("symbol_a").alias("source"), F.col("symbol_b").alias("target"))
+        .select(F.col("symbol_a.symbol").alias("source"), F.col("symbol_b.symbol").alias("target"))
     )
-    roots = connected_components(close_pairs).toDF("symbol", "root")
+
+
+def themes(sets: DataFrame) -> DataFrame:
+    """Every mentioned symbol with the first symbol and the size of its closely linked cluster."""
+    roots = connected_components(_close_pairs(sets)).toDF("symbol", "root")
     members = materialize(
         posts_per_symbol(sets)
         .join(roots, "symbol", "left")

@@ -1,4 +1,9 @@
-"""Iterative computations on undirected graphs, given as one ``source``, ``target`` row per link.
+"""Iterative computations on undirected graphs.
+
+Components take one ``source``, ``target`` row per link. The weighted computations take groups: an
+array of distinct ``nodes`` and a ``weight``, which links every two of them. What flows to a node
+from a group is the group's sum less the node's own part, so a step has one row per member of a
+group instead of one per pair.
 
 Every step is a join with a per-node table followed by an aggregate, so a hub's links are never
 gathered in one task. Lineage is cut in the shared checkpoint folder.
@@ -7,8 +12,10 @@ gathered in one task. Lineage is cut in the shared checkpoint folder.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.operators.lookup import Lookup
@@ -70,79 +77,93 @@ def connected_components(links: DataFrame) -> DataFrame:
     return downward.toDF("node", "root")
 
 
+@contextmanager
+def memberships(groups: DataFrame) -> Iterator[DataFrame]:
+    """``group``, ``node`` and ``weight`` for the groups that link anything.
+
+    They are cached in the order of the groups, so summing over a group takes no shuffle whenever
+    the nodes' values fit a broadcast.
+    """
+    linking = groups.where(F.size("nodes") > 1)
+    numbered = materialize(linking.withColumn("group", F.monotonically_increasing_id()))
+    members = numbered.select("group", F.explode("nodes").alias("node"), "weight")
+    tasks = max(1, numbered.rdd.getNumPartitions())
+    members = members.repartition(tasks, "group").sortWithinPartitions("group").persist()
+    try:
+        yield members
+    finally:
+        members.unpersist()
+
+
+def _from_others(value: Column) -> Column:
+    """The weighted sum of a value over the other members of a row's group."""
+    return (F.sum(value).over(Window.partitionBy("group")) - value) * F.col("weight")
+
+
+def _strengths(members: DataFrame) -> DataFrame:
+    linked = members.withColumn("strength", _from_others(F.lit(1)))
+    return linked.groupBy("node").agg(F.sum("strength").alias("strength"))
+
+
+def _with_inflow(members: DataFrame, state: Lookup, sent: Column) -> DataFrame:
+    """Add to each node's state its ``inflow``: what its neighbours send, by the links' weights."""
+    flows = state.join_to(members, "node").withColumn("inflow", _from_others(sent))
+    kept = (F.max(name).alias(name) for name in state.rows.columns if name != "node")
+    return flows.groupBy("node").agg(*kept, F.sum("inflow").alias("inflow"))
+
+
 def page_rank(
-    links: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
+    groups: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
-    """Per ``node``: its ``neighbour_count``, ``strength`` and PageRank by the links' ``weight``.
+    """Per linked ``node``: its ``strength`` and its weighted PageRank, ``centrality``.
 
     It stops once the errors of all nodes provably add up to less than ``tolerance``. A walk on an
     undirected graph has real eigenvalues, so second-order Richardson iteration applies (Golub and
     Varga, 1961); in the worst case it takes under a third of the steps of power iteration.
     """
-    arcs = materialize(both_ways(links))
-    nodes = materialize(
-        arcs.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("neighbour_count"), F.sum("weight").alias("strength")
-        )
-    )
-    node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    if not node_count:
-        return nodes.withColumn("centrality", F.lit(0.0))
-
-    strength, rank, earlier = F.col("strength"), F.col("rank"), F.col("earlier")
-    start = (1 - damping) / node_count + damping * strength / total_strength
-    ranks = nodes.select("node", "strength", start.alias("rank"), start.alias("earlier"))
-    per_node = Lookup.measured(ranks)
-
-    # A loop without weight brings each node its own state, so a step reads the ranks only once.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    arcs = arcs.unionByName(loops, allowMissingColumns=True)
-    own = {name: F.max(F.when(F.col("weight").isNull(), F.col(name))) for name in ranks.columns[1:]}
-    walked = (1 - damping) / node_count + damping * F.sum(rank * F.col("weight") / strength)
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    next_state = [
-        own["strength"].alias("strength"),
-        (own["earlier"] + momentum * (walked - own["earlier"])).alias("rank"),
-        own["rank"].alias("earlier"),
-        walked.alias("centrality"),
-    ]
-    # One plain walk shrinks the error by the damping, which bounds it by the change the walk made.
-    error_bound = F.sum(F.abs(F.col("centrality") - earlier)) * damping / (1 - damping)
-
-    for step in range(1, _MAX_STEPS + 1):
-        state = ranks.select(F.col("node").alias("source"), strength, rank, earlier)
-        inflows = per_node.with_rows(state).join_to(arcs, "source")
-        ranks = inflows.groupBy(F.col("target").alias("node")).agg(*next_state)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-            if ranks.agg(error_bound).first()[0] < tolerance:
-                return nodes.join(ranks.select("node", "centrality"), "node")
+    with memberships(groups) as members:
+        nodes = materialize(_strengths(members))
+        node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+        if not node_count:
+            return nodes.withColumn("centrality", F.lit(0.0))
+
+        strength, rank, earlier = F.col("strength"), F.col("rank"), F.col("earlier")
+        start = (1 - damping) / node_count + damping * strength / total_strength
+        ranks = nodes.withColumns({"rank": start, "earlier": start})
+        per_node = Lookup.measured(ranks)
+        walked = (1 - damping) / node_count + damping * F.col("inflow")
+        momentum = 2 / (1 + math.sqrt(1 - damping**2))
+        moved = earlier + momentum * (walked - earlier)
+        # A plain walk shrinks the error by the damping, so the change that it made bounds it.
+        error_bound = F.sum(F.abs(F.col("centrality") - earlier)) * damping / (1 - damping)
+
+        for step in range(1, _MAX_STEPS + 1):
+            state = per_node.with_rows(ranks.drop("centrality", "inflow"))
+            ranks = _with_inflow(members, state, rank / strength).withColumns(
+                {"rank": moved, "earlier": rank, "centrality": walked}
+            )
+            if step % _STEPS_PER_CHECKPOINT == 0:
+                ranks = materialize(ranks)
+                if ranks.agg(error_bound).first()[0] < tolerance:
+                    return ranks.select("node", "strength", "centrality")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
-def propagate(links: DataFrame, known: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+def propagate(groups: DataFrame, known: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
     """Spread the ``value`` of some nodes to the others; gives ``node``, ``is_known``, ``value``.
 
     Known values never change. The other nodes start at 0 and, in each step, all at once take the
-    mean of their neighbours' values by the links' ``weight``.
+    mean of their neighbours' values by the links' weights.
     """
-    arcs = materialize(both_ways(links))
-    nodes = materialize(
-        arcs.select(F.col("source").alias("node")).distinct().join(known, "node", "left")
-    )
-    per_node = Lookup.measured(nodes)
-    arcs = per_node.renamed("target", "kept").join_to(arcs, "target")
-    to_unknown = arcs.where(F.col("kept").isNull()).drop("kept")
-    open_arcs = materialize(per_node.renamed("source", "fixed").join_to(to_unknown, "source"))
-
-    value, weight = F.col("value"), F.col("weight")
-    mean = (F.sum(F.coalesce("fixed", value) * weight) / F.sum(weight)).alias("value")
-    estimates = nodes.where(value.isNull()).withColumn("value", F.lit(0.0))
-    for step in range(1, steps + 1):
-        state = per_node.with_rows(estimates.toDF("source", "value"))
-        inflows = state.join_to(open_arcs, "source", "left")
-        estimates = inflows.groupBy(F.col("target").alias("node")).agg(mean)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            estimates = materialize(estimates)
-    fixed = nodes.where(value.isNotNull()).select("node", F.lit(True).alias("is_known"), value)
-    return fixed.unionByName(estimates.withColumn("is_known", F.lit(False)))
+    value = F.col("value")
+    mean = F.when(F.col("is_known"), value).otherwise(F.col("inflow") / F.col("strength"))
+    with memberships(groups) as members:
+        nodes = _strengths(members).join(known, "node", "left")
+        values = materialize(nodes.withColumn("is_known", value.isNotNull()).fillna({"value": 0}))
+        per_node = Lookup.measured(values)
+        for step in range(1, steps + 1):
+            values = _with_inflow(members, per_node.with_rows(values), value)
+            values = values.withColumn("value", mean).drop("inflow")
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                values = materialize(values)
+    return values.select("node", "is_known", "value")

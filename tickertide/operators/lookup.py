@@ -60,6 +60,11 @@ class Lookup:
         """Measure ``rows`` once. Materialize them first if they are costly to compute."""
         return cls(rows, measure_bytes(rows))
 
+    @classmethod
+    def counted(cls, rows: DataFrame, row_count: int) -> Lookup:
+        """Measure a table of numbers or dates by a row count that is known already."""
+        return cls(rows, row_count * len(rows.columns) * _FIELD_BYTES)
+
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""

@@ -72,11 +72,10 @@ def mention_rule_comparison(posts: DataFrame, matcher: SymbolMatcher) -> DataFra
     """Each symbol's mentions beside its occurrences as a whole word and as a cashtag."""
     words = find_all(F.col("title"), rf"\$?{WORD_CHARACTER}+")
     # Both readings of a title come from one pass and are counted before they meet the catalog.
-    readings = F.posexplode(F.array(matcher.tokenizer.tokens(), words)).alias("reading", "terms")
+    readings = F.posexplode(F.array("tokens", words)).alias("reading", "terms")
     term, is_word = F.col("term"), F.col("reading") == 1
     counts = (
-        posts.select("post_id", "title")
-        .distinct()
+        matcher.tokenizer.post_tokens(posts, "title")
         .select(readings)
         .select("reading", F.explode("terms").alias("term"))
         .groupBy(F.ltrim(term, F.lit("$")).alias("symbol"))

@@ -1,8 +1,4 @@
-"""Finding listed stock symbols in post titles and counting them.
-
-Titles are tokenised in the task that scans them. Only a post's few tokens are shuffled to drop its
-copies, never the title.
-"""
+"""Finding listed stock symbols in post titles and counting them."""
 
 from __future__ import annotations
 
@@ -12,61 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.functions import titles
+from tickertide.functions.dates import utc_day
 from tickertide.operators.catalog import listed_symbols, with_listings
 from tickertide.operators.lookup import Lookup
 from tickertide.operators.posts import with_post_date
-from tickertide.operators.words import collect_removal_words
-
-
-@dataclass(frozen=True)
-class TitleTokenizer:
-    """Deletes the removal words from titles and splits what remains into capitalised tokens."""
-
-    pattern: str
-
-    @classmethod
-    def from_word_lists(cls, common_words: DataFrame, stop_words: DataFrame) -> TitleTokenizer:
-        """A tokenizer that deletes the entries of two tables with a ``word`` column."""
-        return cls(titles.removal_pattern(collect_removal_words(common_words, stop_words)))
-
-    def clean_title(self) -> Column:
-        """The ``title`` column without the removal words."""
-        return titles.clean_title(F.col("title"), self.pattern)
-
-    def tokens(self) -> Column:
-        """The tokens of the ``title`` column, in order and with repeats."""
-        return titles.capital_tokens(self.clean_title())
-
-    def post_tokens(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """One row per ``post_id``, with the carried columns and its ``tokens``.
-
-        On a stream, a carried column with a watermark lets the memory of old posts expire.
-        """
-        rows = posts.select("post_id", *carried, self.tokens().alias("tokens"))
-        return rows.dropDuplicates(["post_id", *carried])
-
-    def occurrences(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """One row per occurrence of a ``token`` in a post, with the carried columns."""
-        tokens = self.post_tokens(posts, *carried)
-        return tokens.select("post_id", *carried, F.explode("tokens").alias("token"))
-
-    def token_counts(self, posts: DataFrame, *carried: str) -> DataFrame:
-        """One row per post and distinct ``token``, with ``occurrences`` and the carried columns."""
-        groups = F.explode(titles.repeat_groups(F.col("tokens")))
-        token, occurrences = titles.group_word(F.col("_group")), titles.group_size(F.col("_group"))
-        return (
-            self.post_tokens(posts, *carried)
-            .withColumn("_group", groups)
-            .select("post_id", *carried, token.alias("token"), occurrences.alias("occurrences"))
-        )
+from tickertide.operators.tokenizers import Tokenizer, tokenizer_for
+from tickertide.workspace import materialize
 
 
 @dataclass(frozen=True)
 class SymbolMatcher:
     """Finds mentions: occurrences of a title token that is exactly a symbol of the catalog."""
 
-    tokenizer: TitleTokenizer
+    tokenizer: Tokenizer
     symbols: Lookup
 
     @classmethod
@@ -74,7 +28,7 @@ class SymbolMatcher:
         cls, assets: DataFrame, common_words: DataFrame, stop_words: DataFrame
     ) -> SymbolMatcher:
         """A matcher for a catalog and two word lists; it serves any number of post tables."""
-        tokenizer = TitleTokenizer.from_word_lists(common_words, stop_words)
+        tokenizer = tokenizer_for(common_words, stop_words)
         catalog = Lookup.measured(assets.select("symbol"))
         return cls(tokenizer, catalog.with_rows(listed_symbols(assets)))
 
@@ -97,16 +51,31 @@ class SymbolMatcher:
         occurrences = self.occurrences(posts, *by)
         return occurrences.groupBy("symbol", *by).agg(F.count("*").alias("mention_count"))
 
+    def tally(self, post_tokens: DataFrame, *by: str) -> tuple[DataFrame, int]:
+        """The ``count`` for rows of ``Tokenizer.post_tokens``, and their number, in one pass."""
+        begins_post = F.coalesce("position", F.lit(0)) == 0
+        totals = materialize(
+            post_tokens.select(*by, F.posexplode_outer("tokens").alias("position", "token"))
+            .groupBy("token", *by)
+            .agg(F.count("*").alias("mention_count"), F.count_if(begins_post).alias("posts"))
+        )
+        return self.listed(totals.drop("posts")), totals.agg(F.sum("posts")).first()[0] or 0
+
 
 def total_mentions() -> Column:
     """The aggregate that adds up ``mention_count`` under the same name."""
     return F.sum("mention_count").alias("mention_count")
 
 
-def clean_titles(posts: DataFrame, tokenizer: TitleTokenizer) -> DataFrame:
+def clean_titles(posts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each post's title without the removal words."""
-    distinct = posts.select("post_id", "title").distinct()
-    return distinct.select("post_id", tokenizer.clean_title().alias("clean_title"))
+    return tokenizer.cleaned(posts).distinct()
+
+
+def file_by_calendar_day(posts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each post's ``tokens`` under ``run_date``, the UTC day on which it was created."""
+    dated = posts.withColumn("run_date", utc_day(F.col("created_at")))
+    return tokenizer.post_tokens(dated, "run_date")
 
 
 def count_by_calendar_day(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:

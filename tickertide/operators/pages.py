@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertide.functions.markup import news_table
 from tickertide.functions.news import is_success, page_ticker
-from tickertide.operators.lookup import broadcast_if_small
+from tickertide.operators.lookup import Lookup
 from tickertide.workspace import materialize
 
 DEFAULT_URL_PREFIX = "https://quotes.example.com/quote?t="
@@ -24,17 +24,22 @@ def fetch_list(tickers: DataFrame, url_prefix: str = DEFAULT_URL_PREFIX) -> Data
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
-    """Per ticker: its fetches, its failures and the ``page_id`` of its latest success."""
+    """Per ticker: its fetches, its failures, and the time and ``page_id`` of its latest success."""
     succeeded = is_success(F.col("status"))
-    return pages.groupBy(page_ticker(F.col("page_key")).alias("ticker")).agg(
+    summary = pages.groupBy(page_ticker(F.col("page_key")).alias("ticker")).agg(
         F.count("*").alias("fetch_count"),
         F.count_if(~succeeded).alias("failed_count"),
-        F.max(F.when(succeeded, F.struct("fetched_at", "page_id")))["page_id"].alias("page_id"),
+        F.max(F.when(succeeded, F.struct("fetched_at", "page_id"))).alias("latest"),
     )
+    return summary.select("ticker", "fetch_count", "failed_count", "latest.*")
 
 
 def _pages_named_in(chosen: DataFrame, pages: DataFrame) -> DataFrame:
-    return pages.join(broadcast_if_small(chosen.select("page_id")), "page_id", "left_semi")
+    """The time filter reaches the scan, which skips the HTML of all earlier crawls."""
+    oldest, count = chosen.agg(F.min(F.unix_micros("fetched_at")), F.count("*")).first()
+    recent = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest or 0)))
+    ids = Lookup.counted(chosen.select("page_id"), count)
+    return recent.join(F.broadcast(ids.rows) if ids.is_small else ids.rows, "page_id", "left_semi")
 
 
 def latest_pages(pages: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -63,6 +68,6 @@ def page_coverage(pages: DataFrame, tickers: DataFrame) -> DataFrame:
     )
     return (
         summary.join(contents, "ticker", "left")
-        .select(*summary.columns, outcome.alias("outcome"))
+        .select("ticker", "fetch_count", "failed_count", "page_id", outcome.alias("outcome"))
         .fillna(0, ["fetch_count", "failed_count"])
     )

@@ -11,8 +11,9 @@ from tickertide.functions.dates import HOUR_SECONDS, scan_start, seconds_between
 
 DEFAULT_COMMUNITY = "wallstreetbets"
 
-# The forum shows this name for every closed account.
+# What the forum shows as the author of a closed account, and as the title of a removed post.
 CLOSED_ACCOUNT = "[deleted]"
+REMOVED_TITLE = "[removed]"
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
 
@@ -45,6 +46,11 @@ def has_known_author() -> Column:
     return F.col("author").isNotNull() & (F.col("author") != CLOSED_ACCOUNT)
 
 
+def is_withdrawn() -> Column:
+    """Whether a post's account was closed or its title removed."""
+    return (F.col("author") == CLOSED_ACCOUNT) | (F.col("title") == REMOVED_TITLE)
+
+
 def arrival_delay() -> Column:
     """The seconds between a post's creation and its arrival in the archive."""
     return seconds_between(F.col("created_at"), F.col("retrieved_at"))
@@ -55,11 +61,6 @@ def is_late() -> Column:
     return arrival_delay() >= LATE_AFTER_SECONDS
 
 
-def count_posts(posts: DataFrame) -> int:
-    """The number of posts, counting repeated rows once."""
-    return posts.select("post_id").distinct().count()
-
-
 def recent_posts(posts: DataFrame, as_of: date) -> DataFrame:
     """The distinct posts that the daily run for ``as_of`` reads, with the day it starts from."""
     start = scan_start(as_of)

@@ -1,7 +1,7 @@
 """How posts and headlines about one stock lie to each other in time.
 
 Headlines are timed to the minute, so both sides reduce to minutes without loss. A window then
-slides over each stock's minutes; no post is ever paired with a headline.
+slides over each stock's minutes of one day; no post is ever paired with a headline.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tickertide.functions.dates import MINUTE_SECONDS, time_slot
+from tickertide.functions.dates import DAY_SECONDS, MINUTE_SECONDS, time_slot, utc_day
 from tickertide.functions.news import published_at
 from tickertide.operators.lookup import Lookup
 from tickertide.workspace import materialize
@@ -26,7 +26,18 @@ def minute_of(instant: str) -> Column:
 
 
 def _minutes(first: int, last: int) -> WindowSpec:
-    return Window.partitionBy("symbol").orderBy("minute").rangeBetween(first, last)
+    return Window.partitionBy("symbol", "day").orderBy("minute").rangeBetween(first, last)
+
+
+def _day(minutes_later: int = 0) -> Column:
+    return F.floor((F.col("minute") + minutes_later) * MINUTE_SECONDS / DAY_SECONDS)
+
+
+def _slide(per_minute: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Add columns over ``_minutes``. Minutes near midnight are lent to the day next to theirs."""
+    days = F.explode(F.sequence(_day(-REACTION_MINUTES), _day(REACTION_MINUTES)))
+    summed = per_minute.withColumn("day", days).withColumns(windows)
+    return summed.where(F.col("day") == _day()).drop("day")
 
 
 def timed_headlines(headlines: DataFrame) -> DataFrame:
@@ -48,7 +59,7 @@ def posts_around_headlines(timed: DataFrame, mentions: DataFrame) -> DataFrame:
     reactions = materialize(
         events.groupBy(*_SYMBOL_MINUTE)
         .agg(F.count_if("is_post").alias("posts"), F.bool_or(~F.col("is_post")).alias("has_news"))
-        .withColumns({"posts_before": F.coalesce(before, F.lit(0)), "posts_after": after})
+        .transform(_slide, {"posts_before": F.coalesce(before, F.lit(0)), "posts_after": after})
         .where("has_news")
         .drop("posts", "has_news")
     )
@@ -82,7 +93,7 @@ def news_before_posts(timed: DataFrame, mentions: DataFrame) -> DataFrame:
         "news_minute": F.max(news_minute).over(past_hour),
     }
     recent_news = materialize(
-        per_minute.withColumns(summary)
+        _slide(per_minute, summary)
         .where((F.col("posts") > 0) & (F.col("headline_count") > 0))
         .select(*_SYMBOL_MINUTE, *summary)
     )
@@ -90,5 +101,6 @@ def news_before_posts(timed: DataFrame, mentions: DataFrame) -> DataFrame:
     return (
         Lookup.measured(recent_news)
         .join_to(mentions, _SYMBOL_MINUTE)
-        .select("post_id", "symbol", "headline_id", "headline_count", delay.alias("delay_seconds"))
+        .withColumns({"delay_seconds": delay, "post_date": utc_day(F.col("created_at"))})
+        .select("post_id", "symbol", "headline_id", "headline_count", "delay_seconds", "post_date")
     )

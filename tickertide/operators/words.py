@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tickertide.functions.text import strip_space
 from tickertide.operators.ranking import with_place
 
-MAX_REMOVAL_WORDS = 200_000
-
 
 def _entries(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
     common = common_words.select("word", F.lit(True).alias("is_common"))
@@ -23,14 +21,6 @@ def removal_words(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _entries(common_words, stop_words).select("word").distinct()
 
 
-def collect_removal_words(common_words: DataFrame, stop_words: DataFrame) -> set[str]:
-    """Fetch the ``removal_words`` to build a pattern from them, refusing implausibly many."""
-    rows = removal_words(common_words, stop_words).take(MAX_REMOVAL_WORDS + 1)
-    if len(rows) > MAX_REMOVAL_WORDS:
-        raise ValueError(f"the word lists hold more than {MAX_REMOVAL_WORDS} distinct entries")
-    return {row.word for row in rows}
-
-
 def removal_word_report(common_words: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each removal word, how many lines of each list give it, and its precedence in a title."""
     is_common = F.col("is_common")
@@ -46,9 +36,13 @@ def removal_word_report(common_words: DataFrame, stop_words: DataFrame) -> DataF
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
-    """One valence per token: that of its last line that has one, and the number of such lines."""
+    """One valence per token: that of its last line that has one, ``line_no``, of ``line_count``."""
     return (
         lexicon.where(F.col("valence").isNotNull())
         .groupBy("token")
-        .agg(F.max_by("valence", "line_no").alias("valence"), F.count("*").alias("line_count"))
+        .agg(
+            F.max_by("valence", "line_no").alias("valence"),
+            F.count("*").alias("line_count"),
+            F.max("line_no").alias("line_no"),
+        )
     )

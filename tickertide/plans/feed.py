@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.jobs.ingest import load_post_feed, screen_feed
 from tickertide.sources.stored import FeedPostTable, InvalidLineTable
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import new_folder
 
 
-def ingest_post_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def ingest_post_feed(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Load the feed into a typed post table and return it: each post in its latest version."""
     output = output or new_folder(spark, "feed")
     target = FeedPostTable(spark, f"{output}/posts")
     quarantine = InvalidLineTable(spark, f"{output}/quarantine")
-    load_post_feed(InputTables(spark, folder), target, quarantine)
+    load_post_feed(tables_in(spark, folder), target, quarantine)
     return target.read().drop("post_date")
 
 
-def post_feed_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def post_feed_quarantine(
+    spark: SparkSession, folder: Source, output: str | None = None
+) -> DataFrame:
     """Quarantine the feed lines that cannot be loaded and return them with file and reason."""
     quarantine = InvalidLineTable(spark, output or new_folder(spark, "quarantine"))
-    screen_feed(InputTables(spark, folder), quarantine)
+    screen_feed(tables_in(spark, folder), quarantine)
     return quarantine.read()

@@ -6,81 +6,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide.operators import authors, co_mentions, graph, reaction, sketches
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 
 
-def author_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def author_concentration(spark: SparkSession, folder: Source) -> DataFrame:
     """Whether each stock's mentions come from a broad crowd or a few loud accounts."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return authors.author_concentration(inputs.posts(), inputs.matcher())
 
 
-def author_activity(spark: SparkSession, folder: str) -> DataFrame:
+def author_activity(spark: SparkSession, folder: Source) -> DataFrame:
     """Each author's pace and favourite stock, to spot bots and promoters."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return authors.author_activity(inputs.posts(), inputs.matcher())
 
 
-def community_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+def community_leaderboards(spark: SparkSession, folder: Source) -> DataFrame:
     """The ten most discussed stocks of every community in the archive."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return authors.community_leaderboards(inputs["submissions"], inputs.matcher())
 
 
-def coordinated_posting(spark: SparkSession, folder: str) -> DataFrame:
+def coordinated_posting(spark: SparkSession, folder: Source) -> DataFrame:
     """Titles that several accounts pasted on one day to push a stock."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return authors.coordinated_posting(inputs.posts(), inputs.matcher())
 
 
-def posts_around_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def posts_around_headlines(spark: SparkSession, folder: Source) -> DataFrame:
     """The forum's reaction to each headline: posts in the hour before and the hour after."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     mentions = inputs.matcher().mentions(inputs.posts(), "created_at")
     return reaction.posts_around_headlines(reaction.timed_headlines(inputs["headlines"]), mentions)
 
 
-def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, folder: Source) -> DataFrame:
     """About how many people talked about each stock per day and over the trailing week."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return sketches.rolling_reach(inputs.posts(), inputs.matcher())
 
 
-def approx_heavy_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_tokens(spark: SparkSession, folder: Source) -> DataFrame:
     """The capitalised tokens that dominate the titles, listed or not."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return sketches.heavy_tokens(inputs.posts(), inputs.matcher())
 
 
-def approx_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+def approx_arrival_delay(spark: SparkSession, folder: Source) -> DataFrame:
     """How late posts reach the archive, which says how long a day must stay open."""
-    return sketches.arrival_delays(InputTables(spark, folder)["submissions"])
+    return sketches.arrival_delays(tables_in(spark, folder)["submissions"])
 
 
-def _symbol_sets(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = InputTables(spark, folder)
+def _symbol_sets(spark: SparkSession, folder: Source) -> DataFrame:
+    inputs = tables_in(spark, folder)
     return co_mentions.symbol_sets(inputs.posts(), inputs.matcher())
 
 
-def symbol_co_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_co_mentions(spark: SparkSession, folder: Source) -> DataFrame:
     """How often and how closely each two stocks are named in the same title."""
     return co_mentions.co_mentions(_symbol_sets(spark, folder))
 
 
-def co_mention_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def co_mention_clusters(spark: SparkSession, folder: Source) -> DataFrame:
     """The themes: groups of stocks that the forum discusses together."""
     return co_mentions.themes(_symbol_sets(spark, folder))
 
 
-def symbol_centrality(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_centrality(spark: SparkSession, folder: Source) -> DataFrame:
     """How central each stock is in the conversation, by PageRank over shared titles."""
-    links = co_mentions.co_mention_links(_symbol_sets(spark, folder))
-    return graph.page_rank(links).withColumnRenamed("node", "symbol")
+    return co_mentions.centrality(_symbol_sets(spark, folder))
 
 
-def sentiment_propagation(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_propagation(spark: SparkSession, folder: Source) -> DataFrame:
     """A mood for stocks without news, taken from the stocks that they are named with."""
-    links = co_mentions.co_mention_links(_symbol_sets(spark, folder))
-    history = InputTables(spark, folder)["sentiment_history"]
+    groups = co_mentions.as_groups(_symbol_sets(spark, folder))
+    history = tables_in(spark, folder)["sentiment_history"]
     moods = history.groupBy(F.col("ticker").alias("node")).agg(F.avg("compound").alias("value"))
-    return graph.propagate(links, moods).toDF("symbol", "has_news", "mood")
+    return graph.propagate(groups, moods).toDF("symbol", "has_news", "mood")

@@ -5,60 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertide.operators import catalog, signals, trends
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 
 
-def _both(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    inputs = InputTables(spark, folder)
+def _both(spark: SparkSession, folder: Source) -> tuple[DataFrame, DataFrame]:
+    inputs = tables_in(spark, folder)
     return inputs["mention_history"], inputs["sentiment_history"]
 
 
-def mentions_with_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def mentions_with_sentiment(spark: SparkSession, folder: Source) -> DataFrame:
     """Every symbol's daily mentions and news sentiment side by side."""
     return signals.mentions_with_sentiment(*_both(spark, folder))
 
 
-def sentiment_as_of_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_as_of_mentions(spark: SparkSession, folder: Source) -> DataFrame:
     """Each day of mentions with the latest news sentiment known by then."""
     return signals.sentiment_as_of_mentions(*_both(spark, folder))
 
 
-def mention_sentiment_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+def mention_sentiment_lead_lag(spark: SparkSession, folder: Source) -> DataFrame:
     """Per symbol, whether attention leads or follows sentiment by up to three days."""
     return signals.lead_lag(*_both(spark, folder))
 
 
-def market_mood_index(spark: SparkSession, folder: str) -> DataFrame:
+def market_mood_index(spark: SparkSession, folder: Source) -> DataFrame:
     """One mood figure per day for the whole market."""
     return signals.market_mood(*_both(spark, folder))
 
 
-def rolling_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_sentiment(spark: SparkSession, folder: Source) -> DataFrame:
     """Every ticker's sentiment, smoothed over a week and with fading weights."""
-    return trends.rolling_sentiment(InputTables(spark, folder)["sentiment_history"])
+    return trends.rolling_sentiment(tables_in(spark, folder)["sentiment_history"])
 
 
-def mention_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def mention_spikes(spark: SparkSession, folder: Source) -> DataFrame:
     """The days on which a stock is suddenly discussed far more than before."""
-    return trends.mention_spikes(InputTables(spark, folder)["mention_history"])
+    return trends.mention_spikes(tables_in(spark, folder)["mention_history"])
 
 
-def weekly_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_rank_movers(spark: SparkSession, folder: Source) -> DataFrame:
     """Weekly places by mentions, and how far each symbol rose or fell."""
-    return trends.weekly_rank_movers(InputTables(spark, folder)["mention_history"])
+    return trends.weekly_rank_movers(tables_in(spark, folder)["mention_history"])
 
 
-def mention_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def mention_streaks(spark: SparkSession, folder: Source) -> DataFrame:
     """The unbroken stretches of days on which a stock stayed in the conversation."""
-    return trends.mention_streaks(InputTables(spark, folder)["mention_history"])
+    return trends.mention_streaks(tables_in(spark, folder)["mention_history"])
 
 
-def exchange_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def exchange_rollup(spark: SparkSession, folder: Source) -> DataFrame:
     """Mentions by exchange and month, with subtotals and a grand total."""
-    return trends.exchange_rollup(InputTables(spark, folder)["mention_history"])
+    return trends.exchange_rollup(tables_in(spark, folder)["mention_history"])
 
 
-def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_drift(spark: SparkSession, folder: Source) -> DataFrame:
     """Stored listings that a rename or delisting has stranded."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return catalog.catalog_drift(inputs["mention_history"], inputs["assets"])

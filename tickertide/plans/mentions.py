@@ -12,73 +12,75 @@ from tickertide.operators import day_change, mention_audit, mentions, posts
 from tickertide.operators.catalog import listed_symbols
 from tickertide.operators.words import removal_words
 from tickertide.sources.stored import MentionTable
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import new_folder
 
 DEFAULT_AS_OF = date(2021, 9, 2)
 
 
-def recent_posts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def recent_posts(spark: SparkSession, folder: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The community's posts since the start of the day before ``as_of``."""
-    return posts.recent_posts(InputTables(spark, folder).posts(), as_of)
+    return posts.recent_posts(tables_in(spark, folder).posts(), as_of)
 
 
-def clean_titles(spark: SparkSession, folder: str) -> DataFrame:
+def clean_titles(spark: SparkSession, folder: Source) -> DataFrame:
     """Each title without the upper-case common words that would be taken for symbols."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return mentions.clean_titles(inputs.posts(), inputs.tokenizer())
 
 
-def candidate_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_tokens(spark: SparkSession, folder: Source) -> DataFrame:
     """Each title's runs of capitals, which are then looked up in the catalog."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return inputs.tokenizer().post_tokens(inputs.posts())
 
 
-def post_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def post_mentions(spark: SparkSession, folder: Source) -> DataFrame:
     """How often each post's title names each listed symbol."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     found = inputs.matcher().mentions(posts.with_post_date(inputs.posts()), "post_date")
     return found.select("post_id", "symbol", "post_date", "mention_count")
 
 
 def daily_mentions_boundary(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession, folder: Source, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Run the mention job with day-change bucketing and return the table that it stores."""
     target = MentionTable(spark, output or new_folder(spark, "mentions"))
-    append_daily_mentions(InputTables(spark, folder), target, as_of, day_mode="boundary")
+    append_daily_mentions(tables_in(spark, folder), target, as_of, day_mode="boundary")
     return target.read()
 
 
-def day_mode_difference(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def day_mode_difference(
+    spark: SparkSession, folder: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The daily figures that move or vanish under day-change bucketing."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     recent = posts.created_after(inputs.posts(), scan_start(as_of))
     return day_change.day_mode_difference(recent, inputs.matcher())
 
 
-def daily_post_volume(spark: SparkSession, folder: str) -> DataFrame:
+def daily_post_volume(spark: SparkSession, folder: Source) -> DataFrame:
     """The posts read per day and how many name a stock, with outages as empty days."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return mention_audit.daily_post_volume(inputs.posts(), inputs.matcher())
 
 
-def unlisted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def unlisted_tokens(spark: SparkSession, folder: Source) -> DataFrame:
     """The tokens that the catalog lookup discards: missing symbols and new slang."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return mention_audit.unlisted_tokens(inputs.posts(), inputs.matcher())
 
 
-def unmatchable_symbols(spark: SparkSession, folder: str) -> DataFrame:
+def unmatchable_symbols(spark: SparkSession, folder: Source) -> DataFrame:
     """The catalog symbols that the extraction rules hide or undercount."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     words = removal_words(inputs["common_words"], inputs["stop_words"])
     symbols = listed_symbols(inputs["assets"])
     return mention_audit.unmatchable_symbols(inputs.posts(), symbols, words)
 
 
-def mention_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def mention_rule_comparison(spark: SparkSession, folder: Source) -> DataFrame:
     """Mention counts beside stricter ones, showing which rest on accidental matches."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return mention_audit.mention_rule_comparison(inputs.posts(), inputs.matcher())

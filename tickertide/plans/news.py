@@ -7,42 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.jobs.publish import write_addresses
 from tickertide.operators import news, pages
 from tickertide.sources.stored import RejectedRowTable
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import materialize, new_folder
 
 
-def fetch_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def fetch_list(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Write the crawler's list, one address per symbol ever stored, and return it."""
-    tickers = pages.tracked_tickers(InputTables(spark, folder)["mention_history"])
+    tickers = pages.tracked_tickers(tables_in(spark, folder)["mention_history"])
     addresses = pages.fetch_list(materialize(tickers))
     write_addresses(addresses, output or new_folder(spark, "fetch-list"))
     return addresses
 
 
-def page_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def page_coverage(spark: SparkSession, folder: Source) -> DataFrame:
     """Per tracked ticker, whether the crawl gave usable news and, if not, why."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     tickers = pages.tracked_tickers(inputs["mention_history"])
     return pages.page_coverage(inputs.spread("quote_pages"), tickers)
 
 
-def news_rows(spark: SparkSession, folder: str) -> DataFrame:
+def news_rows(spark: SparkSession, folder: Source) -> DataFrame:
     """The raw rows of the news table of every successfully fetched page."""
-    return news.news_rows(InputTables(spark, folder).spread("quote_pages"))
+    return news.news_rows(tables_in(spark, folder).spread("quote_pages"))
 
 
-def dated_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def dated_headlines(spark: SparkSession, folder: Source) -> DataFrame:
     """The news rows as headlines, with each date carried down to the rows that show only a time."""
-    return news.page_headlines(InputTables(spark, folder).spread("quote_pages"))
+    return news.page_headlines(tables_in(spark, folder).spread("quote_pages"))
 
 
-def rejected_news_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rejected_news_rows(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Quarantine the news rows that yield no dated headline and return them with the reason."""
     quarantine = RejectedRowTable(spark, output or new_folder(spark, "quarantine"))
-    quarantine.replace(news.rejected_rows(news.with_dates(news_rows(spark, folder))))
+    rows = news.dated_rows(tables_in(spark, folder).spread("quote_pages"))
+    quarantine.replace(news.rejected_rows(rows))
     return quarantine.read()
 
 
-def syndicated_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def syndicated_headlines(spark: SparkSession, folder: Source) -> DataFrame:
     """Stories filed under several tickers on one day, which feed one score into several series."""
-    return news.syndicated_headlines(InputTables(spark, folder)["headlines"])
+    return news.syndicated_headlines(tables_in(spark, folder)["headlines"])

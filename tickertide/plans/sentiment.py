@@ -1,4 +1,4 @@
-"""Queries that score the headline archive."""
+"""Queries that score the headline archive and the forum's titles."""
 
 from __future__ import annotations
 
@@ -7,46 +7,55 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide.operators import sentiment, sketches
 from tickertide.operators.full_rules import FullRuleScorer
 from tickertide.sources.files import write_and_read
-from tickertide.sources.tables import InputTables
+from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import new_folder
 
 
-def headline_scores(spark: SparkSession, folder: str) -> DataFrame:
+def headline_scores(spark: SparkSession, folder: Source) -> DataFrame:
     """Each headline's score from -1 to 1."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return inputs.scorer().scores(inputs.spread("headlines"), "headline_id")
 
 
-def headline_polarity_shares(spark: SparkSession, folder: str) -> DataFrame:
+def headline_polarity_shares(spark: SparkSession, folder: Source) -> DataFrame:
     """Each headline's negative, neutral and positive shares beside its score."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return inputs.scorer().score_records(inputs.spread("headlines"), "headline_id", "ticker")
 
 
-def headline_scores_full_rules(spark: SparkSession, folder: str) -> DataFrame:
+def headline_scores_full_rules(spark: SparkSession, folder: Source) -> DataFrame:
     """Each headline's score under the complete rules, with idioms, "least" and "never so"."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return inputs.scorer(FullRuleScorer).scores(inputs.spread("headlines"), "headline_id")
 
 
 def archive_daily_sentiment(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: Source, output: str | None = None
 ) -> DataFrame:
     """Rescore the archive into daily sentiment, write it by ticker and day, and return it."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     days = sentiment.archive_daily_sentiment(inputs.spread("headlines"), inputs.scorer())
     output = output or new_folder(spark, "sentiment")
     return write_and_read(days.orderBy(*sentiment.TICKER_DAY), output)
 
 
-def weightiest_words(spark: SparkSession, folder: str) -> DataFrame:
+def forum_sentiment_vs_news(spark: SparkSession, folder: Source) -> DataFrame:
+    """What the forum says about each stock per day, beside that day's news sentiment."""
+    inputs = tables_in(spark, folder)
+    scorer = inputs.scorer()
+    forum = sentiment.forum_sentiment(inputs.posts(), inputs.matcher(), scorer)
+    news = sentiment.archive_daily_sentiment(inputs.spread("headlines"), scorer)
+    return sentiment.beside_news(forum, news)
+
+
+def weightiest_words(spark: SparkSession, folder: Source) -> DataFrame:
     """The five lexicon words that weigh most in each ticker's headlines."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     return sentiment.weightiest_words(inputs.spread("headlines"), inputs["lexicon"])
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     """The spread of each ticker's scores, which tells divided news from bland news."""
-    inputs = InputTables(spark, folder)
+    inputs = tables_in(spark, folder)
     scores = inputs.scorer().scores(inputs.spread("headlines"), "headline_id", "ticker")
     return sketches.score_quantiles(scores)

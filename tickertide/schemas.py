@@ -60,6 +60,12 @@ DAILY_SENTIMENT = schema_of(ticker=STRING, news_date=DATE, compound=DOUBLE)
 LEXICON = schema_of(line_no=LONG, token=STRING, valence=DOUBLE)
 MODIFIER_WORDS = schema_of(word=STRING, kind=STRING)
 WORD_LIST = schema_of(word=STRING)
+LABELLED_POSTS = schema_of(
+    post_id=LONG,
+    created_at=TIMESTAMP,
+    title=STRING,
+    labels=T.ArrayType(schema_of(position=INT, symbol=STRING, sense=STRING)),
+)
 
 INPUT_TABLES = {
     "submissions": SUBMISSIONS,
@@ -73,4 +79,8 @@ INPUT_TABLES = {
     "modifier_words": MODIFIER_WORDS,
     "common_words": WORD_LIST,
     "stop_words": WORD_LIST,
+    "labelled_posts": LABELLED_POSTS,
 }
+
+# Columns that the loaded catalog and the stored post table lack. Few jobs use them, if any.
+OPTIONAL_COLUMNS = {"assets": {"asset_id", "status", "tradable"}, "submissions": {"retrieved_at"}}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from http import HTTPStatus
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.functions.news import page_ticker
-from tickertide.operators.ranking import with_place
+from tickertide.operators.lookup import Lookup
+from tickertide.workspace import materialize
 
 ASSET_CSV_OPTIONS = {
     "header": "true",
@@ -20,7 +21,9 @@ ASSET_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_PAGE_FILE_NAME = r"/(-?[0-9]+)-([^/]*)\.html\z"
+PACKED_FEED = schemas.extended(schemas.POST_FEED, file_path=schemas.STRING)
+
+_PAGE_FILE = r"/(-?[0-9]+)-([^/@]*)(?:@(-?[0-9]{1,18})@(-?[0-9]*))?\.html\z"
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
@@ -79,12 +82,20 @@ def read_assets(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     return reader.load(path, file_format)
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the post archive's JSON files, undecoded, as rows of ``post_feed``.
+def read_modifier_words(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated lines of a word and its kind: booster, dampener or negator."""
+    reader = spark.read.schema(schemas.MODIFIER_WORDS)
+    return reader.options(sep="\t", quote="", mode="FAILFAST").csv(path)
+
+
+def read_feed_files(spark: SparkSession, path: str, packed: DataFrame) -> DataFrame:
+    """The lines of the JSON files that ``packed`` does not hold in full, as further rows of it.
 
-    A file has landed when it was last modified. ``line_id`` follows the order of the files' paths
-    and of the lines within them, also where a large file is read by several tasks.
+    A file has landed when it was last modified. ``line_id`` goes on from the greatest packed one,
+    in the order of the files' paths and of the lines within them. It comes from counting the lines
+    of each file split, so no line is sorted or shuffled.
     """
+    file, split = ["file_path", "landed_at"], ["file_path", "file_block_start"]
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start"),
@@ -93,28 +104,64 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
-    numbered = with_place(lines, [F.asc(name) for name in lines.columns[:3]])
-    return numbered.withColumnRenamed("place", "line_id").select(*schemas.POST_FEED.names)
+    held = packed.groupBy(*file).agg(F.count("*").alias("held"))
+    is_new = F.coalesce("held", F.lit(0)) < F.sum("lines").over(Window.partitionBy(*file))
+    last_id = F.coalesce(packed.agg(F.max("line_id")).scalar(), F.lit(0))
+    # This window holds one row per split, however many lines there are.
+    through_split = F.sum(F.when(F.col("is_new"), F.col("lines"))).over(Window.orderBy(*split))
+    splits = materialize(
+        lines.groupBy(*split, "landed_at")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .join(held, file, "left")
+        .withColumn("is_new", is_new)
+        .withColumn("first_id", last_id + through_split - F.col("lines") + 1)
+        .drop("landed_at")
+    )
+    offset = F.col("position") - F.col("first")
+    line_id = F.when(offset.between(0, F.col("lines") - 1), F.col("first_id") + offset).otherwise(
+        F.raise_error("the files were split differently when they were counted; pack them again")
+    )
+    return (
+        Lookup.measured(splits)
+        .join_to(lines, split, "left")
+        .where(~F.col("is_new").eqNullSafe(False))
+        .withColumn("line_id", line_id)
+        .select(*PACKED_FEED.names)
+    )
 
 
-def page_file_name(page_id: Column, page_key: Column) -> Column:
-    """The name under which a crawler lands a page, such as ``17-AMC_retry.html``."""
-    return F.format_string("%s-%s.html", page_id, F.url_encode(page_key))
+def page_file_name(
+    page_id: Column, page_key: Column, fetch: tuple[Column, Column] | None = None
+) -> Column:
+    """The name under which a crawler lands a page, such as ``17-AMC_retry.html``.
+
+    It can also carry the ``fetch``, a time and an HTTP status: ``17-AMC@1632787200000000@200.html``
+    has the microseconds since 1970, and nothing after the second ``@`` means no response.
+    """
+    parts = [F.format_string("%s-%s", page_id, F.url_encode(page_key))]
+    if fetch:
+        fetched_at, status = fetch
+        parts += [F.unix_micros(fetched_at), F.coalesce(status.cast("string"), F.lit(""))]
+    return F.concat(F.concat_ws("@", *parts), F.lit(".html"))
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file that is named by ``page_file_name``, with its whole text.
+def read_page_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The UTF-8 files named by ``page_file_name`` as rows of ``quote_pages``, and the stray ones.
 
-    The rows can serve as ``quote_pages``: a file counts as a successful fetch at the time when it
-    was last modified.
+    A file whose name carries no fetch counts as a success at the time when it was last modified.
+    Of any other HTML file, only the ``path`` and the ``length`` in bytes are returned.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
-    page_key = F.url_decode(F.regexp_extract("path", _PAGE_FILE_NAME, 2))
-    return files.select(
-        F.regexp_extract("path", _PAGE_FILE_NAME, 1).cast("long").alias("page_id"),
+    number, key, micros, status = (F.regexp_extract("path", _PAGE_FILE, n) for n in range(1, 5))
+    page_id, page_key, has_fetch = number.try_cast("long"), F.try_url_decode(key), micros != ""
+    is_usable = page_id.isNotNull() & page_key.isNotNull()
+    fetched_at = F.coalesce(F.timestamp_micros(micros.try_cast("long")), "modificationTime")
+    pages = files.where(is_usable).select(
+        page_id.alias("page_id"),
         page_key.alias("page_key"),
         page_ticker(page_key).alias("ticker"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.lit(HTTPStatus.OK.value).alias("status"),
+        fetched_at.alias("fetched_at"),
+        F.when(has_fetch, status.try_cast("int")).otherwise(HTTPStatus.OK.value).alias("status"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
+    return pages, files.where(~is_usable).select("path", "length")

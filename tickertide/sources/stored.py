@@ -6,28 +6,34 @@ replacement makes the next one.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Collection, Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide import schemas
+from tickertide.operators.feed import VERSION_ORDER
 from tickertide.operators.news import STORY
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, extended, schema_of
-from tickertide.sources.files import Folder, ProgressLog, VersionedFolder, write_and_read
+from tickertide.sources.files import Folder, ProgressLog, VersionedFolder, append_files
 from tickertide.workspace import materialize
 
 _LOAD_ID = "load_id"
+# What Spark calls the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_names(days: Collection) -> set[str]:
+    return {_NULL_FOLDER if day is None else str(day) for day in days}
 
 
 class StoredTable:
     """A table with a declared ``schema``, in one folder per value of ``folders_by`` if that is set.
 
-    ``key`` names the columns that identify a row within one load.
+    Those values are called days here, as they nearly always are. ``key`` names the columns that
+    identify a row within one load.
     """
 
     schema: StructType
@@ -47,23 +53,39 @@ class StoredTable:
         """The rows as they are now; none if nothing was written yet."""
         return self._read_with_loads().drop(_LOAD_ID)
 
+    def read_days(self, days: Collection) -> DataFrame:
+        """The rows of some days. No other folder is opened."""
+        return self._read_with_loads().where(self.on_days(days)).drop(_LOAD_ID)
+
     def read_without(self, load_id: str) -> DataFrame:
         """The rows that did not come from one load, which lets a repeated load start afresh."""
         return self._read_with_loads().where(~F.col(_LOAD_ID).eqNullSafe(load_id)).drop(_LOAD_ID)
 
+    def days_of(self, rows: DataFrame) -> list:
+        """The days whose folders these rows belong in."""
+        return [day for (day,) in rows.select(self.folders_by).distinct().collect()]
+
+    def on_days(self, days: Collection) -> Column:
+        """Whether a row lies in the folder of one of the days, of which None can be one."""
+        name = F.coalesce(F.col(self.folders_by).cast("string"), F.lit(_NULL_FOLDER))
+        return name.isin(sorted(_folder_names(days)))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table holds."""
         self._append(self._conformed(rows))
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not hold yet."""
-        self.append(self._missing_from(self.read(), rows))
+    def append_new(self, rows: DataFrame) -> list:
+        """Add the rows whose key their day does not hold yet. Returns the days of all the rows."""
+        days = self.days_of(rows)
+        if days:
+            self.append(self._missing_from(self.read_days(days), rows))
+        return days
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of a load, except those that an earlier attempt at it already stored."""
         rows = self._conformed(rows).withColumn(_LOAD_ID, F.lit(load_id))
         attempts = ProgressLog(self.spark, f"{self.path}/_attempts")
-        if load_id in attempts.finished():
+        if load_id in attempts:
             stored = self._read_with_loads().where(F.col(_LOAD_ID) == load_id)
             rows = self._missing_from(stored, rows)
         attempts.record(load_id)
@@ -79,18 +101,57 @@ class StoredTable:
         copy = self.current_path()
         return copy is not None and load_id in self._copies.marks(copy)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """In a table with one folder per day, swap the rows of some days and touch no others."""
-        self._swap_days(materialize(self._conformed(rows)), days)
+    def replace_days(self, rows: DataFrame, days: Collection) -> None:
+        """Swap the rows of some days and touch no others.
+
+        The new rows are saved beside the table first. If the swap is stopped between removing and
+        adding a day's files, reads take those days from there until the next write completes it.
+        """
+
+        def save(path: str) -> None:
+            self._conformed(rows).write.parquet(path)
+            filled = _folder_names(self.days_of(self._read_files(path)))
+            if strays := sorted(filled - _folder_names(days)):
+                raise ValueError(f"rows of days that are not being replaced: {strays}")
+            for name in _folder_names(days) - filled:
+                self._emptied_days(path).record(name)
 
-    def _swap_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        filled = {day for (day,) in rows.select(self.folders_by).distinct().collect()}
-        if strays := sorted(map(str, filled - set(days))):
-            raise ValueError(f"rows of days that are not being replaced: {strays}")
+        self.repair()
+        if days:
+            with self._saves(self._writable_copy()).safeguard(save) as saved:
+                self._swap_days(saved)
+
+    def repair(self) -> None:
+        """Complete a swap of days that was stopped, for readers outside this library."""
+        if (copy := self.current_path()) and (saved := self._unfinished_swap(copy)):
+            self._swap_days(saved)
+            self._saves(copy).mark(saved, "applied")
+
+    def expired_paths(self) -> list[str]:
+        """The folders that no reader needs any more: older copies and the saves of past swaps."""
+        if not (current := self.current_path()):
+            return []
+        copies, unfinished = self._copies.copies(), self._unfinished_swap(current)
+        saves = [saved for saved in self._saves(current).copies() if saved != unfinished]
+        return copies[copies.index(current) + 1 :] + saves
+
+    def _saves(self, copy: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{copy}/_saved_days")
+
+    def _emptied_days(self, saved: str) -> ProgressLog:
+        return ProgressLog(self.spark, f"{saved}/_emptied")
+
+    def _unfinished_swap(self, copy: str) -> str | None:
+        saves = self._saves(copy)
+        saved = saves.current()
+        return saved if saved and "applied" not in saves.marks(saved) else None
+
+    def _swap_days(self, saved: str) -> None:
+        rows = self._read_files(saved).drop(_LOAD_ID)
         self._overwrite_folders(rows)
         # A dynamic overwrite passes over the days that have no rows any more.
-        for day in set(days) - filled:
-            folder = Folder(self.spark, f"{self.current_path()}/{self.folders_by}={day}")
+        for name in self._emptied_days(saved).finished():
+            folder = Folder(self.spark, f"{self.current_path()}/{self.folders_by}={name}")
             if folder.names():
                 rows.drop(self.folders_by).limit(0).write.parquet(folder.path, "overwrite")
 
@@ -99,18 +160,26 @@ class StoredTable:
         writer.parquet(self._writable_copy(), "overwrite")
 
     def _append(self, rows: DataFrame) -> None:
-        # Under the default attempt id, the commit would also publish what a killed run left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).parquet(self._writable_copy(), "append")
+        self.repair()
+        append_files(self._writer(rows), self._writable_copy())
 
     def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
 
-    def _read_with_loads(self) -> DataFrame:
+    def _read_files(self, *paths: str) -> DataFrame:
         schema = extended(self.schema, **{_LOAD_ID: STRING})
-        paths = filter(None, [self.current_path()])
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def _read_with_loads(self) -> DataFrame:
+        if not (copy := self.current_path()):
+            return self._read_files()
+        rows = self._read_files(copy)
+        if self.folders_by and (saved := self._unfinished_swap(copy)):
+            new_rows = self._read_files(saved)
+            days = [*self.days_of(new_rows), *self._emptied_days(saved).finished()]
+            return rows.where(~self.on_days(days)).unionByName(new_rows)
+        return rows
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schemas.check_schema(self.path, rows.schema, self.schema)
         return rows.select(*self.schema.names)
@@ -132,21 +201,50 @@ class UpsertTable(StoredTable):
     """A table with one row per ``key``: the one that is greatest by the ``precedence`` columns.
 
     An upsert only appends, and reading picks the winners. So its cost follows the size of the
-    increment, and neither repeating an upsert nor applying an old one late can do harm.
+    increment, and neither repeating an upsert nor applying an old one late can do harm. Set
+    ``keys_move`` if the versions of one key can lie in different folders.
     """
 
     precedence: Sequence[str]
+    keys_move = False
 
     def read(self) -> DataFrame:
-        return latest_per_key(super().read(), self.key, self.precedence)
+        return self._winners(self.read_versions())
+
+    def read_versions(self) -> DataFrame:
+        """All stored rows, superseded ones included."""
+        return super().read()
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys and supersede the rows of known ones."""
-        self.append(rows)
+        self._append(self._conformed(rows).withColumn(_LOAD_ID, F.lit("upsert")))
 
     def compact(self) -> None:
-        """Rewrite the table without superseded rows, to keep reads fast."""
-        self.replace(self.read())
+        """Erase superseded rows, rewriting only the days that hold such or newly loaded ones.
+
+        A row keeps its load id until it is compacted, and rows without one share no key.
+        """
+        stored = self._read_with_loads()
+        loaded = stored.where(F.col(_LOAD_ID).isNotNull())
+        if self.folders_by is None:
+            if not loaded.isEmpty():
+                self.replace(self.read())
+            return
+        if self.keys_move:
+            rivals = materialize(
+                stored.select(*self.key, *self.precedence, self.folders_by, _LOAD_ID).join(
+                    loaded.select(*self.key).distinct(), list(self.key), "left_semi"
+                )
+            )
+            settled = self._winners(rivals).where(F.col(_LOAD_ID).isNull())
+            compared, changed = self.days_of(rivals), self.days_of(rivals.exceptAll(settled))
+        else:
+            compared = changed = self.days_of(loaded)
+        winners = self._winners(self.read_days(compared))
+        self.replace_days(winners.where(self.on_days(changed)), changed)
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, self.precedence)
 
 
 class MentionTable(StoredTable):
@@ -162,6 +260,7 @@ class SentimentTable(StoredTable):
 
     schema = schemas.DAILY_SENTIMENT
     key = ("ticker", "news_date")
+    folders_by = "news_date"
 
 
 class FeedPostTable(StoredTable):
@@ -179,22 +278,15 @@ class PostTable(StoredTable):
     key = ("post_id",)
     folders_by = "post_date"
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Swap some days. Posts cannot be recomputed, so they are first saved for ``repair``."""
-        with self._saved_days().next_copy("saved") as saved:
-            rows = write_and_read(self._conformed(rows), saved)
-        self._swap_days(rows, days)
-        self._saved_days().mark(saved, "applied")
 
-    def repair(self) -> None:
-        """Restore the days of a swap that was stopped between removing and adding their files."""
-        saves = self._saved_days()
-        if (saved := saves.current()) and "applied" not in saves.marks(saved):
-            self._overwrite_folders(self.spark.read.schema(self.schema).parquet(saved))
-            saves.mark(saved, "applied")
+class PostVersionTable(UpsertTable):
+    """Every version of every post, with the feed line that delivered it; the archive's has none."""
 
-    def _saved_days(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self._writable_copy()}/_saved_days")
+    schema = extended(schemas.POSTS, landed_at=TIMESTAMP, line_id=LONG, post_date=DATE)
+    key = ("post_id",)
+    precedence = VERSION_ORDER
+    folders_by = "post_date"
+    keys_move = True
 
 
 class InvalidLineTable(StoredTable):
@@ -226,6 +318,7 @@ class StoryArchive(StoredTable):
         last_fetched_at=TIMESTAMP,
     )
     key = STORY
+    folders_by = "news_date"
 
 
 class SightingTable(StoredTable):
@@ -233,3 +326,21 @@ class SightingTable(StoredTable):
 
     schema = extended(_STORY_SCHEMA, page_id=LONG, fetched_at=TIMESTAMP)
     key = (*STORY, "page_id")
+    folders_by = "news_date"
+
+
+class SenseModel(StoredTable):
+    """How strongly each term of a symbol's context speaks for the plain word."""
+
+    schema = schema_of(term=STRING, weight=schemas.DOUBLE)
+    key = ("term",)
+
+
+class SenseCountTable(StoredTable):
+    """Per symbol and day: its occurrences, its mentions by the rules, and those by the model."""
+
+    schema = schema_of(
+        symbol=STRING, run_date=DATE, occurrence_count=LONG, rule_count=LONG, stock_count=LONG
+    )
+    key = ("symbol", "run_date")
+    folders_by = "run_date"

@@ -2,31 +2,59 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertide import schemas
-from tickertide.operators.mentions import SymbolMatcher, TitleTokenizer
+from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertide.operators.scoring import HeadlineScorer
+from tickertide.operators.tokenizers import Tokenizer, tokenizer_for
 from tickertide.sources.files import Folder
 
 MENTION_INPUTS = ("submissions", "assets", "common_words", "stop_words")
 SENTIMENT_INPUTS = ("quote_pages", "lexicon", "modifier_words")
 
 _MIN_TASK_BYTES = 128 << 10
+_ARRIVAL_COLUMNS = {"submissions": "retrieved_at", "quote_pages": "fetched_at"}
 
 
 @dataclass(frozen=True)
 class InputTables:
-    """Reads the tables of ``schemas.INPUT_TABLES`` from one folder, with their declared schemas."""
+    """Reads the tables of ``schemas.INPUT_TABLES`` from one folder, checking their columns.
+
+    ``live`` names tables that come from elsewhere, such as a stored table or a database. They are
+    looked up again on every read. Posts and pages that arrived at ``cut_off`` or later are hidden.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
+    live: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    cut_off: datetime | None = None
+    _file_schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self._path(name))
+        """A table's declared columns. Raises ``SchemaError`` if a needed one is missing."""
+        rows = self.live[name]() if name in self.live else self._read_files(name)
+        absent = schemas.OPTIONAL_COLUMNS.get(name, set()) - set(rows.columns)
+        declared = StructType([f for f in schemas.INPUT_TABLES[name] if f.name not in absent])
+        schemas.check_schema(name, rows.schema, declared)
+        if self.cut_off and _ARRIVAL_COLUMNS.get(name) in declared.names:
+            rows = rows.where(F.col(_ARRIVAL_COLUMNS[name]) < self.cut_off)
+        return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+    def with_live(self, **readers: Callable[[], DataFrame]) -> InputTables:
+        """These inputs with some tables taken from elsewhere, as in ``submissions=posts.read``."""
+        return replace(self, live={**self.live, **readers})
+
+    def before(self, instant: datetime) -> InputTables:
+        """These inputs as they were just before an instant."""
+        return replace(self, cut_off=instant)
 
     def spread(self, name: str) -> DataFrame:
         """A table whose rows are costly to process, dealt out if its scan would leave cores idle.
@@ -35,25 +63,32 @@ class InputTables:
         is not shuffled.
         """
         rows = self[name]
+        if name in self.live:
+            return rows
         splits, cores = rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
         if 2 * splits > cores:
             return rows
-        tasks = min(cores, Folder(self.spark, self._path(name)).size_bytes() // _MIN_TASK_BYTES)
+        tasks = min(cores, Folder(self.spark, self.path(name)).size_bytes() // _MIN_TASK_BYTES)
         return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
 
     def check(self, *names: str) -> None:
-        """Compare the files with the declared schemas, which would read a lost column as nulls."""
+        """Raise now, before anything is written, whatever reading these tables would raise."""
         for name in names:
-            found = self.spark.read.parquet(self._path(name)).schema
-            schemas.check_schema(name, found, schemas.INPUT_TABLES[name])
+            self[name]
+
+    def path(self, name: str) -> str:
+        """Where a table lies in the folder."""
+        if self.folder is None:
+            raise ValueError(f"no folder was given to read {name} from")
+        return f"{self.folder}/{name}.parquet"
 
     def posts(self, community: str = DEFAULT_COMMUNITY) -> DataFrame:
         """The submissions of one community, repeated rows included."""
         return in_community(self["submissions"], community)
 
-    def tokenizer(self) -> TitleTokenizer:
+    def tokenizer(self) -> Tokenizer:
         """A title tokenizer for this folder's word lists."""
-        return TitleTokenizer.from_word_lists(self["common_words"], self["stop_words"])
+        return tokenizer_for(self["common_words"], self["stop_words"])
 
     def matcher(self) -> SymbolMatcher:
         """A symbol matcher for this folder's catalog and word lists."""
@@ -63,5 +98,18 @@ class InputTables:
         """A headline scorer for this folder's lexicon and modifier words."""
         return rules.from_tables(self["lexicon"], self["modifier_words"])
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _read_files(self, name: str) -> DataFrame:
+        """Finding out the columns takes a small job, so it is done once."""
+        if name in self._file_schemas:
+            return self.spark.read.schema(self._file_schemas[name]).parquet(self.path(name))
+        rows = self.spark.read.parquet(self.path(name))
+        self._file_schemas[name] = rows.schema
+        return rows
+
+
+Source = str | InputTables
+
+
+def tables_in(spark: SparkSession, source: Source) -> InputTables:
+    """The tables of a folder, or the given ones."""
+    return source if isinstance(source, InputTables) else InputTables(spark, source)

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertide import schemas
-
-log = logging.getLogger(__name__)
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from tickertide.sources.stored import UpsertTable
 
 
 def read_landed(
@@ -31,48 +26,33 @@ class StreamJob:
     After a stop, Spark hands the unfinished increment to the job again under the same load id.
     Every write either recognises that id or is harmless when repeated.
 
-    A job that keeps state saves each of its partitions in every increment, and the first run fixes
-    their number. ``state_partitions`` chooses it apart from the session's shuffle partitions.
+    What a job must remember lies in those tables, not in a state store behind a watermark. A
+    watermark would drop the rows that land out of order, and streaming de-duplication would send
+    all copies of a post to one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.state_partitions = state_partitions
 
-    def _into(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> DataStreamWriter:
-        """A writer that passes each increment and its load id to ``store``."""
-        return rows.writeStream.outputMode(mode).foreachBatch(
-            lambda increment, number: store(increment, f"increment-{number}")
-        )
+    def compact(self) -> None:
+        """Erase the superseded rows from the days that runs have touched since the last time."""
+        for table in vars(self).values():
+            if isinstance(table, UpsertTable):
+                table.compact()
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        # A query takes a copy of the session's settings when it starts.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.trigger(availableNow=True).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    def _drain(self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+        """Pass each increment of all that has landed to ``store``, with its load id."""
+
+        def handle(increment: DataFrame, number: int) -> None:
+            try:
+                store(increment.persist(), f"increment-{number}")
+            finally:
+                increment.unpersist()
 
-    def _drain(self, **writers: DataStreamWriter) -> None:
-        """Run the named writers side by side until they have handled all that has landed."""
-        queries = {}
+        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
         try:
-            for name, writer in writers.items():
-                queries[name] = self._start(writer, name)
-            for name, query in queries.items():
-                query.awaitTermination()
-                dropped = sum(
-                    operator.numRowsDroppedByWatermark
-                    for progress in query.recentProgress
-                    for operator in progress.stateOperators
-                )
-                if dropped:
-                    log.warning("%s: %d rows landed behind the watermark", name, dropped)
+            query.awaitTermination()
         finally:
-            for query in queries.values():
-                query.stop()
+            query.stop()

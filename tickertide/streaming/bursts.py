@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.functions.dates import HOUR_SECONDS
+from tickertide.functions.dates import DAY_SECONDS
 from tickertide.operators.bursts import (
     MAX_GAP_SECONDS,
     MIN_BURST_POSTS,
@@ -13,57 +13,59 @@ from tickertide.operators.bursts import (
     merge_bursts,
 )
 from tickertide.operators.mentions import SymbolMatcher
-from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late
-from tickertide.schemas import LONG, STRING, TIMESTAMP, schema_of
+from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import StoredTable
 from tickertide.streaming.base import StreamJob
-from tickertide.workspace import materialize
+from tickertide.streaming.mentions import OnTimeMentions
 
-# How far the order of landing may stray from the order of retrieval.
-LANDING_SLACK_SECONDS = HOUR_SECONDS
 
-_CLOSED_AFTER_SECONDS = LANDING_SLACK_SECONDS + LATE_AFTER_SECONDS + MAX_GAP_SECONDS
-
-
-class _Bursts(StoredTable):
+class _DailyBursts(StoredTable):
     schema = schema_of(
-        symbol=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, post_count=LONG, mention_count=LONG
+        symbol=STRING,
+        first_at=TIMESTAMP,
+        last_at=TIMESTAMP,
+        post_count=LONG,
+        mention_count=LONG,
+        post_date=DATE,
     )
     key = ("symbol", "first_at")
+    folders_by = "post_date"
+
+
+def _is_long() -> Column:
+    return F.col("post_count") >= MIN_BURST_POSTS
+
+
+def _is_near_midnight() -> Column:
+    first, last = (F.pmod(F.unix_seconds(c), F.lit(DAY_SECONDS)) for c in ("first_at", "last_at"))
+    return (first <= MAX_GAP_SECONDS) | (last >= DAY_SECONDS - MAX_GAP_SECONDS)
 
 
 class MentionBursts(StreamJob):
     """Finds stretches of on-time posts about a stock with no long silence between them.
 
-    Bursts that a post could still extend are kept in a small table that each increment rewrites.
-    The others move to a table that is only appended to.
+    Posts may land in any order. Bursts are stored cut at midnight, so that an increment rewrites
+    only its own days however long a burst lasts, and reading joins the parts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
-        super().__init__(spark, folder, state_partitions)
-        self.open_bursts = _Bursts(spark, f"{folder}/open_bursts")
-        self.closed_bursts = _Bursts(spark, f"{folder}/closed_bursts")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.mentions = OnTimeMentions(spark, f"{folder}/mentions")
+        self.bursts = _DailyBursts(spark, f"{folder}/bursts")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:
-        """Extend, join and close bursts with the posts that landed since the last run."""
-        on_time = posts.where(~is_late())
-        clocked = on_time.withWatermark("retrieved_at", f"{LANDING_SLACK_SECONDS} seconds")
-        mentions = matcher.mentions(clocked, "created_at", "retrieved_at")
-        self._drain(bursts=self._into(mentions, self._store))
+        """Start, extend and join bursts with the posts that landed since the last run."""
+
+        def store(increment: DataFrame, _load_id: str) -> None:
+            days = self.mentions.take_in(increment, matcher)
+            fragments = burst_fragments(self.mentions.read_days(days), "post_date")
+            bursts = merge_bursts(fragments, "post_date")
+            self.bursts.replace_days(bursts.where(_is_long() | _is_near_midnight()), days)
+
+        self._drain("bursts", posts.select("post_id", "created_at", "retrieved_at", "title"), store)
 
     def read(self) -> DataFrame:
         """All bursts with enough posts, open ones included."""
-        bursts = self.closed_bursts.read().unionByName(self.open_bursts.read())
-        return bursts.where(F.col("post_count") >= MIN_BURST_POSTS)
-
-    def _store(self, mentions: DataFrame, load_id: str) -> None:
-        mentions = materialize(mentions)
-        now = mentions.agg(F.max(F.unix_seconds("retrieved_at"))).first()[0]
-        if now is None or self.open_bursts.was_replaced_by(load_id):
-            return
-        stretches = burst_fragments(mentions).unionByName(self.open_bursts.read())
-        bursts = materialize(merge_bursts(stretches))
-        is_closed = F.unix_seconds("last_at") < now - _CLOSED_AFTER_SECONDS
-        is_long = F.col("post_count") >= MIN_BURST_POSTS
-        self.closed_bursts.append_once(bursts.where(is_closed & is_long), load_id)
-        self.open_bursts.replace(bursts.where(~is_closed), load_id)
+        parts = self.bursts.read().drop("post_date")
+        joined = merge_bursts(parts.where(_is_near_midnight())).where(_is_long())
+        return parts.where(~_is_near_midnight()).unionByName(joined)

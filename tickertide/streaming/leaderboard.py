@@ -16,6 +16,11 @@ from tickertide.sources.stored import InvalidLineTable, StoredTable
 from tickertide.streaming.base import StreamJob
 from tickertide.workspace import materialize
 
+# Ids grow with time, so the posts of an increment fall into few ranges. Ranges share folders in
+# turn, which bounds the number of folders whatever the ids are.
+_ID_RANGE_BITS = 20
+_ID_FOLDERS = 1024
+
 
 class _CountedVersions(StoredTable):
     schema = schema_of(
@@ -23,8 +28,10 @@ class _CountedVersions(StoredTable):
         landed_at=TIMESTAMP,
         line_id=LONG,
         mentions=T.ArrayType(schema_of(symbol=STRING, mention_count=LONG)),
+        id_range=LONG,
     )
     key = ("post_id",)
+    folders_by = "id_range"
 
 
 class _Totals(StoredTable):
@@ -53,20 +60,21 @@ class FeedLeaderboard(StreamJob):
         def store(decoded: DataFrame, load_id: str) -> None:
             if self.totals.was_replaced_by(load_id):
                 return
-            decoded = materialize(decoded)
             self.quarantine.append_once(feed.invalid_lines(decoded), load_id)
             self._apply(_with_mentions(feed.latest_versions(decoded), matcher, community), load_id)
 
-        self._drain(leaderboard=self._into(feed.decode_lines(lines), store))
+        self._drain("leaderboard", feed.decode_lines(lines), store)
 
     def read(self) -> DataFrame:
         """Mentions and posts per symbol."""
         return self.totals.read()
 
     def _apply(self, incoming: DataFrame, load_id: str) -> None:
-        incoming = materialize(incoming)
+        id_range = F.pmod(F.shiftright("post_id", _ID_RANGE_BITS), F.lit(_ID_FOLDERS))
+        incoming = materialize(incoming.withColumn("id_range", id_range))
+        in_own_ranges = self.versions.on_days(self.versions.days_of(incoming))
         earlier = Lookup.measured(incoming.select("post_id")).join_to(
-            self.versions.read_without(load_id), "post_id", "left_semi"
+            self.versions.read_without(load_id).where(in_own_ranges), "post_id", "left_semi"
         )
         counted = latest_per_key(earlier, ["post_id"], feed.VERSION_ORDER).select(
             "post_id",

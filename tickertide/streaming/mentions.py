@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.functions.dates import utc_day
+from tickertide.functions.dates import HOUR_SECONDS, MINUTE_SECONDS, time_slot, utc_day, widened
 from tickertide.operators.mentions import SymbolMatcher, as_daily_mentions, total_mentions
-from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late
+from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late, with_post_date
 from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import MentionTable, StoredTable, UpsertTable
 from tickertide.streaming.base import StreamJob
 from tickertide.workspace import materialize
 
-TRENDING_WINDOW, TRENDING_SLIDE = "1 hour", "15 minutes"
+TRENDING_WINDOW_SECONDS, TRENDING_SLIDE_SECONDS = HOUR_SECONDS, 15 * MINUTE_SECONDS
 MIN_TRENDING_POSTS = 3
 
-_ON_TIME = f"{LATE_AFTER_SECONDS} seconds"
+
+def _daily_mentions(posts: DataFrame, matcher: SymbolMatcher) -> DataFrame:
+    return matcher.mentions(posts.withColumn("run_date", utc_day(F.col("created_at"))), "run_date")
 
 
 class _CountedPosts(StoredTable):
     schema = schema_of(post_id=LONG, run_date=DATE)
     key = ("post_id",)
+    folders_by = "run_date"
 
 
 class IncrementalMentions(StreamJob):
     """Adds the counts of newly landed posts to a mention table; every post counts exactly once.
 
-    A post may come again at any time, so a state store could never forget one. The ids of counted
-    posts go to a table instead, of which an increment reads only its own days.
+    A post may come again at any time, so the ids of counted posts are kept for good, in a table of
+    which an increment reads only its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,18 +46,15 @@ class IncrementalMentions(StreamJob):
         """Count the posts that landed since the last run."""
 
         def store(increment: DataFrame, load_id: str) -> None:
-            landed = materialize(matcher.tokenizer.post_tokens(increment, "run_date"))
-            days = [day for (day,) in landed.select("run_date").distinct().collect()]
-            counted = self.counted.read_without(load_id).where(F.col("run_date").isin(days))
+            landed = materialize(_daily_mentions(increment, matcher))
+            on_own_days = self.counted.on_days(self.counted.days_of(landed))
+            counted = self.counted.read_without(load_id).where(on_own_days)
             unseen = materialize(landed.join(counted, "post_id", "left_anti"))
-            tokens = unseen.select("post_id", "run_date", F.explode("tokens").alias("token"))
-            per_day = matcher.listed(tokens).groupBy("symbol", "run_date")
-            counts = per_day.agg(F.count("*").alias("mention_count"))
+            counts = unseen.groupBy("symbol", "run_date").agg(total_mentions())
             self.increments.append_once(as_daily_mentions(counts, assets), load_id)
-            self.counted.append_once(unseen, load_id)
+            self.counted.append_once(unseen.select("post_id", "run_date").distinct(), load_id)
 
-        dated = posts.withColumn("run_date", utc_day(F.col("created_at")))
-        self._drain(counts=self._into(dated.select("post_id", "run_date", "title"), store))
+        self._drain("counts", posts.select("post_id", "created_at", "title"), store)
 
     def read(self) -> DataFrame:
         """The mentions per listing and day, summed over all runs."""
@@ -65,70 +67,163 @@ class _ClosedDays(StoredTable):
     key = ("symbol", "run_date")
 
 
+class _OpenMentions(StoredTable):
+    schema = schema_of(post_id=LONG, symbol=STRING, run_date=DATE, mention_count=LONG)
+    key = ("post_id", "symbol")
+
+
+class _Clocks(StoredTable):
+    """The first days that are still open by the latest creation, and by the latest retrieval."""
+
+    schema = schema_of(by_creation=DATE, by_retrieval=DATE)
+
+
 class _LatePosts(UpsertTable):
-    schema = schemas.SUBMISSIONS
+    schema = schemas.extended(schemas.SUBMISSIONS, retrieval_month=DATE)
     key = ("post_id",)
     precedence = ("retrieved_at",)
+    folders_by = "retrieval_month"
+
+    def read(self) -> DataFrame:
+        return super().read().drop(self.folders_by)
+
+    def upsert(self, rows: DataFrame) -> None:
+        month = F.trunc(utc_day(F.col("retrieved_at")), "month")
+        super().upsert(rows.withColumn(self.folders_by, month))
+
+
+def _first_open_day(instant: str) -> Column:
+    return utc_day(F.timestamp_seconds(F.unix_seconds(instant) - LATE_AFTER_SECONDS))
+
+
+def _is_before(day: Column, other: date | None) -> Column:
+    return (day < F.lit(other)).eqNullSafe(True)
 
 
 class DailyMentions(StreamJob):
     """Emits each day's counts once, when on-time posts reach an hour past its end.
 
-    All state is keyed by the day's window and goes when the day closes. Late posts are set aside
-    for a batch recount. Posts must land in the order in which they were retrieved.
+    One post that is dated ahead of its retrieval would close days that are still filling. So a day
+    also waits until retrievals have passed its end by an hour, or until ``finish`` is called. Its
+    mentions are then dropped from the table of open days.
+
+    Late posts go to ``late_posts`` for a batch recount. So do on-time posts that land after their
+    day was emitted, which happens only if files land out of the order of retrieval.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
-        super().__init__(spark, folder, state_partitions)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         self.closed_days = _ClosedDays(spark, f"{folder}/closed_days")
+        self.open_mentions = _OpenMentions(spark, f"{folder}/open_mentions")
         self.late_posts = _LatePosts(spark, f"{folder}/late_posts")
+        self.clocks = _Clocks(spark, f"{folder}/clocks")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:
         """Take in the posts that landed since the last run and store the days that they close."""
-        on_time = posts.where(~is_late()).withWatermark("created_at", _ON_TIME)
-        counts = matcher.count(on_time.withColumn("day", F.window("created_at", "1 day")), "day")
-        counts = counts.withColumn("run_date", utc_day(F.col("day.start")))
-        self._drain(
-            counts=self._into(counts, self.closed_days.append_once),
-            late=self._into(posts.where(is_late()), lambda late, _: self.late_posts.upsert(late)),
-        )
+
+        def store(increment: DataFrame, load_id: str) -> None:
+            if self.clocks.was_replaced_by(load_id):
+                return
+            clocks = self.clocks.read()
+            was_emitted = _is_before(utc_day(F.col("created_at")), self._open_from(clocks))
+            self.late_posts.upsert(increment.where(is_late() | was_emitted))
+            readings = increment.select(
+                F.when(~is_late(), _first_open_day("created_at")), _first_open_day("retrieved_at")
+            )
+            clocks = clocks.union(readings).agg(*(F.max(c).alias(c) for c in clocks.columns))
+            mentions = _daily_mentions(increment.where(~is_late() & ~was_emitted), matcher)
+            self._advance(self.open_mentions.read().unionByName(mentions), clocks, load_id)
+
+        self._drain("counts", posts, store)
+
+    def finish(self) -> None:
+        """Emit the closed days that still wait for retrievals, because no more posts will come."""
+        clocks = self.clocks.read()
+        if ahead := clocks.where(F.col("by_creation") > F.col("by_retrieval")).first():
+            clocks = clocks.withColumn("by_retrieval", F.col("by_creation"))
+            self._advance(self.open_mentions.read(), clocks, f"finish-{ahead.by_creation}")
 
     def read(self) -> DataFrame:
         """The mentions per symbol and closed day."""
         return self.closed_days.read()
 
-
-class _WindowCounts(UpsertTable):
-    schema = schema_of(window_start=TIMESTAMP, symbol=STRING, post_count=LONG, mention_count=LONG)
+    @staticmethod
+    def _open_from(clocks: DataFrame) -> date | None:
+        days = clocks.dropna().first()
+        return min(days) if days else None
+
+    def _advance(self, mentions: DataFrame, clocks: DataFrame, load_id: str) -> None:
+        """The clocks are written last, so that a repeated load sorts its posts as before."""
+        if not self.open_mentions.was_replaced_by(load_id):
+            mentions = materialize(mentions.distinct())
+            is_closed = _is_before(F.col("run_date"), self._open_from(clocks))
+            counts = mentions.where(is_closed).groupBy(*_ClosedDays.key).agg(total_mentions())
+            self.closed_days.append_once(counts, load_id)
+            self.open_mentions.replace(mentions.where(~is_closed), load_id)
+        self.clocks.replace(clocks, load_id)
+
+
+class OnTimeMentions(StoredTable):
+    """One row per on-time post and symbol, from which a stream recomputes what new posts touch."""
+
+    schema = schema_of(
+        post_id=LONG, symbol=STRING, created_at=TIMESTAMP, mention_count=LONG, post_date=DATE
+    )
+    key = ("post_id", "symbol")
+    folders_by = "post_date"
+
+    def take_in(self, posts: DataFrame, matcher: SymbolMatcher) -> list[date]:
+        """Add the mentions of the posts not seen before. Returns the days that have mentions."""
+        mentions = matcher.mentions(posts.where(~is_late()), "created_at")
+        return self.append_new(materialize(with_post_date(mentions)))
+
+
+class _WindowCounts(StoredTable):
+    schema = schema_of(
+        window_start=TIMESTAMP, symbol=STRING, post_count=LONG, mention_count=LONG, day=DATE
+    )
     key = ("window_start", "symbol")
-    precedence = ("post_count",)
+    folders_by = "day"
 
 
 class TrendingSymbols(StreamJob):
     """Keeps sliding one-hour counts of the symbols that several on-time posts mention.
 
-    Posts must land in the order in which they were retrieved.
+    Posts may land in any order: an increment counts the windows of the days it reaches again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
-        super().__init__(spark, folder, state_partitions)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.mentions = OnTimeMentions(spark, f"{folder}/mentions")
         self.windows = _WindowCounts(spark, f"{folder}/windows")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:
         """Update the windows that the newly landed posts fall into."""
-        on_time = posts.where(~is_late())
-        # A post dated after its own retrieval counts, but must not expire windows that still fill.
-        is_ahead = F.col("created_at") > F.col("retrieved_at")
-        clocked = on_time.where(~is_ahead).withWatermark("created_at", _ON_TIME)
-        counts = (
-            matcher.mentions(clocked.unionByName(on_time.where(is_ahead)), "created_at")
-            .groupBy(F.window("created_at", TRENDING_WINDOW, TRENDING_SLIDE), "symbol")
-            .agg(F.count("*").alias("post_count"), total_mentions())
-            .where(F.col("post_count") >= MIN_TRENDING_POSTS)
-            .withColumn("window_start", F.col("window.start"))
-        )
-        self._drain(counts=self._into(counts, lambda rows, _: self.windows.upsert(rows), "update"))
+
+        def store(increment: DataFrame, _load_id: str) -> None:
+            # A window that starts before midnight also holds posts of the next day.
+            days = widened(self.mentions.take_in(increment, matcher), -1)
+            windows = _window_counts(self.mentions.read_days(widened(days, 1)))
+            self.windows.replace_days(windows.where(self.windows.on_days(days)), days)
+
+        self._drain("counts", posts.select("post_id", "created_at", "retrieved_at", "title"), store)
 
     def read(self) -> DataFrame:
         """The trending symbols of every window, open ones included."""
-        return self.windows.read()
+        return self.windows.read().drop("day")
+
+
+def _window_counts(mentions: DataFrame) -> DataFrame:
+    """Mentions are summed per slide first, so that only those sums are copied to their windows."""
+    slide = time_slot(F.col("created_at"), TRENDING_SLIDE_SECONDS).alias("slide")
+    earlier_slides = TRENDING_WINDOW_SECONDS // TRENDING_SLIDE_SECONDS - 1
+    start = F.timestamp_seconds(F.col("first_slide") * TRENDING_SLIDE_SECONDS)
+    return (
+        mentions.groupBy("symbol", slide)
+        .agg(F.count("*").alias("post_count"), total_mentions())
+        .withColumn("first_slide", F.explode(F.sequence(F.col("slide") - earlier_slides, "slide")))
+        .groupBy(start.alias("window_start"), "symbol")
+        .agg(F.sum("post_count").alias("post_count"), total_mentions())
+        .where(F.col("post_count") >= MIN_TRENDING_POSTS)
+        .withColumn("day", utc_day(F.col("window_start")))
+    )

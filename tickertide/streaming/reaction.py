@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertide.functions.dates import MINUTE_SECONDS, time_slot
+from tickertide.functions.dates import MINUTE_SECONDS, time_slot, utc_day, widened
 from tickertide.operators.lookup import Lookup
 from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.reaction import REACTION_MINUTES, news_before_posts, timed_headlines
-from tickertide.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
+from tickertide.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import StoredTable, UpsertTable
 from tickertide.streaming.base import StreamJob
 from tickertide.workspace import materialize
 
 
 class _Events(StoredTable):
-    schema = schema_of(is_post=BOOLEAN, id=LONG, symbol=STRING, instant=TIMESTAMP, hour=LONG)
+    schema = schema_of(
+        is_post=BOOLEAN, id=LONG, symbol=STRING, instant=TIMESTAMP, hour=LONG, day=DATE
+    )
     key = ("is_post", "id", "symbol")
+    folders_by = "day"
 
 
 class _Matches(UpsertTable):
     schema = schema_of(
-        post_id=LONG, symbol=STRING, headline_id=LONG, headline_count=LONG, delay_seconds=LONG
+        post_id=LONG,
+        symbol=STRING,
+        headline_id=LONG,
+        headline_count=LONG,
+        delay_seconds=LONG,
+        post_date=DATE,
     )
     key = ("post_id", "symbol")
     precedence = ("headline_count",)
+    folders_by = "post_date"
 
 
 class PostsAfterNews(StreamJob):
@@ -43,23 +52,27 @@ class PostsAfterNews(StreamJob):
 
     def run(self, posts: DataFrame, headlines: DataFrame, matcher: SymbolMatcher) -> None:
         """Match what landed on either stream since the last run."""
-        token = F.explode(F.array_distinct(matcher.tokenizer.tokens())).alias("token")
-        named = matcher.listed(posts.select("post_id", "created_at", token))
-        mentions = _as_events(named, "post_id", "created_at")
-        news = _as_events(timed_headlines(headlines), "headline_id", "published_at")
-        self._drain(matches=self._into(mentions.unionByName(news), self._store))
+
+        def store(increment: DataFrame, load_id: str) -> None:
+            is_post = F.col("post_id").isNotNull()
+            named = matcher.mentions(increment.where(is_post), "created_at")
+            news = _as_events(increment.where(~is_post), "headline_id", "published_at")
+            self._store(_as_events(named, "post_id", "created_at").unionByName(news), load_id)
+
+        titles = posts.select("post_id", "created_at", "title")
+        both = titles.unionByName(timed_headlines(headlines), allowMissingColumns=True)
+        self._drain("matches", both, store)
 
     def read(self) -> DataFrame:
         """Per mention with recent news: the latest headline, their number and the delay."""
-        return self.matches.read()
+        return self.matches.read().drop("post_date")
 
     def _store(self, increment: DataFrame, load_id: str) -> None:
         increment = materialize(increment)
-        first, last = increment.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
+        if not (days := self.events.days_of(increment)):
             return
         self.events.append_once(increment, load_id)
-        logged = self.events.read().where(F.col("hour").between(first - 1, last + 1))
+        logged = self.events.read_days(widened(days, -1, 1))
         logged = logged.withColumn("cell", _cell(F.col("is_post")))
         cells = Lookup.measured(materialize(_touched_cells(increment)))
         touched = materialize(cells.join_to(logged, "cell", "left_semi").distinct())
@@ -80,6 +93,7 @@ def _as_events(rows: DataFrame, id_column: str, instant: str) -> DataFrame:
         "symbol",
         F.col(instant).alias("instant"),
         time_slot(F.col(instant), REACTION_MINUTES * MINUTE_SECONDS).alias("hour"),
+        utc_day(F.col(instant)).alias("day"),
     )
 
 

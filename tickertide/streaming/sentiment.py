@@ -23,6 +23,7 @@ class _PageDays(UpsertTable):
     )
     key = TICKER_DAY
     precedence = ("fetched_at", "page_id")
+    folders_by = "news_date"
 
 
 class PageSentiment(StreamJob):
@@ -39,7 +40,7 @@ class PageSentiment(StreamJob):
             scored = sentiment_per_page(increment, scorer)
             self.days.upsert(latest_per_key(scored, self.days.key, self.days.precedence))
 
-        self._drain(sentiment=self._into(pages, store))
+        self._drain("sentiment", pages, store)
 
     def read(self) -> DataFrame:
         """The sentiment per ticker and day, with the page that it comes from."""

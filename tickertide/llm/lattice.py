@@ -16,6 +16,9 @@ from tickertide.llm.words import count_up
 
 NO_DETOUR = 1 << 62
 
+# The length of the UTF-8 character that each byte value begins; 0 within a character.
+_CHARACTER_BYTES = np.repeat(np.uint8([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
+
 
 class PieceIndex:
     """The pieces that text is spelled with, and the byte pieces for characters that have none."""
@@ -61,6 +64,7 @@ class Lattice:
     A chunk has a node before each byte and one at its end. ``forward`` is each node's best score
     from the start of its chunk. Per chunk, ``scores`` is the best path's score, ``id_offsets``
     locates that path in ``ids``, and ``detours`` is by how much the second best path is worse.
+    ``found`` lists the edges as their length in bytes, their starts and their pieces.
     """
 
     def __init__(self, index: PieceIndex, data: np.ndarray, offsets: np.ndarray):
@@ -99,16 +103,17 @@ class Lattice:
         narrowest = np.min_scalar_type(sizes.max(initial=0) + self.index.longest)
         depth = count_up(sizes).astype(narrowest)
         node = (np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)).astype(np.int32)
-        character_bytes = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).astype(np.uint8)[data]
+        character_bytes = _CHARACTER_BYTES.take(data)
         self.is_unknown = np.ones(len(data), bool)
-        found = list(self.index.matches(data, np.repeat(sizes, sizes) - depth))
-        for length, starts, _ in found[:4]:
+        self.found = list(self.index.matches(data, np.repeat(sizes, sizes) - depth))
+        for length, starts, _ in self.found[:4]:
             known = starts[character_bytes.take(starts) == length]
             self.is_unknown[known[:, None] + np.arange(length)] = False
         unknown = np.flatnonzero(self.is_unknown)
-        found.append((1, unknown, self.index.byte_ids[data[unknown]]))
+        self.shortest_pieces = np.where(self.is_unknown, 1, character_bytes)
+        self.found.append((1, unknown, self.index.byte_ids[data[unknown]]))
         edges = []
-        for length, starts, pieces in found:
+        for length, starts, pieces in self.found:
             sources = node.take(starts)
             edges.append((sources, sources + length, pieces, depth.take(starts) + length))
         columns = [np.concatenate(column) for column in zip(*edges, strict=True)]

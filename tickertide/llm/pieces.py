@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tickertide.llm.batches import limit_batches, over_texts
 from tickertide.llm.lattice import Lattice, PieceIndex
+from tickertide.llm.merges import merged_paths
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_BEST = 4
@@ -31,7 +32,7 @@ _EDIT = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", _IDS)]
 _RUNNERS_UP = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 _ENCODING = (
     "ids array<int>, score double, round_trip boolean, runners_up array<struct<score: double, "
-    "edits: array<struct<start: int, length: int, ids: array<int>>>>>"
+    "edits: array<struct<start: int, length: int, ids: array<int>>>>>, bpe_ids array<int>"
 )
 
 
@@ -49,11 +50,15 @@ def _strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A model's pieces: the bytes that each id stands for, and what is put before every text."""
+    """A model's pieces: the bytes that each id stands for, and what is put before every text.
+
+    Only a BPE model has ``merge_priorities``.
+    """
 
     index: PieceIndex
     spellings: pa.Array
     prefix: str
+    merge_priorities: np.ndarray | None
 
     def encode_batch(self, texts: pa.Array, n_best: int) -> pa.Array:
         """One struct per text, with the fields that ``encode`` describes."""
@@ -66,17 +71,29 @@ class Vocabulary:
         lattice = Lattice(self.index, *_bytes_of(distinct.dictionary))
         chunks, first_chunks = distinct.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
-        best = pa.ListArray.from_arrays(lattice.id_offsets, lattice.ids).take(distinct.indices)
-        first_ids = best.offsets.to_numpy()
-        ids = pa.ListArray.from_arrays(first_ids[first_chunks], best.values)
+        def per_text(offsets: np.ndarray, ids: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+            """The texts' ids from those of the distinct chunks, and where each chunk's begin."""
+            per_chunk = pa.ListArray.from_arrays(offsets, ids).take(distinct.indices)
+            starts = per_chunk.offsets.to_numpy()
+            return pa.ListArray.from_arrays(starts[first_chunks], per_chunk.values), starts
+
+        ids, first_ids = per_text(lattice.id_offsets, lattice.ids)
+        bpe_ids = pa.nulls(len(texts), _IDS)
+        if self.merge_priorities is not None:
+            bpe_ids, _ = per_text(*merged_paths(lattice, self.merge_priorities))
         scores = np.diff(np.concatenate([[0], lattice.scores[chunks].cumsum()])[first_chunks])
         runners_up = [
             _runners_up(lattice, chunks[begin:end], first_ids[begin:end], score, n_best - 1)
             for score, (begin, end) in zip(scores.tolist(), pairwise(first_chunks), strict=True)
         ]
-        is_same = pc.equal(self.decode_batch(ids), texts.cast(pa.binary()))
-        columns = [ids, pa.array(scores * SCORE_UNIT), is_same, pa.array(runners_up, _RUNNERS_UP)]
-        return pa.StructArray.from_arrays(columns, ["ids", "score", "round_trip", "runners_up"])
+        fields = {
+            "ids": ids,
+            "score": pa.array(scores * SCORE_UNIT),
+            "round_trip": pc.equal(self.decode_batch(ids), texts.cast(pa.binary())),
+            "runners_up": pa.array(runners_up, _RUNNERS_UP),
+            "bpe_ids": bpe_ids,
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the prefix."""
@@ -129,22 +146,25 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
             ids[spellings[-1]] = number
 
     scores, ordinary = np.array(model.get_score(numbers)), list(ids.values())
+    priorities = None
     if np.all(scores == np.round(scores)):
+        priorities = np.unique(scores, return_inverse=True)[1] + 1
         chances = 1 / np.array(ordinary, float).clip(1)
         scores[ordinary] = np.log(chances / chances.sum())
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
     scores[byte_ids] = scores[ordinary].min() - _BYTE_PENALTY
     index = PieceIndex(ids, byte_ids, np.round(scores / SCORE_UNIT).astype(np.int64))
     prefix = " " if model.normalize("a").startswith("▁") else ""
-    return Vocabulary(index, pa.array([*spellings, b""], pa.binary()), prefix)
+    return Vocabulary(index, pa.array([*spellings, b""], pa.binary()), prefix, priorities)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> DataFrame:
     """The ``n_best`` segmentations of each row's whole text, which is not normalised.
 
     Returns ``doc_id``, the best segmentation's ``ids`` and ``score``, whether decoding them gave
-    the text back (``round_trip``), the ``runners_up`` and ``n_tokens``. A runner-up is its score
-    and the few edits that turn the best ids into it; ``segmentation`` applies them.
+    the text back (``round_trip``), the ``runners_up``, ``bpe_ids`` and ``n_tokens``. A runner-up is
+    its score and the few edits that turn the best ids into it; ``segmentation`` applies them.
+    ``bpe_ids`` is the path that a BPE model's own encoder takes, and null for other models.
 
     A null or empty text has no ids and score 0. A text with fewer segmentations gets all it has,
     and ties come in a fixed order. Repeated rows and rows without an id are encoded like any other.

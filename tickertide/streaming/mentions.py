@@ -97,7 +97,7 @@ def _first_open_day(instant: str) -> Column:
 
 
 def _is_before(day: Column, other: date | None) -> Column:
-    return (day < F.lit(other)).eqNullSafe(True)
+    return day < other.isoformat() if other else F.lit(False)
 
 
 class DailyMentions(StreamJob):

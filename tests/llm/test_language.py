@@ -66,6 +66,14 @@ def test_filtering_keeps_rows_unchanged(spark, model):
     assert_same_rows(kept, documents(spark, LABELLED[1:3]))
 
 
+def test_an_unknown_script_is_rejected_and_known_prose_is_not(spark, tables):
+    sample = spark.read.parquet(f"{tables}/documents.parquet")
+    model = LanguageModel.fit(sample)
+    assert model.keep_identified(documents(spark, LABELLED[2:3])).isEmpty()
+    prose = sample.where("n_chars > 30")
+    assert model.keep_identified(prose).count() == prose.count()
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, [(1, "words", None), (2, "123", None)])
     blank = LanguageModel.fit(docs)

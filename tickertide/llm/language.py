@@ -98,7 +98,8 @@ def _bucket_counts(docs: DataFrame, bits: int) -> DataFrame:
 class LanguageModel:
     """The languages, in order, with the log-probability of each bucket in each of them.
 
-    All languages are equally likely beforehand, so a corpus's main language gets no head start.
+    A last row, in which all buckets are equally likely, stands for none of them. All rows are
+    equally likely beforehand, so a corpus's main language gets no head start.
     """
 
     languages: tuple[str, ...]
@@ -120,23 +121,25 @@ class LanguageModel:
         if language_count * width * 4 > MAX_MODEL_BYTES:
             raise ValueError(f"{language_count} languages need fewer than {bits} bucket bits")
         table = rows.select("lang", "cells.bucket", "cells.count").toArrow().sort_by("lang")
-        matrix = np.zeros((language_count, width + 1), np.float32)
-        is_seen = np.zeros(width + 1, bool)
-        for row, buckets, counts in zip(matrix, table["bucket"], table["count"], strict=True):
+        matrix = np.zeros((language_count + 1, width + 1), np.float32)
+        learned, matrix[-1, :-1] = matrix[:-1, :-1], -np.log(width)
+        is_seen = np.zeros(width, bool)
+        for row, buckets, counts in zip(learned, table["bucket"], table["count"], strict=True):
             row[buckets.values.to_numpy()] = counts.values.to_numpy()
             is_seen |= row > 0
-        # A bucket that no language filled would only favour the one with the least text.
-        for row in matrix:
+        for row in learned:
             smoothed = row[is_seen].astype(float) + smoothing
             row[is_seen] = np.log(smoothed / smoothed.sum())
+        # Smoothing the buckets that no language filled would favour the one with the least text.
+        learned[:, ~is_seen] = learned.min(initial=0)
         return cls(tuple(table["lang"].to_pylist()), matrix, bits)
 
     def prediction(self, spark: SparkSession) -> Column:
         """A struct of the likeliest language of ``text``, ``lang_pred``, and its ``score``.
 
         The score is the posterior, tempered because every character is counted once per order.
-        Ties go to the first language. A null text, one without a letter, or any text if nothing
-        was learned, gives "und" and 0.
+        It is near 0 for a text unlike all languages. Ties go to the first language. A null text,
+        one without a letter, or any text if nothing was learned, gives "und" and 0.
         """
         matrix = spark.sparkContext.broadcast(self.log_probabilities)
         names, bits = np.array([*self.languages, UNDETERMINED], object), self.bits
@@ -148,10 +151,11 @@ class LanguageModel:
                 for total, row in zip(logs, matrix.value, strict=True):
                     total += np.add.reduceat(row.take(buckets), starts, dtype=float)
             best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-            if len(logs):
+            if len(logs) > 1:
                 known = np.array([any(map(str.isalpha, text)) for text in texts])
-                best[known] = logs.argmax(axis=0)[known]
-                scores[known] = 1 / np.exp((logs - logs.max(axis=0)) / MAX_ORDER).sum(axis=0)[known]
+                odds = np.exp((logs - logs.max(axis=0)) / MAX_ORDER)[:, known]
+                best[known] = logs[:-1, known].argmax(axis=0)
+                scores[known] = odds[:-1].max(axis=0) / odds.sum(axis=0)
             columns = [pa.array(names[best], pa.string()), pa.array(scores)]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 

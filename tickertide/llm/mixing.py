@@ -75,7 +75,7 @@ def plan_mix(
 ) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
-    ``weights`` maps sources to weights, 0 for those it omits, or is a sequence that is dealt round
+    ``weights`` maps sources to weights, 0 for those it omits, or is a sequence to repeat over
     the sources in code point order, null last. They share ``total_words``, by default all words.
     No source gives more than ``max_epochs`` times its size.
 

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
 
 Distinct vectors are dealt by hash into shards that fit a task. NN-descent (Dong et al., WWW 2011)
-starts from random links within each shard. In every round Spark joins the links with themselves to
+starts from random links within each shard. In each pass Spark joins the links with themselves to
 reach the neighbours of neighbours, and each node keeps the nearest that it has seen. A block of
 queries then walks each shard's graph, and Spark merges what they find.
 """
@@ -24,7 +24,7 @@ from tickertide.workspace import materialize_as_table
 NEIGHBOURS = 20
 SHARD_ROWS = 16_384
 DEGREE = 16
-MAX_ROUNDS = 6
+MAX_ITERATIONS = 6
 MIN_CHANGE = 0.05
 BEAM = 256
 
@@ -182,9 +182,9 @@ class NeighbourGraph:
         count: int = NEIGHBOURS,
         degree: int = DEGREE,
         shard_rows: int = SHARD_ROWS,
-        max_rounds: int = MAX_ROUNDS,
+        max_iterations: int = MAX_ITERATIONS,
     ) -> NeighbourGraph:
-        """Index every usable vector; rounds end early once few links change.
+        """Index every usable vector; iterations end early once few links change.
 
         Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite
         value, take no part. A repeated row counts once, and a shorter vector as if it ended in
@@ -203,7 +203,7 @@ class NeighbourGraph:
         nodes = materialize_as_table(nodes.withColumn("slot", slot))
 
         links = materialize_as_table(_random_links(nodes, degree))
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             links = materialize_as_table(
                 _cogroup(nodes.drop("ids"), _two_hops(links), "shard").applyInArrow(
                     lambda shard, hops: _relink(shard, hops, degree),

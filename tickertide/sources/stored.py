@@ -6,7 +6,8 @@ replacement makes the next one.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from tickertide.operators.news import STORY
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, extended, schema_of
 from tickertide.sources.files import Folder, ProgressLog, VersionedFolder, append_files
-from tickertide.workspace import materialize
+from tickertide.workspace import materialize, setting_unless_set
 
 _LOAD_ID = "load_id"
+_LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # What Spark calls the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -94,7 +96,8 @@ class StoredTable:
     def replace(self, rows: DataFrame, load_id: str = "full") -> None:
         """Swap all rows for others, which may be computed from this very table."""
         with self._copies.next_copy(load_id) as copy:
-            self._writer(self._conformed(rows)).parquet(copy)
+            with self._writing(self._conformed(rows)) as writer:
+                writer.parquet(copy)
 
     def was_replaced_by(self, load_id: str) -> bool:
         """Whether the last ``replace`` was that of this load."""
@@ -156,12 +159,14 @@ class StoredTable:
                 rows.drop(self.folders_by).limit(0).write.parquet(folder.path, "overwrite")
 
     def _overwrite_folders(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._writable_copy(), "overwrite")
+        with self._writing(rows) as writer:
+            dynamic = writer.option("partitionOverwriteMode", "dynamic")
+            dynamic.parquet(self._writable_copy(), "overwrite")
 
     def _append(self, rows: DataFrame) -> None:
         self.repair()
-        append_files(self._writer(rows), self._writable_copy())
+        with self._writing(rows) as writer:
+            append_files(writer, self._writable_copy())
 
     def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
@@ -184,11 +189,17 @@ class StoredTable:
         schemas.check_schema(self.path, rows.schema, self.schema)
         return rows.select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    @contextmanager
+    def _writing(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
+        """Rebalancing gives a large folder several tasks and lets small ones share one.
+
+        A folder takes time however few bytes it gets, so even tiny writes keep all cores.
+        """
         if self.folders_by is None:
-            return rows.write
-        # Rebalancing lets small folders share a task and gives large ones several.
-        return rows.hint("rebalance", self.folders_by).write.partitionBy(self.folders_by)
+            yield rows.write
+            return
+        with setting_unless_set(self.spark, _LEAST_TASK_SETTING, "1KB"):
+            yield rows.hint("rebalance", self.folders_by).write.partitionBy(self.folders_by)
 
     def _writable_copy(self) -> str:
         if copy := self.current_path():

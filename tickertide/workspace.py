@@ -22,7 +22,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 
 @contextmanager
-def _setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value within the block, unless the user has given it one."""
     if spark.conf.get(name, None) is not None:
         yield
         return
@@ -58,7 +59,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Within the block, new folders go into one that is made for it and removed at its end."""
     with (
         temporary_folder(spark, shared_folder(spark)) as folder,
-        _setting_unless_set(spark, _SCRATCH_SETTING, folder),
+        setting_unless_set(spark, _SCRATCH_SETTING, folder),
     ):
         yield
 
@@ -76,5 +77,5 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     sees the true size instead of an estimate inherited from the old plan. Spark frees the shuffle
     files as soon as the table is written, instead of at some later garbage collection.
     """
-    with _setting_unless_set(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with setting_unless_set(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return write_and_read(rows, new_folder(rows.sparkSession, "table"))

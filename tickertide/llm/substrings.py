@@ -13,7 +13,7 @@ earlier blocks can give it a long factor, so no other block is fetched:
 
 The first occurrence of a window lies either in its anchor's block or among the windows of step 3,
 so every later occurrence is found. All rows but the documents themselves are of bounded size, and
-the first occurrences are aggregates, however often a passage repeats.
+each task folds its own repeats before a shuffle, however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.llm.batches import map_batches, map_rows
@@ -34,6 +34,7 @@ from tickertide.workspace import materialize_as_table
 WINDOW = 20
 BLOCK_WORDS = 128
 
+_REMEMBERED_WINDOWS = 200_000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -84,6 +85,21 @@ def _digest(words: list[bytes]) -> bytes:
     return blake2b(b" ".join(words), digest_size=16).digest()
 
 
+def _settled_locally(ranges: Iterator[tuple]) -> Iterator[tuple]:
+    """Of a task's equal windows, only the first keeps its digest; the others are duplicates."""
+    firsts: dict[bytes, list[int]] = {}
+    for *place, digest in ranges:
+        if digest is None:
+            yield *place, None
+        elif (first := firsts.setdefault(digest, place)) != place:
+            firsts[digest] = min(first, place)
+            yield *max(first, place), None
+        if len(firsts) >= _REMEMBERED_WINDOWS:
+            yield from ((*first, digest) for digest, first in firsts.items())
+            firsts.clear()
+    yield from ((*first, digest) for digest, first in firsts.items())
+
+
 def _index_entries(texts: DataFrame, window: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -125,9 +141,12 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _join_texts(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
-    """A null-safe join adds no filter to the texts, so all such joins share one shuffle of them."""
+    """Join rows, whose id becomes ``owner``, to the texts.
+
+    No filter on ``owner`` passes a null-safe join, so these joins share one shuffle of the texts.
+    """
     other = per_document.withColumnRenamed("doc_id", "owner")
-    return texts.join(other, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
+    return texts.join(other, F.col("doc_id").eqNullSafe(F.col("owner")), how)
 
 
 def _with_words(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
@@ -138,7 +157,7 @@ def _with_words(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
     excerpt = F.slice("words", F.col("begin") + 1, F.col("end") - F.col("begin"))
     return (
         _join_texts(texts, wanted, "inner")
-        .select("doc_id", "ranges", words.alias("words"))
+        .select(F.col("owner").alias("doc_id"), "ranges", words.alias("words"))
         .select("doc_id", "words", F.inline("ranges"))
         .select("doc_id", *fields, F.array_join(excerpt, " ").cast("binary").alias(name))
     )
@@ -171,19 +190,19 @@ def _factors(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
                 digest = None if length else _digest(words[start:end])
                 yield doc_id, begin + start, begin + end, digest
 
+    # In this order each block is indexed once, and a retried task settles the same windows again.
+    pairs = pairs.sortWithinPartitions("source_id", "source_begin", "doc_id", "begin")
     pairs = pairs.select("doc_id", "begin", "passage", "source_id", "source_begin", "block")
-    return map_rows(pairs, factor, "doc_id long, begin int, end int, digest binary")
+    schema = "doc_id long, begin int, end int, digest binary"
+    return map_rows(pairs, lambda rows: _settled_locally(factor(rows)), schema)
 
 
 def _duplicate_spans(texts: DataFrame, window: int) -> DataFrame:
     factors = _factors(texts, materialize_as_table(_passages(texts, window)), window)
-    originals = (
-        factors.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "begin")).alias("first"))
-        .select("digest", "first.*")
-    )
-    return factors.join(originals, ["doc_id", "begin", "digest"], "left_anti")
+    is_settled, place = F.col("digest").isNull(), F.struct("doc_id", "begin")
+    equal_windows = Window.partitionBy("digest", F.when(is_settled, place))
+    rank = F.rank().over(equal_windows.orderBy("doc_id", "begin"))
+    return factors.withColumn("rank", rank).where(is_settled | (F.col("rank") > 1))
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -35,7 +35,7 @@ WORD_CUES = {
 CUES = {name: 1 << place for place, name in enumerate([*TAG_CUES, *WORD_CUES])}
 
 # In a training page, this attribute says whether an element is "main" text or "other".
-LABEL_ATTRIBUTE = "data-part"
+LABEL_ATTRIBUTE = "data-extraction-label"
 
 _WORD_BITS = {word: CUES[cue] for cue, words in WORD_CUES.items() for word in words.split()}
 _BLOCK_BITS = dict.fromkeys("address center details div hgroup section summary".split(), 0) | {

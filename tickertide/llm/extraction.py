@@ -87,7 +87,7 @@ def fit_extractor(
     """Learn from at most ``sample_pages`` of the ``html`` in ``pages``, and from composed ones.
 
     A page gives at most ``NODES_PER_PAGE`` evenly spaced nodes, which bounds what is fetched.
-    Hand-labelled pages mark their elements with ``data-part="main"`` or ``"other"``.
+    Hand-labelled pages mark their elements with ``data-extraction-label="main"`` or ``"other"``.
     """
 
     def list_examples(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -13,11 +13,13 @@ _ALL_GIVEN = sorted(chain(*GIVEN_NAMES.values()))
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?<!\d[.,])", rf"{_END}(?![.,]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_COUNTRY_CODE = r"\+(?:[17]|[2-689]\d)[ .-]?"
 _GROUP = "[0-9A-Fa-f]{1,4}+"
 _NAME = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
 
 # Per kind: the pattern of a lead, which stays, and that of the value after it, which is replaced.
-# Neither has a capturing group. Where several kinds fit at one place, the first wins.
+# Neither has a capturing group, and a match must also match when it is cut out of its text. Where
+# several kinds fit at one place, the first wins.
 KINDS = {
     "email": (
         "",
@@ -25,8 +27,9 @@ KINDS = {
     ),
     "secret": (
         r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-        r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))|Bearer (?=\S{20})""",
-        r"""(?=\S{0,8}[\p{L}\p{N}])[^\s"']{6,}+""",
+        r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=[^\s"']{0,64}\d)))"""
+        r"|Bearer (?=[\w.-]{19,40}[A-Za-z0-9])",
+        r"""[^\s"']{5,}[\p{L}\p{N}]""",
     ),
     "key": (r"A[KS]IA|AIza|gh[pousr]_|sk[-_]|xox[abps]-", r"(?=[\w-]{0,40}[A-Z0-9])[\w-]{16,}+"),
     "iban": (
@@ -35,8 +38,8 @@ KINDS = {
     ),
     "ipv6": (
         "",
-        rf"{_GROUP}:(?:(?:{_GROUP}:){{6}}|"
-        rf"(?<=\d.{{1,4}})(?:{_GROUP}:){{0,5}}:(?:{_GROUP}:){{0,5}}){_GROUP}{_END}",
+        rf"(?={_GROUP}:)(?:(?:{_GROUP}:){{7}}|"
+        rf"(?=\w{{0,3}}\d)(?:{_GROUP}:){{1,6}}:(?:{_GROUP}:){{0,5}}){_GROUP}{_END}",
     ),
     "ipv4": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_END}(?!\.\d)"),
     "card": (
@@ -46,9 +49,9 @@ KINDS = {
     ),
     "ssn": ("", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
     "phone": (
-        r"(?:\+(?:[17]|\d\d)[ .-]?)?+",
+        f"(?:{_COUNTRY_CODE})?+",
         rf"(?=[\d(])(?:(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|"
-        rf"(?<=\+\d{{1,2}}[ .-]?)\(?\d(?:[ .()-]{{0,2}}\d){{6,12}}){_END}",
+        rf"(?<={_START}{_COUNTRY_CODE})\(?\d(?:[ .()-]{{0,2}}\d){{6,12}}){_END}",
     ),
 }
 _PERSON = (
@@ -93,6 +96,6 @@ def names_in(mentions: Column) -> Column:
 
 
 def pattern_with(names: Column) -> Column:
-    """``PATTERN``, also matching the given names where they stand alone."""
+    """``PATTERN``, also matching these names where they stand alone."""
     alone = F.concat(F.lit(f"{PATTERN}|{_START}(?:"), F.array_join(names, "|"), F.lit(f"){_END}"))
     return F.when(F.size(names) > 0, alone).otherwise(PATTERN)

@@ -40,10 +40,29 @@ def test_recall_across_shards_with_uneven_lengths_and_one_hot_vector(spark):
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors))
     graph = NeighbourGraph.build(rows, shard_rows=2500)
-    assert graph.shards == 2
+    assert len(graph.cells) == 2
     assert recall(graph.search(rows.where("vec_id % 20 = 0"), beam=48), vectors) >= 0.95
 
 
+def test_clustered_vectors_are_found_in_few_cells(spark):
+    random = np.random.default_rng(2)
+    topics = random.normal(size=(30, 32))[np.maximum(random.integers(-15, 30, 3000), 0)]
+    vectors = np.float32(topics + random.normal(0, 0.2, topics.shape))
+    rows = embeddings(spark, enumerate(vectors))
+    graph = NeighbourGraph.build(rows, shard_rows=200, max_iterations=2)
+    assert max(size for _, size in rows_of(graph.nodes.groupBy("shard").count())) < 240
+    queries = rows.where("vec_id % 20 = 0")
+    assert graph.probes_needed(queries) <= len(graph.cells) / 2
+    assert recall(graph.search(queries), vectors) >= 0.95
+
+
+def test_a_query_in_a_small_cell_still_gets_all_its_neighbours(spark):
+    vectors = np.float32(np.random.default_rng(3).normal(size=(41, 4)))
+    rows = embeddings(spark, enumerate(vectors))
+    graph = NeighbourGraph.build(rows, shard_rows=5, max_iterations=1)
+    assert recall(graph.search(rows.where("vec_id % 20 = 0"), probes=1), vectors) == 1
+
+
 def test_descent_finds_most_true_neighbours(spark):
     vectors = np.random.default_rng(1).normal(size=(2000, 12)).astype(np.float32)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
 
-Distinct vectors are dealt by hash into shards that fit a task. NN-descent (Dong et al., WWW 2011)
-starts from random links within each shard. In each pass Spark joins the links with themselves to
-reach the neighbours of neighbours, and each node keeps the nearest that it has seen. A block of
-queries then walks each shard's graph, and Spark merges what they find.
+Distinct vectors are sorted into cells of similar direction, and a cell is cut by hash into shards
+that fit a task. NN-descent (Dong et al., WWW 2011) starts from random links within each shard. In
+each pass Spark joins the links with themselves to reach the neighbours of neighbours, and each node
+keeps the nearest that it has seen. Blocks of queries then walk the graphs of their nearest cells,
+and Spark merges what they find.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertide.llm.batches import limit_batches
+from tickertide.llm.cells import Cells, padded
 from tickertide.operators.lookup import shuffle_partitions
-from tickertide.operators.ranking import first_per_group
+from tickertide.operators.ranking import bounded_sample, first_per_group
 from tickertide.workspace import materialize_as_table
 
 NEIGHBOURS = 20
@@ -27,28 +29,24 @@ DEGREE = 16
 MAX_ITERATIONS = 6
 MIN_CHANGE = 0.05
 BEAM = 256
+TRIAL_QUERIES = 200
+COVERAGE = 0.99
 
 _ENTRY_POINTS = 64
 _EXPANDED_AT_ONCE = 16
 _SLOTS = pa.list_(pa.int32())
-_HIT = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_HIT = pa.struct(
+    {"query_id": pa.int64(), "probe": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
+)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as ``vector``, if it is finite throughout and not all zero."""
+    """Each ``vec_id`` once, with ``embedding`` as ``vector``, if that is finite and not zero."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
-    return rows.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
-
-
-def _padded(lists: pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """Lists as the rows of a matrix, filled up with zeros and cut to ``width`` if it is given."""
-    lists = lists.combine_chunks()
-    lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    matrix = np.zeros((len(lists), max(width, lengths.max())), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, : width or None]
+    usable = rows.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return usable.dropDuplicates(["vec_id"])
 
 
 def _single_precision(vectors: np.ndarray) -> np.ndarray:
@@ -56,8 +54,12 @@ def _single_precision(vectors: np.ndarray) -> np.ndarray:
     return (vectors / (np.abs(vectors).max() or 1)).astype(np.float32)
 
 
-def _every(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _every(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _shard(cells: Cells, part: Column) -> Column:
+    return F.col("cell") + len(cells) * part
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *keys: str):
@@ -93,7 +95,7 @@ def _two_hops(links: DataFrame) -> DataFrame:
 def _relink(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
     """Link each node of a shard to its nearest candidates, and to the nearest that chose it."""
     nodes, hops = nodes.sort_by("slot"), hops.sort_by("slot")
-    vectors = _single_precision(_padded(nodes["vector"]))
+    vectors = _single_precision(padded(nodes["vector"]))
     rows = np.searchsorted(hops["slot"].to_numpy(), np.arange(1, len(nodes)))
     beyond = hops["beyond"].combine_chunks()
     old_links = np.split(hops["via"].to_numpy(), rows)
@@ -147,17 +149,19 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
     found = []
     if len(nodes) and len(queries):
         nodes = nodes.sort_by("slot")
-        exact, ids = _padded(nodes["vector"]).astype(float), nodes["ids"].to_pylist()
+        exact, ids = padded(nodes["vector"]).astype(float), nodes["ids"].to_pylist()
         vectors = _single_precision(exact)
         # A ring through all slots leads out of clusters whose nodes only link to each other.
-        links = np.column_stack([_padded(nodes["links"]), np.roll(np.arange(len(nodes)), 1)])
-        asked = _padded(queries["vector"], exact.shape[1]).astype(float)
-        for query_id, query in zip(queries["vec_id"].to_pylist(), asked, strict=True):
+        links = np.column_stack([padded(nodes["links"]), np.roll(np.arange(len(nodes)), 1)])
+        asked = padded(queries["vector"], exact.shape[1]).astype(float)
+        askers = queries["vec_id"].to_pylist(), queries["probe"].to_pylist()
+        for query_id, probe, query in zip(*askers, asked, strict=True):
             slots = np.sort(greedy_search(vectors, links, _single_precision(query), beam))
             scores = (exact[slots] * query).sum(axis=1)
             best = (-scores).argsort(kind="stable")[: count + 1]
             ranked = sorted((-scores[n], each) for n in best for each in ids[slots[n]])
-            found += [(query_id, each, -loss) for loss, each in ranked if each != query_id][:count]
+            hits = [(query_id, probe, each, -loss) for loss, each in ranked if each != query_id]
+            found += hits[:count]
     return pa.Table.from_struct_array(pa.array(found, _HIT))
 
 
@@ -165,13 +169,14 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
 class NeighbourGraph:
     """An index that answers searches for ``count`` neighbours.
 
-    ``nodes`` has a row per distinct ``vector``, with its ``shard``, its ``slot`` in it, the slots
-    that it ``links`` to, and its ``ids``. Equal vectors tie and ties go to the smaller id, so a
-    node needs no more than the first ``count + 1`` of its ids to answer for all of them.
+    ``nodes`` has a row per distinct ``vector``, with its ``cell``, ``shard`` and ``slot``, the
+    slots that it ``links`` to, and its ``ids``. Equal vectors tie and ties go to the smaller id, so
+    a node needs no more than the first ``count + 1`` of its ids to answer for all of them.
     """
 
     nodes: DataFrame
-    shards: int
+    cells: Cells
+    shards_of_cell: Column
     shard_rows: int
     count: int
 
@@ -190,22 +195,22 @@ class NeighbourGraph:
         value, take no part. A repeated row counts once, and a shorter vector as if it ended in
         zeros. Other columns are ignored, and an empty table gives an index that finds nothing.
         """
-        vectors = usable_vectors(rows).dropDuplicates(["vec_id"])
         distinct = materialize_as_table(
-            first_per_group(vectors, "vector", [F.col("vec_id")], count + 1)
+            first_per_group(usable_vectors(rows), "vector", [F.col("vec_id")], count + 1)
             .groupBy("vector")
             .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         )
-        shards = max(1, math.ceil(distinct.count() / shard_rows))
-        first_id = F.col("ids")[0]
+        cells = Cells.fit(distinct, math.ceil(distinct.count() / shard_rows))
+        placed = cells.route(distinct, 1).drop("probe")
+        shards, first_id = cells.parts(placed, shard_rows), F.col("ids")[0]
         slot = F.row_number().over(Window.partitionBy("shard").orderBy(first_id)) - 1
-        nodes = distinct.withColumn("shard", F.pmod(F.hash(first_id), F.lit(shards)))
+        nodes = placed.withColumn("shard", _shard(cells, F.pmod(F.hash(first_id), shards)))
         nodes = materialize_as_table(nodes.withColumn("slot", slot))
 
         links = materialize_as_table(_random_links(nodes, degree))
         for _ in range(max_iterations):
             links = materialize_as_table(
-                _cogroup(nodes.drop("ids"), _two_hops(links), "shard").applyInArrow(
+                _cogroup(nodes.drop("ids", "cell"), _two_hops(links), "shard").applyInArrow(
                     lambda shard, hops: _relink(shard, hops, degree),
                     "shard int, slot int, fresh array<int>, tried array<int>",
                 )
@@ -214,27 +219,49 @@ class NeighbourGraph:
             if not fresh or fresh < MIN_CHANGE * (fresh + tried):
                 break
         links = links.select("shard", "slot", F.concat("fresh", "tried").alias("links"))
-        return cls(nodes.join(links, ["shard", "slot"]), shards, shard_rows, count)
+        return cls(nodes.join(links, ["shard", "slot"]), cells, shards, shard_rows, count)
 
-    def search(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    def probes_needed(self, queries: DataFrame, beam: int = BEAM) -> int:
+        """In how many cells queries like these must look to reach ``COVERAGE`` of their neighbours.
+
+        ``TRIAL_QUERIES`` of them search all cells to find out. Clustered vectors need few cells,
+        and vectors without any structure need nearly all.
+        """
+        if len(self.cells) == 1:
+            return 1
+        trial = bounded_sample(usable_vectors(queries), "vec_id", TRIAL_QUERIES)
+        found = self._walk(trial, beam, len(self.cells))
+        return math.ceil(found.agg(F.percentile("probe", COVERAGE)).first()[0] or 0) + 1
+
+    def search(self, queries: DataFrame, beam: int = BEAM, probes: int | None = None) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's nearest rows.
 
         Queries have the columns of the indexed rows and the same rules apply to them. None finds
         its own id. Scores are exact inner products in double precision, and ties go to the smaller
-        id. A wider ``beam`` finds more of the true neighbours and takes longer.
+        id. A wider ``beam``, or more ``probes`` than ``probes_needed``, finds more of the true
+        neighbours and takes longer. A query that finds too few looks again, in all cells.
         """
+        asked, probes = usable_vectors(queries), probes or self.probes_needed(queries, beam)
+        found = self._walk(asked, beam, probes)
+        if probes < len(self.cells):
+            found = materialize_as_table(found)
+            served = found.where(F.col("place") == self.count).select("query_id")
+            others = asked.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            found = found.join(served, "query_id").union(self._walk(others, beam, len(self.cells)))
+        return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def _walk(self, asked: DataFrame, beam: int, probes: int) -> DataFrame:
         count, beam = self.count, max(beam, self.count + 1)
-        asked = usable_vectors(queries).dropDuplicates(["vec_id"])
-        blocks = max(1, math.ceil(asked.count() / self.shard_rows))
-        asked = asked.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        found = _cogroup(
-            self.nodes.withColumn("block", _every(blocks)),
-            asked.withColumn("shard", _every(self.shards)),
-            "shard",
-            "block",
-        ).applyInArrow(
+        routed = self.cells.route(asked, probes)
+        blocks = self.cells.parts(routed, self.shard_rows)
+        visits = (
+            routed.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+            .withColumn("part", _every(self.shards_of_cell))
+            .withColumn("shard", _shard(self.cells, F.col("part")))
+        )
+        nodes = self.nodes.withColumn("block", _every(blocks))
+        found = _cogroup(nodes, visits, "shard", "block").applyInArrow(
             lambda shard, block: _search_shard(shard, block, count, beam),
-            "query_id long, vec_id long, score double",
+            "query_id long, probe int, vec_id long, score double",
         )
-        ranked = first_per_group(found, "query_id", [F.desc("score"), F.col("vec_id")], count)
-        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return first_per_group(found, "query_id", [F.desc("score"), F.col("vec_id")], count)

@@ -184,9 +184,12 @@ def test_later_versions_take_back_mentions_and_older_ones_do_not(spark, folder,
     for table, write in ((job.versions, "append_once"), (job.totals, "replace")):
         with stop_after(table, write):
             job.run(lines, matcher)
+        job.compact()
     job.run(land("post_feed", line(8, "2021-07-05", post(1, day, "GM GM"))), matcher)
     assert_same_rows(job.read(), [("GME", 1, 1), ("GM", 2, 1)])
     assert_same_rows(job.quarantine.read(), [(7, "posts.jsonl", "malformed", "{")])
+    job.compact()
+    assert_same_rows(job.versions.read_versions().select("line_id"), [(2,), (6,), (8,)])
     damage(job.versions, "0")
     job.run(land("post_feed", line(9, "2021-07-05", post(5_000_000, day, "GM"))), matcher)
     assert_same_rows(job.read(), [("GME", 1, 1), ("GM", 3, 2)])

@@ -102,7 +102,9 @@ def stream_feed_leaderboard(
 ) -> None:
     """Update the live leaderboard with newly landed feed lines."""
     stream = read_landed(inputs.spark, lines, "post_feed", files_per_increment)
-    FeedLeaderboard(inputs.spark, folder).run(stream, inputs.matcher(), community)
+    job = FeedLeaderboard(inputs.spark, folder)
+    job.run(stream, inputs.matcher(), community)
+    job.compact()
 
 
 def stream_page_sentiment(

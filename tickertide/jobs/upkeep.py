@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tickertide.sources.stored import InvalidLineTable, PostVersionTable, Stored
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def start_post_versions(inputs: InputTables, target: PostVersionTable) -> None:
     """Start the table of post versions with the archive's version of each post."""
@@ -52,7 +56,9 @@ def expire_superseded_versions(target: PostVersionTable) -> DataFrame:
     )
     erased = (F.col("versions_before") - F.col("versions_after")).alias("versions_erased")
     days = before.join(after, "post_date", "left").fillna(0)
-    return materialize(days.select(*before.columns, erased, *after.columns[1:]))
+    report = materialize(days.select(*before.columns, erased, *after.columns[1:]))
+    log.info("erased %d versions", report.agg(F.sum("versions_erased")).first()[0] or 0)
+    return report
 
 
 def list_expired_copies(table: StoredTable, target: str) -> None:

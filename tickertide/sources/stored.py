@@ -46,6 +46,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._copies = VersionedFolder(spark, path)
+        self._attempts = ProgressLog(spark, f"{path}/_attempts")
 
     def current_path(self) -> str | None:
         """The plain Parquet folder that holds the rows now, for readers outside this library."""
@@ -86,13 +87,16 @@ class StoredTable:
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows of a load, except those that an earlier attempt at it already stored."""
         rows = self._conformed(rows).withColumn(_LOAD_ID, F.lit(load_id))
-        attempts = ProgressLog(self.spark, f"{self.path}/_attempts")
-        if load_id in attempts:
+        if load_id in self._attempts:
             stored = self._read_with_loads().where(F.col(_LOAD_ID) == load_id)
             rows = self._missing_from(stored, rows)
-        attempts.record(load_id)
+        self._attempts.record(load_id)
         self._append(rows)
 
+    def loads(self) -> set[str]:
+        """The loads that ``append_once`` has begun."""
+        return self._attempts.finished()
+
     def replace(self, rows: DataFrame, load_id: str = "full") -> None:
         """Swap all rows for others, which may be computed from this very table."""
         with self._copies.next_copy(load_id) as copy:

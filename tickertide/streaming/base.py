@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertide import schemas
 from tickertide.sources.stored import UpsertTable
 
+Store = Callable[[DataFrame, str], None]
+
 
 def read_landed(
     spark: SparkSession, folder: str, table: str, files_per_increment: int = 0
@@ -20,6 +22,18 @@ def read_landed(
     return reader.parquet(folder)
 
 
+def reading_once(store: Store) -> Store:
+    """Cache the increment for a ``store`` that uses it several times."""
+
+    def cached(increment: DataFrame, load_id: str) -> None:
+        try:
+            store(increment.persist(), load_id)
+        finally:
+            increment.unpersist()
+
+    return cached
+
+
 class StreamJob:
     """A streaming job whose saved progress and tables lie together in one folder.
 
@@ -41,17 +55,14 @@ class StreamJob:
             if isinstance(table, UpsertTable):
                 table.compact()
 
-    def _drain(self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+    def _drain(self, name: str, rows: DataFrame, store: Store) -> None:
         """Pass each increment of all that has landed to ``store``, with its load id."""
-
-        def handle(increment: DataFrame, number: int) -> None:
-            try:
-                store(increment.persist(), f"increment-{number}")
-            finally:
-                increment.unpersist()
-
-        writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+        query = (
+            rows.writeStream.option("checkpointLocation", f"{self.folder}/progress/{name}")
+            .foreachBatch(lambda increment, number: store(increment, f"increment-{number:010d}"))
+            .trigger(availableNow=True)
+            .start()
+        )
         try:
             query.awaitTermination()
         finally:

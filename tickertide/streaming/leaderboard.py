@@ -12,8 +12,8 @@ from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import LONG, STRING, TIMESTAMP, schema_of
-from tickertide.sources.stored import InvalidLineTable, StoredTable
-from tickertide.streaming.base import StreamJob
+from tickertide.sources.stored import InvalidLineTable, StoredTable, UpsertTable
+from tickertide.streaming.base import StreamJob, reading_once
 from tickertide.workspace import materialize
 
 # Ids grow with time, so the posts of an increment fall into few ranges. Ranges share folders in
@@ -22,7 +22,7 @@ _ID_RANGE_BITS = 20
 _ID_FOLDERS = 1024
 
 
-class _CountedVersions(StoredTable):
+class _CountedVersions(UpsertTable):
     schema = schema_of(
         post_id=LONG,
         landed_at=TIMESTAMP,
@@ -31,6 +31,7 @@ class _CountedVersions(StoredTable):
         id_range=LONG,
     )
     key = ("post_id",)
+    precedence = feed.VERSION_ORDER
     folders_by = "id_range"
 
 
@@ -63,12 +64,17 @@ class FeedLeaderboard(StreamJob):
             self.quarantine.append_once(feed.invalid_lines(decoded), load_id)
             self._apply(_with_mentions(feed.latest_versions(decoded), matcher, community), load_id)
 
-        self._drain("leaderboard", feed.decode_lines(lines), store)
+        self._drain("leaderboard", feed.decode_lines(lines), reading_once(store))
 
     def read(self) -> DataFrame:
         """Mentions and posts per symbol."""
         return self.totals.read()
 
+    def compact(self) -> None:
+        """Erase superseded versions, unless a stopped increment still has to recognise its own."""
+        if self.totals.was_replaced_by(max(self.versions.loads(), default="")):
+            super().compact()
+
     def _apply(self, incoming: DataFrame, load_id: str) -> None:
         id_range = F.pmod(F.shiftright("post_id", _ID_RANGE_BITS), F.lit(_ID_FOLDERS))
         incoming = materialize(incoming.withColumn("id_range", id_range))

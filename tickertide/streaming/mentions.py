@@ -13,7 +13,7 @@ from tickertide.operators.mentions import SymbolMatcher, as_daily_mentions, tota
 from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late, with_post_date
 from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import MentionTable, StoredTable, UpsertTable
-from tickertide.streaming.base import StreamJob
+from tickertide.streaming.base import StreamJob, reading_once
 from tickertide.workspace import materialize
 
 TRENDING_WINDOW_SECONDS, TRENDING_SLIDE_SECONDS = HOUR_SECONDS, 15 * MINUTE_SECONDS
@@ -134,7 +134,7 @@ class DailyMentions(StreamJob):
             mentions = _daily_mentions(increment.where(~is_late() & ~was_emitted), matcher)
             self._advance(self.open_mentions.read().unionByName(mentions), clocks, load_id)
 
-        self._drain("counts", posts, store)
+        self._drain("counts", posts, reading_once(store))
 
     def finish(self) -> None:
         """Emit the closed days that still wait for retrievals, because no more posts will come."""

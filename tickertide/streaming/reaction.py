@@ -11,7 +11,7 @@ from tickertide.operators.mentions import SymbolMatcher
 from tickertide.operators.reaction import REACTION_MINUTES, news_before_posts, timed_headlines
 from tickertide.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
 from tickertide.sources.stored import StoredTable, UpsertTable
-from tickertide.streaming.base import StreamJob
+from tickertide.streaming.base import StreamJob, reading_once
 from tickertide.workspace import materialize
 
 
@@ -61,7 +61,7 @@ class PostsAfterNews(StreamJob):
 
         titles = posts.select("post_id", "created_at", "title")
         both = titles.unionByName(timed_headlines(headlines), allowMissingColumns=True)
-        self._drain("matches", both, store)
+        self._drain("matches", both, reading_once(store))
 
     def read(self) -> DataFrame:
         """Per mention with recent news: the latest headline, their number and the delay."""

@@ -69,6 +69,7 @@ class _Probes:
 
     def __init__(self, roots: list[int], bags: list[np.ndarray]):
         self.roots = np.array(roots)
+        self.joined_to: dict[int, int] = {}
         self.sizes = np.array([len(bag) for bag in bags])
         items = np.concatenate(bags)
         order = items.argsort()
@@ -76,15 +77,19 @@ class _Probes:
         self.owners = np.repeat(np.arange(len(bags)), self.sizes)[order]
 
     def link(self, root: int, bag: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-        """One link to each other class with a similar probe. These classes then count as one."""
+        """Join a member's class with those of its similar probes, and return the new links."""
         firsts = np.searchsorted(self.items, bag, "left")
         counts = np.searchsorted(self.items, bag, "right") - firsts
         owners = self.owners[np.repeat(firsts, counts) + count_up(counts)]
         common = np.bincount(owners, minlength=len(self.sizes))
         reached = np.unique(self.roots[common / (self.sizes + len(bag) - common) >= threshold])
-        if len(reached) > 1:
-            self.roots[np.isin(self.roots, reached)] = reached[0]
-        return [(root, other) for other in reached.tolist() if other != root]
+        while root in self.joined_to:
+            root = self.joined_to[root]
+        least, *others = sorted({root, *reached.tolist()})
+        if others:
+            self.roots[np.isin(self.roots, others)] = least
+            self.joined_to.update(dict.fromkeys(others, least))
+        return [(other, least) for other in others]
 
 
 def _parts(amount: Column, per_part: int) -> Column:
@@ -159,9 +164,10 @@ def _compare(
         rows.select("tile", F.lit(is_member).alias("is_member"), "root", "doc_id")
         for rows, is_member in ((probes, False), (members, True))
     )
-    tiles = probes.union(members).join(texts, "doc_id").drop("doc_id")
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "is_member")
-    return map_rows(ordered, compare, "source long, target long")
+    tiles = probes.union(members).join(texts, "doc_id").repartition("tile")
+    # Which links a tile returns depends on the order, which a retried task must repeat.
+    ordered = tiles.sortWithinPartitions("tile", "is_member", "root", "doc_id").drop("doc_id")
+    return map_rows(ordered, compare, "source long, target long").distinct()
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:

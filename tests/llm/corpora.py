@@ -38,7 +38,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and optionally language and source, with clashing columns added."""
-    full = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or 0) for row in rows]
+    full = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "")) for row in rows]
     return with_clashes(frame(spark, DOCUMENTS, full))
 
 

@@ -82,6 +82,17 @@ def test_replacing_days_empties_those_without_rows_and_touches_no_others(spark,
     assert set(first_day.iterdir()) == files
 
 
+def test_reading_days_lists_no_files_of_other_days(spark, table, rows):
+    undated = ("GME", 9, None, "", None)
+    table.replace(rows.union(frame(spark, schemas.DAILY_MENTIONS, [undated])))
+    table.append_once(rows, "load")
+    some = table.read_without("load", [july(2), july(9), None])
+    assert_same_rows(some, [ROWS[1], undated])
+    assert len({Path(file).parent for file in some.inputFiles()}) == 2
+    assert_same_rows(table.read_days([july(3)]), [ROWS[2]] * 2)
+    assert table.read_days([july(9)]).inputFiles() == []
+
+
 def test_a_stopped_swap_loses_no_day_and_the_next_write_completes_it(spark, table, rows):
     table.replace(rows)
     fresh = ("GME", 9, july(2), "", None)
@@ -90,6 +101,8 @@ def test_a_stopped_swap_loses_no_day_and_the_next_write_completes_it(spark, tabl
     # The state of a commit that was cut short: the day's old files are gone, its new ones missing.
     spark.range(0).write.parquet(f"{table.current_path()}/run_date={july(2)}", "overwrite")
     assert_same_rows(table.read(), [ROWS[0], fresh])
+    assert_same_rows(table.read_days([july(2), july(3)]), [fresh])
+    assert_same_rows(table.read_days([july(1)]), [ROWS[0]])
     assert table.expired_paths() == []
     table.append(rows)
     plain = spark.read.schema(table.schema).parquet(table.current_path())

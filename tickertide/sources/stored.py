@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tickertide.workspace import materialize, setting_unless_set
 
 _LOAD_ID = "load_id"
 _LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # What Spark calls the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,12 +59,13 @@ class StoredTable:
         return self._read_with_loads().drop(_LOAD_ID)
 
     def read_days(self, days: Collection) -> DataFrame:
-        """The rows of some days. No other folder is opened."""
-        return self._read_with_loads().where(self.on_days(days)).drop(_LOAD_ID)
+        """The rows of some days. No other folder is listed or opened."""
+        return self._read_with_loads(days).drop(_LOAD_ID)
 
-    def read_without(self, load_id: str) -> DataFrame:
+    def read_without(self, load_id: str, days: Collection | None = None) -> DataFrame:
         """The rows that did not come from one load, which lets a repeated load start afresh."""
-        return self._read_with_loads().where(~F.col(_LOAD_ID).eqNullSafe(load_id)).drop(_LOAD_ID)
+        is_other = ~F.col(_LOAD_ID).eqNullSafe(load_id)
+        return self._read_with_loads(days).where(is_other).drop(_LOAD_ID)
 
     def days_of(self, rows: DataFrame) -> list:
         """The days whose folders these rows belong in."""
@@ -175,19 +178,28 @@ class StoredTable:
     def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
 
-    def _read_files(self, *paths: str) -> DataFrame:
+    def _read_files(self, *paths: str, **options: str) -> DataFrame:
+        """Folders are listed by one task per core, where Spark would start one per folder."""
         schema = extended(self.schema, **{_LOAD_ID: STRING})
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).options(**options)
+        cores = self.spark.sparkContext.defaultParallelism
+        with setting_unless_set(self.spark, _LISTING_TASKS_SETTING, str(cores)):
+            return reader.parquet(*paths).select(*schema.names)
 
-    def _read_with_loads(self) -> DataFrame:
+    def _read_folders(self, copy: str, days: Collection) -> DataFrame:
+        wanted = {f"{self.folders_by}={name}" for name in _folder_names(days)}
+        names = (name for name in Folder(self.spark, copy).names() if unquote(name) in wanted)
+        return self._read_files(*(f"{copy}/{name}" for name in names), basePath=copy)
+
+    def _read_with_loads(self, days: Collection | None = None) -> DataFrame:
         if not (copy := self.current_path()):
             return self._read_files()
-        rows = self._read_files(copy)
+        rows = self._read_files(copy) if days is None else self._read_folders(copy, days)
         if self.folders_by and (saved := self._unfinished_swap(copy)):
             new_rows = self._read_files(saved)
-            days = [*self.days_of(new_rows), *self._emptied_days(saved).finished()]
-            return rows.where(~self.on_days(days)).unionByName(new_rows)
-        return rows
+            swapped = [*self.days_of(new_rows), *self._emptied_days(saved).finished()]
+            rows = rows.where(~self.on_days(swapped)).unionByName(new_rows)
+        return rows if days is None else rows.where(self.on_days(days))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schemas.check_schema(self.path, rows.schema, self.schema)

@@ -78,9 +78,9 @@ class FeedLeaderboard(StreamJob):
     def _apply(self, incoming: DataFrame, load_id: str) -> None:
         id_range = F.pmod(F.shiftright("post_id", _ID_RANGE_BITS), F.lit(_ID_FOLDERS))
         incoming = materialize(incoming.withColumn("id_range", id_range))
-        in_own_ranges = self.versions.on_days(self.versions.days_of(incoming))
+        in_own_ranges = self.versions.read_without(load_id, self.versions.days_of(incoming))
         earlier = Lookup.measured(incoming.select("post_id")).join_to(
-            self.versions.read_without(load_id).where(in_own_ranges), "post_id", "left_semi"
+            in_own_ranges, "post_id", "left_semi"
         )
         counted = latest_per_key(earlier, ["post_id"], feed.VERSION_ORDER).select(
             "post_id",

@@ -47,8 +47,7 @@ class IncrementalMentions(StreamJob):
 
         def store(increment: DataFrame, load_id: str) -> None:
             landed = materialize(_daily_mentions(increment, matcher))
-            on_own_days = self.counted.on_days(self.counted.days_of(landed))
-            counted = self.counted.read_without(load_id).where(on_own_days)
+            counted = self.counted.read_without(load_id, self.counted.days_of(landed))
             unseen = materialize(landed.join(counted, "post_id", "left_anti"))
             counts = unseen.groupBy("symbol", "run_date").agg(total_mentions())
             self.increments.append_once(as_daily_mentions(counts, assets), load_id)

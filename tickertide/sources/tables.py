@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -71,10 +72,14 @@ class InputTables:
         tasks = min(cores, Folder(self.spark, self.path(name)).size_bytes() // _MIN_TASK_BYTES)
         return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
 
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several tables. Each needs a listing and a small job, which run side by side."""
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(self.__getitem__, names))
+
     def check(self, *names: str) -> None:
         """Raise now, before anything is written, whatever reading these tables would raise."""
-        for name in names:
-            self[name]
+        self.read_all(*names)
 
     def path(self, name: str) -> str:
         """Where a table lies in the folder."""
@@ -88,15 +93,15 @@ class InputTables:
 
     def tokenizer(self) -> Tokenizer:
         """A title tokenizer for this folder's word lists."""
-        return tokenizer_for(self["common_words"], self["stop_words"])
+        return tokenizer_for(*self.read_all("common_words", "stop_words"))
 
     def matcher(self) -> SymbolMatcher:
         """A symbol matcher for this folder's catalog and word lists."""
-        return SymbolMatcher.from_tables(self["assets"], self["common_words"], self["stop_words"])
+        return SymbolMatcher.from_tables(*self.read_all("assets", "common_words", "stop_words"))
 
     def scorer(self, rules: type[HeadlineScorer] = HeadlineScorer) -> HeadlineScorer:
         """A headline scorer for this folder's lexicon and modifier words."""
-        return rules.from_tables(self["lexicon"], self["modifier_words"])
+        return rules.from_tables(*self.read_all("lexicon", "modifier_words"))
 
     def _read_files(self, name: str) -> DataFrame:
         """Finding out the columns takes a small job, so it is done once."""

@@ -70,12 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+def materialize_as_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet, at an unused ``path`` or else in a new folder.
 
     It is slower to set up than a checkpoint, but later reads prune columns and the optimizer
     sees the true size instead of an estimate inherited from the old plan. Spark frees the shuffle
     files as soon as the table is written, instead of at some later garbage collection.
     """
     with setting_unless_set(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
-        return write_and_read(rows, new_folder(rows.sparkSession, "table"))
+        return write_and_read(rows, path or new_folder(rows.sparkSession, "table"))

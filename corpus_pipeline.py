@@ -15,7 +15,8 @@ from tickertide.llm.mixing import mix
 from tickertide.llm.near_dedup import drop_near_duplicates
 from tickertide.llm.pieces import encode, load_vocabulary
 from tickertide.llm.queries import SOURCE_WEIGHTS, read_table
-from tickertide.workspace import materialize_as_table
+from tickertide.sources.files import VersionedFolder
+from tickertide.workspace import materialize_as_table, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +61,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the last one's rows."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents`` and return the last one's rows.
+
+    A run that is started again with the same ``work_folder`` goes on after its last finished
+    stage. That folder belongs to one corpus, and all executors must reach it.
+    """
+    work_folder = work_folder or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = VersionedFolder(spark, f"{work_folder}/{name}")
+        if not result.current():
+            with result.next_copy() as path:
+                materialize_as_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(result.current())
     return docs

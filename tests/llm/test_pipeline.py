@@ -3,9 +3,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose
+from tests.support import assert_same_rows
 from tickertide.workspace import materialize_as_table
 
 ROWS = [
@@ -50,6 +52,31 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, rows_out):
     assert stage(spark, documents(spark, []), "unused").isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def first(_spark, docs, _folder):
+        calls.append("first")
+        return docs.where("doc_id < 4")
+
+    def second(_spark, docs, _folder):
+        calls.append("second")
+        return docs.where("doc_id > 1" if len(calls) > 2 else "raise_error('disk full') is null")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = spark, str(tmp_path), str(tmp_path / "stages")
+    with pytest.raises(PySparkException, match="disk full"):
+        corpus_pipeline.run(*arguments)
+    assert_same_rows(corpus_pipeline.run(*arguments).select("doc_id"), [(2,), (3,)])
+    assert calls == ["first", "second", "second"]
+
+
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_sample_is_encoded_without_loss(spark, tables):
     encoded = corpus_pipeline.run(spark, tables)
     assert encoded.count() > 500

@@ -82,6 +82,17 @@ def test_nothing_to_learn_from(spark):
     assert blank.predict(documents(spark, [])).isEmpty()
 
 
+def test_many_languages_share_the_broadcast_limit(spark, monkeypatch):
+    docs = documents(spark, LABELLED)
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 100_000)
+    narrowed = LanguageModel.fit(docs)
+    assert 50_000 < narrowed.log_probabilities.nbytes <= 100_000
+    direct = LanguageModel.fit(docs, narrowed.bits)
+    assert np.array_equal(narrowed.log_probabilities, direct.log_probabilities)
+    found = narrowed.predict(docs.where("doc_id <= 3")).drop("score")
+    assert_same_rows(found, [(1, "en"), (2, "de"), (3, "ru")])
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_MODEL_BYTES", 1000)
     with pytest.raises(ValueError, match="bucket bits"):

@@ -24,6 +24,7 @@ from tickertide.workspace import materialize_as_table
 UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 18
+MIN_BUCKET_BITS = 8
 SMOOTHING = 0.1
 MIN_SCORE = 0.5
 MAX_MODEL_BYTES = 256 << 20
@@ -94,6 +95,15 @@ def _bucket_counts(docs: DataFrame, bits: int) -> DataFrame:
     return counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
 
 
+def _affordable_bits(language_count: int, bits: int) -> int:
+    """The most bucket bits, up to ``bits``, at which the matrix is within ``MAX_MODEL_BYTES``."""
+    while (language_count + 1) * ((1 << bits) + 1) * 4 > MAX_MODEL_BYTES:
+        if bits <= MIN_BUCKET_BITS:
+            raise ValueError(f"{language_count} languages do not fit even at {bits} bucket bits")
+        bits -= 1
+    return bits
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The languages, in order, with the log-probability of each bucket in each of them.
@@ -112,14 +122,21 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the whole ``text`` of every row whose ``lang`` is neither null nor "und".
 
-        Raises ``ValueError`` if so many languages would exceed ``MAX_MODEL_BYTES`` at this number
-        of ``bits``. That is checked before anything is fetched.
+        Every language is learned. Hundreds of them get fewer than ``bits`` bucket bits, so that the
+        model stays within ``MAX_MODEL_BYTES``; that is settled before anything is fetched. A column
+        with over a quarter of a million values holds no languages, and raises ``ValueError``.
         """
-        cells = F.collect_list(F.struct("bucket", "count")).alias("cells")
-        rows = materialize_as_table(_bucket_counts(docs, bits).groupBy("lang").agg(cells))
-        language_count, width = rows.count(), 1 << bits
-        if language_count * width * 4 > MAX_MODEL_BYTES:
-            raise ValueError(f"{language_count} languages need fewer than {bits} bucket bits")
+        counted = materialize_as_table(_bucket_counts(docs, bits))
+        language_count = counted.select("lang").distinct().count()
+        kept_bits = _affordable_bits(language_count, bits)
+        # A bucket is the top of a hash, so merging neighbours gives the counts for fewer bits.
+        rows = (
+            counted.groupBy("lang", F.shiftright("bucket", bits - kept_bits).alias("bucket"))
+            .agg(F.sum("count").alias("count"))
+            .groupBy("lang")
+            .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
+        )
+        width = 1 << kept_bits
         table = rows.select("lang", "cells.bucket", "cells.count").toArrow().sort_by("lang")
         matrix = np.zeros((language_count + 1, width + 1), np.float32)
         learned, matrix[-1, :-1] = matrix[:-1, :-1], -np.log(width)
@@ -132,7 +149,7 @@ class LanguageModel:
             row[is_seen] = np.log(smoothed / smoothed.sum())
         # Smoothing the buckets that no language filled would favour the one with the least text.
         learned[:, ~is_seen] = learned.min(initial=0)
-        return cls(tuple(table["lang"].to_pylist()), matrix, bits)
+        return cls(tuple(table["lang"].to_pylist()), matrix, kept_bits)
 
     def prediction(self, spark: SparkSession) -> Column:
         """A struct of the likeliest language of ``text``, ``lang_pred``, and its ``score``.

@@ -22,6 +22,9 @@ GIVEN_NAMES = {
 TITLES = """Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra
     Srta""".split()
 
+# Small words between the parts of a name.
+PARTICLES = "bin da de del della den der di dos du la le van von zu".split()
+
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "ev eva ov ova ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου".split()
 

@@ -82,9 +82,10 @@ def _edits(parts: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Per row: ``doc_id``, the rewritten ``text``, ``n_replaced`` and the ``kinds`` replaced.
 
-    It finds e-mail and IP addresses, phone, card, account and social security numbers, keys and
-    passwords, and names after a known given name or a form of address. Once a text has named a
-    person, it also finds their names standing alone. Everything else stays as it is.
+    It finds e-mail and IP addresses, phone, card, account and social security numbers, access and
+    private keys, web tokens, passwords, also those in URLs, and up to four names after a known
+    given name or a form of address. Once a text has named a person, it also finds their names
+    standing alone. Everything else stays as it is.
 
     The same key and corpus give the same result. A null text stays null. Repeated rows, rows that
     share an id and rows without one are each rewritten by their own text. Other columns are

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertide.llm.names import GIVEN_NAMES, TITLES
+from tickertide.llm.names import GIVEN_NAMES, PARTICLES, TITLES
 
 _ALL_GIVEN = sorted(chain(*GIVEN_NAMES.values()))
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -16,6 +16,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"\+(?:[17]|[2-689]\d)[ .-]?"
 _GROUP = "[0-9A-Fa-f]{1,4}+"
 _NAME = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_NOT_NAMES = [*TITLES, *PARTICLES]
 
 # Per kind: the pattern of a lead, which stays, and that of the value after it, which is replaced.
 # Neither has a capturing group, and a match must also match when it is cut out of its text. Where
@@ -32,6 +34,15 @@ KINDS = {
         r"""[^\s"']{5,}[\p{L}\p{N}]""",
     ),
     "key": (r"A[KS]IA|AIza|gh[pousr]_|sk[-_]|xox[abps]-", r"(?=[\w-]{0,40}[A-Z0-9])[\w-]{16,}+"),
+    "login": (
+        r"[a-z]{2,12}+://[\w.%-]{0,64}+:",
+        r"(?=[^\s@/]{0,127}[\p{L}\p{N}])[^\s@/]{1,128}+@",
+    ),
+    "web_token": ("eyJ", r"[A-Za-z0-9][\w-]{7,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    "private_key": (
+        r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s{0,8}+",
+        r"(?=[+/]{0,8}[A-Za-z0-9])[A-Za-z0-9+/=\s]{32,}+",
+    ),
     "iban": (
         "",
         r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?" + _END,
@@ -54,10 +65,14 @@ KINDS = {
         rf"(?<={_START}{_COUNTRY_CODE})\(?\d(?:[ .()-]{{0,2}}\d){{6,12}}){_END}",
     ),
 }
+_FURTHER_NAME = (
+    rf"(?:\p{{Lu}}\. )?(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+    rf"(?!{_TITLE}{_END}){_NAME}(?:-{_NAME})?{_END}"
+)
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:{'|'.join(TITLES)})\.? ){{0,2}}"
-    rf"(?:(?:{'|'.join(TITLES)})\.? |(?:(?:{'|'.join(_ALL_GIVEN)})[ -]){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?{_NAME}(?:-{_NAME})?{_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}})(?:{_TITLE}\.? ){{0,2}}"
+    rf"(?:{_TITLE}\.? |(?:(?:{'|'.join(_ALL_GIVEN)})[ -]){{1,3}})"
+    rf"{_FURTHER_NAME}(?: {_FURTHER_NAME}){{0,3}}"
 )
 _ALTERNATIVES = [f"(?:{lead})(?:{value})" for lead, value in KINDS.values()]
 PATTERN = f"{_START}(?:{'|'.join([*_ALTERNATIVES, _PERSON])})"
@@ -69,7 +84,7 @@ def _part(lead: Column, kind: Column, value: Column) -> Column:
 
 def _name_part(token: Column) -> Column:
     word = F.regexp_substr(token, F.lit(r"\p{L}+"))
-    kind = F.when(word.isin(_ALL_GIVEN), "given_name").when(~word.isin(TITLES), "family_name")
+    kind = F.when(word.isin(_ALL_GIVEN), "given_name").when(~word.isin(_NOT_NAMES), "family_name")
     return _part(F.regexp_extract(token, r"^\P{L}*", 0), kind, word)
 
 
@@ -77,7 +92,7 @@ def parts_of(mention: Column) -> Column:
     """A match as structs of ``lead``, ``kind`` and ``value``, which in a row spell it.
 
     A person has one part per word, so that a name gets the same surrogate wherever it stands. A
-    form of address has no kind.
+    form of address or a particle has no kind.
     """
     choices = []
     for kind, (lead, value) in KINDS.items():
@@ -92,7 +107,7 @@ def names_in(mentions: Column) -> Column:
     """The distinct given and family names in an array of matches, without initials."""
     persons = F.filter(mentions, lambda mention: mention.rlike(rf"^{_PERSON}\z"))
     words = F.regexp_extract_all(F.array_join(persons, " "), F.lit(r"\p{L}{2,}"), 0)
-    return F.array_except(words, F.lit(TITLES))
+    return F.array_except(words, F.lit(_NOT_NAMES))
 
 
 def pattern_with(names: Column) -> Column:

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = """anchor bucket content count digest features found id ids kept key kind names place
     range rank root row row_id salt score shard size slot spans taken target vector
-    version""".split()
+    version fingerprint component_id mask n n_words weight weights form length""".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -44,7 +44,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def documents_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(statement))
 
 

@@ -14,6 +14,8 @@ from tickertide.llm.neighbours import NeighbourGraph
 from tickertide.llm.pieces import encode, load_vocabulary
 from tickertide.llm.pii import replace_personal_data
 from tickertide.llm.quality import score_quality
+from tickertide.llm.resampling import ImportanceModel, draw
+from tickertide.llm.simhash import simhash_components
 from tickertide.llm.substrings import remove_repeats
 from tickertide.llm.training import is_held_out
 from tickertide.sources.files import Folder
@@ -56,6 +58,49 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
 FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
+# DuckDB has no CRC-32, so the statement works it out bit by bit for each distinct word.
+TARGET_DRAW_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, true AS in_docs, text FROM documents
+    UNION ALL SELECT NULL, false, text FROM benchmark
+), words AS (
+    SELECT doc_id, in_docs, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), bytes AS (
+    SELECT word, list_transform(regexp_extract_all(hex(encode(word)), '..'),
+                                lambda pair: ('0x' || pair)::BIGINT) AS bytes
+    FROM (SELECT DISTINCT word FROM words)
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        flatten(list_transform(bytes, lambda b: list_transform(range(8), lambda n: b >> n & 1))),
+        lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295
+    )) % 10000 AS bucket
+    FROM bytes
+), counts AS (
+    SELECT bucket, count(*) FILTER (in_docs)::DOUBLE AS s, count(*) - s AS t
+    FROM words JOIN hashed USING (word) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), scores AS (
+    SELECT doc_id, count(gain) AS n_features,
+           coalesce(floor(sum(gain) / n_features), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT + 0.5e0) / 4294967296
+           )))::BIGINT AS score
+    FROM documents LEFT JOIN (words JOIN hashed USING (word) JOIN gains USING (bucket))
+        USING (doc_id)
+    GROUP BY doc_id
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10
+)
+SELECT * FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A folder's ``<name>.parquet``, dealt out if it is too small to give every core a split."""
@@ -125,3 +170,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how many words a reweighted corpus of the same size takes from each document."""
     plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw a tenth of them."""
+    docs = read_table(spark, folder, "documents")
+    model = ImportanceModel.fit(docs, read_table(spark, folder, "benchmark"))
+    return draw(docs, model).drop("n_words")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the component of those near it."""
+    return simhash_components(read_table(spark, folder, "documents"))

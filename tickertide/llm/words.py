@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import xxhash
@@ -23,6 +24,12 @@ def readable(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z in lower case and no other change. Plain ASCII takes the faster way."""
+    by_table = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one onto values that look independent."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]

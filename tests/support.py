@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -80,6 +81,20 @@ def damage(table, folder: str) -> None:
         file.write_bytes(b"damaged by the test")
 
 
+def spoil(file: Path) -> None:
+    """Overwrite a landed file but keep its length and time, so that only opening it would tell."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without a shuffle, and tell how many rows its scan had to decode."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

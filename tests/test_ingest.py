@@ -22,7 +22,9 @@ from tickertide import schemas
 from tickertide.jobs import ingest, upkeep
 from tickertide.operators import feed
 from tickertide.sources import landed
-from tickertide.sources.stored import InvalidLineTable, PostTable, PostVersionTable
+from tickertide.sources.pages import PageTable
+from tickertide.sources.posts import PostTable
+from tickertide.sources.stored import InvalidLineTable, PostVersionTable
 
 VALID = '{"id": 1, "created_utc": 2}'
 
@@ -131,6 +133,21 @@ def test_expiry_erases_superseded_versions_and_nothing_else(spark, inputs_with,
     assert files_in(table, july(1)) | files_in(table, july(4)) == untouched
 
 
+def test_expiry_compares_only_loaded_days_and_names_the_copies_left(
+    spark, inputs_with, tmp_path, caplog
+):
+    archive = [post(n, f"2021-07-0{n}", "x") for n in (1, 2, 3)]
+    inputs = inputs_with(submissions=archive, post_feed=[line(1, "2021-07-09", archive[1])])
+    table = PostVersionTable(spark, str(tmp_path / "versions"))
+    for _ in range(2):
+        upkeep.start_post_versions(inputs, table)
+    upkeep.load_post_versions(inputs, table, InvalidLineTable(spark, str(tmp_path / "invalid")))
+    assert table.days_to_compact() == ([july(2)], [july(2)])
+    upkeep.expire_superseded_versions(table)
+    assert table.days_to_compact() == ([], [])
+    assert f"{table.path}/v00001" in caplog.text
+
+
 def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path):
     days = ["2021-07-01", "2021-07-02", "2021-07-03", "2021-07-02"]
     same, edited, moved, beside = (post(n, day, "x") for n, day in enumerate(days))
@@ -144,8 +161,9 @@ def test_a_merge_rewrites_only_the_days_that_change(spark, inputs_with, tmp_path
     untouched = Path(table.current_path()) / f"post_date={july(1)}"
     files = set(untouched.iterdir())
     kinds = ("unchanged", "unchanged", "updated", "updated", "inserted")
-    rows = zip([same, beside, *changes], kinds, strict=True)
-    expected = [(*row[:-1], kind, row[1].date()) for row, kind in rows]
+    arrivals = [*(row[-1] for row in (same, beside, edited, moved)), at("2021-07-05")]
+    rows = zip([same, beside, *changes], arrivals, kinds, strict=True)
+    expected = [(*row[:-1], arrival, kind, row[1].date()) for row, arrival, kind in rows]
     for _ in range(2):
         ingest.merge_post_feed(inputs, table, InvalidLineTable(spark, str(tmp_path / "invalid")))
         assert_same_rows(table.read(), expected)
@@ -180,6 +198,34 @@ def test_catalog_text_survives_every_format(spark, tmp_path, file_format):
     assert_same_rows(spark.read.parquet(f"{target}.symbols"), [("AB ",)])
 
 
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    files = {
+        "a [1].csv": '\ufeffName,Symbol,Exchange\r\n"Acme, Inc",ACM,NYSE\r\n',
+        "b.csv": 'exchange,p.e,SYMBOL, name,asset_id\n,7,BB,"",b0-1f\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    listings = landed.read_assets(spark, str(tmp_path), "csv").select("symbol", "name", "exchange")
+    assert_same_rows(listings, [("ACM", "Acme, Inc", "NYSE"), ("BB", "", None)])
+    (tmp_path / "c.csv").write_text("Symbol,Name\nF,Ford\n")
+    with pytest.raises(schemas.SchemaError, match="lacks exchange"):
+        landed.read_assets(spark, str(tmp_path), "csv")
+
+
+def test_modifier_words_are_tidied_checked_or_english(spark, tmp_path):
+    def load(name, text):
+        (tmp_path / name).write_text(text)
+        return ingest.load_modifier_words(spark, f"{tmp_path}/{name}.out", f"{tmp_path}/{name}")
+
+    words = load("tidy", "Very\tbooster\nvery\tBooster \n\nnot\tnegator\n")
+    assert_same_rows(words, [("very", "booster"), ("not", "negator")])
+    for name, text in {"unknown": "so\tstrong\n", "twice": "so\tbooster\nso\tnegator\n"}.items():
+        with pytest.raises(ValueError, match="'so' must be"):
+            load(name, text)
+    english = dict(rows_of(ingest.load_modifier_words(spark, f"{tmp_path}/english")))
+    assert (english["isn't"], english["barely"]) == ("negator", "dampener")
+
+
 def test_a_broken_catalog_is_not_loaded(spark, tmp_path):
     # The record is cut off on purpose.
     (tmp_path / "assets.json").write_text('{"asset_id": 1, "symbol": "AM')
@@ -232,12 +278,13 @@ def test_page_files_are_read_whole_with_their_tickers(spark, tmp_path):
     strays = ["AMC_1", "5-bad%zz", "99999999999999999999-AMC"]
     for name in [*tickers, *strays]:
         (tmp_path / "crawl" / f"{name}.html").write_bytes(html.encode())
-    pages = ingest.pack_page_files(spark, str(tmp_path / "crawl"), str(tmp_path / "pages"))
+    pages = PageTable(spark, str(tmp_path / "pages"))
+    ingest.pack_page_files(str(tmp_path / "crawl"), pages)
     assert_same_rows(
-        pages.select("page_id", "ticker", "html"),
+        pages.read().select("page_id", "ticker", "html"),
         [(n, ticker, html) for n, ticker in enumerate(tickers.values(), start=1)],
     )
-    assert spark.read.parquet(str(tmp_path / "pages.stray")).count() == len(strays)
+    assert pages.strays.read().count() == len(strays)
 
 
 def test_a_page_file_name_can_carry_time_and_status(spark, tmp_path):

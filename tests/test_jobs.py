@@ -181,7 +181,7 @@ def test_the_daily_job_reads_the_posts_once(inputs, mentions):
             yield batch
 
     counted = inputs["submissions"].mapInArrow(count_rows, schemas.SUBMISSIONS)
-    watched = inputs.with_live(submissions=lambda: counted)
+    watched = inputs.with_live(submissions=lambda _: counted)
     mention_jobs.append_daily_mentions(watched, mentions, july(22))
     assert rows_read.value == len(POSTS)
 
@@ -194,13 +194,17 @@ def test_an_upsert_keeps_the_days_that_left_the_pages(
     mentions.replace(frame(spark, schemas.DAILY_MENTIONS, stored_rows({1: "AMC"})))
     days = [(1, 0.5, "kept"), (23, 0.0, "replaced"), (24, BAD, "inserted")]
     expected = [("AMC", july(day), compound, origin) for day, compound, origin in days]
-    untouched = files_in(sentiment, july(1))
+    expected.append(("AMC", july(1).replace(year=2020), 0.25, "kept"))
+    last_year = frame(spark, schemas.DAILY_SENTIMENT, [expected[-1][:3]])
+    sentiment.append(last_year)
+    (shelf,) = sentiment.days_of(last_year)
+    untouched = files_in(sentiment, shelf)
     merged = sentiment_jobs.upsert_daily_sentiment(inputs, mentions, sentiment, quarantine)
     assert_same_rows(merged, expected)
     with stop_after(sentiment, "_overwrite_folders"):
         sentiment_jobs.upsert_daily_sentiment(inputs, mentions, sentiment, quarantine)
     assert_same_rows(sentiment.read(), [row[:3] for row in expected])
-    assert files_in(sentiment, july(1)) == untouched
+    assert files_in(sentiment, shelf) == untouched
 
 
 @pytest.mark.usefixtures("no_broadcasts")

@@ -28,6 +28,7 @@ QUERIES = {
     "headline_polarity_shares": sentiment.headline_polarity_shares,
     "archive_daily_sentiment": sentiment.archive_daily_sentiment,
     "weightiest_words": sentiment.weightiest_words,
+    "trading_signals": sentiment.backtest_signal_export,
     "leaderboard": dashboard.leaderboard,
     "leaderboard_from_posts": dashboard.leaderboard_from_posts,
     "leaderboard_page": dashboard.leaderboard_page,
@@ -68,7 +69,13 @@ WITH_LOOKUPS = [
     "co_mention_clusters",
 ]
 
-WITH_INSTANTS = ["recent_posts", "daily_post_volume", "mention_series", "posts_around_headlines"]
+WITH_INSTANTS = [
+    "recent_posts",
+    "daily_post_volume",
+    "mention_series",
+    "posts_around_headlines",
+    "trading_signals",
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])

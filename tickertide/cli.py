@@ -9,35 +9,41 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from datetime import date, time
 from types import ModuleType, NoneType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from tickertide.functions.dates import parse_day
-from tickertide.jobs import ingest, publish, refresh, senses, streams, upkeep
+from tickertide.jobs import deliveries, ingest, publish, refresh, research, senses, streams, upkeep
 from tickertide.jobs import mentions as mention_jobs
 from tickertide.jobs import sentiment as sentiment_jobs
 from tickertide.plans import dashboard, feed, forum, history, mentions, models, news, sentiment
 from tickertide.session import build_session
 from tickertide.sources.database import Database
 from tickertide.sources.files import Folder
-from tickertide.sources.stored import MentionTable, PostTable, SentimentTable, StoredTable
+from tickertide.sources.pages import PageTable
+from tickertide.sources.posts import PostTable
+from tickertide.sources.stored import MentionTable, SentimentTable, StoredTable
 from tickertide.sources.tables import InputTables, Source
 from tickertide.workspace import temporary_scratch
 
 JOBS = (
     refresh.import_history,
     refresh.daily_refresh,
+    deliveries.load_delivery,
     mention_jobs.append_daily_mentions,
     mention_jobs.recount_mentions,
     mention_jobs.backfill_mentions,
     mention_jobs.compact_mentions,
+    mention_jobs.apply_catalog_update,
     sentiment_jobs.overwrite_daily_sentiment,
     sentiment_jobs.upsert_daily_sentiment,
     sentiment_jobs.start_story_archive,
     sentiment_jobs.merge_story_archive,
+    research.export_signals,
+    research.calibrate_scorer,
     senses.train_sense_model,
     senses.count_sense_mentions,
     ingest.load_landed_files,
@@ -48,6 +54,7 @@ JOBS = (
     ingest.load_asset_catalog,
     ingest.load_removal_words,
     ingest.load_lexicon,
+    ingest.load_modifier_words,
     ingest.pack_page_files,
     upkeep.start_post_versions,
     upkeep.load_post_versions,
@@ -97,7 +104,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     kind = _kind(parameter)
     if kind is bool:
         return {"action": "store_true"}
-    option = {"type": {date: parse_day, int: int}.get(kind, str)}
+    option = {"type": {date: parse_day, time: time.fromisoformat, int: int}.get(kind, str)}
     if get_origin(kind) is Literal:
         option["choices"] = get_args(kind)
     if parameter.default is parameter.empty:
@@ -132,6 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--folder", help="the folder of input tables")
         for option, (name, _) in _STORED_INPUTS.items():
             command.add_argument(f"--{option}", help=f"a stored table to read as {name}")
+        command.add_argument("--pages", help="a page table to read as quote_pages")
         command.add_argument("--database", help="settings of a database with both histories")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         command.add_argument("--save", help="a new folder for all rows, instead of printing some")
@@ -140,6 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _query_inputs(spark: SparkSession, options: argparse.Namespace) -> InputTables:
     inputs = InputTables(spark, options.folder)
+    if options.pages:
+        inputs = inputs.with_pages(PageTable(spark, options.pages))
     if options.database:
         database = Database.from_settings_file(spark, options.database)
         inputs = publish.with_published_history(inputs, database)

@@ -1,6 +1,6 @@
 """The jobs that load landed files into typed tables, which the other jobs take as inputs.
 
-A ``target`` path must be a new folder, except that of the feed, which grows.
+A ``target`` path must be a new folder, except those of the feed and the pages, which grow.
 """
 
 from __future__ import annotations
@@ -14,24 +14,54 @@ from pyspark.sql import functions as F
 from tickertide import schemas
 from tickertide.operators import feed
 from tickertide.operators.catalog import listed_symbols, listing_report
-from tickertide.operators.lookup import broadcast_if_small
 from tickertide.operators.posts import with_post_date
-from tickertide.operators.words import lexicon_entries, removal_word_report
+from tickertide.operators.words import lexicon_entries, modifier_entries, removal_word_report
 from tickertide.sources import landed
 from tickertide.sources.files import Folder, append_files, write_and_read
-from tickertide.sources.stored import FeedPostTable, InvalidLineTable, PostTable
+from tickertide.sources.manifest import Delivery, FileManifest
+from tickertide.sources.pages import PageTable
+from tickertide.sources.posts import PostTable
+from tickertide.sources.stored import FeedPostTable, InvalidLineTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+def _pack_lines(delivery: Delivery, target: str) -> DataFrame:
+    """Add a delivery's lines to a feed table, except those that a stopped attempt has added."""
+    lines = missing = delivery.feed_lines()
+    if delivery.is_retry and Folder(lines.sparkSession, target).exists():
+        packed = lines.sparkSession.read.schema(landed.PACKED_FEED).parquet(target)
+        first_id = lines.agg(F.min("line_id")).first()[0] or 0
+        missing = lines.join(packed.where(F.col("line_id") >= first_id), "line_id", "left_anti")
+    append_files(missing.write, target)
+    return lines
+
+
 def pack_feed_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Add the post archive's new files of JSON lines to a Parquet feed table, and return it."""
-    reader = spark.read.schema(landed.PACKED_FEED)
-    packed = reader.parquet(*([target] if Folder(spark, target).names() else []))
-    append_files(landed.read_feed_files(spark, source, packed).write, target)
-    return reader.parquet(target).select(*schemas.POST_FEED.names)
+    """Add the post archive's new files of JSON lines to a Parquet feed table, and return it.
+
+    A manifest inside the table remembers the files, so those of earlier packs are not opened.
+    """
+    for delivery in FileManifest(spark, f"{target}/_manifest").deliveries(feed=source):
+        _pack_lines(delivery, target)
+    return spark.read.schema(schemas.POST_FEED).parquet(target)
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    """The lines, parsed once for all uses. Only the invalid ones keep their payload."""
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return materialize(feed.decode_lines(lines).withColumn("payload", payload))
+
+
+def screen_delivered_lines(
+    lines: DataFrame, quarantine: InvalidLineTable, delivery: Delivery
+) -> DataFrame:
+    """Add a delivery's invalid lines to the quarantine, and return the others as post versions."""
+    decoded = _decoded(lines)
+    quarantine.append_once(feed.invalid_lines(decoded), delivery.load_id)
+    return feed.feed_versions(decoded)
 
 
 def screen_feed(inputs: InputTables, quarantine: InvalidLineTable) -> DataFrame:
@@ -41,8 +71,7 @@ def screen_feed(inputs: InputTables, quarantine: InvalidLineTable) -> DataFrame:
     """
     inputs.check("post_feed")
     is_valid = F.col("reason").isNull()
-    decoded = feed.decode_lines(inputs.spread("post_feed"))
-    decoded = materialize(decoded.withColumn("payload", F.when(~is_valid, F.col("payload"))))
+    decoded = _decoded(inputs.spread("post_feed"))
     quarantine.replace(feed.invalid_lines(decoded))
     read, valid, invalid = (
         rows.count() for rows in (inputs["post_feed"], decoded.where(is_valid), quarantine.read())
@@ -63,24 +92,13 @@ def load_post_feed(
 def start_post_table(inputs: InputTables, target: PostTable) -> None:
     """Start the stored post table from the distinct posts of the archive."""
     inputs.check("submissions")
-    posts = inputs["submissions"].select(*schemas.POSTS.names).distinct()
-    target.replace(with_post_date(posts).withColumn("last_change", F.lit("unchanged")))
+    target.start(inputs["submissions"])
 
 
 def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidLineTable) -> None:
-    """Upsert the feed's posts into the stored post table, rewriting only the days that change."""
-    incoming = materialize(feed.latest_versions(screen_feed(inputs, quarantine)))
-    target.repair()
-    stored = target.read()
-    known = stored.join(broadcast_if_small(incoming.select("post_id")), "post_id", "left_semi")
-    changes = materialize(with_post_date(feed.post_changes(known, incoming)))
-    touched = changes.select(F.explode(F.array("post_date", "old_date"))).dropna().distinct()
-    days = [day for (day,) in touched.collect()]
-    log.info("the feed changes posts of %d days", len(days))
-    if days:
-        changed_ids = broadcast_if_small(changes.select("post_id"))
-        kept = target.read_days(days).join(changed_ids, "post_id", "left_anti")
-        target.replace_days(kept.unionByName(changes.drop("old_date")), days)
+    """Upsert the feed's posts into the stored post table, opening only the days that hold them."""
+    days = target.merge(feed.feed_versions(screen_feed(inputs, quarantine)))
+    log.info("the feed changed posts of %d days", len(days))
 
 
 def load_asset_catalog(
@@ -119,15 +137,40 @@ def load_lexicon(
     return write_and_read(lexicon_entries(lines), target).drop("line_no")
 
 
-def pack_page_files(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Pack a crawler's folder of HTML files, one per fetch, into a Parquet page table.
+def load_modifier_words(spark: SparkSession, target: str, source: str | None = None) -> DataFrame:
+    """Load tab-separated lines of a word and its kind, by default a list of English ones.
+
+    The kinds are booster, dampener and negator. A file that names another, or two for one word, is
+    refused, since it would change scores without a trace.
+    """
+    if source:
+        entries = modifier_entries(landed.read_modifier_words(spark, source))
+    else:
+        entries = modifier_entries(landed.default_modifier_words(spark))
+    is_known = F.col("kind").isin(*landed.ENGLISH_MODIFIERS)
+    if wrong := entries.where(~is_known.eqNullSafe(True)).first():
+        raise ValueError(f"{source}: {wrong.word!r} must be a booster, a dampener or a negator")
+    return write_and_read(entries, target)
+
+
+def add_page_files(delivery: Delivery, target: PageTable) -> None:
+    """Add a delivery's ``pages`` files to a page table, and the stray ones to its quarantine."""
+    if paths := delivery.paths.get("pages"):
+        pages, strays = landed.read_page_files(target.spark, paths)
+        if count := (strays := materialize(strays.hint("rebalance"))).count():
+            target.strays.append_once(strays, delivery.load_id)
+            log.warning("quarantined %d page files with unusable names", count)
+        target.add(pages)
+
+
+def pack_page_files(source: str, target: PageTable) -> None:
+    """Add a crawler's new HTML files, one per fetch, to a page table.
 
-    Files whose names tell no page are listed in ``<target>.stray`` instead.
+    Files of earlier packs are not opened, and a fetch that is there already is not added again.
+    Files whose names tell no page are listed in the table's ``strays`` instead.
     """
-    pages, strays = landed.read_page_files(spark, source)
-    if count := write_and_read(strays.hint("rebalance"), f"{target}.stray").count():
-        log.warning("quarantined %d page files with unusable names", count)
-    return write_and_read(pages.hint("rebalance"), target)
+    for delivery in target.manifest.deliveries(pages=source):
+        add_page_files(delivery, target)
 
 
 def load_landed_files(
@@ -137,22 +180,26 @@ def load_landed_files(
     quarantine: InvalidLineTable,
     catalog_format: Literal["json", "csv", "parquet"] = "json",
     unnumbered_lexicon: bool = False,
+    pages: PageTable | None = None,
 ) -> None:
-    """Load a delivery of raw files into a new folder of inputs, and its feed into the post table.
+    """Load a folder of raw files into a new folder of inputs, and its feed into the post table.
 
     ``source`` holds a file or folder each called ``common_words``, ``stop_words``, ``catalog``,
-    ``lexicon``, ``modifier_words``, ``feed`` and ``pages``. Without ``stop_words``, Spark's English
-    ones apply. Afterwards, the daily refresh can run on ``inputs`` and ``posts``.
+    ``lexicon``, ``modifier_words``, ``feed`` and ``pages``. Without ``stop_words`` or
+    ``modifier_words``, English ones apply. The pages go among the inputs unless a lasting table is
+    named. Feed and page files that those tables have taken before are not opened. Afterwards, the
+    daily refresh can run on ``inputs``, ``posts`` and ``pages``.
     """
     spark, path = inputs.spark, inputs.path
-    has_stop_words = "stop_words" in Folder(spark, source).names()
-    stop_words = f"{source}/stop_words" if has_stop_words else None
+    given = {name: f"{source}/{name}" for name in Folder(spark, source).names()}
+    stop_words = given.get("stop_words")
     words = load_removal_words(spark, f"{source}/common_words", path("common_words"), stop_words)
     words.where(F.col("stop_count") > 0).write.parquet(path("stop_words"))
     load_asset_catalog(spark, f"{source}/catalog", path("assets"), catalog_format)
     load_lexicon(spark, f"{source}/lexicon", path("lexicon"), unnumbered_lexicon)
-    modifiers = landed.read_modifier_words(spark, f"{source}/modifier_words")
-    modifiers.write.parquet(path("modifier_words"))
-    pack_page_files(spark, f"{source}/pages", path("quote_pages"))
-    pack_feed_files(spark, f"{source}/feed", path("post_feed"))
-    merge_post_feed(inputs, posts, quarantine)
+    load_modifier_words(spark, path("modifier_words"), given.get("modifier_words"))
+    pack_page_files(f"{source}/pages", pages or PageTable(spark, path("quote_pages")))
+    manifest = FileManifest(spark, f"{posts.path}/_manifest")
+    for delivery in manifest.deliveries(feed=f"{source}/feed"):
+        lines = _pack_lines(delivery, path("post_feed"))
+        posts.merge(screen_delivered_lines(lines, quarantine, delivery))

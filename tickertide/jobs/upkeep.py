@@ -41,13 +41,17 @@ def expire_superseded_versions(target: PostVersionTable) -> DataFrame:
 
     Returns per creation day how many versions there were, went and are left, and how many of those
     left came from the feed or are withdrawn. After a stop, run it again.
+
+    Only days with a version of a newly loaded post are compared and rewritten. Older copies of the
+    table still hold what is erased here; a warning names them for the storage's clean-up.
     """
     before = materialize(
         target.read_versions().groupBy("post_date").agg(F.count("*").alias("versions_before"))
     )
-    current = _fingerprint(target.read())
-    target.compact()
-    if _fingerprint(target.read()) != current:
+    compared, changed = target.days_to_compact()
+    current = _fingerprint(target.winners_of(compared))
+    target.compact_days(compared, changed)
+    if _fingerprint(target.winners_of(compared)) != current:
         raise RuntimeError(f"the current posts of {target.path} changed while it was compacted")
     after = target.read_versions().groupBy("post_date").agg(
         F.count("*").alias("versions_after"),
@@ -58,6 +62,8 @@ def expire_superseded_versions(target: PostVersionTable) -> DataFrame:
     days = before.join(after, "post_date", "left").fillna(0)
     report = materialize(days.select(*before.columns, erased, *after.columns[1:]))
     log.info("erased %d versions", report.agg(F.sum("versions_erased")).first()[0] or 0)
+    if copies := target.expired_paths():
+        log.warning("superseded versions remain until these copies are removed: %s", copies)
     return report
 
 

@@ -9,6 +9,8 @@ from tickertide.operators.lookup import Lookup
 
 LISTING = ("symbol", "name", "exchange")
 
+_SYMBOL_DAY = ["symbol", "run_date"]
+
 
 def listed_symbols(assets: DataFrame) -> DataFrame:
     """The distinct symbols, whatever their status."""
@@ -47,3 +49,38 @@ def catalog_drift(daily_mentions: DataFrame, assets: DataFrame) -> DataFrame:
         .fillna({"drift": "delisted"})
         .select(*LISTING, "drift", "first_date", "last_date", "submission_count")
     )
+
+
+def stale_counts(daily_mentions: DataFrame, current: DataFrame) -> DataFrame:
+    """The symbols and days that are stored under another set of listings than the ``current`` one.
+
+    Each has its greatest ``mention_count``, so reruns and second listings do not add up. Two sets
+    are equal if they and their overlap are of one size, so no set is ever gathered in a row.
+    """
+    listing = F.struct(*LISTING).alias("listing")
+    count = F.max("mention_count").alias("mention_count")
+    catalog = Lookup.measured(current)
+    known = catalog.with_rows(current.select(listing, F.lit(True).alias("is_known")))
+    sizes = catalog.with_rows(current.groupBy("symbol").agg(F.count("*").alias("listed")))
+    stored = (
+        known.join_to(daily_mentions.groupBy(listing, "run_date").agg(count), "listing", "left")
+        .groupBy("listing.symbol", "run_date")
+        .agg(count, F.count("*").alias("held"), F.count("is_known").alias("shared"))
+    )
+    differs = (F.col("shared") != F.col("held")) | (F.col("shared") != F.col("listed"))
+    return sizes.join_to(stored, "symbol").where(differs).select(*_SYMBOL_DAY, "mention_count")
+
+
+def relabelled(daily_mentions: DataFrame, stale: DataFrame, current: DataFrame) -> DataFrame:
+    """The stored rows, with those of the ``stale_counts`` replaced by one per current listing."""
+    kept = daily_mentions.join(stale.select(*_SYMBOL_DAY), _SYMBOL_DAY, "left_anti")
+    return kept.unionByName(with_listings(stale, current))
+
+
+def with_origin(daily_mentions: DataFrame, stale: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``relabelled`` rows with their ``origin``: ``relabelled``, ``kept`` or ``delisted``."""
+    replaced = stale.select(*_SYMBOL_DAY, F.lit("relabelled").alias("replaced"))
+    listed = listed_symbols(current).withColumn("listed", F.lit("kept"))
+    marked = daily_mentions.join(replaced, _SYMBOL_DAY, "left").join(listed, "symbol", "left")
+    origin = F.coalesce("replaced", "listed", F.lit("delisted")).alias("origin")
+    return marked.select(*daily_mentions.columns, origin)

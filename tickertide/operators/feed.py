@@ -70,19 +70,52 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["post_id"], VERSION_ORDER)
 
 
-def post_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming posts that are new or differ from the stored ones.
+def feed_versions(decoded: DataFrame) -> DataFrame:
+    """The valid lines as versions of posts, which arrived when their files landed."""
+    valid = decoded.where(F.col("reason").isNull()).withColumn("retrieved_at", F.col("landed_at"))
+    return valid.select(*schemas.SUBMISSIONS.names, *VERSION_ORDER)
+
 
-    ``last_change`` is ``inserted`` or ``updated``; ``old_date`` is the stored version's day.
+def archive_versions(submissions: DataFrame) -> DataFrame:
+    """The archive's posts as versions without a line, which puts them before those of the feed.
+
+    If the archive tells no ``retrieved_at``, posts count as arrived when they were created.
     """
-    version = F.struct(*(name for name in schemas.POSTS.names if name != "post_id"))
-    old = F.col("old")
+    arrival = "retrieved_at" if "retrieved_at" in submissions.columns else "created_at"
+    no_line = (F.lit(None).cast(schemas.POST_FEED[c].dataType).alias(c) for c in VERSION_ORDER)
+    return submissions.select(*schemas.POSTS.names, F.col(arrival).alias("retrieved_at"), *no_line)
+
+
+def latest_arrivals(versions: DataFrame) -> DataFrame:
+    """Each post's latest version, with the ``retrieved_at`` of its first."""
+    latest = F.max(F.struct(*VERSION_ORDER, "created_at", *TEXT_FIELDS)).alias("latest")
+    posts = versions.groupBy("post_id").agg(latest, F.min("retrieved_at").alias("retrieved_at"))
+    return posts.select("post_id", "latest.*", "retrieved_at")
+
+
+def not_superseded(incoming: DataFrame, seen_lines: DataFrame) -> DataFrame:
+    """The incoming versions that no line seen before is later than, with ``is_new_line``."""
+    line, seen = F.struct(*VERSION_ORDER), F.col("seen")
+    last_lines = seen_lines.groupBy("post_id").agg(F.max(line).alias("seen"))
     return (
-        incoming.join(stored.select("post_id", version.alias("old")), "post_id", "left")
-        .where(~old.eqNullSafe(version))
-        .select(
-            *schemas.POSTS.names,
-            F.when(old.isNull(), "inserted").otherwise("updated").alias("last_change"),
-            utc_day(old["created_at"]).alias("old_date"),
-        )
+        incoming.join(last_lines, "post_id", "left")
+        .where(seen.isNull() | (line >= seen))
+        .withColumn("is_new_line", F.col("line_id").isNotNull() & ~seen.eqNullSafe(line))
+        .drop("seen")
     )
+
+
+def post_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming posts, each with what it does to the stored one, whose arrival time it takes.
+
+    ``last_change`` is ``inserted``, ``updated`` or null; ``old_date`` is the stored version's day.
+    """
+    version, old = F.struct("created_at", *TEXT_FIELDS), F.col("old")
+    known = stored.select("post_id", version.alias("old"), F.col("retrieved_at").alias("first"))
+    change = F.when(old.isNull(), "inserted").when(~old.eqNullSafe(version), "updated")
+    effects = {
+        "retrieved_at": F.coalesce("first", "retrieved_at"),
+        "last_change": change,
+        "old_date": utc_day(old["created_at"]),
+    }
+    return incoming.join(known, "post_id", "left").withColumns(effects).drop("old", "first")

@@ -40,7 +40,7 @@ def measure_bytes(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` with a broadcast hint if they fit, for joins on a key that cannot be hot."""
-    return F.broadcast(rows) if Lookup.measured(rows).is_small else rows
+    return Lookup.measured(rows).hinted()
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,10 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows with a broadcast hint if they fit, for joins on a key that cannot be hot."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def with_rows(self, rows: DataFrame) -> Lookup:
         """Reuse the measurement for a table that is known to be no larger."""
         return Lookup(rows, self.size_bytes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.functions.dates import utc_day
 from tickertide.functions.markup import news_table
 from tickertide.functions.news import is_success, page_ticker
 from tickertide.operators.lookup import Lookup
@@ -34,12 +35,22 @@ def _fetch_summary(pages: DataFrame) -> DataFrame:
     return summary.select("ticker", "fetch_count", "failed_count", "latest.*")
 
 
+def _within_any(spans: list[tuple[int, int]]) -> Column:
+    """Whether a page was fetched in one of some spans. Halving keeps the expression shallow."""
+    if len(spans) > 1:
+        return _within_any(spans[::2]) | _within_any(spans[1::2])
+    ends = [F.timestamp_micros(F.lit(micros)) for span in spans for micros in span]
+    return F.col("fetched_at").between(*ends) if ends else F.lit(False)
+
+
 def _pages_named_in(chosen: DataFrame, pages: DataFrame) -> DataFrame:
-    """The time filter reaches the scan, which skips the HTML of all earlier crawls."""
-    oldest, count = chosen.agg(F.min(F.unix_micros("fetched_at")), F.count("*")).first()
-    recent = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest or 0)))
-    ids = Lookup.counted(chosen.select("page_id"), count)
-    return recent.join(F.broadcast(ids.rows) if ids.is_small else ids.rows, "page_id", "left_semi")
+    """One span per day with a chosen fetch reaches the scan, which skips the other crawls' HTML."""
+    micros, fetches = F.unix_micros("fetched_at"), chosen.dropna(subset="page_id")
+    per_day = fetches.groupBy(utc_day(F.col("fetched_at")))
+    days = per_day.agg(F.min(micros), F.max(micros), F.count("*")).collect()
+    ids = Lookup.counted(fetches.select("page_id"), sum(count for *_, count in days)).hinted()
+    spans = [(first, last) for _, first, last, _ in days]
+    return pages.where(_within_any(spans)).join(ids, "page_id", "left_semi")
 
 
 def latest_pages(pages: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def created_after(posts: DataFrame, instant: datetime) -> DataFrame:
     return posts.where(F.col("created_at") > instant)
 
 
-def created_on_days(posts: DataFrame, first_day: date, last_day: date | None = None) -> DataFrame:
-    """The posts of whole UTC days, both ends included. Without a last day there is no end."""
-    posts = posts.where(F.col("created_at") >= start_of(first_day))
+def created_on_days(posts: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The posts of whole UTC days, both ends included. None leaves an end open."""
+    if first_day:
+        posts = posts.where(F.col("created_at") >= start_of(first_day))
     if last_day is None:
         return posts
     return posts.where(F.col("created_at") < start_of(last_day + timedelta(days=1)))

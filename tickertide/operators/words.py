@@ -46,3 +46,10 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
             F.max("line_no").alias("line_no"),
         )
     )
+
+
+def modifier_entries(lines: DataFrame) -> DataFrame:
+    """Each modifier word once, in lower case, with its ``kind``; null if its lines disagree."""
+    kind = F.coalesce(F.lower(strip_space(F.col("kind"))), F.lit(""))
+    agreed = F.when(F.min(kind) == F.max(kind), F.min(kind)).alias("kind")
+    return lines.dropna(subset="word").groupBy(F.lower("word").alias("word")).agg(agreed)

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.functions.dates import scan_start
 from tickertide.jobs.mentions import append_daily_mentions
 from tickertide.operators import day_change, mention_audit, mentions, posts
 from tickertide.operators.catalog import listed_symbols
@@ -20,7 +19,7 @@ DEFAULT_AS_OF = date(2021, 9, 2)
 
 def recent_posts(spark: SparkSession, folder: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The community's posts since the start of the day before ``as_of``."""
-    return posts.recent_posts(tables_in(spark, folder).posts(), as_of)
+    return posts.recent_posts(tables_in(spark, folder).recent_posts(as_of), as_of)
 
 
 def clean_titles(spark: SparkSession, folder: Source) -> DataFrame:
@@ -56,8 +55,7 @@ def day_mode_difference(
 ) -> DataFrame:
     """The daily figures that move or vanish under day-change bucketing."""
     inputs = tables_in(spark, folder)
-    recent = posts.created_after(inputs.posts(), scan_start(as_of))
-    return day_change.day_mode_difference(recent, inputs.matcher())
+    return day_change.day_mode_difference(inputs.recent_posts(as_of), inputs.matcher())
 
 
 def daily_post_volume(spark: SparkSession, folder: Source) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertide.jobs.research import export_signals
 from tickertide.operators import sentiment, sketches
 from tickertide.operators.full_rules import FullRuleScorer
+from tickertide.operators.trading import NEW_YORK, NEW_YORK_CLOSE
 from tickertide.sources.files import write_and_read
+from tickertide.sources.stored import SignalTable
 from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import new_folder
 
@@ -59,3 +64,16 @@ def approx_score_quantiles(spark: SparkSession, folder: Source) -> DataFrame:
     inputs = tables_in(spark, folder)
     scores = inputs.scorer().scores(inputs.spread("headlines"), "headline_id", "ticker")
     return sketches.score_quantiles(scores)
+
+
+def backtest_signal_export(
+    spark: SparkSession,
+    folder: Source,
+    time_zone: str = NEW_YORK,
+    closing_time: time = NEW_YORK_CLOSE,
+    output: str | None = None,
+) -> DataFrame:
+    """Write each stock's signals per trading day, as known before the close, and return them."""
+    target = SignalTable(spark, output or new_folder(spark, "signals"))
+    export_signals(tables_in(spark, folder), target, time_zone, closing_time)
+    return target.read()

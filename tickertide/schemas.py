@@ -82,5 +82,5 @@ INPUT_TABLES = {
     "labelled_posts": LABELLED_POSTS,
 }
 
-# Columns that the loaded catalog and the stored post table lack. Few jobs use them, if any.
+# Columns that a catalog or an archive of posts may lack. Few jobs use them, if any.
 OPTIONAL_COLUMNS = {"assets": {"asset_id", "status", "tradable"}, "submissions": {"retrieved_at"}}

@@ -42,6 +42,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        file_system, path = self._locate(self.path)
+        return file_system.exists(path)
+
     def size_bytes(self) -> int:
         """The size of all files at or below this path."""
         file_system, path = self._locate(self.path)
@@ -103,6 +108,11 @@ class VersionedFolder(Folder):
         """The paths of all copies, finished or not, the newest first."""
         return list(map(self._copy, self._numbers()))
 
+    def superseded(self) -> list[str]:
+        """The paths of the copies before the current one, the newest first."""
+        copies, current = self.copies(), self.current()
+        return copies[copies.index(current) + 1 :] if current else []
+
     def marks(self, copy: str) -> set[str]:
         """The marks of a copy; none if it was left unfinished."""
         return self._completion(copy).finished()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
 from http import HTTPStatus
+from urllib.parse import unquote
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tickertide import schemas
 from tickertide.functions.news import page_ticker
+from tickertide.operators.catalog import LISTING
 from tickertide.operators.lookup import Lookup
-from tickertide.workspace import materialize
+from tickertide.workspace import listing_by_cores, materialize
 
 ASSET_CSV_OPTIONS = {
     "header": "true",
@@ -23,9 +28,36 @@ ASSET_CSV_OPTIONS = {
 
 PACKED_FEED = schemas.extended(schemas.POST_FEED, file_path=schemas.STRING)
 
+# English words that strengthen, weaken or negate the next ones, for users without a list of their
+# own. The verbs negate in their contracted forms, with and without the apostrophe.
+_CONTRACTED_VERBS = """ai are ca could did do does had has have is might must need sha should was
+    were wo would"""
+ENGLISH_MODIFIERS = {
+    "booster": """absolutely completely considerably deeply enormously entirely especially
+        exceptionally extremely fully greatly highly hugely incredibly more most particularly quite
+        really remarkably so substantially thoroughly totally tremendously utterly very""".split(),
+    "dampener": """almost barely hardly less little marginally occasionally partly scarcely
+        slightly somewhat""".split(),
+    "negator": [
+        *"cannot despite neither never none nor not nothing nowhere rarely seldom without".split(),
+        *(verb + ending for verb in _CONTRACTED_VERBS.split() for ending in ("n't", "nt")),
+    ],
+}
+
 _PAGE_FILE = r"/(-?[0-9]+)-([^/@]*)(?:@(-?[0-9]{1,18})@(-?[0-9]*))?\.html\z"
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``length`` and ``modified_at`` of the files below a folder. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def literal_path(path: str) -> str:
+    """A path in which no character is taken for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """Text files with one ``word`` per line."""
     return spark.read.text(path).toDF("word")
@@ -65,20 +97,41 @@ def read_unnumbered_lexicon(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_csv_catalog(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+    """Files with one header. Its names may be in any case, and unknown ones are ignored."""
+    names = [name.strip().lower() for name in next(csv.reader([header]))]
+    if missing := [name for name in LISTING if name not in names]:
+        raise schemas.SchemaError(f"{paths[0]}: the header lacks {', '.join(missing)}")
+    reader = spark.read.schema(", ".join(f"field_{place} string" for place in range(len(names))))
+    rows = reader.options(mode="FAILFAST", nullValue="\0", **ASSET_CSV_OPTIONS).csv(paths)
+    given = dict(zip(names, map(F.col, rows.columns), strict=True))
+    fields = (given.get(f.name, F.lit(None)).try_cast(f.dataType) for f in schemas.ASSETS)
+    return rows.select(*fields).toDF(*schemas.ASSETS.names)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).select("_metadata.file_path", "value", place)
+    filled = lines.where(F.trim("value") != "")
+    groups: dict[str, list[str]] = {}
+    for file, header in filled.groupBy("file_path").agg(F.min_by("value", "place")).collect():
+        groups.setdefault(header, []).append(literal_path(unquote(file)))
+    return groups
+
+
 def read_assets(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The catalog as ``json`` lines, ``csv`` with a header, or ``parquet``.
 
-    In CSV, an empty field is null and a quoted empty field is empty text. A broken record stops the
-    read, since a catalog with holes would lose mentions without a trace.
+    Only symbol, name and exchange are needed. Each CSV file is read by its own header; an empty
+    field is null and a quoted empty field is empty text. A broken record stops the read, since a
+    catalog with holes would lose mentions without a trace.
     """
-    options = {
-        "json": {},
-        "csv": {**ASSET_CSV_OPTIONS, "nullValue": "\0", "enforceSchema": "false"},
-        "parquet": {},
-    }
-    if file_format not in options:
-        raise ValueError(f"the catalog format must be one of {', '.join(options)}")
-    reader = spark.read.schema(schemas.ASSETS).options(mode="FAILFAST", **options[file_format])
+    reader = spark.read.schema(schemas.ASSETS).option("mode", "FAILFAST")
+    if file_format == "csv":
+        parts = (_read_csv_catalog(spark, *each) for each in _files_by_header(spark, path).items())
+        return reduce(DataFrame.union, parts, reader.parquet())
+    if file_format not in ("json", "parquet"):
+        raise ValueError("the catalog format must be one of json, csv, parquet")
     return reader.load(path, file_format)
 
 
@@ -88,46 +141,54 @@ def read_modifier_words(spark: SparkSession, path: str) -> DataFrame:
     return reader.options(sep="\t", quote="", mode="FAILFAST").csv(path)
 
 
-def read_feed_files(spark: SparkSession, path: str, packed: DataFrame) -> DataFrame:
-    """The lines of the JSON files that ``packed`` does not hold in full, as further rows of it.
+def default_modifier_words(spark: SparkSession) -> DataFrame:
+    """The ``ENGLISH_MODIFIERS`` as a table."""
+    rows = [(word, kind) for kind, words in ENGLISH_MODIFIERS.items() for word in words]
+    return spark.createDataFrame(rows, schemas.MODIFIER_WORDS)
+
+
+def read_post_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Parquet files of the post archive. Raises ``SchemaError`` if they lack a field of a post."""
+    with listing_by_cores(spark):
+        posts = spark.read.parquet(*paths, mergeSchema=True)
+    schemas.check_schema("the landed posts", posts.schema, schemas.POSTS)
+    return posts
+
+
+def read_feed_files(
+    spark: SparkSession, paths: list[str], first_id: int = 1
+) -> tuple[DataFrame, int]:
+    """The lines of some JSON files as rows of ``PACKED_FEED``, and their number.
 
-    A file has landed when it was last modified. ``line_id`` goes on from the greatest packed one,
-    in the order of the files' paths and of the lines within them. It comes from counting the lines
-    of each file split, so no line is sorted or shuffled.
+    A file has landed when it was last modified. ``line_id`` counts up from ``first_id``, in the
+    order of the files' paths and of the lines within them. It comes from counting the lines of
+    each file split, so no line is sorted or shuffled.
     """
-    file, split = ["file_path", "landed_at"], ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("payload"),
-    )
-    held = packed.groupBy(*file).agg(F.count("*").alias("held"))
-    is_new = F.coalesce("held", F.lit(0)) < F.sum("lines").over(Window.partitionBy(*file))
-    last_id = F.coalesce(packed.agg(F.max("line_id")).scalar(), F.lit(0))
+    if not paths:
+        return spark.read.schema(PACKED_FEED).parquet(), 0
+    split = ["file_path", "file_block_start"]
+    with listing_by_cores(spark):
+        lines = spark.read.text(paths).select(
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("_metadata.file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("value").alias("payload"),
+        )
     # This window holds one row per split, however many lines there are.
-    through_split = F.sum(F.when(F.col("is_new"), F.col("lines"))).over(Window.orderBy(*split))
+    through_split = F.sum("lines").over(Window.orderBy(*split))
     splits = materialize(
-        lines.groupBy(*split, "landed_at")
+        lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .join(held, file, "left")
-        .withColumn("is_new", is_new)
-        .withColumn("first_id", last_id + through_split - F.col("lines") + 1)
-        .drop("landed_at")
+        .withColumn("first_id", first_id + through_split - F.col("lines"))
     )
     offset = F.col("position") - F.col("first")
     line_id = F.when(offset.between(0, F.col("lines") - 1), F.col("first_id") + offset).otherwise(
         F.raise_error("the files were split differently when they were counted; pack them again")
     )
-    return (
-        Lookup.measured(splits)
-        .join_to(lines, split, "left")
-        .where(~F.col("is_new").eqNullSafe(False))
-        .withColumn("line_id", line_id)
-        .select(*PACKED_FEED.names)
-    )
+    numbered = Lookup.measured(splits).join_to(lines, split, "left").withColumn("line_id", line_id)
+    return numbered.select(*PACKED_FEED.names), splits.agg(F.sum("lines")).first()[0] or 0
 
 
 def page_file_name(
@@ -145,13 +206,14 @@ def page_file_name(
     return F.concat(F.concat_ws("@", *parts), F.lit(".html"))
 
 
-def read_page_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_page_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """The UTF-8 files named by ``page_file_name`` as rows of ``quote_pages``, and the stray ones.
 
     A file whose name carries no fetch counts as a success at the time when it was last modified.
     Of any other HTML file, only the ``path`` and the ``length`` in bytes are returned.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    with listing_by_cores(spark):
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(paths)
     number, key, micros, status = (F.regexp_extract("path", _PAGE_FILE, n) for n in range(1, 5))
     page_id, page_key, has_fetch = number.try_cast("long"), F.try_url_decode(key), micros != ""
     is_usable = page_id.isNotNull() & page_key.isNotNull()

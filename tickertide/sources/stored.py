@@ -6,9 +6,11 @@ replacement makes the next one.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import unquote
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,19 @@ from pyspark.sql.types import StructType
 
 from tickertide import schemas
 from tickertide.operators.feed import VERSION_ORDER
+from tickertide.operators.lookup import broadcast_if_small
 from tickertide.operators.news import STORY
 from tickertide.operators.ranking import latest_per_key
 from tickertide.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, extended, schema_of
 from tickertide.sources.files import Folder, ProgressLog, VersionedFolder, append_files
-from tickertide.workspace import materialize, setting_unless_set
+from tickertide.sources.selection import EVERYTHING, Selection
+from tickertide.workspace import listing_by_cores, materialize, setting_unless_set
+
+# Small enough that a chart reads little more than its own symbol, large enough to compress well.
+ROW_GROUP_ROWS = 16_384
 
 _LOAD_ID = "load_id"
 _LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # What Spark calls the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,16 +39,31 @@ def _folder_names(days: Collection) -> set[str]:
     return {_NULL_FOLDER if day is None else str(day) for day in days}
 
 
+def _searchable_by(column: str) -> dict[str, str | int]:
+    """Parquet options for small row groups, each with a Bloom filter of two bytes a row at most."""
+    return {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": 2 * ROW_GROUP_ROWS,
+    }
+
+
 class StoredTable:
     """A table with a declared ``schema``, in one folder per value of ``folders_by`` if that is set.
 
     Those values are called days here, as they nearly always are. ``key`` names the columns that
     identify a row within one load.
+
+    A ``Selection`` applies to ``day_column`` and ``symbol_column``. Files are sorted by the latter
+    and carry Bloom filters for it, so reading one symbol skips the row groups of the others.
     """
 
     schema: StructType
     key: Sequence[str]
     folders_by: str | None = None
+    day_column: str | None = None
+    symbol_column: str | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -54,26 +75,37 @@ class StoredTable:
         """The plain Parquet folder that holds the rows now, for readers outside this library."""
         return self._copies.current()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; none if nothing was written yet."""
-        return self._read_with_loads().drop(_LOAD_ID)
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The rows as they are now, if any. Only the folders that the selection needs are listed."""
+        may_hold = None if selection == EVERYTHING else partial(self._may_hold, selection)
+        return self._selected(self._read_with_loads(may_hold).drop(_LOAD_ID), selection)
 
     def read_days(self, days: Collection) -> DataFrame:
         """The rows of some days. No other folder is listed or opened."""
-        return self._read_with_loads(days).drop(_LOAD_ID)
+        return self._read_days_with_loads(days).drop(_LOAD_ID)
 
     def read_without(self, load_id: str, days: Collection | None = None) -> DataFrame:
         """The rows that did not come from one load, which lets a repeated load start afresh."""
-        is_other = ~F.col(_LOAD_ID).eqNullSafe(load_id)
-        return self._read_with_loads(days).where(is_other).drop(_LOAD_ID)
+        rows = self._read_with_loads() if days is None else self._read_days_with_loads(days)
+        return rows.where(~F.col(_LOAD_ID).eqNullSafe(load_id)).drop(_LOAD_ID)
+
+    def days(self, selection: Selection = EVERYTHING) -> list[str]:
+        """The names of the selected days that have a folder, in order."""
+        folders = self._folders(copy) if (copy := self.current_path()) else {}
+        return sorted(name for name in folders if self._may_hold(selection, name))
 
     def days_of(self, rows: DataFrame) -> list:
         """The days whose folders these rows belong in."""
-        return [day for (day,) in rows.select(self.folders_by).distinct().collect()]
+        return self.distinct_values(rows, self._folder())
+
+    @staticmethod
+    def distinct_values(rows: DataFrame, place: Column) -> list:
+        """The values of a column that names folders or files, which bounds their number."""
+        return [value for (value,) in rows.select(place).distinct().collect()]
 
     def on_days(self, days: Collection) -> Column:
         """Whether a row lies in the folder of one of the days, of which None can be one."""
-        name = F.coalesce(F.col(self.folders_by).cast("string"), F.lit(_NULL_FOLDER))
+        name = F.coalesce(self._folder().cast("string"), F.lit(_NULL_FOLDER))
         return name.isin(sorted(_folder_names(days)))
 
     def append(self, rows: DataFrame) -> None:
@@ -137,13 +169,53 @@ class StoredTable:
             self._swap_days(saved)
             self._saves(copy).mark(saved, "applied")
 
+    def retire_days(self, days: Collection) -> None:
+        """Take whole days out of the table for good, without touching a file of theirs."""
+        for name in _folder_names(days):
+            self._retired(self._writable_copy()).record(f"{self.folders_by}={name}")
+
     def expired_paths(self) -> list[str]:
-        """The folders that no reader needs any more: older copies and the saves of past swaps."""
+        """The folders that no reader needs any more.
+
+        They are older copies, also of an index, the saves of past swaps, and retired days.
+        """
         if not (current := self.current_path()):
             return []
-        copies, unfinished = self._copies.copies(), self._unfinished_swap(current)
-        saves = [saved for saved in self._saves(current).copies() if saved != unfinished]
-        return copies[copies.index(current) + 1 :] + saves
+        saves, unfinished = self._saves(current), self._unfinished_swap(current)
+        inside = {name: f"{current}/{name}" for name in Folder(self.spark, current).names()}
+        indexes = (p for name, p in inside.items() if name.startswith("_") and p != saves.path)
+        retired = self._retired(current).finished()
+        return [
+            *self._copies.superseded(),
+            *(copy for path in indexes for copy in VersionedFolder(self.spark, path).superseded()),
+            *(saved for saved in saves.copies() if saved != unfinished),
+            *sorted(path for name, path in inside.items() if unquote(name) in retired),
+        ]
+
+    def _folder(self) -> Column:
+        return F.col(self.folders_by)
+
+    def _may_hold(self, selection: Selection, folder: str) -> bool:
+        has_range = selection.first_day or selection.last_day
+        return not has_range or self.folders_by != self.day_column or selection.overlaps(folder)
+
+    def _selected(self, rows: DataFrame, selection: Selection) -> DataFrame:
+        return selection.of(rows, self.day_column, self.symbol_column)
+
+    def _retired(self, copy: str) -> ProgressLog:
+        return ProgressLog(self.spark, f"{copy}/_retired")
+
+    def _folders(self, copy: str) -> dict[str, str]:
+        """The path of each day's folder, retired days aside."""
+        prefix, retired = f"{self.folders_by}=", self._retired(copy).finished()
+        names = [name for name in Folder(self.spark, copy).names() if "=" in name]
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{copy} is not in folders by {self.folders_by}; replace it once")
+        return {
+            unquote(name).removeprefix(prefix): f"{copy}/{name}"
+            for name in names
+            if unquote(name) not in retired
+        }
 
     def _saves(self, copy: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{copy}/_saved_days")
@@ -179,27 +251,29 @@ class StoredTable:
         return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in self.key], "left_anti")
 
     def _read_files(self, *paths: str, **options: str) -> DataFrame:
-        """Folders are listed by one task per core, where Spark would start one per folder."""
         schema = extended(self.schema, **{_LOAD_ID: STRING})
         reader = self.spark.read.schema(schema).options(**options)
-        cores = self.spark.sparkContext.defaultParallelism
-        with setting_unless_set(self.spark, _LISTING_TASKS_SETTING, str(cores)):
+        with listing_by_cores(self.spark):
             return reader.parquet(*paths).select(*schema.names)
 
-    def _read_folders(self, copy: str, days: Collection) -> DataFrame:
-        wanted = {f"{self.folders_by}={name}" for name in _folder_names(days)}
-        names = (name for name in Folder(self.spark, copy).names() if unquote(name) in wanted)
-        return self._read_files(*(f"{copy}/{name}" for name in names), basePath=copy)
+    def _read_days_with_loads(self, days: Collection) -> DataFrame:
+        names = _folder_names(days)
+        return self._read_with_loads(lambda name: name in names).where(self.on_days(days))
 
-    def _read_with_loads(self, days: Collection | None = None) -> DataFrame:
+    def _read_with_loads(self, is_wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of the wanted folders, and all those of a swap that was stopped."""
         if not (copy := self.current_path()):
             return self._read_files()
-        rows = self._read_files(copy) if days is None else self._read_folders(copy, days)
+        if is_wanted or self._retired(copy).exists():
+            folders = self._folders(copy)
+            rows = self._read_files(*map(folders.get, filter(is_wanted, folders)), basePath=copy)
+        else:
+            rows = self._read_files(copy)
         if self.folders_by and (saved := self._unfinished_swap(copy)):
             new_rows = self._read_files(saved)
             swapped = [*self.days_of(new_rows), *self._emptied_days(saved).finished()]
             rows = rows.where(~self.on_days(swapped)).unionByName(new_rows)
-        return rows if days is None else rows.where(self.on_days(days))
+        return rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schemas.check_schema(self.path, rows.schema, self.schema)
@@ -211,11 +285,14 @@ class StoredTable:
 
         A folder takes time however few bytes it gets, so even tiny writes keep all cores.
         """
-        if self.folders_by is None:
+        if (folder := self.folders_by) is None:
             yield rows.write
             return
+        rows, options = rows.withColumn(folder, self._folder()).hint("rebalance", folder), {}
+        if symbol := self.symbol_column:
+            rows, options = rows.sortWithinPartitions(folder, symbol), _searchable_by(symbol)
         with setting_unless_set(self.spark, _LEAST_TASK_SETTING, "1KB"):
-            yield rows.hint("rebalance", self.folders_by).write.partitionBy(self.folders_by)
+            yield rows.write.options(**options).partitionBy(folder)
 
     def _writable_copy(self) -> str:
         if copy := self.current_path():
@@ -235,8 +312,8 @@ class UpsertTable(StoredTable):
     precedence: Sequence[str]
     keys_move = False
 
-    def read(self) -> DataFrame:
-        return self._winners(self.read_versions())
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        return self._selected(self._winners(self.read_versions()), selection)
 
     def read_versions(self) -> DataFrame:
         """All stored rows, superseded ones included."""
@@ -251,24 +328,30 @@ class UpsertTable(StoredTable):
 
         A row keeps its load id until it is compacted, and rows without one share no key.
         """
+        if self.folders_by:
+            self.compact_days(*self.days_to_compact())
+        elif not self._read_with_loads().dropna(subset=_LOAD_ID).isEmpty():
+            self.replace(self.read())
+
+    def days_to_compact(self) -> tuple[list, list]:
+        """The days with a version of a newly loaded key, and those of them that will change."""
         stored = self._read_with_loads()
-        loaded = stored.where(F.col(_LOAD_ID).isNotNull())
-        if self.folders_by is None:
-            if not loaded.isEmpty():
-                self.replace(self.read())
-            return
-        if self.keys_move:
-            rivals = materialize(
-                stored.select(*self.key, *self.precedence, self.folders_by, _LOAD_ID).join(
-                    loaded.select(*self.key).distinct(), list(self.key), "left_semi"
-                )
-            )
-            settled = self._winners(rivals).where(F.col(_LOAD_ID).isNull())
-            compared, changed = self.days_of(rivals), self.days_of(rivals.exceptAll(settled))
-        else:
-            compared = changed = self.days_of(loaded)
-        winners = self._winners(self.read_days(compared))
-        self.replace_days(winners.where(self.on_days(changed)), changed)
+        loaded = stored.dropna(subset=_LOAD_ID)
+        if not (days := self.days_of(loaded)) or not self.keys_move:
+            return days, days
+        keys = broadcast_if_small(materialize(loaded.select(*self.key).distinct()))
+        versions = stored.select(*self.key, *self.precedence, self.folders_by, _LOAD_ID)
+        rivals = materialize(versions.join(keys, list(self.key), "left_semi"))
+        settled = self._winners(rivals).where(F.col(_LOAD_ID).isNull())
+        return self.days_of(rivals), self.days_of(rivals.exceptAll(settled))
+
+    def winners_of(self, days: Collection) -> DataFrame:
+        """Per key, the greatest of the versions that lie in some days."""
+        return self._winners(self.read_days(days))
+
+    def compact_days(self, compared: Collection, changed: Collection) -> None:
+        """Carry out the compaction that ``days_to_compact`` describes."""
+        self.replace_days(self.winners_of(compared).where(self.on_days(changed)), changed)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.key, self.precedence)
@@ -279,29 +362,55 @@ class MentionTable(StoredTable):
 
     schema = schemas.DAILY_MENTIONS
     key = ("symbol", "run_date", "name", "exchange")
-    folders_by = "run_date"
+    folders_by = day_column = "run_date"
+    symbol_column = "symbol"
 
 
 class SentimentTable(StoredTable):
-    """News sentiment per ticker and day."""
+    """News sentiment per ticker and day.
+
+    A chart wants one ticker on all days, and an upsert all tickers on the last few. So a folder is
+    a shelf, such as ``07_2021``: one year of the tickers that hash to one bucket.
+    """
 
     schema = schemas.DAILY_SENTIMENT
     key = ("ticker", "news_date")
-    folders_by = "news_date"
+    folders_by = "shelf"
+    day_column, symbol_column = "news_date", "ticker"
+    buckets = 16
 
+    def _folder(self) -> Column:
+        bucket = F.crc32(F.col("ticker").cast("binary")) % self.buckets
+        return F.format_string("%02d_%04d", bucket, F.year("news_date"))
 
-class FeedPostTable(StoredTable):
-    """The posts of a feed, each with the line it was taken from."""
+    def _may_hold(self, selection: Selection, folder: str) -> bool:
+        bucket, year = folder.split("_")
+        symbol, has_range = selection.symbol, selection.first_day or selection.last_day
+        is_own = symbol is None or bucket == f"{crc32(symbol.encode()) % self.buckets:02d}"
+        return is_own and (not has_range or selection.overlaps(year))
 
-    schema = extended(schemas.POSTS, line_id=LONG, post_date=DATE)
-    key = ("post_id",)
-    folders_by = "post_date"
 
+class SignalTable(StoredTable):
+    """Each stock's forum and news signals per trading day."""
 
-class PostTable(StoredTable):
-    """One row per post. ``last_change`` is ``unchanged`` until a merge inserts or updates it."""
+    schema = schema_of(
+        symbol=STRING,
+        trading_day=DATE,
+        mention_count=LONG,
+        author_count=LONG,
+        headline_count=LONG,
+        prior_mentions=LONG,
+        compound=schemas.DOUBLE,
+    )
+    key = ("symbol", "trading_day")
+    folders_by = day_column = "trading_day"
+    symbol_column = "symbol"
 
-    schema = extended(schemas.POSTS, last_change=STRING, post_date=DATE)
+
+class FeedPostTable(StoredTable):
+    """The posts of a feed, each with the line it was taken from."""
+
+    schema = extended(schemas.POSTS, line_id=LONG, post_date=DATE)
     key = ("post_id",)
     folders_by = "post_date"
 

@@ -5,22 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertide import schemas
+from tickertide.functions.dates import scan_start
 from tickertide.operators.mentions import SymbolMatcher
-from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
+from tickertide.operators.pages import latest_pages
+from tickertide.operators.posts import (
+    DEFAULT_COMMUNITY,
+    created_after,
+    created_on_days,
+    in_community,
+)
 from tickertide.operators.scoring import HeadlineScorer
 from tickertide.operators.tokenizers import Tokenizer, tokenizer_for
 from tickertide.sources.files import Folder
+from tickertide.sources.pages import PageTable
+from tickertide.sources.selection import EVERYTHING, NOTHING, Selection
 
 MENTION_INPUTS = ("submissions", "assets", "common_words", "stop_words")
 SENTIMENT_INPUTS = ("quote_pages", "lexicon", "modifier_words")
 
+Reader = Callable[[Selection], DataFrame]
+
 _MIN_TASK_BYTES = 128 << 10
 _ARRIVAL_COLUMNS = {"submissions": "retrieved_at", "quote_pages": "fetched_at"}
 
@@ -30,29 +41,41 @@ class InputTables:
     """Reads the tables of ``schemas.INPUT_TABLES`` from one folder, checking their columns.
 
     ``live`` names tables that come from elsewhere, such as a stored table or a database. They are
-    looked up again on every read. Posts and pages that arrived at ``cut_off`` or later are hidden.
+    looked up again on every read, and are told which days and symbol the reader wants. ``pages``
+    stands in for ``quote_pages``. Posts and pages that arrived at ``cut_off`` or later are hidden.
     """
 
     spark: SparkSession
     folder: str | None = None
-    live: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    live: Mapping[str, Reader] = field(default_factory=dict)
+    pages: PageTable | None = None
     cut_off: datetime | None = None
     _file_schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if a needed one is missing."""
-        rows = self.live[name]() if name in self.live else self._read_files(name)
-        absent = schemas.OPTIONAL_COLUMNS.get(name, set()) - set(rows.columns)
+        return self.read(name)
+
+    def read(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
+        """A table with at least the selected rows. Plain files rely on the caller's own filter."""
+        reader = self._live_reader(name)
+        rows = reader(selection) if reader else self._read_files(name)
+        arrival = _ARRIVAL_COLUMNS.get(name) if self.cut_off else None
+        absent = schemas.OPTIONAL_COLUMNS.get(name, set()) - {*rows.columns, arrival}
         declared = StructType([f for f in schemas.INPUT_TABLES[name] if f.name not in absent])
         schemas.check_schema(name, rows.schema, declared)
-        if self.cut_off and _ARRIVAL_COLUMNS.get(name) in declared.names:
-            rows = rows.where(F.col(_ARRIVAL_COLUMNS[name]) < self.cut_off)
+        if arrival:
+            rows = rows.where(F.col(arrival).isNull() | (F.col(arrival) < self.cut_off))
         return rows if rows.columns == declared.names else rows.select(*declared.names)
 
-    def with_live(self, **readers: Callable[[], DataFrame]) -> InputTables:
+    def with_live(self, **readers: Reader) -> InputTables:
         """These inputs with some tables taken from elsewhere, as in ``submissions=posts.read``."""
         return replace(self, live={**self.live, **readers})
 
+    def with_pages(self, pages: PageTable) -> InputTables:
+        """These inputs with the quote pages taken from a page table."""
+        return replace(self, pages=pages)
+
     def before(self, instant: datetime) -> InputTables:
         """These inputs as they were just before an instant."""
         return replace(self, cut_off=instant)
@@ -64,7 +87,7 @@ class InputTables:
         is not shuffled.
         """
         rows = self[name]
-        if name in self.live:
+        if self._live_reader(name):
             return rows
         splits, cores = rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism
         if 2 * splits > cores:
@@ -72,14 +95,14 @@ class InputTables:
         tasks = min(cores, Folder(self.spark, self.path(name)).size_bytes() // _MIN_TASK_BYTES)
         return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
 
-    def read_all(self, *names: str) -> list[DataFrame]:
+    def read_all(self, *names: str, selection: Selection = EVERYTHING) -> list[DataFrame]:
         """Several tables. Each needs a listing and a small job, which run side by side."""
         with ThreadPoolExecutor() as pool:
-            return list(pool.map(self.__getitem__, names))
+            return list(pool.map(lambda name: self.read(name, selection), names))
 
     def check(self, *names: str) -> None:
         """Raise now, before anything is written, whatever reading these tables would raise."""
-        self.read_all(*names)
+        self.read_all(*names, selection=NOTHING)
 
     def path(self, name: str) -> str:
         """Where a table lies in the folder."""
@@ -87,9 +110,26 @@ class InputTables:
             raise ValueError(f"no folder was given to read {name} from")
         return f"{self.folder}/{name}.parquet"
 
-    def posts(self, community: str = DEFAULT_COMMUNITY) -> DataFrame:
-        """The submissions of one community, repeated rows included."""
-        return in_community(self["submissions"], community)
+    def posts(
+        self,
+        community: str = DEFAULT_COMMUNITY,
+        first_day: date | None = None,
+        last_day: date | None = None,
+    ) -> DataFrame:
+        """A community's submissions, repeated rows included, from whole UTC days or from all."""
+        posts = in_community(self.read("submissions", Selection(first_day, last_day)), community)
+        return created_on_days(posts, first_day, last_day)
+
+    def recent_posts(self, as_of: date, community: str = DEFAULT_COMMUNITY) -> DataFrame:
+        """The ``posts`` that the daily run reads: those after the start of the day before."""
+        start = scan_start(as_of)
+        return created_after(self.posts(community, start.date()), start)
+
+    def latest_pages(self, tickers: DataFrame) -> DataFrame:
+        """The latest successful fetch of each ticker."""
+        if table := self._page_table():
+            return table.pages_at(table.latest_fetches(tickers, self.cut_off))
+        return latest_pages(self.spread("quote_pages"), tickers)
 
     def tokenizer(self) -> Tokenizer:
         """A title tokenizer for this folder's word lists."""
@@ -103,6 +143,18 @@ class InputTables:
         """A headline scorer for this folder's lexicon and modifier words."""
         return rules.from_tables(*self.read_all("lexicon", "modifier_words"))
 
+    def _page_table(self) -> PageTable | None:
+        """The one that was given, or that pages were packed into in the place of plain files."""
+        if self.pages or "quote_pages" in self.live:
+            return self.pages
+        table = PageTable(self.spark, self.path("quote_pages"))
+        return table if Folder(self.spark, table.manifest.path).exists() else None
+
+    def _live_reader(self, name: str) -> Reader | None:
+        if name == "quote_pages" and (table := self._page_table()):
+            return table.read
+        return self.live.get(name)
+
     def _read_files(self, name: str) -> DataFrame:
         """Finding out the columns takes a small job, so it is done once."""
         if name in self._file_schemas:

@@ -10,7 +10,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from tickertide.sources.files import temporary_folder, write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_SETTING = "tickertide.scratch"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +35,12 @@ def setting_unless_set(spark: SparkSession, name: str, value: str) -> Iterator[N
         spark.conf.unset(name)
 
 
+def listing_by_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, paths are listed by one task per core instead of one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting_unless_set(spark, _LISTING_TASKS_SETTING, str(cores))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -21,6 +21,7 @@ from tests.support import (
     stop_after,
 )
 from tickertide import schemas
+from tickertide.sources.selection import Selection
 from tickertide.streaming.base import read_landed
 from tickertide.streaming.bursts import MentionBursts
 from tickertide.streaming.leaderboard import FeedLeaderboard
@@ -96,7 +97,8 @@ def test_a_day_is_emitted_when_any_on_time_post_closes_it(spark, folder, land, m
     assert_same_rows(job.read(), [])
     last_second = post(4, "2021-07-01 23:59:59", "GME", delay=3599)
     posts = land("submissions", early, late, last_second, post(5, "2021-07-02 01:00:00", None))
-    for table, write in ((job.closed_days, "append_once"), (job.open_mentions, "replace")):
+    writes = [(job.closed_days, "append_once"), (job.open_mentions, "retire_days")]
+    for table, write in (*writes, (job.open_mentions, "append"), (job.clocks, "move")):
         with stop_after(table, write):
             job.run(posts, matcher)
     job.run(posts, matcher)
@@ -105,6 +107,26 @@ def test_a_day_is_emitted_when_any_on_time_post_closes_it(spark, folder, land, m
     assert_same_rows(job.open_mentions.read(), [(3, "AMC", july(2), 1)])
 
 
+def test_open_days_grow_by_each_increment_alone_and_retire(spark, folder, land, matcher, tmp_path):
+    job, increments = DailyMentions(spark, folder), 50
+    for n in range(increments):
+        land("submissions", *(post(n * 20 + k, "2021-07-01 12:00", "GME") for k in range(21)))
+    posts = read_landed(spark, str(tmp_path / "submissions"), "submissions", files_per_increment=1)
+    job.run(posts, matcher)
+    sizes = [file.stat().st_size for file in Path(job.open_mentions.path).rglob("*.parquet")]
+    assert len(sizes) == increments and max(sizes) < 1.2 * min(sizes)
+    assert len(job.clocks.finished()) == 1
+
+    job.run(land("submissions", post(-1, "2021-07-02 01:00", "AMC")), matcher)
+    first_day = f"{job.open_mentions.current_path()}/run_date={july(1)}"
+    assert job.open_mentions.expired_paths() == [first_day]
+    damage(job.open_mentions, july(1))
+    job.run(land("submissions", post(-2, "2021-07-03 01:00", None)), matcher)
+    assert_same_rows(job.read(), [("GME", july(1), 20 * increments + 1), ("AMC", july(2), 1)])
+    damage(job.closed_days, july(1))
+    assert_same_rows(job.read(Selection(july(2))), [("AMC", july(2), 1)])
+
+
 def test_a_post_from_the_future_closes_no_day_that_still_fills(spark, folder, land, matcher):
     job = DailyMentions(spark, folder)
     ahead = post(2, "2021-07-09 00:00", None, delay=-653_400)

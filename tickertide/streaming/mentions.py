@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tickertide.functions.dates import HOUR_SECONDS, MINUTE_SECONDS, time_slot,
 from tickertide.operators.mentions import SymbolMatcher, as_daily_mentions, total_mentions
 from tickertide.operators.posts import LATE_AFTER_SECONDS, is_late, with_post_date
 from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, schema_of
+from tickertide.sources.files import ProgressLog
+from tickertide.sources.selection import EVERYTHING, NOTHING, Selection
 from tickertide.sources.stored import MentionTable, StoredTable, UpsertTable
 from tickertide.streaming.base import StreamJob, reading_once
 from tickertide.workspace import materialize
@@ -64,17 +67,40 @@ class IncrementalMentions(StreamJob):
 class _ClosedDays(StoredTable):
     schema = schema_of(symbol=STRING, run_date=DATE, mention_count=LONG)
     key = ("symbol", "run_date")
+    folders_by = day_column = "run_date"
+    symbol_column = "symbol"
 
 
 class _OpenMentions(StoredTable):
+    """What each increment has added to the open days. Copies are dropped when a day closes."""
+
     schema = schema_of(post_id=LONG, symbol=STRING, run_date=DATE, mention_count=LONG)
     key = ("post_id", "symbol")
+    folders_by = day_column = "run_date"
 
 
-class _Clocks(StoredTable):
+class _Clocks(NamedTuple):
     """The first days that are still open by the latest creation, and by the latest retrieval."""
 
-    schema = schema_of(by_creation=DATE, by_retrieval=DATE)
+    by_creation: date = date.min
+    by_retrieval: date = date.min
+
+    def has_closed(self, day: Column) -> Column:
+        return day < min(self).isoformat()
+
+
+class _ClockLog(ProgressLog):
+    """One entry for each load that moved the clocks, so about two a day."""
+
+    def latest(self) -> _Clocks:
+        entries = (map(date.fromisoformat, entry.split()[1:]) for entry in self.finished())
+        return max((_Clocks(*days) for days in entries), default=_Clocks())
+
+    def was_moved_by(self, load_id: str) -> bool:
+        return any(entry.split()[0] == load_id for entry in self.finished())
+
+    def move(self, clocks: _Clocks, load_id: str) -> None:
+        self.record(f"{load_id} {clocks.by_creation} {clocks.by_retrieval}")
 
 
 class _LatePosts(UpsertTable):
@@ -83,8 +109,8 @@ class _LatePosts(UpsertTable):
     precedence = ("retrieved_at",)
     folders_by = "retrieval_month"
 
-    def read(self) -> DataFrame:
-        return super().read().drop(self.folders_by)
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        return super().read(selection).drop(self.folders_by)
 
     def upsert(self, rows: DataFrame) -> None:
         month = F.trunc(utc_day(F.col("retrieved_at")), "month")
@@ -95,16 +121,15 @@ def _first_open_day(instant: str) -> Column:
     return utc_day(F.timestamp_seconds(F.unix_seconds(instant) - LATE_AFTER_SECONDS))
 
 
-def _is_before(day: Column, other: date | None) -> Column:
-    return day < other.isoformat() if other else F.lit(False)
-
-
 class DailyMentions(StreamJob):
     """Emits each day's counts once, when on-time posts reach an hour past its end.
 
     One post that is dated ahead of its retrieval would close days that are still filling. So a day
-    also waits until retrievals have passed its end by an hour, or until ``finish`` is called. Its
-    mentions are then dropped from the table of open days.
+    also waits until retrievals have passed its end by an hour, or until ``finish`` is called.
+
+    An increment appends only its own mentions to the open days and reads none. A day's mentions are
+    read once, when it closes, and its folder is then retired: ``open_mentions.expired_paths()``
+    names it for the storage's clean-up.
 
     Late posts go to ``late_posts`` for a batch recount. So do on-time posts that land after their
     day was emitted, which happens only if files land out of the order of retrieval.
@@ -115,51 +140,53 @@ class DailyMentions(StreamJob):
         self.closed_days = _ClosedDays(spark, f"{folder}/closed_days")
         self.open_mentions = _OpenMentions(spark, f"{folder}/open_mentions")
         self.late_posts = _LatePosts(spark, f"{folder}/late_posts")
-        self.clocks = _Clocks(spark, f"{folder}/clocks")
+        self.clocks = _ClockLog(spark, f"{folder}/clocks")
 
     def run(self, posts: DataFrame, matcher: SymbolMatcher) -> None:
         """Take in the posts that landed since the last run and store the days that they close."""
 
         def store(increment: DataFrame, load_id: str) -> None:
-            if self.clocks.was_replaced_by(load_id):
+            if self.clocks.was_moved_by(load_id):
                 return
-            clocks = self.clocks.read()
-            was_emitted = _is_before(utc_day(F.col("created_at")), self._open_from(clocks))
-            self.late_posts.upsert(increment.where(is_late() | was_emitted))
-            readings = increment.select(
-                F.when(~is_late(), _first_open_day("created_at")), _first_open_day("retrieved_at")
-            )
-            clocks = clocks.union(readings).agg(*(F.max(c).alias(c) for c in clocks.columns))
-            mentions = _daily_mentions(increment.where(~is_late() & ~was_emitted), matcher)
-            self._advance(self.open_mentions.read().unionByName(mentions), clocks, load_id)
+            before = self.clocks.latest()
+            readings = increment.agg(
+                F.max(F.when(~is_late(), _first_open_day("created_at"))),
+                F.max(_first_open_day("retrieved_at")),
+            ).first()
+            after = _Clocks(*map(max, before, (day or date.min for day in readings)))
+            is_set_aside = is_late() | before.has_closed(utc_day(F.col("created_at")))
+            self.late_posts.upsert(increment.where(is_set_aside))
+            mentions = _daily_mentions(increment.where(~is_set_aside), matcher)
+            if min(after) > min(before):
+                mentions = materialize(mentions)
+                self._close_days(mentions, after, load_id)
+            self.open_mentions.append(mentions.where(~after.has_closed(F.col("run_date"))))
+            # The clocks move last, so that a repeated load sorts its posts as before.
+            if after != before:
+                self.clocks.move(after, load_id)
 
         self._drain("counts", posts, reading_once(store))
 
     def finish(self) -> None:
         """Emit the closed days that still wait for retrievals, because no more posts will come."""
-        clocks = self.clocks.read()
-        if ahead := clocks.where(F.col("by_creation") > F.col("by_retrieval")).first():
-            clocks = clocks.withColumn("by_retrieval", F.col("by_creation"))
-            self._advance(self.open_mentions.read(), clocks, f"finish-{ahead.by_creation}")
+        by_creation, by_retrieval = self.clocks.latest()
+        if by_creation > by_retrieval:
+            clocks, load_id = _Clocks(by_creation, by_creation), f"finish-{by_creation}"
+            self._close_days(self.open_mentions.read(NOTHING), clocks, load_id)
+            self.clocks.move(clocks, load_id)
 
-    def read(self) -> DataFrame:
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The mentions per symbol and closed day."""
-        return self.closed_days.read()
-
-    @staticmethod
-    def _open_from(clocks: DataFrame) -> date | None:
-        days = clocks.dropna().first()
-        return min(days) if days else None
-
-    def _advance(self, mentions: DataFrame, clocks: DataFrame, load_id: str) -> None:
-        """The clocks are written last, so that a repeated load sorts its posts as before."""
-        if not self.open_mentions.was_replaced_by(load_id):
-            mentions = materialize(mentions.distinct())
-            is_closed = _is_before(F.col("run_date"), self._open_from(clocks))
-            counts = mentions.where(is_closed).groupBy(*_ClosedDays.key).agg(total_mentions())
-            self.closed_days.append_once(counts, load_id)
-            self.open_mentions.replace(mentions.where(~is_closed), load_id)
-        self.clocks.replace(clocks, load_id)
+        return self.closed_days.read(selection)
+
+    def _close_days(self, new_mentions: DataFrame, clocks: _Clocks, load_id: str) -> None:
+        """Days are retired once all their counts are stored, so a repeat then adds no row."""
+        days = [day for day in self.open_mentions.days() if day < min(clocks).isoformat()]
+        last_ones = new_mentions.where(clocks.has_closed(F.col("run_date")))
+        mentions = self.open_mentions.read_days(days).unionByName(last_ones).distinct()
+        counts = mentions.groupBy(*_ClosedDays.key).agg(total_mentions())
+        self.closed_days.append_once(counts, load_id)
+        self.open_mentions.retire_days(days)
 
 
 class OnTimeMentions(StoredTable):

@@ -77,6 +77,8 @@ def test_ridge_weights_solve_the_normal_equations(spark, no_broadcasts):
     weights = fit_ridge(frame(spark, "terms array<string>, label double", rows), 2, 1e-6)
     solved = np.linalg.solve(held.T @ held + 2 * np.eye(4), held.T @ labels)
     assert_same_rows(weights, zip(terms, solved.tolist(), strict=True), 1e-5)
+    with pytest.raises(RuntimeError, match="in 1 steps"):
+        fit_ridge(frame(spark, "terms array<string>, label double", rows), 2, 1e-6, max_steps=1)
 
 
 def test_learned_valences_follow_clear_ratings(spark, tables):

@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return rows with their input's columns, extra ones included, whatever their names.
-An empty table stays empty. ``run`` stores each result in the shared checkpoint folder.
+An empty table stays empty, and every stage reads a text whole, however long it is. ``run`` stores
+each result in the shared checkpoint folder.
 """
 
 from __future__ import annotations

@@ -8,12 +8,15 @@ from html import unescape
 from itertools import compress, product
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import with_clashes
+from tests.llm.site_pages import SITES
 from tests.support import assert_same_rows, frame, read_rows
 from tickertide.llm.dom import Forest
 from tickertide.llm.extraction import decode_tree, extract_main_text, fit_extractor, main_texts
+from tickertide.llm.node_features import NodeTable
 from tickertide.llm.queries import page_texts
 
 TITLE = "Harbour bridge reopens"
@@ -36,6 +39,16 @@ LAYOUTS = {
     "misleading wrapper": f"<form><div class='has-sidebar'><nav>{LINKS}</nav><article>{STORY}"
     f"</article><div class='sidebar'>{LINKS}</div></div></form>",
     "nothing else": STORY,
+    "a fact as a class": f"<nav>{LINKS}</nav><div class='post has-comments'>{STORY}</div>",
+    "a topic as a class": f"<article class='post tag-social-media'>{STORY}</article>"
+    + f"<div class='comment'>{CHATTER}</div>" * 5,
+    "a sponsored story": f"<article class='sponsored'>{STORY}</article>"
+    f"<div id='comments'>{CHATTER * 5}</div>",
+    "inline adverts": f"<article><h1>{TITLE}</h1><ins class='advert'>Buy a boat today.</ins>"
+    f"<p>{FIRST[:30]}<span class='ad'>Buy <span>two</span> boats</span>{FIRST[30:]}</p>"
+    f"<p>{SECOND[:-1]}<span hidden>, we hope</span>.</p></article>",
+    "custom elements": f"<app-root><article>{STORY}<cookie-notice class='cookie'>We use cookies."
+    f"</cookie-notice><share-bar><p>Tell your friends.</p></share-bar></article></app-root>",
 }
 
 
@@ -67,6 +80,57 @@ def test_hand_written_layouts(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [f"{TITLE}\n\n{FIRST}\n\n{SECOND}"]
 
 
+@pytest.mark.parametrize("outer", ["article", "div class='post'"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<section id='side-effects'><h2>Side effects</h2>{CHATTER}</section>",
+        f"<section id='side-effects'>{CHATTER}</section>",
+        f"<h2 id='ad-hoc-repairs'>Ad hoc repairs</h2>{CHATTER}",
+        LINKS,
+        f"<h2>Sources</h2>{LINKS}{CHATTER}",
+        "<pre>load = 3 <span class='comment'># in tons</span></pre>",
+    ],
+)
+def test_no_part_of_the_article_goes_for_its_name_or_its_links(model, outer, part):
+    html = f"<nav>{LINKS}</nav><{outer}>{STORY}{part}</{outer.split()[0]}><footer>Daily</footer>"
+    parts = re.split("</?(?:h1|h2|p|li|pre)\\b[^>]*>", STORY + part)
+    texts = filter(None, (re.sub("<.*?>", "", each) for each in parts))
+    assert main_texts([html], model) == ["\n\n".join(texts)]
+
+
+def test_most_pages_in_the_styles_of_other_sites_are_exact(model):
+    found = main_texts([html for html, _ in SITES.values()], model)
+    wrong = [name for name, text in zip(SITES, found, strict=True) if text != SITES[name][1]]
+    assert all(found) and len(wrong) <= len(SITES) // 4, wrong
+
+
+def test_a_sites_own_words_are_learned_from_its_pages_or_from_labels(spark, model):
+    def page(name, label=""):
+        return f"<article>{STORY}<div class='{name}' {label}>{CHATTER}</div></article>"
+
+    crawl = [(n, None, f"<p class='werbung'>{n}</p><article>{STORY}</article>") for n in range(9)]
+    marked = "<body data-extraction-label=main>" + page("réclame", "data-extraction-label=other")
+    labelled = pages(spark, [(n, None, marked) for n in range(9)])
+    taught = fit_extractor(pages(spark, crawl), labelled=labelled)
+    unseen = [page("werbung"), page("réclame"), page("zitat")]
+    assert ["I drove" in text for text in main_texts(unseen, model)] == [True, True, True]
+    assert ["I drove" in text for text in main_texts(unseen, taught)] == [False, False, True]
+
+
+def test_a_crawled_page_cannot_label_itself(spark):
+    def logits(label):
+        html = f"<nav data-extraction-label={label}>{LINKS}</nav>"
+        fitted = fit_extractor(pages(spark, [(1, None, html)]), composed_pages=20, nodes_per_page=9)
+        return fitted.trees.logits(NodeTable(Forest([html])).features())
+
+    assert np.array_equal(logits("main"), logits("other"))
+
+
+def test_a_block_at_even_odds_is_left_out():
+    assert decode_tree([-1, 0, 0], [False, True, True], [0.0, 1.0, 0.0]) == [True, True, False]
+
+
 def test_blocks_of_broken_markup():
     html = (
         "<title>t</title><script>'</p>'</script><!-- <p>no --><P title='a>b'>x &lt; <b>y</b>z<br>"
@@ -74,6 +138,7 @@ def test_blocks_of_broken_markup():
     )
     assert blocks(html) == ["x < yz 1 < 2!", "a", "b", "c", "d", "e"]
     assert blocks(f"&#{'9' * 5000};") == ["�"]
+    assert blocks(f"&#{'0' * 5000}65;&#x{'0' * 5000}42;&#{'0' * 20};") == ["AB�"]
 
 
 def test_decoding_finds_the_best_consistent_choice():
@@ -92,7 +157,10 @@ def test_decoding_finds_the_best_consistent_choice():
         assert decode_tree(parents, is_text, logits) == consistent[scores.index(max(scores))]
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</div><b>", "<a b='", "<!--", "<svg ", "<li><ul>x"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>", "</div><b>", "<a b='", "<!--", "<svg ", "<li><ul>x", "<i class=ad> ", "<a-ad>x"],
+)
 def test_hostile_markup_takes_linear_time(model, piece):
     started = time.process_time()
     main_texts([piece * 60_000], model)

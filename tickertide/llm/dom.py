@@ -3,45 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from html import unescape
+from itertools import groupby
 
-# What a node's tag says about it.
-TAG_CUES = {
-    "article": "article main",
-    "chrome": "aside dialog footer menu nav",
-    "header": "header",
-    "form": "button fieldset form label legend",
-    "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p",
-    "list": "dd dl dt li ol ul",
-    "table": "caption table tbody td tfoot th thead tr",
-    "inset": "blockquote figcaption figure pre",
-}
-# What the words in a node's class, id and role say about it.
-WORD_CUES = {
-    "content": "article body content entry main post story text",
-    "menu": """breadcrumb breadcrumbs menu nav navbar navigation pager pagination search tags
-        toolbar""",
-    "frame": "colophon contentinfo copyright foot footer masthead topbar",
-    "top": "head header",
-    "side": "aside complementary recommended related share sharing side sidebar social widget",
-    "notice": """alert banner consent cookie cookies gdpr modal newsletter notice popup signup
-        subscribe""",
-    "advert": "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored",
-    "comments": "comment commentlist comments discussion disqus replies reply respond",
-}
-CUES = {name: 1 << place for place, name in enumerate([*TAG_CUES, *WORD_CUES])}
+from tickertide.llm.attributes import CUES, TAG_CUES, Attributes, read_attributes
 
-# In a training page, this attribute says whether an element is "main" text or "other".
-LABEL_ATTRIBUTE = "data-extraction-label"
+# A word marks surroundings if its log-odds of marking main text are this low.
+LEARNED_BELOW = -2.0
 
-_WORD_BITS = {word: CUES[cue] for cue, words in WORD_CUES.items() for word in words.split()}
-_BLOCK_BITS = dict.fromkeys("address center details div hgroup section summary".split(), 0) | {
+_BLOCK_BITS = dict.fromkeys("address center details div hgroup summary".split(), 0) | {
     tag: CUES[cue] for cue, tags in TAG_CUES.items() for tag in tags.split()
 }
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that have no content, or the whole page as theirs.
+_NO_NODES = frozenset(
+    "area base body col embed head html img input link meta param source track wbr".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS_OPEN = {
     "li": {"li"},
@@ -58,108 +37,167 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
-
-def _read_attributes(source: str) -> tuple[int, bool, str | None]:
-    """An element's word cues, whether it is hidden, and its label."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    cues, names = 0, " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    for word in _NAME_WORD.findall(names):
-        cues |= _WORD_BITS.get(word.lower(), 0)
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return cues, is_hidden, values.get(LABEL_ATTRIBUTE)
+# Python refuses to convert thousands of digits. Without its leading zeros, a number of eight
+# digits lies beyond all characters already, so the further ones can go.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_PLAIN = Attributes()
 
 
 class Forest:
-    """The block elements of some pages, in page order, as parallel lists.
+    """The elements of some pages that can be kept or dropped, in page order, as parallel lists.
 
-    Only leaves have ``texts``: an element with nothing but text, or a run of text between other
-    blocks. ``ends`` is the number after a node's last descendant, and a page's root has parent -1.
-    Scripts, styles, comments and hidden blocks give no text.
+    Those are all blocks, and the inline and custom elements whose names speak for surroundings.
+    Only leaves have ``texts``: an element with nothing but text, or a run of text between others.
+    ``ends`` is the number after a node's last descendant, and a page's root has parent -1. Scripts,
+    styles, comments and hidden elements give no text.
+
+    ``token_odds`` holds the learned log-odds of hashed words. Label attributes count only if the
+    pages are ``labelled``, so that no crawled page can teach the model.
     """
 
-    def __init__(self, pages: list[str]):
-        self.parents, self.ends, self.depths, self.cues = [], [], [], []
+    def __init__(
+        self,
+        pages: list[str],
+        token_odds: Mapping[int, float] | None = None,
+        labelled: bool = False,
+    ):
+        self.parents, self.ends, self.depths, self.cues, self.attributes = [], [], [], [], []
         self.texts, self.link_sizes, self.labels, self.roots = [], [], [], []
+        # For a run of text after an inline node, the first run of the same line and parent.
+        self.continues: dict[int, int] = {}
+        self._token_odds, self._labelled, self._known = token_odds or {}, labelled, {}
         self._stack, self._open, self._hidden = [], Counter(), None
-        self._pieces, self._linked = [], 0
+        self._plain_inside = defaultdict(list)
+        self._pieces, self._linked, self._line, self._runs, self._first_runs = [], 0, 0, {}, {}
         for html in pages:
-            self.roots.append(self._start("", 0, None))
+            self.roots.append(self._start("", 0))
             self._read(html)
             self._end("")
 
+    def odds(self, attributes: Attributes) -> list[float]:
+        """The learned log-odds of an element's words; a single 0 if it has none."""
+        return [self._token_odds.get(token, 0.0) for token in attributes.tokens] or [0.0]
+
+    def kept_text(self, root: int, kept: Sequence[bool]) -> str:
+        """A page's kept blocks, in order and separated by an empty line."""
+        leaves = (node for node in range(root, self.ends[root]) if self.texts[node])
+        lines = (list(line) for _, line in groupby(leaves, lambda node: self._runs[node][0]))
+        return "\n\n".join(filter(None, (self._joined(line, kept) for line in lines)))
+
+    def _joined(self, line: list[int], kept: Sequence[bool]) -> str:
+        if len(line) == 1:
+            return self.texts[line[0]] * kept[line[0]]
+        parts = []
+        for node in line:
+            _, space_before, space_after = self._runs[node]
+            parts += (" " * space_before, self.texts[node] * kept[node], " " * space_after)
+        return " ".join("".join(parts).split())
+
     def _read(self, html: str) -> None:
-        tokens = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", html))
+        tokens = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
         self._pieces.append(tokens[0])
         in_link = False
         for slash, tag, source, text in zip(*(tokens[n::5] for n in range(2, 6)), strict=True):
             tag = tag and tag.lower()
             if tag == "a":
                 in_link = not slash and "href" in source.lower()
-            elif tag == "br":
-                self._pieces.append(" ")
-            elif tag == "hr":
-                self._flush(False)
-            elif tag in _BLOCK_BITS and slash:
+            if tag in _BLOCK_BITS and slash:
                 self._end(tag)
                 in_link = False
             elif tag in _BLOCK_BITS:
                 self._open_block(tag, source)
+            elif tag == "br":
+                self._pieces.append(" ")
+            elif tag == "hr":
+                self._flush(False)
             elif tag == "body" and source:
-                self.labels[self.roots[-1]] = _read_attributes(source)[2]
+                self.labels[self.roots[-1]] = self._attributes(tag, source).label
+            elif tag and slash:
+                self._close_inline(tag)
+            elif tag and tag not in _NO_NODES and not source.endswith(("'/", '"/', " /")):
+                self._open_inline(tag, source)
             if text and self._hidden is None:
                 self._pieces.append(text)
                 self._linked += in_link and len(text)
 
+    def _attributes(self, tag: str, source: str) -> Attributes:
+        if (found := self._known.get((tag, source))) is None:
+            found = read_attributes(tag, source)
+            learned = CUES["learned"] if min(self.odds(found)) <= LEARNED_BELOW else 0
+            label = found.label if self._labelled else None
+            found = found._replace(cues=found.cues | learned, label=label)
+            self._known[tag, source] = found
+        return found
+
     def _open_block(self, tag: str, source: str) -> None:
         while (top := self._stack[-1][0]) == "p" or top in _ENDS_OPEN.get(tag, ()):
             self._end(top)
         self._flush(False)
-        cues, is_hidden, label = _read_attributes(source) if source else (0, False, None)
-        node = self._start(tag, _BLOCK_BITS[tag] | cues, label)
-        if is_hidden and self._hidden is None:
-            self._hidden = node
+        self._start(tag, _BLOCK_BITS[tag], self._attributes(tag, source))
+
+    def _open_inline(self, tag: str, source: str) -> None:
+        found = self._attributes(tag, source)
+        if found.cues & ~CUES["content"] or found.is_hidden or found.label:
+            self._flush(False, ends_line=False)
+            self._start(tag, CUES["inline"], found)
+            self._plain_inside[tag].append(0)
+        elif self._open[tag]:
+            self._plain_inside[tag][-1] += 1
+
+    def _close_inline(self, tag: str) -> None:
+        if not self._open[tag]:
+            return
+        if self._plain_inside[tag][-1]:
+            self._plain_inside[tag][-1] -= 1
+        else:
+            self._end(tag, ends_line=self._stack[-1][0] != tag)
 
-    def _start(self, tag: str, cues: int, label: str | None) -> int:
+    def _start(self, tag: str, cues: int, attributes: Attributes = _PLAIN) -> int:
         node, parent = len(self.parents), self._stack[-1][1] if self._stack else -1
         self.parents.append(parent)
         self.ends.append(node + 1)
         self.depths.append(len(self._stack))
-        self.cues.append(cues)
+        self.cues.append(cues | attributes.cues)
+        self.attributes.append(attributes)
         self.texts.append("")
         self.link_sizes.append(0)
-        self.labels.append(label or (self.labels[parent] if self._stack else None))
+        self.labels.append(attributes.label or (self.labels[parent] if self._stack else None))
         self._stack.append((tag, node))
         self._open[tag] += 1
+        if attributes.is_hidden and self._hidden is None:
+            self._hidden = node
         return node
 
-    def _end(self, tag: str) -> None:
+    def _end(self, tag: str, ends_line: bool = True) -> None:
         if tag in _HEADINGS and self._stack[-1][0] in _HEADINGS:
             tag = self._stack[-1][0]
-        self._flush(self._open[tag] > 0)
+        self._flush(self._open[tag] > 0, ends_line)
         while self._open[tag]:
             closed, node = self._stack.pop()
             self._open[closed] -= 1
             self.ends[node] = len(self.parents)
+            if self.cues[node] & CUES["inline"]:
+                self._plain_inside[closed].pop()
             if node == self._hidden:
                 self._hidden = None
             if closed == tag:
                 break
 
-    def _flush(self, is_closing: bool) -> None:
-        """Make the text gathered since the last block boundary a leaf."""
+    def _flush(self, is_closing: bool, ends_line: bool = True) -> None:
+        """Make the text gathered since the last node's edge a leaf."""
+        line, self._line = self._line, self._line + ends_line
         if not self._pieces:
             return
-        text = " ".join("".join(map(unescape, self._pieces)).split())
+        written = "".join(map(unescape, self._pieces))
         linked, self._pieces, self._linked = self._linked, [], 0
-        if not text:
+        if not (text := " ".join(written.split())):
+            self._pieces = [" "] if written and not ends_line else []
             return
-        node = self._stack[-1][1]
+        node = parent = self._stack[-1][1]
         if not is_closing or node != len(self.parents) - 1 or len(self._stack) == 1:
-            node = self._start("#text", 0, None)
-            self._end("#text")
+            node = self._start("#text", 0)
+            self._end("#text", ends_line=False)
+            if (first := self._first_runs.setdefault((line, parent), node)) != node:
+                self.continues[node] = first
         self.texts[node], self.link_sizes[node] = text, min(linked, len(text))
+        self._runs[node] = line, written[0].isspace(), written[-1].isspace()

@@ -9,7 +9,7 @@ container a kept child.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,23 @@ from tickertide.llm.node_features import NodeTable
 from tickertide.llm.training import as_matrix
 from tickertide.llm.words import readable
 from tickertide.operators.ranking import bounded_sample
+from tickertide.workspace import materialize
 
 SAMPLE_PAGES = 300
-COMPOSED_PAGES = 900
+COMPOSED_PAGES = 1_200
 NODES_PER_PAGE = 200
+TREES = 60
+
+# On fewer pages, a word's odds would only give away the labels of those pages.
+_MIN_TOKEN_PAGES = 3
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The log-odds that hashed attribute words mark main text, and the trees that use them."""
+
+    token_odds: dict[int, float]
+    trees: BoostedTrees
 
 
 def decode_tree(parents: list[int], is_text: list[bool], logits: list[float]) -> list[bool]:
@@ -53,60 +66,94 @@ def decode_tree(parents: list[int], is_text: list[bool], logits: list[float]) ->
     return kept
 
 
-def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
-    """The kept blocks of each page, in order and separated by an empty line."""
-    forest = Forest(pages)
-    logits = model.logits(NodeTable(forest).features())
+def main_texts(pages: list[str], model: Extractor) -> list[str]:
+    """The kept blocks of each page. The text on both sides of an inline node is judged as one."""
+    forest = Forest(pages, model.token_odds)
+    logits = model.trees.logits(NodeTable(forest).features())
+    later, first = list(forest.continues), list(forest.continues.values())
+    np.maximum.at(logits, first, logits[later])
+    logits[later] = logits[first]
     kept = decode_tree(forest.parents, list(map(bool, forest.texts)), logits.tolist())
-    spans = (slice(root, forest.ends[root]) for root in forest.roots)
-    return ["\n\n".join(filter(None, compress(forest.texts[span], kept[span]))) for span in spans]
+    return [forest.kept_text(root, kept) for root in forest.roots]
 
 
-def _examples(html: str) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of a page's nodes; none if it does not tell its main text.
+def _examples(forest: Forest, table: NodeTable) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a page whose role it tells, and whether each holds main text.
 
     A page tells it by label attributes, or else by marking exactly one article. All of that then
-    counts but the parts marked as surroundings.
+    counts but the parts marked as surroundings. Parts whose names only hint at that stay untold.
     """
-    forest = Forest([html])
-    table = NodeTable(forest)
     is_main, is_told = np.array(forest.labels) == "main", any(forest.labels)
     if not is_told:
         is_plain = ~table.within(table.is_furniture())
         is_article = table.has("article") & is_plain
         is_innermost = is_article & (table.below(is_article) == 1)
-        is_main, is_told = table.within(is_innermost) & is_plain, is_innermost.sum() == 1
+        is_main = table.within(is_innermost) & is_plain
+        is_doubtful = table.within(is_main & ~is_innermost & table.has("hinted"))
+        is_told = (is_innermost.sum() == 1) & ~is_doubtful & ~table.within(table.has("inline"))
     nodes = np.flatnonzero((table.below(table.sizes) > 0) & is_told)
-    nodes = nodes[:: len(nodes) // NODES_PER_PAGE + 1]
-    return table.features()[nodes], (table.below(table.sizes * is_main) > 0)[nodes]
+    return nodes, (table.below(table.sizes * is_main) > 0)[nodes]
 
 
-def fit_extractor(
-    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, composed_pages: int = COMPOSED_PAGES
-) -> BoostedTrees:
-    """Learn from at most ``sample_pages`` of the ``html`` in ``pages``, and from composed ones.
+def _parsed(rows: Iterator[tuple], token_odds: dict[int, float]) -> Iterator[tuple]:
+    for order, html, is_labelled in rows:
+        forest = Forest([labelled_page(order) if html is None else html], token_odds, is_labelled)
+        table = NodeTable(forest)
+        yield order, forest, table, *_examples(forest, table)
+
 
-    A page gives at most ``NODES_PER_PAGE`` evenly spaced nodes, which bounds what is fetched.
-    Hand-labelled pages mark their elements with ``data-extraction-label="main"`` or ``"other"``.
+def _fit_token_odds(training: DataFrame) -> dict[int, float]:
+    """A word counts once per page and role. The hash has a fixed range, which bounds the result."""
+
+    def list_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, forest, _, nodes, labels in _parsed(rows, {}):
+            pairs = zip((forest.attributes[n].tokens for n in nodes), labels.tolist(), strict=True)
+            yield from {(token, label) for tokens, label in pairs for token in tokens}
+
+    tokens = map_rows(training, list_tokens, "token int, is_main boolean")
+    odds = F.log((F.count_if("is_main") + 0.5) / (F.count_if(~F.col("is_main")) + 0.5))
+    frequent = F.when(F.count("*") >= _MIN_TOKEN_PAGES, odds).alias("odds")
+    return dict(tokens.groupBy("token").agg(frequent).dropna().collect())
+
+
+def fit_extractor(
+    pages: DataFrame,
+    sample_pages: int = SAMPLE_PAGES,
+    composed_pages: int = COMPOSED_PAGES,
+    nodes_per_page: int = NODES_PER_PAGE,
+    labelled: DataFrame | None = None,
+) -> Extractor:
+    """Learn from the ``html`` of crawled ``pages``, of hand-``labelled`` ones and of composed ones.
+
+    Each table gives at most ``sample_pages``, and each page at most ``nodes_per_page`` evenly
+    spaced nodes, which bounds what is fetched. Hand-labelled pages mark their elements with
+    ``data-extraction-label="main"`` or ``"other"``; in crawled pages that attribute is ignored.
     """
 
+    def sample(rows: DataFrame, is_labelled: bool) -> DataFrame:
+        chosen = bounded_sample(rows.select("page_id", "html"), "page_id", sample_pages)
+        return chosen.select(F.xxhash64("html"), readable("html"), F.lit(is_labelled))
+
     def list_examples(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for order, html in rows:
-            features, labels = _examples(labelled_page(order) if html is None else html)
-            for node, (values, label) in enumerate(zip(features, labels.tolist(), strict=True)):
-                yield order, node, values.tolist(), int(label)
-
-    sample = bounded_sample(pages.select("page_id", "html"), "page_id", sample_pages)
-    crawled = sample.select(F.xxhash64("html").alias("order"), readable("html"))
-    composed = pages.sparkSession.range(max(composed_pages, 1)).select("id", F.lit(None))
+        for order, _, table, nodes, labels in _parsed(rows, token_odds):
+            features, step = table.features(), len(nodes) // nodes_per_page + 1
+            for node, label in zip(nodes[::step].tolist(), labels[::step], strict=True):
+                yield order, node, features[node], int(label)
+
+    composed = pages.sparkSession.range(max(composed_pages, 1))
+    training = sample(pages, False).union(composed.select("id", F.lit(None), F.lit(True)))
+    if labelled is not None:
+        training = training.union(sample(labelled, True))
+    training = materialize(training.toDF("order", "html", "is_labelled"))
+    token_odds = _fit_token_odds(training)
     schema = "order long, node int, features array<float>, label int"
-    rows = map_rows(crawled.union(composed), list_examples, schema)
+    rows = map_rows(training, list_examples, schema)
     table = rows.toArrow().sort_by([("order", "ascending"), ("node", "ascending")])
     features = as_matrix(table["features"], len(table["features"][0]))
-    return BoostedTrees.fit(features, table["label"].to_numpy())
+    return Extractor(token_odds, BoostedTrees.fit(features, table["label"].to_numpy(), TREES))
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's whole ``html``.
 
     Character references are decoded, and white space within a block becomes one space. A null

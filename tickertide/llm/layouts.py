@@ -1,8 +1,9 @@
 """Training pages in common layouts, composed so that the role of every block is known.
 
 A crawl only labels itself where it uses semantic markup. These pages add what it cannot show:
-layouts that name their parts by class or not at all, and surroundings inside the article. The
-model never sees words, so theirs are filler.
+layouts that name their parts by class, in words of their own or not at all, surroundings inside the
+article, and articles under names that sound like surroundings. The model never sees the words of a
+text, so theirs are filler.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from random import Random
 
-from tickertide.llm.dom import LABEL_ATTRIBUTE, WORD_CUES
+from tickertide.llm.attributes import LABEL_ATTRIBUTE, LAYOUT_WORDS, WORD_CUES
 
 _SEMANTIC_TAGS = {
     "content": "article",
@@ -19,6 +20,8 @@ _SEMANTIC_TAGS = {
     "top": "header",
     "side": "aside",
 }
+_INTRUDERS = ("advert", "notice", "comments")
+_SURROUNDINGS = (*_INTRUDERS, "menu", "frame", "top", "side")
 # How likely a page of each style is to mark a part by its tag, and by its class.
 _STYLES = [(1, 0.2), (1, 0.6), (0.6, 1), (0, 1), (0, 1), (0, 0.1)]
 
@@ -30,6 +33,7 @@ class _Composer:
         self.random = Random(seed)
         self.tag_chance, self.class_chance = self.random.choice(_STYLES)
         self.mark_chance = max(self.tag_chance, self.class_chance)
+        self.has_own_words = self.random.random() < 0.2
 
     def maybe(self, chance: float, html: str) -> str:
         return html if self.random.random() < chance else ""
@@ -59,13 +63,46 @@ class _Composer:
         text = self.some(sentences, self.sentence) + self.maybe(0.3, self.link(3))
         return self.wrapped(text, "", "p")
 
+    def rare_word(self) -> str:
+        return "".join(self.random.choices("bcdfghjklmnpqrstvwxz", k=8))
+
+    def cue_word(self, *roles: str) -> str:
+        return self.random.choice(WORD_CUES[self.random.choice(roles)].split())
+
+    def name(self, role: str) -> str:
+        """What a page calls a part. Pages with words of their own share them with each other."""
+        if self.has_own_words:
+            return f"qx{role}"
+        endings = ["", "", "", "-content", f"-{self.random.choice(LAYOUT_WORDS)}"]
+        return self.cue_word(role) + self.random.choice([*endings, f"-{self.rare_word()}"])
+
     def box(self, role: str, inner: str, label: str = "other") -> str:
         tag = self.maybe(self.tag_chance, _SEMANTIC_TAGS.get(role, ""))
-        chance = self.class_chance if tag else self.mark_chance
-        name = self.maybe(chance, self.random.choice(WORD_CUES[role].split()))
-        if name and role != "content":
-            name += self.maybe(0.2, "-content")
-        return self.wrapped(inner, f'{tag or "div"} class="{name}" {LABEL_ATTRIBUTE}="{label}"')
+        name = self.maybe(self.class_chance if tag else self.mark_chance, self.name(role))
+        key = "id" if role in _INTRUDERS and self.random.random() < 0.3 else "class"
+        if role == "content" and (tag or name):
+            fact = self.cue_word(*_SURROUNDINGS)
+            fact += self.maybe(0.5 if "<h1>" in inner else 1, f"-{self.rare_word()}")
+            name += self.maybe(0.3, f" {fact}")
+        return self.wrapped(inner, f'{tag or "div"} {key}="{name}" {LABEL_ATTRIBUTE}="{label}"')
+
+    def topic(self, tag: str) -> str:
+        """A start tag for a part of the story whose subject begins with a word such as "side"."""
+        key = self.maybe(0.25 * (tag != "div"), "class") or "id"
+        is_telling = tag == "div" or key == "class"
+        roles = [role for role in _SURROUNDINGS if not (is_telling and role in _INTRUDERS)]
+        return f'{tag} {key}="{self.cue_word(*roles)}-{self.rare_word()}"'
+
+    def inline_intruder(self) -> str:
+        name = self.name(self.random.choice(["advert", "advert", "notice", "side"]))
+        tag = self.random.choice(["span", "ins", 'a href="/"', f"x-{self.rare_word()}"])
+        text = self.random.choice([self.words(4), self.sentence(), self.some(3, self.sentence)])
+        return self.wrapped(text, f'{tag} class="{name}" {LABEL_ATTRIBUTE}="other"')
+
+    def listing(self) -> str:
+        """Program text, whose highlighted comments belong to the story."""
+        line = self.words(5) + self.wrapped(self.words(8), 'span class="comment"')
+        return self.wrapped(line * self.random.randint(1, 3), "pre")
 
     def heading(self) -> str:
         return self.wrapped(self.words(7), "h3")
@@ -93,12 +130,14 @@ class _Composer:
     def interruption(self) -> str:
         role = self.random.choice(["advert", "advert", "notice", "side", "form"])
         if role in ("advert", "notice"):
+            if self.mark_chance == 1 and self.random.random() < 0.3:
+                return self.inline_intruder()
             return self.box(role, self.blurb(3))
         return self.sidebar() if role == "side" else self.form()
 
     def block(self, sentences: int, tag: str) -> str:
         """A paragraph, or now and then a heading, list, table, quotation or interruption."""
-        kind = self.random.randrange(24)
+        kind = self.random.randrange(30)
         if kind < 2:
             return self.heading()
         if kind == 2:
@@ -111,6 +150,16 @@ class _Composer:
         if kind < 7 and self.mark_chance == 1:
             return self.interruption()
         text = self.words(2) if kind == 7 else self.some(sentences, self.sentence)
+        if kind == 8 and self.mark_chance == 1:
+            return self.maybe(0.5, self.heading()) + self.links(self.random.choice([2, 8]))
+        if kind == 9:
+            part = self.maybe(0.7, self.heading()) + self.wrapped(text, tag)
+            return self.wrapped(part, self.topic(self.random.choice(["section", "section", "div"])))
+        if kind == 10:
+            title = self.wrapped(self.words(5), self.topic("h2"))
+            return self.random.choice([title, self.wrapped(text, self.topic("p")), self.listing()])
+        if kind == 11 and self.mark_chance == 1:
+            text += self.inline_intruder() + self.maybe(0.7, self.sentence())
         return self.wrapped(text + self.maybe(0.05, self.link(8)), tag)
 
     def story(self) -> str:

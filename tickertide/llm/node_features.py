@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from tickertide.llm.dom import CUES, Forest
+from tickertide.llm.attributes import CUES, WORD_CUES
+from tickertide.llm.dom import Forest
 
-_FURNITURE = ("chrome", "form", "menu", "frame", "side", "notice", "advert", "comments")
+_FURNITURE = ("chrome", "form", "menu", "frame", "side", "notice", "advert", "comments", "learned")
 _FAR = 99
 
 
@@ -21,6 +22,11 @@ class NodeTable:
         self.sizes = np.array(list(map(len, forest.texts)))
         self.link_sizes = np.array(forest.link_sizes)
         self.stops = np.array([sum(map(text.count, ".,。")) for text in forest.texts])
+        self.hints = np.array([each.hints for each in forest.attributes])
+        self.odds = np.zeros((2, len(self.nodes)))
+        for node, each in enumerate(forest.attributes):
+            if each.tokens:
+                self.odds[:, node] = min(odds := forest.odds(each)), max(odds)
 
     def has(self, *cues: str) -> np.ndarray:
         """Whether each node has any of the cues."""
@@ -55,11 +61,13 @@ class NodeTable:
 
     def is_furniture(self) -> np.ndarray:
         """Whether a node is marked as surroundings and is no mere wrapper of the page's story."""
-        is_outright = self.has("chrome", "comments") & ~self.has("article")
-        is_story = self.has("article", "title") & ~self.within(is_outright)
-        size = self.below(self.sizes)
+        is_titled = self.has("article", "content") & (self.below(self.has("title")) > 0)
+        is_outright = self.has("chrome") | (self.has("comments") & ~is_titled)
+        is_open = ~self.within(is_outright)
+        is_story = self.has("article", "title") & is_open
+        size = self.below(self.sizes * is_open)
         is_wrapper = (self.below(is_story) > 0) & (2 * size > size[self.roots])
-        return self.has(*_FURNITURE) & ~is_wrapper
+        return self.has(*_FURNITURE) & ~is_wrapper & ~(is_titled & is_open)
 
     def features(self) -> np.ndarray:
         """One row per node."""
@@ -104,7 +112,21 @@ class NodeTable:
             subtree[0][self.nearest(furniture)],
             self.distance(furniture),
             self.distance(self.has("header", "top")),
+            self.distance(self.has("inline")),
+            self.within(self.has("inset")),
+            self.has("paragraph", "heading", "title", "list", "table")[parents],
+            *self.odds,
         ]
+        # Whether a name such as "side-effects" marks surroundings depends on the whole element.
+        is_hinted = self.has("hinted") & (self.below(is_title | is_article) == 0)
+        hinted, is_inside = self.nearest(is_hinted), self.within(is_hinted)
+        traits = [
+            *(self.hints & CUES[cue] > 0 for cue in WORD_CUES if cue != "content"),
+            self.has("hinted_class"),
+            self.has("section", "heading", "paragraph", "table", "inset", "content"),
+            subtree[3],
+        ]
+        columns += (np.where(is_inside, trait[hinted], -1) for trait in traits)
         for is_marked in (is_article, is_content):
             # Above 0 in or around such a node, below 0 beside one, and 0 if the page has none.
             held = self.below(is_marked)

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, read_rows, rows_of
 from tickertide.llm import language
 from tickertide.llm.language import BUCKET_BITS, LanguageModel, ngram_rows
 from tickertide.llm.queries import languages
+from tickertide.llm.training import is_held_out
 
 LABELLED = [
     (1, "the quick brown fox jumps over the lazy dog and then they think", "en"),
@@ -82,15 +85,44 @@ def test_nothing_to_learn_from(spark):
     assert blank.predict(documents(spark, [])).isEmpty()
 
 
-def test_many_languages_share_the_broadcast_limit(spark, monkeypatch):
-    docs = documents(spark, LABELLED)
-    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 100_000)
-    narrowed = LanguageModel.fit(docs)
-    assert 50_000 < narrowed.log_probabilities.nbytes <= 100_000
-    direct = LanguageModel.fit(docs, narrowed.bits)
-    assert np.array_equal(narrowed.log_probabilities, direct.log_probabilities)
-    found = narrowed.predict(docs.where("doc_id <= 3")).drop("score")
-    assert_same_rows(found, [(1, "en"), (2, "de"), (3, "ru")])
+def test_hundreds_of_languages_get_exactly_the_bits_that_the_caller_chose(spark):
+    rows = [(n, chr(0x4E00 + n) * 9, f"l{n:03d}") for n in range(300)]
+    docs = documents(spark, rows)
+    with pytest.raises(ValueError, match="fit 254 languages"):
+        LanguageModel.fit(docs)
+    model = LanguageModel.fit(docs, bits=14)
+    assert model.log_probabilities.shape == (301, 2**14 + 1)
+    assert_same_rows(model.predict(docs).drop("score"), [(n, lang) for n, _, lang in rows])
+
+
+def test_predictions_equal_naive_bayes_text_by_text(spark, model):
+    learned = {lang: bucket_counts([text or ""])[0] for _, text, lang in LABELLED if lang}
+    seen = set().union(*learned.values())
+    logs = {
+        lang: {b: math.log((own[b] + 0.1) / (own.total() + 0.1 * len(seen))) for b in seen}
+        for lang, own in learned.items()
+    }
+    unseen = min(min(each.values()) for each in logs.values())
+    texts, expected = ["then", "den Fuchs", "the Hund", "лиса dog", "e", "zzz"], []
+    for n, grams in enumerate(bucket_counts(texts)):
+        sums = {lang: sum(logs[lang].get(b, unseen) for b in grams.elements()) for lang in logs}
+        best = max(sums, key=sums.get)
+        rivals = [*sums.values(), -grams.total() * BUCKET_BITS * math.log(2)]
+        expected.append((n, best, 1 / sum(math.exp((each - sums[best]) / 4) for each in rivals)))
+    assert_same_rows(model.predict(documents(spark, enumerate(texts))), expected, 1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
+    found = LanguageModel.fit(docs).predict(docs)
+    assert_same_rows(found, [(1, "aa", 0.5), (2, "aa", 0.5)], 1e-6)
+
+
+def test_held_out_languages_are_not_learned_from(spark, tables, tmp_path):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    wrong = F.when(is_held_out(), "xx").otherwise(F.col("lang"))
+    docs.withColumn("lang", wrong).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(languages(spark, str(tmp_path)), languages(spark, tables))
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):

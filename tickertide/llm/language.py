@@ -24,7 +24,6 @@ from tickertide.workspace import materialize_as_table
 UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 18
-MIN_BUCKET_BITS = 8
 SMOOTHING = 0.1
 MIN_SCORE = 0.5
 MAX_MODEL_BYTES = 256 << 20
@@ -95,13 +94,20 @@ def _bucket_counts(docs: DataFrame, bits: int) -> DataFrame:
     return counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
 
 
-def _affordable_bits(language_count: int, bits: int) -> int:
-    """The most bucket bits, up to ``bits``, at which the matrix is within ``MAX_MODEL_BYTES``."""
-    while (language_count + 1) * ((1 << bits) + 1) * 4 > MAX_MODEL_BYTES:
-        if bits <= MIN_BUCKET_BITS:
-            raise ValueError(f"{language_count} languages do not fit even at {bits} bucket bits")
-        bits -= 1
-    return bits
+def _count_matrix(counted: DataFrame, bits: int) -> tuple[list[str], np.ndarray]:
+    """The languages, and their counts with a spare row and bucket. A few are fetched at a time."""
+    most = MAX_MODEL_BYTES // (4 * ((1 << bits) + 1)) - 1
+    languages = sorted(name for (name,) in counted.select("lang").distinct().take(most + 1))
+    if len(languages) > most:
+        raise ValueError(f"{bits} bucket bits fit {most} languages; each bit less doubles that")
+    matrix = np.zeros((len(languages) + 1, (1 << bits) + 1), np.float32)
+    for start in range(0, len(languages), _LANGUAGES_PER_TASK):
+        some = languages[start : start + _LANGUAGES_PER_TASK]
+        row = (F.array_position(F.lit(some), F.col("lang")) + start - 1).alias("row")
+        cells = counted.where(F.col("lang").isin(some)).select(row, "bucket", "count").toArrow()
+        rows, buckets, counts = (column.to_numpy() for column in cells.columns)
+        matrix[rows, buckets] = counts
+    return languages, matrix
 
 
 @dataclass(frozen=True)
@@ -122,34 +128,19 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the whole ``text`` of every row whose ``lang`` is neither null nor "und".
 
-        Every language is learned. Hundreds of them get fewer than ``bits`` bucket bits, so that the
-        model stays within ``MAX_MODEL_BYTES``; that is settled before anything is fetched. A column
-        with over a quarter of a million values holds no languages, and raises ``ValueError``.
+        Repeated rows count as often, and an empty table gives a model without languages. A model
+        beyond ``MAX_MODEL_BYTES`` raises ``ValueError`` before any count is fetched. The default
+        ``bits`` fit 254 languages; for more, choose fewer.
         """
-        counted = materialize_as_table(_bucket_counts(docs, bits))
-        language_count = counted.select("lang").distinct().count()
-        kept_bits = _affordable_bits(language_count, bits)
-        # A bucket is the top of a hash, so merging neighbours gives the counts for fewer bits.
-        rows = (
-            counted.groupBy("lang", F.shiftright("bucket", bits - kept_bits).alias("bucket"))
-            .agg(F.sum("count").alias("count"))
-            .groupBy("lang")
-            .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
-        )
-        width = 1 << kept_bits
-        table = rows.select("lang", "cells.bucket", "cells.count").toArrow().sort_by("lang")
-        matrix = np.zeros((language_count + 1, width + 1), np.float32)
-        learned, matrix[-1, :-1] = matrix[:-1, :-1], -np.log(width)
-        is_seen = np.zeros(width, bool)
-        for row, buckets, counts in zip(learned, table["bucket"], table["count"], strict=True):
-            row[buckets.values.to_numpy()] = counts.values.to_numpy()
-            is_seen |= row > 0
+        languages, matrix = _count_matrix(materialize_as_table(_bucket_counts(docs, bits)), bits)
+        learned, matrix[-1, :-1] = matrix[:-1, :-1], -np.log(1 << bits)
+        is_seen = learned.any(axis=0)
         for row in learned:
             smoothed = row[is_seen].astype(float) + smoothing
             row[is_seen] = np.log(smoothed / smoothed.sum())
         # Smoothing the buckets that no language filled would favour the one with the least text.
         learned[:, ~is_seen] = learned.min(initial=0)
-        return cls(tuple(table["lang"].to_pylist()), matrix, kept_bits)
+        return cls(tuple(languages), matrix, bits)
 
     def prediction(self, spark: SparkSession) -> Column:
         """A struct of the likeliest language of ``text``, ``lang_pred``, and its ``score``.
@@ -181,7 +172,8 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` of each row, repeated rows and null ids too.
 
-        Only the text decides, whatever its length; other columns are ignored.
+        Only the text decides, whatever its length. Other columns are ignored, and an empty table
+        gives no rows.
         """
         found = docs.select("doc_id", self.prediction(docs.sparkSession).alias("found"))
         return found.select("doc_id", "found.*")

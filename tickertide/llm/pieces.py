@@ -21,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tickertide.llm.batches import limit_batches, over_texts
 from tickertide.llm.lattice import Lattice, PieceIndex
 from tickertide.llm.merges import merged_paths
+from tickertide.llm.model_file import ModelSettings
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_BEST = 4
@@ -52,18 +53,26 @@ def _strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 class Vocabulary:
     """A model's pieces: the bytes that each id stands for, and what is put before every text.
 
-    Only a BPE model has ``merge_priorities``.
+    Only a BPE model has ``merge_priorities``, and only one that changes texts a ``normaliser``.
     """
 
     index: PieceIndex
     spellings: pa.Array
     prefix: str
     merge_priorities: np.ndarray | None
+    normaliser: SentencePieceProcessor | None = None
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as the pieces must spell them: normalised, and after the prefix."""
+        if self.normaliser is not None:
+            normal = pa.array(map(self.normaliser.normalize, texts.to_pylist()), pa.string())
+            return pc.replace_substring(normal, "▁", " ")
+        prefixed = pc.binary_join_element_wise(self.prefix, texts, "")
+        return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
     def encode_batch(self, texts: pa.Array, n_best: int) -> pa.Array:
         """One struct per text, with the fields that ``encode`` describes."""
-        prefixed = pc.binary_join_element_wise(self.prefix, texts, "")
-        data, bounds = _bytes_of(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        data, bounds = _bytes_of(self.prepared(texts))
         is_cut = self.index.can_cut(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -125,15 +134,18 @@ def _runners_up(
     return results
 
 
-def load_vocabulary(model_file: str | None = None) -> Vocabulary:
+def load_vocabulary(model_file: str | None = None, normalise: bool = True) -> Vocabulary:
     """Read a SentencePiece model, by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
     A unigram model's scores are log-probabilities already. A BPE model only ranks its pieces, and
     Zipf's law turns the ranks into log-probabilities. Its best path is then often, but not always,
     the segmentation that merging by rank gives. A byte piece scores below every other.
+
+    Texts go through the model's own normalisation rules unless ``normalise`` is off.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = SentencePieceProcessor(model_file)
+    settings = ModelSettings.of(model.serialized_model_proto())
     numbers = list(range(model.get_piece_size()))
     spellings, ids = [], {}
     for number, piece in enumerate(model.id_to_piece(numbers)):
@@ -147,7 +159,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
     scores, ordinary = np.array(model.get_score(numbers)), list(ids.values())
     priorities = None
-    if np.all(scores == np.round(scores)):
+    if settings.is_bpe:
         priorities = np.unique(scores, return_inverse=True)[1] + 1
         chances = 1 / np.array(ordinary, float).clip(1)
         scores[ordinary] = np.log(chances / chances.sum())
@@ -155,20 +167,23 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     scores[byte_ids] = scores[ordinary].min() - _BYTE_PENALTY
     index = PieceIndex(ids, byte_ids, np.round(scores / SCORE_UNIT).astype(np.int64))
     prefix = " " if model.normalize("a").startswith("▁") else ""
-    return Vocabulary(index, pa.array([*spellings, b""], pa.binary()), prefix, priorities)
+    normaliser = model if normalise and settings.changes_texts else None
+    spellings = pa.array([*spellings, b""], pa.binary())
+    return Vocabulary(index, spellings, prefix, priorities, normaliser)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> DataFrame:
-    """The ``n_best`` segmentations of each row's whole text, which is not normalised.
+    """The ``n_best`` segmentations of each row's whole text, however long.
 
     Returns ``doc_id``, the best segmentation's ``ids`` and ``score``, whether decoding them gave
     the text back (``round_trip``), the ``runners_up``, ``bpe_ids`` and ``n_tokens``. A runner-up is
     its score and the few edits that turn the best ids into it; ``segmentation`` applies them.
-    ``bpe_ids`` is the path that a BPE model's own encoder takes, and null for other models.
+    ``bpe_ids`` is the path that a BPE model's own encoder takes, and null for other models. Train on
+    that column if there is one, since it is what the tokenizer will feed the trained model.
 
     A null or empty text has no ids and score 0. A text with fewer segmentations gets all it has,
-    and ties come in a fixed order. Repeated rows and rows without an id are encoded like any other.
-    Other columns are ignored, and an empty table gives no rows.
+    and ties come in an order that depends on the text alone. Repeated rows and rows without an id
+    are encoded like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -195,7 +210,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``text`` that each row's ``ids`` spell.
 
     Null lists, null ids, special tokens and ids outside the vocabulary spell nothing. Bytes that
-    form no character become U+FFFD.
+    form no character become U+FFFD. Lists of any length, repeated rows and rows without an id are
+    decoded like any other. Other columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("binary")

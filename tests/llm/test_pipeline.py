@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows
+from tickertide.llm.pieces import decode, load_vocabulary
 from tickertide.workspace import materialize_as_table
 
 ROWS = [
@@ -35,21 +36,38 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids[4] == ids[3] and docs.where("not round_trip").isEmpty()
 
 
+LONG = (9, prose(9, 100_000), "en", "b")
+
+
 @pytest.mark.parametrize(
-    ("name", "rows_out"),
+    ("name", "places"),
     [
-        ("language_id", 7),
-        ("exact_dedup", 7),
-        ("near_dedup", 6),
-        ("mix_sources", 19),
-        ("encode_pieces", 10),
+        ("language_id", [0, 1, 2, 3, 4, 5]),
+        ("exact_dedup", [1, 2, 3, 5, 7, 8]),
+        ("near_dedup", [0, 3, 5, 6, 8]),
     ],
 )
-def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, rows_out):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    long = (9, prose(9, 100_000), "en", "b")
-    assert stage(spark, documents(spark, [*ROWS, long]), "unused").count() == rows_out
-    assert stage(spark, documents(spark, []), "unused").isEmpty()
+def test_a_filtering_stage_passes_the_right_odd_rows_on_unchanged(spark, name, places):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, [*ROWS, LONG]), "unused")
+    assert_same_rows(kept, documents(spark, [*(ROWS[place] for place in places), LONG]))
+
+
+def test_mixing_repeats_small_sources_and_cuts_a_very_long_text(spark):
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, [*ROWS, LONG]), "unused")
+    repeated = [ROWS[place] for place in (0, 1, 2, 3, 5, 8)]
+    words_left = 100_000 - 2 * sum(len(row[1].split()) for row in repeated)
+    assert_same_rows(mixed, documents(spark, [*repeated * 3, (9, prose(9, words_left), "en", "b")]))
+
+
+def test_every_odd_row_decodes_to_its_text(spark):
+    encoded = corpus_pipeline.encode_pieces(spark, documents(spark, [*ROWS, LONG]), "unused")
+    expected = [(doc_id, text or "") for doc_id, text, *_ in [*ROWS, LONG]]
+    assert_same_rows(decode(encoded, load_vocabulary()), expected)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_an_empty_table(spark, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), "unused").isEmpty()
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashes
 from tests.support import assert_same_rows, frame, read_rows, rows_of
-from tickertide.llm.quality import AdditiveModel, score_quality
+from tickertide.llm.quality import AdditiveModel, fit_quality, measure_texts, score_quality
 from tickertide.llm.queries import quality_scores
+from tickertide.llm.text_features import measure
+from tickertide.llm.training import is_held_out
 
 LABELS = "doc_id long, quality int"
 
@@ -22,6 +26,25 @@ def test_held_out_accuracy_on_both_labels(spark, tables):
         assert np.mean([row.predicted == label for row in tested]) >= 0.8
 
 
+def test_held_out_labels_are_not_learned_from(spark, tables, tmp_path):
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{tables}/documents.parquet")
+    assert_same_rows(quality_scores(spark, str(tmp_path)), quality_scores(spark, tables))
+
+
+def test_scores_equal_the_sum_of_table_cells_text_by_text(spark, tables):
+    docs, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
+    model, expected = fit_quality(measure_texts(docs), labels), []
+    for doc_id, text, *_ in read_rows(tables, "documents"):
+        values = measure([text or ""])[0].astype(np.float32).tolist()
+        bins = [sum(edges < value) for edges, value in zip(model.edges, values, strict=True)]
+        cells = (table[tuple(bins[n] for n in term)] for term, table in model.tables.items())
+        expected.append((doc_id, 1 / (1 + math.exp(-model.intercept - sum(cells)))))
+    assert_same_rows(score_quality(docs, labels), expected, 1e-9)
+
+
 def test_pair_tables_learn_what_single_features_cannot():
     features = np.random.default_rng(0).normal(size=(4000, 4))
     labels = ((features[:, 1] > 0) ^ (features[:, 3] > 0)).astype(int)

@@ -82,8 +82,8 @@ def plan_mix(
     Returns ``doc_id``, ``source``, the random ``key``, ``size``, ``source_size``, the source's
     ``target`` and ``taken``. A source's taken words add up to its rounded target. A null source is
     a source of its own, and a null or empty text has size 0. Rows that are equal in id, source and
-    text are one document, also if the id is null; equal keys go in the order of their ids. Other
-    columns are ignored, and an empty table gives no rows.
+    text are one document, also if the id is null; equal keys go in the order of their ids. A long
+    text is counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     source = F.struct(F.col("source").isNull().alias("is_null"), F.col("source").alias("name"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")

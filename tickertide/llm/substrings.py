@@ -225,9 +225,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``doc_id``, the kept words as ``text``, joined by single spaces, ``n_words``, ``n_removed`` and
     the removed ``spans``, as word numbers from 0 with the end excluded.
 
-    Null texts count as empty, and texts shorter than a window stay. Rows with one id are taken
-    for one document and all get its spans. A row without an id has no place in the order and loses
-    nothing. Other columns are ignored, and an empty table gives no rows.
+    Null texts count as empty, texts shorter than a window stay, and long ones are read whole. Rows
+    with one id are taken for one document and all get its spans. A row without an id has no place
+    in the order and loses nothing. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -2,14 +2,16 @@
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amanda Andrea Anna Barbara Camille Carmen Catherine Charlotte
-        Claire Claudia Elena Elizabeth Emily Emma Hannah Isabel Jane Jennifer Jessica Julia Karen
-        Laura Linda Lisa Lucía Margaret Maria Marie Mary María Monika Nathalie Olivia Patricia
-        Sabine Sarah Sofia Sophie Susan Ursula""".split(),
-    ("Latin", "male"): """Andreas Andrew Antonio Carlos Charles Christopher Daniel David Edward
-        François George Hans Henry Jacques James Javier Jean John José Joseph Juan Jürgen Klaus
-        Louis Luis Lukas Manuel Matthew Michael Miguel Nicolas Pablo Paul Peter Pierre Richard
-        Robert Stefan Thomas William Wolfgang""".split(),
+    ("Latin", "female"): """Aisha Alice Amanda Andrea Anna Barbara Camille Carmen Catherine
+        Charlotte Claire Claudia Elena Elizabeth Emily Emma Fatima Hannah Isabel Jane Jennifer
+        Jessica Julia Karen Keiko Laura Leila Linda Lisa Lucía Margaret Maria Marie Mary María
+        Michelle Monika Nathalie Olga Olivia Patricia Priya Rachel Sabine Sarah Sofia Sophie Sunita
+        Susan Ursula""".split(),
+    ("Latin", "male"): """Ahmed Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher
+        Daniel David Edward François George Giovanni Hans Henry Hiroshi Ibrahim Ivan Jacques James
+        Javier Jean John José Joseph Juan Jürgen Kevin Klaus Louis Luis Lukas Manuel Matthew Mehmet
+        Michael Miguel Mohammed Muhammad Nicolas Omar Pablo Paul Peter Pierre Rahul Richard Robert
+        Stefan Steven Thomas William Wolfgang""".split(),
     ("Cyrillic", "female"): """Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
         Татьяна""".split(),
     ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай
@@ -18,9 +20,41 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
-# Forms of address that announce a name.
-TITLES = """Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra
-    Srta""".split()
+# A stem whose letters are drawn anew, and endings, for inventing given names of each gender.
+INVENTED_NAMES = {
+    ("Latin", "female"): ("balan", "a ette ia ina".split()),
+    ("Latin", "male"): ("balan", "ard ert o us".split()),
+    ("Cyrillic", "female"): ("балан", "а ина ия".split()),
+    ("Cyrillic", "male"): ("балан", "ей ий ор".split()),
+    ("Greek", "female"): ("βαλαν", "α η ια".split()),
+    ("Greek", "male"): ("βαλαν", "ας ης ος".split()),
+}
+
+# Common family names that are seldom anything else, and those that begin a Chinese name.
+FAMILY_NAMES = """Anderson Chen Davis Dubois Fernández Garcia García González Hernandez Ivanov
+    Johnson Jones Khan Kowalski Kumar Lopez Martinez Müller Nguyen Patel Rodriguez Rossi Schmidt
+    Schneider Sharma Silva Singh Smith Tanaka Thompson Wang Williams Wilson Zhang""".split()
+HAN_FAMILY_NAMES = "王李张刘陈杨赵吴徐孙朱郭郑張劉陳楊趙吳孫鄭"
+
+# Forms of address that announce a name, by the gender they show, and those that follow one.
+TITLES = {
+    "female": "Frau Madame Miss Mlle Mme Mrs MRS Ms Señora Sra Srta".split(),
+    "male": "Herr Monsieur Mr MR Señor Sir Sr".split(),
+    "either": "Dr Prof".split(),
+}
+HAN_TITLES = "先生 女士 小姐 博士 教授".split()
+
+# Words after which even a single word is a name.
+INTRODUCTIONS = ["ich heiße", "je m'appelle", "me llamo", "my name is", "меня зовут"]
+
+# Words that make two or more capitalised words after them, or before them, a name.
+BEFORE_NAMES = ["author:", "dear", "name:", "regards,", "signed", "sincerely,", "written by"]
+AFTER_NAMES = "asked dijo dit replied sagte said says told wrote".split()
+
+# Plain words that often stand capitalised right before a name.
+OPENERS = """after also an and as ask at because before but by call contact for from hello hi
+    however if in later meanwhile meet now of on or since so tell thanks that the then this to today
+    when where while with yesterday""".split()
 
 # Small words between the parts of a name.
 PARTICLES = "bin da de del della den der di dos du la le van von zu".split()
@@ -42,6 +76,7 @@ ALPHABETS = (
     (r"\p{IsDevanagari}", "कगचजतदनपबमरलस"),
     (r"\p{IsHangul}", "가나다라마바사아자하"),
     (r"[\p{IsHiragana}\p{IsKatakana}]", "あかさたなはまやらわ"),
-    (r"\p{IsHan}", "王李张刘陈杨黄赵吴周"),
+    (f"[{HAN_FAMILY_NAMES}]", HAN_FAMILY_NAMES),
+    (r"\p{IsHan}", "安博晨春海华佳建静林敏明宁平青文晓新雨云"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )

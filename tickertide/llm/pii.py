@@ -1,11 +1,12 @@
 """Replacing personal data and secrets by keyed surrogates, with built-in Spark functions only.
 
 An entity gets the same surrogate in every document and every spelling, so references to it stay
-connected. No two entities get the same one, and none gets a value that occurs in the corpus. The
-exception is given names, which swap places within their script and gender.
+connected. No two entities get the same one, and none keeps its own value or leaves its format. None
+gets a value that occurs in the corpus either, unless the corpus has used up most of the format.
 
 The tables of mentions and surrogates are written to the shared checkpoint folder, and the query
-plan holds a value derived from the key. Guard both like the input.
+plan holds a value derived from the key. Guard both like the input, or use ``write_pseudonymised``,
+which removes those tables again.
 """
 
 from __future__ import annotations
@@ -15,49 +16,92 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertide.llm.pii_detection import PATTERN, names_in, parts_of, pattern_with
+from tickertide.llm import persons
+from tickertide.llm.pii_detection import PATTERN, WIDE_PATTERN, is_candidate, parts_of
 from tickertide.llm.salting import join_back, salts_present, with_salt
 from tickertide.llm.surrogates import candidate, identity, keyed_seed, laid_out
-from tickertide.workspace import materialize_as_table
+from tickertide.operators.lookup import Lookup
+from tickertide.operators.ranking import with_place
+from tickertide.workspace import materialize_as_table, temporary_scratch
+
+# A format counts as crowded for an entity that has drawn this many values in vain.
+FREE_DRAWS = 10
+
+_ENTITY, _VALUE = ["kind", "identity"], ["kind", "surrogate"]
 
 
 def _find_parts(rows: DataFrame) -> DataFrame:
-    """A row per part of each mention, numbered by ``mention`` and ``part`` within its text."""
-    found = rows.withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), 0))
-    found = found.withColumn("names", names_in(F.col("found")))
-    again = F.regexp_extract_all("text", pattern_with(F.col("names")), 0)
-    mentions = F.when(F.size("names") > 0, again).otherwise(F.col("found"))
+    """A row per part of each mention, numbered by ``mention`` and ``part`` within its text.
+
+    A text that may name a person ``is_wide``: all its capitalised words count as mentions.
+    """
+    match = F.col("match")
+    again = F.regexp_extract_all("text", F.lit(WIDE_PATTERN), 0)
+    mentions = F.when(F.col("is_wide"), again).otherwise(F.col("found"))
     return (
-        found.select("row_id", F.posexplode(mentions).alias("mention", "match"))
-        .select("row_id", "mention", F.posexplode(parts_of(F.col("match"))).alias("part", "fields"))
-        .select("row_id", "mention", "part", "fields.*")
+        rows.withColumn("found", F.regexp_extract_all("text", F.lit(PATTERN), 0))
+        .withColumn("is_wide", F.exists("found", is_candidate))
+        .select("row_id", "is_wide", F.posexplode(mentions).alias("mention", "match"))
+        .withColumn("cue", F.explode(F.array(persons.cue_of(match))))
+        .select("*", F.posexplode(parts_of(match)).alias("part", "fields"))
+        .select("row_id", "is_wide", "mention", "cue", "part", "fields.*")
         .withColumn("identity", identity(F.col("kind"), F.col("value")))
     )
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Add a ``surrogate`` to distinct rows of ``kind`` and ``identity``.
+def _passed_round(waiting: DataFrame, assigned: DataFrame, key: str) -> DataFrame:
+    """Surrogates for the entities of crowded formats, which hand values on in a keyed circle.
 
-    A candidate that is an identity itself, or is already given out, is refused. Of several that
-    ask for the same one, the least identity gets it. The others draw again until none is left.
+    Each brings its own value, which is given to no other entity. One entity of the format that has
+    a surrogate joins in with that, so even a single one in waiting is served. Entities have the
+    same format if one seed gives them the same candidate.
+    """
+    kind, old, place = F.col("kind"), F.col("identity"), F.col("place")
+    form = keyed_seed(key, kind, candidate(kind, old, F.col("gender"), F.lit(""), FREE_DRAWS))
+    own = waiting.withColumns({"surrogate": old, "is_waiting": F.lit(True)})
+    others = Lookup.measured(waiting.select(kind).distinct()).join_to(assigned, "kind", "left_semi")
+    everyone = own.unionByName(others.withColumn("is_waiting", F.lit(False)))
+    everyone = materialize_as_table(everyone.withColumn("format", form))
+    helper = F.min_by(F.struct(*everyone.columns), F.when(~F.col("is_waiting"), old)).alias("one")
+    formats = everyone.groupBy("format").agg(helper, F.bool_or("is_waiting").alias("is_crowded"))
+    helpers = formats.where("is_crowded").dropna().select("one.*")
+    members = everyone.where("is_waiting").unionByName(helpers)
+    members = members.withColumn("draw", keyed_seed(key, kind, old))
+    # Only digests are numbered, so that no raw value goes into a checkpoint.
+    places = with_place(members.select("format", "draw"), [F.col("format"), F.col("draw")])
+    members = materialize_as_table(members.join(places.drop("format"), "draw"))
+    ends = members.groupBy("format").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    circles = Lookup.measured(ends.where(F.col("first") < F.col("last"))).join_to(members, "format")
+    giver = F.when(place == F.col("last"), F.col("first")).otherwise(place + 1)
+    takers = circles.select(*waiting.columns, giver.alias("place"))
+    return takers.join(members.select(place, "surrogate"), "place").drop("place")
+
+
+def assign_surrogates(entities: DataFrame, reserved: DataFrame, key: str) -> DataFrame:
+    """Add a ``surrogate`` to distinct rows of ``kind``, ``identity`` and ``gender``.
+
+    A candidate that is among the ``reserved`` identities, or is already given out, is refused. Of
+    several that ask for the same one, the least identity gets it. The others draw again.
     """
-    waiting = materialize_as_table(entities)
+    waiting, taken, assigned = materialize_as_table(entities), reserved.toDF(*_VALUE), None
     kind, old = F.col("kind"), F.col("identity")
-    taken = waiting.where(kind != "given_name").select("kind", old.alias("surrogate"))
-    assigned = None
     for attempt in count():
         seeded = waiting.withColumn("seed", keyed_seed(key, kind, old, F.lit(attempt)))
-        surrogate = candidate(key, kind, old, F.col("seed"), attempt)
+        surrogate = candidate(kind, old, F.col("gender"), F.col("seed"), attempt)
         drawn = materialize_as_table(seeded.withColumn("surrogate", surrogate).drop("seed"))
         winners = materialize_as_table(
-            drawn.groupBy("kind", "surrogate")
+            drawn.groupBy(*_VALUE)
             .agg(F.min_by(F.struct(*drawn.columns), "identity").alias("winner"))
-            .join(taken, ["kind", "surrogate"], "left_anti")
+            .join(taken, _VALUE, "left_anti")
             .select("winner.*")
         )
-        assigned = winners if assigned is None else assigned.union(winners)
-        taken = taken.union(winners.select("kind", "surrogate"))
-        waiting = drawn.join(winners, ["kind", "identity"], "left_anti").select(*entities.columns)
+        assigned = winners if assigned is None else assigned.unionByName(winners)
+        taken = taken.union(winners.select(*_VALUE))
+        waiting = drawn.join(winners, _ENTITY, "left_anti").select(*entities.columns)
+        if attempt + 1 == FREE_DRAWS:
+            swapped = materialize_as_table(_passed_round(waiting, assigned, key))
+            assigned = assigned.join(swapped, _ENTITY, "left_anti").unionByName(swapped)
+            waiting = waiting.join(swapped, _ENTITY, "left_anti")
         if waiting.isEmpty():
             return assigned
 
@@ -68,14 +112,28 @@ def _piece(mention: Column, part: Column, text: Column, kind: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _edits(parts: DataFrame) -> DataFrame:
-    """Per text with mentions: their new ``pieces``, and the ``names`` among the old ones."""
-    kind, value = F.col("kind"), F.col("value")
-    new_value = F.when(kind.isNull(), value).otherwise(laid_out(kind, value, F.col("surrogate")))
-    piece = _piece(F.col("mention"), F.col("part"), F.concat("lead", new_value), kind)
-    name = F.when(kind.endswith("_name") & (F.length(value) > 1), value)
-    return parts.groupBy("row_id").agg(
-        F.collect_set(piece).alias("pieces"), F.collect_set(name).alias("names")
+def _edits(parts: DataFrame, key: str) -> DataFrame:
+    """Per text in which anything is replaced: the new ``pieces`` of all its mentions."""
+    kind, value, place = F.col("kind"), F.col("value"), ["row_id", "mention", "part"]
+    names = materialize_as_table(persons.find_names(parts.where(kind == "name").distinct()))
+    private = names.unionByName(parts.where(kind != "name"), allowMissingColumns=True)
+    private = with_salt(private, "row_id")
+    entities = private.groupBy(*_ENTITY).agg(salts_present(), *persons.traits())
+    reserved = materialize_as_table(parts.select(*_ENTITY).dropna().distinct())
+    role = F.when(F.col("is_given"), "given_name").otherwise("family_name")
+    replaced = join_back(private, assign_surrogates(entities, reserved, key), _ENTITY).withColumns(
+        {
+            "value": laid_out(kind, value, F.col("surrogate")),
+            "kind": F.when(kind == "name", role).otherwise(kind),
+        }
+    )
+    plain = parts.where(kind.isNull() | (kind == "name")).join(names, place, "left_anti")
+    piece = _piece(F.col("mention"), F.col("part"), F.concat("lead", value), kind)
+    return (
+        replaced.unionByName(plain.drop("kind"), allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.collect_set(piece).alias("pieces"), F.bool_or("is_wide").alias("is_wide"))
+        .where(F.size(F.array_compact("pieces.kind")) > 0)
     )
 
 
@@ -83,23 +141,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Per row: ``doc_id``, the rewritten ``text``, ``n_replaced`` and the ``kinds`` replaced.
 
     It finds e-mail and IP addresses, phone, card, account and social security numbers, access and
-    private keys, web tokens, passwords, also those in URLs, and up to four names after a known
-    given name or a form of address. Once a text has named a person, it also finds their names
-    standing alone. Everything else stays as it is.
+    private keys, web tokens, passwords, also those in URLs, and the names of persons as the module
+    ``persons`` describes. Everything else stays as it is.
 
-    The same key and corpus give the same result. A null text stays null. Repeated rows, rows that
-    share an id and rows without one are each rewritten by their own text. Other columns are
-    ignored, and an empty table gives no rows.
+    The same key and corpus give the same result. A null text stays null, and a text or a value of
+    any length is read whole. Repeated rows, rows that share an id and rows without one are each
+    rewritten by their own text. Other columns are ignored, and an empty table gives no rows.
     """
     if not key:
         raise ValueError("surrogates need a key")
     row_id = F.struct("doc_id", F.xxhash64("text").alias("version"))
     rows = docs.select(row_id.alias("row_id"), "text")
-    parts = with_salt(materialize_as_table(_find_parts(rows)), "row_id")
-    entities = parts.dropna(subset="kind").groupBy("kind", "identity").agg(salts_present())
-    edits = _edits(join_back(parts, assign_surrogates(entities, key), ["kind", "identity"], "left"))
+    edits = _edits(materialize_as_table(_find_parts(rows)), key)
     between = F.transform(
-        F.split("text", pattern_with(F.col("names"))),
+        F.split("text", F.when(F.col("is_wide"), WIDE_PATTERN).otherwise(PATTERN)),
         lambda text, mention: _piece(mention, F.lit(-1), text, F.lit(None)),
     )
     rewritten = F.array_join(F.sort_array(F.concat(between, "pieces"))["text"], "")
@@ -110,3 +165,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.size(kinds).cast("long").alias("n_replaced"),
         F.sort_array(F.array_distinct(kinds)).alias("kinds"),
     )
+
+
+def write_pseudonymised(docs: DataFrame, key: str, target: str) -> DataFrame:
+    """Write ``replace_personal_data`` to a new folder, leaving no table of raw values behind."""
+    with temporary_scratch(docs.sparkSession):
+        return materialize_as_table(replace_personal_data(docs, key), target)

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertide.llm.names import GIVEN_NAMES, PARTICLES, TITLES
+from tickertide.llm import persons
+from tickertide.llm.persons import END, START
+from tickertide.llm.surrogates import passes_luhn
 
-_ALL_GIVEN = sorted(chain(*GIVEN_NAMES.values()))
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NUMBER_START, _NUMBER_END = r"(?<!\d[.,])", rf"{_END}(?![.,]\d)"
+_NUMBER_START, _NUMBER_END = r"(?<!\d[.,])", rf"{END}(?![.,]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"\+(?:[17]|[2-689]\d)[ .-]?"
 _GROUP = "[0-9A-Fa-f]{1,4}+"
-_NAME = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
-_TITLE = f"(?:{'|'.join(TITLES)})"
-_NOT_NAMES = [*TITLES, *PARTICLES]
+_MAILBOX = r"[\p{L}\p{N}._%+-]"
 
 # Per kind: the pattern of a lead, which stays, and that of the value after it, which is replaced.
 # Neither has a capturing group, and a match must also match when it is cut out of its text. Where
@@ -25,57 +21,55 @@ _NOT_NAMES = [*TITLES, *PARTICLES]
 KINDS = {
     "email": (
         "",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,9}\p{L}{2,}+",
+        # From within a run of such characters, a longer look would take quadratic time.
+        rf"(?:(?<!{_MAILBOX})[\p{{L}}\p{{N}}]{_MAILBOX}*+|(?<={_MAILBOX})[\p{{L}}\p{{N}}]"
+        rf"{_MAILBOX}{{0,254}}+)@(?:[\p{{L}}\p{{N}}-]++\.){{1,127}}\p{{L}}{{2,}}+",
     ),
     "secret": (
-        r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-        r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=[^\s"']{0,64}\d)))"""
+        r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? *+"""
+        r"""(?:= *+["']?|: *+(?:["']|(?=[^\s"']{0,64}\d|[^\s"']{64}\p{L})))"""
         r"|Bearer (?=[\w.-]{19,40}[A-Za-z0-9])",
         r"""[^\s"']{5,}[\p{L}\p{N}]""",
     ),
     "key": (r"A[KS]IA|AIza|gh[pousr]_|sk[-_]|xox[abps]-", r"(?=[\w-]{0,40}[A-Z0-9])[\w-]{16,}+"),
-    "login": (
-        r"[a-z]{2,12}+://[\w.%-]{0,64}+:",
-        r"(?=[^\s@/]{0,127}[\p{L}\p{N}])[^\s@/]{1,128}+@",
-    ),
+    "login": (r"[a-z]{2,}+://[\w.%-]*+:", r"(?=[^\s@/]*?[\p{L}\p{N}])[^\s@/]++@"),
     "web_token": ("eyJ", r"[A-Za-z0-9][\w-]{7,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     "private_key": (
-        r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s{0,8}+",
-        r"(?=[+/]{0,8}[A-Za-z0-9])[A-Za-z0-9+/=\s]{32,}+",
+        r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s*+",
+        r"(?=[+/]*+[A-Za-z0-9])[A-Za-z0-9+/=\s]{32,}+",
     ),
     "iban": (
         "",
-        r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?" + _END,
+        r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?" + END,
     ),
     "ipv6": (
         "",
         rf"(?={_GROUP}:)(?:(?:{_GROUP}:){{7}}|"
-        rf"(?=\w{{0,3}}\d)(?:{_GROUP}:){{1,6}}:(?:{_GROUP}:){{0,5}}){_GROUP}{_END}",
+        rf"(?=\w{{0,3}}\d)(?:{_GROUP}:){{1,6}}:(?:{_GROUP}:){{0,5}}){_GROUP}{END}",
     ),
-    "ipv4": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{_END}(?!\.\d)"),
+    "ipv4": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}{END}(?!\.\d)"),
     "card": (
         "",
         rf"(?=\d){_NUMBER_START}"
         rf"(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3\d{{3}}[ -]?\d{{6}}[ -]?\d{{4,5}}){_NUMBER_END}",
     ),
-    "ssn": ("", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
+    "ssn": ("", rf"\d{{3}}-\d\d-\d{{4}}{END}"),
     "phone": (
         f"(?:{_COUNTRY_CODE})?+",
         rf"(?=[\d(])(?:(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}|"
-        rf"(?<={_START}{_COUNTRY_CODE})\(?\d(?:[ .()-]{{0,2}}\d){{6,12}}){_END}",
+        r"(?:[2-9]\d\d [2-9]\d\d \d{4}|0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{3,4}|0[1-9](?: \d\d){4})"
+        r"(?! \d)|"
+        rf"(?<={START}{_COUNTRY_CODE})\(?\d(?:[ .()-]{{0,2}}\d){{6,12}}){END}",
     ),
 }
-_FURTHER_NAME = (
-    rf"(?:\p{{Lu}}\. )?(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
-    rf"(?!{_TITLE}{_END}){_NAME}(?:-{_NAME})?{_END}"
-)
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}})(?:{_TITLE}\.? ){{0,2}}"
-    rf"(?:{_TITLE}\.? |(?:(?:{'|'.join(_ALL_GIVEN)})[ -]){{1,3}})"
-    rf"{_FURTHER_NAME}(?: {_FURTHER_NAME}){{0,3}}"
-)
-_ALTERNATIVES = [f"(?:{lead})(?:{value})" for lead, value in KINDS.values()]
-PATTERN = f"{_START}(?:{'|'.join([*_ALTERNATIVES, _PERSON])})"
+_VALUES = "|".join(f"(?:{lead})(?:{value})" for lead, value in KINDS.values())
+PATTERN = f"{START}(?:{_VALUES})|{persons.CANDIDATE}"
+WIDE_PATTERN = f"{PATTERN}|{persons.LONE_WORD}"
+
+
+def is_candidate(mention: Column) -> Column:
+    """Whether a match is of none of the ``KINDS``, and so may name a person."""
+    return ~mention.rlike(rf"^(?:{_VALUES})\z")
 
 
 def _part(lead: Column, kind: Column, value: Column) -> Column:
@@ -84,7 +78,7 @@ def _part(lead: Column, kind: Column, value: Column) -> Column:
 
 def _name_part(token: Column) -> Column:
     word = F.regexp_substr(token, F.lit(r"\p{L}+"))
-    kind = F.when(word.isin(_ALL_GIVEN), "given_name").when(~word.isin(_NOT_NAMES), "family_name")
+    kind = F.when(persons.could_be_name(word), "name")
     return _part(F.regexp_extract(token, r"^\P{L}*", 0), kind, word)
 
 
@@ -92,25 +86,12 @@ def parts_of(mention: Column) -> Column:
     """A match as structs of ``lead``, ``kind`` and ``value``, which in a row spell it.
 
     A person has one part per word, so that a name gets the same surrogate wherever it stands. A
-    form of address or a particle has no kind.
+    form of address or a particle has no kind, nor has a long number with a wrong check digit.
     """
     choices = []
-    for kind, (lead, value) in KINDS.items():
+    for name, (lead, value) in KINDS.items():
         whole = rf"^({lead})({value})\z"
         lead, value = (F.regexp_extract(mention, whole, group) for group in (1, 2))
-        choices.append(F.when(mention.rlike(whole), F.array(_part(lead, F.lit(kind), value))))
-    words = F.regexp_extract_all(mention, F.lit(r"\P{L}*+\p{L}+"), 0)
-    return F.coalesce(*choices, F.transform(words, _name_part))
-
-
-def names_in(mentions: Column) -> Column:
-    """The distinct given and family names in an array of matches, without initials."""
-    persons = F.filter(mentions, lambda mention: mention.rlike(rf"^{_PERSON}\z"))
-    words = F.regexp_extract_all(F.array_join(persons, " "), F.lit(r"\p{L}{2,}"), 0)
-    return F.array_except(words, F.lit(_NOT_NAMES))
-
-
-def pattern_with(names: Column) -> Column:
-    """``PATTERN``, also matching these names where they stand alone."""
-    alone = F.concat(F.lit(f"{PATTERN}|{_START}(?:"), F.array_join(names, "|"), F.lit(f"){_END}"))
-    return F.when(F.size(names) > 0, alone).otherwise(PATTERN)
+        kind = F.when(passes_luhn(value), name) if name == "card" else F.lit(name)
+        choices.append(F.when(mention.rlike(whole), F.array(_part(lead, kind, value))))
+    return F.coalesce(*choices, F.transform(persons.tokens_of(mention), _name_part))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ from tickertide.llm.substrings import remove_repeats
 from tickertide.llm.training import is_held_out
 from tickertide.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_EVERY = 20
 
-# Anyone who knows the key can test guesses against the surrogates. This one is for trying out.
+# Anyone who knows the key can test guesses against the surrogates. Spark keeps a setting of this
+# name out of its logs, and the trial key is only for trying things out.
+KEY_SETTING = "spark.tickertide.surrogates.secret"
 TRIAL_KEY = "trial"
 
 _TASK_BYTES = 256 << 10
@@ -145,8 +151,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudonymised_texts(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> DataFrame:
-    """Replace the personal data and secrets in every document by surrogates."""
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the personal data and secrets in every document, keyed by ``KEY_SETTING``."""
+    if (key := spark.conf.get(KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
+        log.warning("surrogates use a key that everyone knows; set %s", KEY_SETTING)
     return replace_personal_data(read_table(spark, folder, "documents"), key)
 
 

@@ -12,22 +12,28 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertide.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from tickertide.llm.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, INVENTED_NAMES
 
-# After this many collisions a format counts as exhausted, and each further attempt is longer.
-ATTEMPTS_IN_FORMAT = 8
+# A given name draws this often from the real ones before it gets an invented one.
+_LISTED_DRAWS = 4
 
 _GROUPED_KINDS = ["card", "iban", "phone", "ssn"]
-_CASELESS_KINDS = ["email", "ipv6"]
+_CASELESS_KINDS = ["email", "ipv6", "name"]
 
 # The top-level domain stays, and so does the ending that shows a family name's gender.
-_KEPT_ENDINGS = {"email": r"\.[^.]+$", "family_name": f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"}
+_KEPT_ENDINGS = {"email": r"\.[^.]+$", "name": f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"}
+
+
+def fold(name: str) -> str:
+    """The identity of a name, which is the same for "Strauß" and "STRAUSS"."""
+    return name.lower().replace("ß", "ss")
 
 
 def identity(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     return (
         F.when(kind.isin(_GROUPED_KINDS), F.regexp_replace(value, "[^A-Z0-9]", ""))
+        .when(kind == "name", F.replace(F.lower(value), F.lit("ß"), F.lit("ss")))
         .when(kind.isin(_CASELESS_KINDS), F.lower(value))
         .otherwise(value)
     )
@@ -40,13 +46,14 @@ def laid_out(kind: Column, value: Column, surrogate: Column) -> Column:
     cased = F.zip_with(_characters(value), _characters(surrogate), _in_case_of)
     return (
         F.when(kind.isin(_GROUPED_KINDS), F.array_join(grouped, ""))
+        .when((kind == "name") & (value == F.upper(value)), F.upper(surrogate))
         .when(kind.isin(_CASELESS_KINDS), F.array_join(cased, ""))
         .otherwise(surrogate)
     )
 
 
 def _characters(text: Column) -> Column:
-    return F.split(text, "")
+    return F.array_remove(F.split(text, ""), "")
 
 
 def _in_case_of(old: Column, new: Column) -> Column:
@@ -94,6 +101,12 @@ def _with_luhn_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def passes_luhn(number: Column) -> Column:
+    """Whether the last digit of a number, grouped in any way, is its check digit."""
+    digits = F.regexp_replace(number, "[^0-9]", "")
+    return _with_luhn_digit(F.left(digits, F.length(digits) - 1)) == digits
+
+
 def _with_iban_digits(account: Column, country: Column) -> Column:
     def append(rest: Column, character: Column) -> Column:
         return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -102,11 +115,10 @@ def _with_iban_digits(account: Column, country: Column) -> Column:
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
 
-def _ipv4(address: Column, seed: Column, keeps_width: Column) -> Column:
+def _ipv4(address: Column, seed: Column) -> Column:
     def replace(octet: Column, place: Column) -> Column:
-        width = F.when(keeps_width, F.length(octet)).otherwise(0)
-        least = F.get(F.lit([1, 1, 10, 100]), width)
-        choices = F.get(F.lit([254, 9, 90, 155]), width)
+        least = F.element_at(F.lit([1, 10, 100]), F.length(octet))
+        choices = F.element_at(F.lit([9, 90, 155]), F.length(octet))
         return (least + _draw(seed, place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
@@ -116,13 +128,16 @@ def _signed(key: str, text: str) -> str:
     return hmac.digest(key.encode(), text.encode(), "sha256").hex()
 
 
-def _given_names(key: str) -> Column:
-    """A keyed cycle through the names of each script and gender, which no name shares or keeps."""
-    pairs = []
-    for names in GIVEN_NAMES.values():
-        cycle = sorted(names, key=lambda name: _signed(key, name))
-        pairs += zip(cycle, cycle[1:] + cycle[:1], strict=True)
-    return F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in pairs)))
+def _given_name(old: Column, gender: Column, seed: Column, attempt: int) -> Column:
+    """A ``stem`` to scramble and an ``ending`` for a name's script and gender; null if unknown."""
+    choices = []
+    for (script, sex), listed in GIVEN_NAMES.items():
+        real = "", list(map(fold, listed))
+        stem, endings = real if attempt < _LISTED_DRAWS else INVENTED_NAMES[script, sex]
+        ending = F.get(F.split(F.lit(" ".join(endings)), " "), _draw(seed, -1, len(endings)))
+        parts = F.struct(F.lit(stem).alias("stem"), ending.alias("ending"))
+        choices.append(F.when((gender == sex) & old.rlike(rf"^\p{{Is{script}}}"), parts))
+    return F.coalesce(*choices)
 
 
 def keyed_seed(key: str, *values: Column) -> Column:
@@ -132,27 +147,22 @@ def keyed_seed(key: str, *values: Column) -> Column:
     return F.sha2(F.concat(outer, F.sha2(message, 256)), 256)
 
 
-def candidate(key: str, kind: Column, old: Column, seed: Column, attempt: int) -> Column:
-    """A surrogate of the kind, format and script of the identity ``old``, with valid checksums."""
-    extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
-    length, first = F.length(old) + extra, F.left(old, F.lit(1))
+def candidate(kind: Column, old: Column, gender: Column, seed: Column, attempt: int) -> Column:
+    """A surrogate of the kind, format, script and gender of ``old``, with valid checksums."""
+    length, first = F.length(old), F.left(old, F.lit(1))
     endings = (
         F.when(kind == name, F.regexp_extract(old, pattern, 0))
         for name, pattern in _KEPT_ENDINGS.items()
     )
-    ending = F.coalesce(*endings, F.lit(""))
-    stem = F.left(old, F.length(old) - F.length(ending))
-    last_letter = F.regexp_extract(F.reverse(stem), r"[\p{L}\p{N}]", 0)
-    scrambled = F.concat(_scrambled(F.concat(stem, F.repeat(last_letter, extra)), seed), ending)
+    ending, given = F.coalesce(*endings, F.lit("")), _given_name(old, gender, seed, attempt)
+    stem = F.coalesce(given["stem"], F.left(old, length - F.length(ending)))
+    scrambled = F.concat(_scrambled(stem, seed), F.coalesce(given["ending"], ending))
     trunk_digit = F.when(first == "0", first).otherwise((2 + _draw(seed, 0, 8)).cast("string"))
-    # An address first gives up the widths of its numbers, and only then grows.
-    overflow = _digits(F.lit(max(0, extra - ATTEMPTS_IN_FORMAT)), seed)
     by_kind = {
-        "given_name": F.try_element_at(_given_names(key), old),
         "phone": F.concat(trunk_digit, _digits(length - 1, seed)),
         "ssn": F.concat((1 + _draw(seed, 0, 5)).cast("string"), _digits(length - 1, seed)),
         "card": _with_luhn_digit(F.concat(first, _digits(length - 2, seed))),
-        "iban": _with_iban_digits(F.substr(scrambled, F.lit(5)), F.left(old, F.lit(2))),
-        "ipv4": F.concat(_ipv4(old, seed, F.lit(not extra)), overflow),
+        "iban": _with_iban_digits(F.substr(_scrambled(old, seed), F.lit(5)), F.left(old, F.lit(2))),
+        "ipv4": _ipv4(old, seed),
     }
     return F.coalesce(*(F.when(kind == name, new) for name, new in by_kind.items()), scrambled)

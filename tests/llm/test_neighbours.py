@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -18,10 +20,11 @@ def embeddings(spark, rows):
 def recall(found, vectors: np.ndarray) -> float:
     """The share of the true 20 nearest found for every 20th row, whose number is its id."""
     found, vectors, hits = sorted(rows_of(found)), vectors.astype(float), 0
+    by_query = {query: list(rows) for query, rows in groupby(found, itemgetter(0))}
     for query in range(0, len(vectors), 20):
-        scores = (vectors * vectors[query]).sum(axis=1)
-        nearest = [n for n in np.argsort(-scores, kind="stable") if n != query][:20]
-        _, ranks, ids, claimed = zip(*(row for row in found if row[0] == query), strict=True)
+        scores = np.einsum("ij,j->i", vectors, vectors[query])
+        nearest = [n for n in np.argsort(-scores, kind="stable")[:21] if n != query][:20]
+        _, ranks, ids, claimed = zip(*by_query[query], strict=True)
         assert ranks == tuple(range(1, 21))
         assert claimed == pytest.approx(scores[list(ids)], abs=1e-12)
         assert list(ids) == sorted(set(ids) - {query}, key=lambda n: (-scores[n], n))
@@ -34,6 +37,28 @@ def test_recall_on_the_sample(spark, tables):
     assert recall(nearest_neighbours(spark, tables), vectors) >= 0.95
 
 
+def unit_vectors(count: int, dimensions: int) -> np.ndarray:
+    vectors = np.random.default_rng(dimensions).normal(size=(count, dimensions))
+    return np.float32(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+
+@pytest.mark.parametrize("dimensions", [64, 128, 384])
+def test_the_search_widens_for_vectors_without_structure(spark, dimensions, record_property):
+    vectors = unit_vectors(16_000, dimensions)
+    rows = embeddings(spark, enumerate(vectors))
+    reached = recall(NeighbourGraph.build(rows).search(rows.where("vec_id % 20 = 0")), vectors)
+    record_property("recall", reached)
+    assert reached >= 0.93
+
+
+def test_a_recall_of_one_is_exact_however_poor_the_graph(spark):
+    vectors = unit_vectors(3_000, 96)
+    vectors[::7] = vectors[1]
+    rows = embeddings(spark, enumerate(vectors))
+    graph = NeighbourGraph.build(rows, degree=1, shard_rows=1_000, max_iterations=0)
+    assert recall(graph.search(rows.where("vec_id % 20 = 0"), recall=1), vectors) == 1
+
+
 def test_recall_across_shards_with_uneven_lengths_and_one_hot_vector(spark):
     random = np.random.default_rng(0)
     vectors = np.float32(random.normal(size=(6000, 24)) * random.uniform(0.5, 2, (6000, 1)))
@@ -52,7 +77,7 @@ def test_clustered_vectors_are_found_in_few_cells(spark):
     graph = NeighbourGraph.build(rows, shard_rows=200, max_iterations=2)
     assert max(size for _, size in rows_of(graph.nodes.groupBy("shard").count())) < 240
     queries = rows.where("vec_id % 20 = 0")
-    assert graph.probes_needed(queries) <= len(graph.cells) / 2
+    assert graph.tune(queries)[1] <= len(graph.cells) / 2
     assert recall(graph.search(queries), vectors) >= 0.95
 
 

@@ -5,10 +5,14 @@ that fit a task. NN-descent (Dong et al., WWW 2011) starts from random links wit
 each pass Spark joins the links with themselves to reach the neighbours of neighbours, and each node
 keeps the nearest that it has seen. Blocks of queries then walk the graphs of their nearest cells,
 and Spark merges what they find.
+
+How far a search must go depends on the vectors. Some trial queries are therefore scored against
+all rows, and the search is widened until it finds the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -23,17 +27,26 @@ from tickertide.operators.lookup import shuffle_partitions
 from tickertide.operators.ranking import bounded_sample, first_per_group
 from tickertide.workspace import materialize_as_table
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = 20
 SHARD_ROWS = 16_384
 DEGREE = 16
 MAX_ITERATIONS = 6
 MIN_CHANGE = 0.05
-BEAM = 256
+FIRST_BEAM = 256
 TRIAL_QUERIES = 200
-COVERAGE = 0.99
+RECALL = 0.95
+BLOCK_QUERIES = 1_024
+
+# A beam that takes in any shard, so that all its rows are scored.
+WHOLE_SHARD = 1 << 31
 
 _ENTRY_POINTS = 64
-_EXPANDED_AT_ONCE = 16
+_STEPS_PER_BEAM = 16
+# The share of the tolerated misses that may come from leaving out cells.
+_MISSES_BY_CELLS = 0.2
+_ROUNDING = 1e-9
 _SLOTS = pa.list_(pa.int32())
 _HIT = pa.struct(
     {"query_id": pa.int64(), "probe": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
@@ -126,7 +139,7 @@ def _relink(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
 def greedy_search(
     vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int
 ) -> np.ndarray:
-    """The best ``beam`` slots, once none of them has a link left to follow."""
+    """The best ``beam`` slots in order, once none of them has a link left to follow."""
     is_seen = np.zeros(len(vectors), bool)
     found = np.arange(0, len(vectors), max(1, len(vectors) // _ENTRY_POINTS))
     slots, scores, is_open = found[:0], query[:0], is_seen[:0]
@@ -136,12 +149,20 @@ def greedy_search(
         best = (-scores).argsort()[:beam]
         slots, scores = np.concatenate([slots, found])[best], scores[best]
         is_open = np.concatenate([is_open, np.ones(len(found), bool)])[best]
-        expanded = np.flatnonzero(is_open)[:_EXPANDED_AT_ONCE]
+        expanded = np.flatnonzero(is_open)[: max(_STEPS_PER_BEAM, beam // _STEPS_PER_BEAM)]
         if not len(expanded):
             return slots
         is_open[expanded] = False
-        reached = links[slots[expanded]].ravel()
-        found = np.unique(reached[~is_seen[reached]])
+        is_reached = np.zeros_like(is_seen)
+        is_reached[links[slots[expanded]]] = True
+        found = np.flatnonzero(is_reached & ~is_seen)
+
+
+def _whole_search(vectors: np.ndarray, largest: float, query: np.ndarray, count: int) -> np.ndarray:
+    """The best ``count`` slots of all, and those that only rounding could have put behind them."""
+    scores = vectors @ query
+    lowest = np.partition(scores, -min(count, len(scores)))[-count:].min()
+    return np.flatnonzero(~(scores < lowest - _ROUNDING * largest * np.abs(query).sum()))
 
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> pa.Table:
@@ -150,13 +171,17 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) ->
     if len(nodes) and len(queries):
         nodes = nodes.sort_by("slot")
         exact, ids = padded(nodes["vector"]).astype(float), nodes["ids"].to_pylist()
-        vectors = _single_precision(exact)
+        vectors, largest = _single_precision(exact), np.abs(exact).max()
         # A ring through all slots leads out of clusters whose nodes only link to each other.
         links = np.column_stack([padded(nodes["links"]), np.roll(np.arange(len(nodes)), 1)])
         asked = padded(queries["vector"], exact.shape[1]).astype(float)
         askers = queries["vec_id"].to_pylist(), queries["probe"].to_pylist()
         for query_id, probe, query in zip(*askers, asked, strict=True):
-            slots = np.sort(greedy_search(vectors, links, _single_precision(query), beam))
+            if beam < len(nodes):
+                slots = greedy_search(vectors, links, _single_precision(query), beam)
+                slots = np.sort(slots[: FIRST_BEAM + count])
+            else:
+                slots = _whole_search(exact, largest, query, count + 1)
             scores = (exact[slots] * query).sum(axis=1)
             best = (-scores).argsort(kind="stable")[: count + 1]
             ranked = sorted((-scores[n], each) for n in best for each in ids[slots[n]])
@@ -177,7 +202,6 @@ class NeighbourGraph:
     nodes: DataFrame
     cells: Cells
     shards_of_cell: Column
-    shard_rows: int
     count: int
 
     @classmethod
@@ -219,29 +243,52 @@ class NeighbourGraph:
             if not fresh or fresh < MIN_CHANGE * (fresh + tried):
                 break
         links = links.select("shard", "slot", F.concat("fresh", "tried").alias("links"))
-        return cls(nodes.join(links, ["shard", "slot"]), cells, shards, shard_rows, count)
+        graph = materialize_as_table(nodes.join(links, ["shard", "slot"]))
+        return cls(graph, cells, shards, count)
 
-    def probes_needed(self, queries: DataFrame, beam: int = BEAM) -> int:
-        """In how many cells queries like these must look to reach ``COVERAGE`` of their neighbours.
+    def tune(self, queries: DataFrame, recall: float = RECALL) -> tuple[int, int]:
+        """The beam, and the number of cells, with which queries like these reach a ``recall``.
 
-        ``TRIAL_QUERIES`` of them search all cells to find out. Clustered vectors need few cells,
-        and vectors without any structure need nearly all.
+        It is measured on ``TRIAL_QUERIES`` of them against their exact neighbours. Clustered
+        vectors need few cells. Vectors without structure need nearly all, and the more dimensions
+        they have, the wider a beam. It doubles without limit, so the recall is always reached.
         """
-        if len(self.cells) == 1:
-            return 1
+        if recall >= 1:
+            return WHOLE_SHARD, len(self.cells)
         trial = bounded_sample(usable_vectors(queries), "vec_id", TRIAL_QUERIES)
-        found = self._walk(trial, beam, len(self.cells))
-        return math.ceil(found.agg(F.percentile("probe", COVERAGE)).first()[0] or 0) + 1
-
-    def search(self, queries: DataFrame, beam: int = BEAM, probes: int | None = None) -> DataFrame:
+        trial = materialize_as_table(trial)
+
+        def hits(beam: int, probes: int) -> dict[tuple, int]:
+            found = self._walk(trial, beam, probes).collect()
+            return {(row.query_id, row.vec_id): row.probe for row in found}
+
+        if not (true := hits(WHOLE_SHARD, len(self.cells))):
+            return FIRST_BEAM, len(self.cells)
+        coverage = 1 - _MISSES_BY_CELLS * (1 - recall)
+        beam, probes = FIRST_BEAM, sorted(true.values())[math.ceil(coverage * len(true)) - 1] + 1
+        while (reached := len(hits(beam, probes).keys() & true.keys()) / len(true)) < recall:
+            beam *= 2
+        log.info("a beam of %d in %d cells gives a trial recall of %.3f", beam, probes, reached)
+        return beam, probes
+
+    def search(
+        self,
+        queries: DataFrame,
+        recall: float = RECALL,
+        beam: int | None = None,
+        probes: int | None = None,
+    ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's nearest rows.
 
         Queries have the columns of the indexed rows and the same rules apply to them. None finds
         its own id. Scores are exact inner products in double precision, and ties go to the smaller
-        id. A wider ``beam``, or more ``probes`` than ``probes_needed``, finds more of the true
-        neighbours and takes longer. A query that finds too few looks again, in all cells.
+        id. Unless they are given, ``beam`` and ``probes`` are tuned to the ``recall``; a recall of
+        1 scores every row and is exact. A query that finds too few looks again, in all cells.
         """
-        asked, probes = usable_vectors(queries), probes or self.probes_needed(queries, beam)
+        if not (beam and probes):
+            tuned_beam, tuned_probes = self.tune(queries, recall)
+            beam, probes = beam or tuned_beam, probes or tuned_probes
+        asked = usable_vectors(queries)
         found = self._walk(asked, beam, probes)
         if probes < len(self.cells):
             found = materialize_as_table(found)
@@ -253,7 +300,8 @@ class NeighbourGraph:
     def _walk(self, asked: DataFrame, beam: int, probes: int) -> DataFrame:
         count, beam = self.count, max(beam, self.count + 1)
         routed = self.cells.route(asked, probes)
-        blocks = self.cells.parts(routed, self.shard_rows)
+        cores_per_cell = asked.sparkSession.sparkContext.defaultParallelism // len(self.cells)
+        blocks = F.greatest(self.cells.parts(routed, BLOCK_QUERIES), F.lit(cores_per_cell))
         visits = (
             routed.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
             .withColumn("part", _every(self.shards_of_cell))

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertide.llm.repeats import without_repeats
 from tickertide.llm.words import SPACE, WORD
 from tickertide.operators.lookup import shuffle_partitions
 from tickertide.operators.ranking import with_place
@@ -128,7 +129,7 @@ def mix(
     plan = plan_mix(docs, weights, total_words, max_epochs, seed).where(F.col("taken") > 0)
     identity = F.struct(_random_key(seed), "doc_id")
     rows = docs.select(identity.alias("id"), F.struct("*").alias("row"))
-    taken = rows.dropDuplicates(["id"]).join(
+    taken = without_repeats(rows, F.col("row.doc_id"), "id").join(
         plan.select(F.struct("key", "doc_id").alias("id"), "size", "taken"), "id"
     )
     words_left = F.explode(F.sequence(F.col("taken"), F.lit(1), -F.col("size")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tickertide.llm.batches import map_rows
 from tickertide.llm.darts import signature
+from tickertide.llm.repeats import without_repeats
 from tickertide.llm.salting import join_back, salts_present, with_salt
 from tickertide.llm.words import STEP, count_up, place_factors, readable, shingle_hashes
 from tickertide.operators.graph import connected_components
@@ -277,5 +278,5 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = DEFAULTS) -> Data
     """The rows that ``near_duplicate_classes`` keeps, with all their columns, each once."""
     dropped = _components(docs, settings).select(F.col("node").alias("doc_id"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    kept = rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "version"])
-    return kept.select("row.*")
+    distinct = without_repeats(rows, F.col("doc_id"), "doc_id", "version")
+    return distinct.join(dropped, "doc_id", "left_anti").select("row.*")

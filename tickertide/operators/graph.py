@@ -27,6 +27,7 @@ PROPAGATION_STEPS = 10
 
 _STEPS_PER_CHECKPOINT = 5
 _MAX_STEPS = 1_000
+_HUB_SALTS = 256
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -37,8 +38,14 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame, nodes: Lookup) -> DataFrame:
-    least = links.groupBy("source").agg(F.min(F.least("source", "target")).alias("least"))
-    return nodes.with_rows(least).join_to(links, "source")
+    """Beyond a broadcast, a hub's links are salted, and a node is copied only to its own salts."""
+    least = F.min(F.least("source", "target")).alias("least")
+    if nodes.is_small:
+        return nodes.with_rows(links.groupBy("source").agg(least)).join_to(links, "source")
+    salted = links.withColumn("salt", F.pmod(F.hash("target"), F.lit(_HUB_SALTS)))
+    per_node = salted.groupBy("source").agg(least, F.collect_set("salt").alias("salts"))
+    copies = per_node.select("source", "least", F.explode("salts").alias("salt"))
+    return salted.join(copies.hint("merge"), ["source", "salt"]).drop("salt")
 
 
 def _is_star_forest(links: DataFrame) -> bool:

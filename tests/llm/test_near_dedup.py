@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows, read_rows
+from tickertide.llm import near_dedup
 from tickertide.llm.darts import signature
 from tickertide.llm.near_dedup import Settings, drop_near_duplicates, near_duplicate_classes
 from tickertide.llm.queries import near_copy_groups
@@ -60,6 +61,13 @@ def test_crowded_buckets_lose_no_link(spark, no_broadcasts):
     assert_same_rows(near_duplicate_classes(documents(spark, rows), small_tiles), brute_force(rows))
 
 
+def test_a_pivot_of_many_small_buckets_gets_bounded_tiles(spark):
+    members = spark.range(1, 3_201).selectExpr("id % 32 as bucket", "id as doc_id", "0L as pivot")
+    tiles = near_dedup._pivot_tiles(members, Settings()).groupBy("tile").count()
+    sizes = [row["count"] for row in tiles.collect()]
+    assert sum(sizes) == 3_200 and max(sizes) < 140
+
+
 LONG = prose(3, 60_000)
 ODD_ROWS = [
     (1, None),

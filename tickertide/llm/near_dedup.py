@@ -132,17 +132,15 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return copies.select("doc_id", "first")
 
 
-def _bucket_members(sketches: DataFrame, settings: Settings) -> DataFrame:
-    """The documents of each bucket that has several, with its ``pivot`` and their ``part``."""
+def _bucket_members(sketches: DataFrame) -> DataFrame:
+    """The documents of each bucket that has several, with its ``pivot``."""
     rows = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "size", "salt")
     buckets = (
         rows.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"), salts_present())
         .where(F.col("count") > 1)
-        .withColumn("parts", _parts(F.col("count"), settings.tile_members))
     )
-    members = join_back(rows, buckets, ["bucket"])
-    return members.select("bucket", "doc_id", "size", "pivot", _own_part("parts").alias("part"))
+    return join_back(rows, buckets, ["bucket"]).select("bucket", "doc_id", "size", "pivot")
 
 
 def _compare(
@@ -171,13 +169,20 @@ def _compare(
     return map_rows(ordered, compare, "source long, target long").distinct()
 
 
+def _pivot_tiles(members: DataFrame, settings: Settings) -> DataFrame:
+    """Each document once per pivot, in a ``tile`` that goes by the pivot's pairs in all bands.
+
+    A further tile costs only one more copy of the pivot, so these tiles are a tenth of the others.
+    """
+    pairs = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
+    pairs = with_salt(materialize_as_table(pairs), "doc_id")
+    parts = _parts(10 * F.count("*"), settings.tile_members).alias("parts")
+    counted = join_back(pairs, pairs.groupBy("pivot").agg(parts, salts_present()), ["pivot"])
+    return counted.withColumn("tile", F.struct("pivot", _own_part("parts").alias("part")))
+
+
 def _pivot_links(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    pairs = (
-        members.where(F.col("doc_id") != F.col("pivot"))
-        .groupBy("doc_id", "pivot")
-        .agg(F.max("part").alias("part"))
-        .withColumn("tile", F.struct("pivot", "part"))
-    )
+    pairs = _pivot_tiles(members, settings)
     probes = pairs.select("tile", F.col("pivot").alias("doc_id")).distinct()
     own_root = F.col("doc_id").alias("root")
     return _compare(probes.select("*", own_root), pairs.select("*", own_root), texts, settings)
@@ -249,7 +254,7 @@ def _components(docs: DataFrame, settings: Settings) -> DataFrame:
     sketches = with_salt(materialize_as_table(_sketches(texts, settings)), "doc_id")
     copies = materialize_as_table(_copies(sketches))
     distinct = sketches.join(copies, "doc_id", "left_anti")
-    members = materialize_as_table(_bucket_members(distinct, settings))
+    members = materialize_as_table(_bucket_members(distinct))
     texts = materialize_as_table(texts.join(members.select("doc_id").distinct(), "doc_id"))
 
     components = connected_components(_pivot_links(members, texts, settings).union(copies))

@@ -148,14 +148,19 @@ def near_pairs(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return tiles.applyInArrow(_compare_tile, "source string, target string")
 
 
-def _with_roots(forms: DataFrame) -> DataFrame:
-    """``word`` and ``root`` for the words with a form. Each pass doubles the steps followed."""
-    roots = materialize_as_table(forms.select("word", F.col("form").alias("root")).dropna())
-    while True:
-        onward = Lookup.measured(roots.toDF("root", "next")).join_to(roots, "root", "left")
-        if onward.dropna().isEmpty():
-            return roots
-        roots = materialize_as_table(onward.select("word", F.coalesce("next", "root").alias("root")))
+def _roots(forms: DataFrame) -> DataFrame:
+    """``word`` and ``root`` for the words with a form, handed down one step at a time.
+
+    Only words one edit from a form join with it, so no key is hot. Each step divides the count by
+    the dominance, so there are few.
+    """
+    links = forms.select("word", "form").dropna()
+    level = forms.where(F.col("form").isNull()).select("word", F.col("word").alias("root"))
+    found = level.limit(0)
+    while not level.isEmpty():
+        level = materialize_as_table(links.join(level.toDF("form", "root"), "form").drop("form"))
+        found = found.union(level)
+    return found
 
 
 def _most_frequent(word: str, count: str) -> Column:
@@ -203,6 +208,6 @@ def group_spellings(
             (-best["negated"]).alias("form_n"),
         )
     )
-    return forms.join(_with_roots(forms), "word", "left").select(
+    return forms.join(_roots(forms), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -49,7 +49,8 @@ def clustered(seed: int, count: int, centres: int, flips: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     values = random.choice(random.integers(0, 2**64, centres, np.uint64), count)
     for _ in range(flips):
-        values ^= random.integers(0, 2, count, np.uint64) << random.integers(0, 64, count, np.uint64)
+        is_flipped = random.integers(0, 2, count, np.uint64)
+        values ^= is_flipped << random.integers(0, 64, count, np.uint64)
     return np.unique(values)
 
 

@@ -41,7 +41,8 @@ def brute_force(counts: dict[str, int]) -> list[tuple]:
 
 def occurrences(spark, counts: dict):
     rows = frame(spark, "word string, times int", counts.items())
-    return with_clashes(rows.select(F.explode(F.array_repeat("word", F.col("times"))).alias("word")))
+    repeated = F.explode(F.array_repeat("word", F.col("times"))).alias("word")
+    return with_clashes(rows.select(repeated))
 
 
 def test_runs_are_maximal_and_only_ascii_is_lower_cased(spark):
@@ -101,7 +102,8 @@ def test_short_words_large_alphabets_and_very_long_words(spark, no_broadcasts):
 def test_a_frequent_half_is_cut_into_bounded_tiles(spark):
     words = ["pre" + "".join(rest) for rest in product("abcdefghijkl", repeat=3)]
     vocabulary = frame(spark, "word string", zip(words))
-    tiles = spelling._tiles(vocabulary, 100).groupBy("length", "by_head", "bucket", "first", "second")
+    members = spelling._tiles(vocabulary, 100)
+    tiles = members.groupBy("length", "by_head", "bucket", "first", "second")
     assert tiles.count().agg(F.max("count")).first()[0] < 260
     assert near_pairs(vocabulary, 100).count() == len(words) * 3 * 11 // 2
 

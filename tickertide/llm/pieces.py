@@ -178,8 +178,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST) -> Dat
     Returns ``doc_id``, the best segmentation's ``ids`` and ``score``, whether decoding them gave
     the text back (``round_trip``), the ``runners_up``, ``bpe_ids`` and ``n_tokens``. A runner-up is
     its score and the few edits that turn the best ids into it; ``segmentation`` applies them.
-    ``bpe_ids`` is the path that a BPE model's own encoder takes, and null for other models. Train on
-    that column if there is one, since it is what the tokenizer will feed the trained model.
+    ``bpe_ids`` is the path that a BPE model's own encoder takes, and null for other models. Train
+    on that column if there is one, since it is what the tokenizer will feed the trained model.
 
     A null or empty text has no ids and score 0. A text with fewer segmentations gets all it has,
     and ties come in an order that depends on the text alone. Repeated rows and rows without an id

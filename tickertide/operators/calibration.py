@@ -1,4 +1,4 @@
-"""How well scores agree with readers' ratings, for every width of the band that counts as neutral."""
+"""How well scores agree with readers' ratings, for every width of the neutral band."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The lasting page table, which grows by each crawl and knows where each ticker's latest page is."""
+"""The lasting page table, which grows by each crawl and points to each ticker's latest page."""
 
 from __future__ import annotations
 

@@ -76,7 +76,7 @@ class StoredTable:
         return self._copies.current()
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        """The rows as they are now, if any. Only the folders that the selection needs are listed."""
+        """The rows as they are now, if any. Only the selection's folders are listed."""
         may_hold = None if selection == EVERYTHING else partial(self._may_hold, selection)
         return self._selected(self._read_with_loads(may_hold).drop(_LOAD_ID), selection)
 

@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows, read_rows
 from tickertide.llm import near_dedup
+from tickertide.llm.bag_join import BagJoin
 from tickertide.llm.darts import signature
 from tickertide.llm.near_dedup import Settings, drop_near_duplicates, near_duplicate_classes
 from tickertide.llm.queries import near_copy_groups
@@ -68,6 +69,37 @@ def test_a_pivot_of_many_small_buckets_gets_bounded_tiles(spark):
     assert sum(sizes) == 3_200 and max(sizes) < 140
 
 
+def template_pages(count):
+    """Made-up pages of 300 words that differ in 12 slots of 20 values, and their classes.
+
+    A slot lies in 5 of the 296 shingles, so pages reach 0.8 if they agree in at least 6 slots.
+    """
+    values = np.random.default_rng(count).integers(0, 20, (count, 12))
+    rows, classes = [], np.arange(count)
+    for doc_id, own in enumerate(values):
+        words = [f"word{place}" for place in range(300)]
+        words[10::25] = [f"slot{slot}value{value}" for slot, value in enumerate(own)]
+        rows.append((doc_id, " ".join(words)))
+        linked = classes[(values == own).sum(axis=1) >= 6]
+        classes[np.isin(classes, linked)] = linked.min()
+    return rows, [(doc_id, root, doc_id == root) for doc_id, root in enumerate(classes.tolist())]
+
+
+def test_pages_of_one_template_are_copied_a_bounded_number_of_times(spark, monkeypatch):
+    copies, make_tiles = [], BagJoin.tiles
+
+    def counted_tiles(join, members):
+        tiles = make_tiles(join, members)
+        copies.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(BagJoin, "tiles", counted_tiles)
+    rows, expected = template_pages(4_000)
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert sum(not kept for *_, kept in expected) > 50
+    assert sum(copies) < 40 * len(rows)
+
+
 LONG = prose(3, 60_000)
 ODD_ROWS = [
     (1, None),

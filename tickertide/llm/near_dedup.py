@@ -1,15 +1,16 @@
 """Near-duplicate classes from banded DartMinHash signatures.
 
-A text is the bag of its word shingles, each weighted by how often it occurs. Two texts are linked
-if they share a band and their exact weighted Jaccard similarity reaches the threshold. The classes
-are the connected components of all such links, found without listing the pairs of a bucket:
+A text is the bag of its word shingles, each weighted by how often it occurs. Two texts that share a
+band are linked if their exact weighted Jaccard similarity reaches the threshold, and no two below
+it ever are. The classes are the connected components, found without listing a bucket's pairs:
 
 1. Equal bags are folded into one representative.
 2. Each bucket's members are compared with its least one, which connects a group of near copies
    with one comparison per member.
 3. A bucket that still holds several classes sheds the members that provably cannot reach the
    threshold, such as texts that only have boilerplate in common.
-4. What is left is compared in tiles of bounded size, which return only links that join classes.
+4. What is left is compared by a ``BagJoin``, which copies short profiles instead of texts and
+   splits crowded buckets, such as those of pages from one template, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from operator import itemgetter
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.llm.bag_join import BagJoin, Probes, Profile, can_reach, parts_for, profiles_of
 from tickertide.llm.batches import map_rows
 from tickertide.llm.darts import signature
 from tickertide.llm.repeats import without_repeats
@@ -65,46 +67,6 @@ class Settings:
 DEFAULTS = Settings()
 
 
-class _Probes:
-    """An inverted index of the few bags that a tile's members are compared with."""
-
-    def __init__(self, roots: list[int], bags: list[np.ndarray]):
-        self.roots = np.array(roots)
-        self.joined_to: dict[int, int] = {}
-        self.sizes = np.array([len(bag) for bag in bags])
-        items = np.concatenate(bags)
-        order = items.argsort()
-        self.items = items[order]
-        self.owners = np.repeat(np.arange(len(bags)), self.sizes)[order]
-
-    def link(self, root: int, bag: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-        """Join a member's class with those of its similar probes, and return the new links."""
-        firsts = np.searchsorted(self.items, bag, "left")
-        counts = np.searchsorted(self.items, bag, "right") - firsts
-        owners = self.owners[np.repeat(firsts, counts) + count_up(counts)]
-        common = np.bincount(owners, minlength=len(self.sizes))
-        reached = np.unique(self.roots[common / (self.sizes + len(bag) - common) >= threshold])
-        while root in self.joined_to:
-            root = self.joined_to[root]
-        least, *others = sorted({root, *reached.tolist()})
-        if others:
-            self.roots[np.isin(self.roots, others)] = least
-            self.joined_to.update(dict.fromkeys(others, least))
-        return [(other, least) for other in others]
-
-
-def _parts(amount: Column, per_part: int) -> Column:
-    return F.greatest(F.ceil(amount / per_part), F.lit(1))
-
-
-def _own_part(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
-
-
-def _every_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-
 def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``root``, the least id in the component of ``doc_id``."""
     roots = rows.join(components.toDF("doc_id", "root"), "doc_id", "left")
@@ -143,32 +105,6 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return join_back(rows, buckets, ["bucket"]).select("bucket", "doc_id", "size", "pivot")
 
 
-def _compare(
-    probes: DataFrame, members: DataFrame, texts: DataFrame, settings: Settings
-) -> DataFrame:
-    """Links between the roots of each ``tile``'s members and of their similar probes."""
-
-    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in groupby(rows, itemgetter(0)):
-            index = None
-            for is_member, side in groupby(tile, itemgetter(1)):
-                bags = ((root, settings.bag(text)) for _, _, root, text in side)
-                if not is_member:
-                    index = _Probes(*zip(*bags, strict=True))
-                elif index:
-                    for root, bag in bags:
-                        yield from index.link(root, bag, settings.threshold)
-
-    probes, members = (
-        rows.select("tile", F.lit(is_member).alias("is_member"), "root", "doc_id")
-        for rows, is_member in ((probes, False), (members, True))
-    )
-    tiles = probes.union(members).join(texts, "doc_id").repartition("tile")
-    # Which links a tile returns depends on the order, which a retried task must repeat.
-    ordered = tiles.sortWithinPartitions("tile", "is_member", "root", "doc_id").drop("doc_id")
-    return map_rows(ordered, compare, "source long, target long").distinct()
-
-
 def _pivot_tiles(members: DataFrame, settings: Settings) -> DataFrame:
     """Each document once per pivot, in a ``tile`` that goes by the pivot's pairs in all bands.
 
@@ -176,77 +112,67 @@ def _pivot_tiles(members: DataFrame, settings: Settings) -> DataFrame:
     """
     pairs = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
     pairs = with_salt(materialize_as_table(pairs), "doc_id")
-    parts = _parts(10 * F.count("*"), settings.tile_members).alias("parts")
+    parts = parts_for(10 * F.count("*"), settings.tile_members).alias("parts")
     counted = join_back(pairs, pairs.groupBy("pivot").agg(parts, salts_present()), ["pivot"])
-    return counted.withColumn("tile", F.struct("pivot", _own_part("parts").alias("part")))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    return counted.withColumn("tile", F.struct("pivot", part.alias("part")))
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    pairs = _pivot_tiles(members, settings)
-    probes = pairs.select("tile", F.col("pivot").alias("doc_id")).distinct()
-    own_root = F.col("doc_id").alias("root")
-    return _compare(probes.select("*", own_root), pairs.select("*", own_root), texts, settings)
+    """Links from the members of each bucket to its pivot, where the two are similar."""
 
+    def profile(doc_id: int, text: str) -> Profile:
+        bag = settings.bag(text)
+        return Profile(doc_id, len(bag), bag, np.ones(len(bag)))
 
-def _in_mixed_buckets(members: DataFrame, settings: Settings) -> DataFrame:
-    """The members of buckets with several classes, each with figures of its bucket.
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, tile in groupby(rows, itemgetter(1)):
+            for is_member, side in groupby(tile, itemgetter(2)):
+                profiles = (profile(doc_id, text) for doc_id, _, _, text in side)
+                if not is_member:
+                    pivot = Probes(list(profiles))
+                for member in profiles:
+                    yield from pivot.link(member, settings.threshold)
 
-    ``main_root`` is the bucket's heaviest class. The others fill ``blocks`` sets of probes.
-    """
+    pairs = _pivot_tiles(members, settings)
+    pivots = pairs.select("pivot", "tile", F.lit(False)).distinct()
+    sides = pairs.select("doc_id", "tile", F.lit(True).alias("is_member")).union(pivots)
+    tiles = sides.join(texts, "doc_id").repartition("tile")
+    ordered = tiles.sortWithinPartitions("tile", "is_member", "doc_id")
+    return map_rows(ordered, compare, "source long, target long").distinct()
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, each with its bucket's ``least_size``."""
     members = materialize_as_table(members.select("bucket", "doc_id", "size", "root"))
     members = with_salt(members, "doc_id")
-    classes = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("count"),
-        F.sum("size").alias("weight"),
+    buckets = members.groupBy("bucket").agg(
+        (F.min("root") != F.max("root")).alias("is_mixed"),
         F.min("size").alias("least_size"),
         salts_present(),
     )
-    buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.max(F.struct("weight", "root"))["root"].alias("main_root"),
-        F.min("least_size").alias("least_size"),
-        _parts(F.sum("weight") - F.max("weight"), settings.tile_shingles).alias("blocks"),
-        _parts(F.sum("count"), settings.tile_members).alias("parts"),
-        F.bit_or("salts").alias("salts"),
-    )
-    return materialize_as_table(join_back(members, buckets.where(F.col("classes") > 1), ["bucket"]))
-
+    mixed = join_back(members, buckets.where("is_mixed"), ["bucket"])
+    return materialize_as_table(mixed.select("bucket", "doc_id", "root", "least_size"))
 
-def _within_reach(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The members that have enough shingles in common with other classes to be linked to one.
 
-    A text shares at most those with any one partner, which is no smaller than the smallest text
-    of the bucket. That bounds their similarity from above.
-    """
+def _profiles(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """One profile per distinct text of the members, however many buckets it lies in."""
 
     def list_items(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, root, settings.bag(text)) for doc_id, root, text in rows)
-
-    docs = members.select("doc_id", "root").distinct().join(texts, "doc_id")
-    bags = map_rows(docs, list_items, "doc_id long, root long, items array<long>")
-    items = with_salt(bags.select("doc_id", "root", F.explode("items").alias("item")), "doc_id")
-    is_shared = F.min("root") != F.max("root")
-    shared = items.groupBy("item").agg(is_shared.alias("is_shared"), salts_present())
-    counts = join_back(items, shared.where("is_shared"), ["item"]).groupBy("doc_id").count()
-    union = F.col("size") + F.greatest(F.col("least_size") - F.col("count"), F.lit(0))
-    return members.join(counts, "doc_id").where(F.col("count") / union >= settings.threshold)
-
-
-def _tile_links(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Compare all members of a bucket with those outside its heaviest class."""
-    tile = F.struct("bucket", "block", "part")
-    probes = (
-        members.where(F.col("root") != F.col("main_root"))
-        .withColumn("block", _own_part("blocks"))
-        .withColumn("part", _every_part("parts"))
-        .withColumn("tile", tile)
-    )
-    members = (
-        members.withColumn("block", _every_part("blocks"))
-        .withColumn("part", _own_part("parts"))
-        .withColumn("tile", tile)
-    )
-    return _compare(probes, members, texts, settings)
+        return ((doc_id, root, bag, settings.bag(text)) for doc_id, root, text, bag in rows)
+
+    docs = members.select("doc_id", "root").distinct().join(texts, "doc_id").distinct()
+    docs = docs.withColumn("bag", F.xxhash64("doc_id", "text"))
+    bags = map_rows(docs, list_items, "doc_id long, root long, bag long, items array<long>")
+    return materialize_as_table(profiles_of(bags))
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Compare the members that have enough shingles in common with other classes to join one."""
+    profiles = _profiles(members, texts, settings)
+    members = members.join(profiles, ["doc_id", "root"]).withColumnRenamed("bucket", "group")
+    join = BagJoin(profiles, settings.threshold, settings.tile_shingles, settings.tile_members)
+    return join.links(members.where(can_reach(F.col("shared"), settings.threshold)))
 
 
 def _components(docs: DataFrame, settings: Settings) -> DataFrame:
@@ -259,11 +185,10 @@ def _components(docs: DataFrame, settings: Settings) -> DataFrame:
 
     components = connected_components(_pivot_links(members, texts, settings).union(copies))
     others = members.where(F.col("doc_id") != F.col("pivot"))
-    unsettled = _in_mixed_buckets(_with_root(others, components), settings)
+    unsettled = _in_mixed_buckets(_with_root(others, components))
     if unsettled.isEmpty():
         return components
-    unsettled = _in_mixed_buckets(_within_reach(unsettled, texts, settings), settings)
-    return connected_components(_tile_links(unsettled, texts, settings).union(components))
+    return connected_components(_remaining_links(unsettled, texts, settings).union(components))
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

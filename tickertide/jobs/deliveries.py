@@ -14,7 +14,6 @@ from tickertide.jobs.sentiment import scorer_for
 from tickertide.operators import feed, news
 from tickertide.operators.changes import FIGURE, changed_figures
 from tickertide.operators.mentions import as_daily_mentions, count_by_calendar_day
-from tickertide.operators.pages import tracked_tickers
 from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
 from tickertide.operators.sentiment import TICKER_DAY, daily_sentiment
 from tickertide.schemas import DATE, DOUBLE, INT, STRING, schema_of
@@ -23,6 +22,7 @@ from tickertide.sources.files import Folder
 from tickertide.sources.manifest import Delivery, FileManifest
 from tickertide.sources.pages import FETCH, FETCH_SCHEMA, PageTable
 from tickertide.sources.posts import PostTable
+from tickertide.sources.roster import TickerRoster
 from tickertide.sources.stored import (
     InvalidLineTable,
     MentionTable,
@@ -156,8 +156,9 @@ def load_delivery(
         load = _Load(inputs, records, delivery)
         if days := load.merge_posts(posts):
             load.recount(in_community(posts.read_days(days), community), days, mentions)
+            TickerRoster(mentions).update()
         add_page_files(delivery, pages)
         if days or "pages" in delivery.paths:
-            load.rescore(pages, tracked_tickers(mentions.read()), sentiment, full_rules)
+            load.rescore(pages, TickerRoster(mentions).tickers(), sentiment, full_rules)
         files = sum(map(len, delivery.paths.values()))
         log.info("delivery %d: %d files changed %d days", delivery.number, files, len(days))

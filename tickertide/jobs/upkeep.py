@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickertide import schemas
 from tickertide.jobs.ingest import screen_feed
 from tickertide.operators.posts import is_withdrawn, with_post_date
-from tickertide.sources.stored import InvalidLineTable, PostVersionTable, StoredTable
+from tickertide.sources.roster import TickerRoster
+from tickertide.sources.stored import InvalidLineTable, MentionTable, PostVersionTable, StoredTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
 
@@ -72,5 +73,6 @@ def list_expired_copies(table: StoredTable, target: str) -> None:
 
     Run it while nothing writes to the table. The library itself deletes no table copy.
     """
-    paths = [(path,) for path in table.expired_paths()]
+    lists = TickerRoster(MentionTable(table.spark, table.path)).expired_paths()
+    paths = [(path,) for path in (*table.expired_paths(), *lists)]
     table.spark.createDataFrame(paths, "path string").coalesce(1).write.text(target)

@@ -21,6 +21,9 @@ from tickertide.workspace import materialize
 
 MAX_PATTERN_WORDS = 200_000
 
+# An edited post has several titles under one id.
+_TITLE_KEY = ["post_id", "_version"]
+
 
 class Tokenizer(ABC):
     """Deletes the removal words from titles and splits what remains into capitalised tokens."""
@@ -84,16 +87,17 @@ class TableTokenizer(Tokenizer):
 
     def cleaned(self, posts: DataFrame, *carried: str) -> DataFrame:
         parts = titles.segments(F.col("title")).alias("_parts")
-        split = materialize(posts.select("post_id", *carried, parts).distinct())
+        version = F.xxhash64("title").alias("_version")
+        split = materialize(posts.select("post_id", version, *carried, parts).distinct())
         spans = (
             self.words.join_to(self._candidates(split), "word", "left_semi")
-            .groupBy("post_id", "start")
+            .groupBy(*_TITLE_KEY, "start")
             .agg(F.max("length").alias("length"))
-            .groupBy("post_id")
+            .groupBy(*_TITLE_KEY)
             .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans"))
         )
         clean_title = titles.without_spans(F.col("_parts"), F.coalesce("_spans", F.array()))
-        joined = split.join(spans, "post_id", "left")
+        joined = split.join(spans, _TITLE_KEY, "left")
         return joined.select("post_id", *carried, clean_title.alias("clean_title"))
 
     def _candidates(self, split: DataFrame) -> DataFrame:
@@ -106,10 +110,10 @@ class TableTokenizer(Tokenizer):
         ends_well = (start + length < size) | ((start + length == size) & is_word(size - 1))
         word = F.array_join(F.slice("_parts", start + 1, length), "")
         return (
-            split.select("post_id", "_parts", F.posexplode("_parts").alias("start", "_first"))
+            split.select(*_TITLE_KEY, "_parts", F.posexplode("_parts").alias("start", "_first"))
             .withColumn("length", F.explode(F.lit(self.lengths)))
             .where(((start > 0) | is_word(start)) & ends_well)
-            .select("post_id", "start", "length", word.alias("word"))
+            .select(*_TITLE_KEY, "start", "length", word.alias("word"))
         )
 
 

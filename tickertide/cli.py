@@ -15,7 +15,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from tickertide.functions.dates import parse_day
+from tickertide.functions.dates import end_of, parse_day
 from tickertide.jobs import deliveries, ingest, publish, refresh, research, senses, streams, upkeep
 from tickertide.jobs import mentions as mention_jobs
 from tickertide.jobs import sentiment as sentiment_jobs
@@ -24,7 +24,7 @@ from tickertide.session import build_session
 from tickertide.sources.database import Database
 from tickertide.sources.files import Folder
 from tickertide.sources.pages import PageTable
-from tickertide.sources.posts import PostTable
+from tickertide.sources.posts import PostHistory, PostTable
 from tickertide.sources.stored import MentionTable, SentimentTable, StoredTable
 from tickertide.sources.tables import InputTables, Source
 from tickertide.workspace import temporary_scratch
@@ -51,6 +51,7 @@ JOBS = (
     ingest.load_post_feed,
     ingest.start_post_table,
     ingest.merge_post_feed,
+    ingest.record_post_history,
     ingest.load_asset_catalog,
     ingest.load_removal_words,
     ingest.load_lexicon,
@@ -59,6 +60,7 @@ JOBS = (
     upkeep.start_post_versions,
     upkeep.load_post_versions,
     upkeep.expire_superseded_versions,
+    upkeep.forget_post_history,
     upkeep.list_expired_copies,
     publish.refresh_dashboard,
     publish.write_fetch_list,
@@ -140,6 +142,10 @@ def build_parser() -> argparse.ArgumentParser:
         for option, (name, _) in _STORED_INPUTS.items():
             command.add_argument(f"--{option}", help=f"a stored table to read as {name}")
         command.add_argument("--pages", help="a page table to read as quote_pages")
+        command.add_argument("--post-history", help="a post history to read as submissions")
+        command.add_argument(
+            "--known-on", type=parse_day, help="hide the posts and pages that came after this day"
+        )
         command.add_argument("--database", help="settings of a database with both histories")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         command.add_argument("--save", help="a new folder for all rows, instead of printing some")
@@ -156,7 +162,9 @@ def _query_inputs(spark: SparkSession, options: argparse.Namespace) -> InputTabl
     for option, (name, table) in _STORED_INPUTS.items():
         if path := getattr(options, option):
             inputs = inputs.with_live(**{name: table(spark, path).read})
-    return inputs
+    if options.post_history:
+        inputs = inputs.with_post_history(PostHistory(spark, options.post_history))
+    return inputs.before(end_of(options.known_on)) if options.known_on else inputs
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):

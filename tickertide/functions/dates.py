@@ -45,6 +45,11 @@ def start_of(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def end_of(day: date) -> datetime:
+    """The first instant after a UTC day."""
+    return start_of(day + timedelta(days=1))
+
+
 def scan_start(as_of: date) -> datetime:
     """Where the daily run for ``as_of`` starts reading: the beginning of the day before."""
     return start_of(as_of - timedelta(days=1))

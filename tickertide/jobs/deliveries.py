@@ -21,7 +21,7 @@ from tickertide.sources import landed
 from tickertide.sources.files import Folder
 from tickertide.sources.manifest import Delivery, FileManifest
 from tickertide.sources.pages import FETCH, FETCH_SCHEMA, PageTable
-from tickertide.sources.posts import PostTable
+from tickertide.sources.posts import PostHistory, PostTable
 from tickertide.sources.roster import TickerRoster
 from tickertide.sources.stored import (
     InvalidLineTable,
@@ -81,7 +81,7 @@ class _Load:
     records: DeliveryRecords
     delivery: Delivery
 
-    def merge_posts(self, posts: PostTable) -> list[str]:
+    def merge_posts(self, posts: PostTable, history: PostHistory | None) -> list[str]:
         """Returns the days with new or changed posts, those of earlier attempts included."""
         paths, changed_days, versions = self.delivery.paths, self.delivery.notes("days"), []
         if "posts" in paths:
@@ -91,7 +91,10 @@ class _Load:
             lines, quarantine = self.delivery.feed_lines(), self.records.invalid_lines
             versions.append(screen_delivered_lines(lines, quarantine, self.delivery))
         if versions:
-            posts.merge(reduce(DataFrame.unionByName, versions), changed_days)
+            delivered = reduce(DataFrame.unionByName, versions)
+            posts.merge(delivered, changed_days)
+            if history:
+                history.add(delivered)
         return sorted(changed_days.finished())
 
     def recount(self, posts: DataFrame, days: list[str], target: MentionTable) -> None:
@@ -137,6 +140,7 @@ def load_delivery(
     page_files: str | None = None,
     community: str = DEFAULT_COMMUNITY,
     full_rules: bool = False,
+    post_history: PostHistory | None = None,
 ) -> None:
     """Load the files that landed since the last run, update both tables and log what changed.
 
@@ -144,6 +148,7 @@ def load_delivery(
     pages; ``inputs`` holds the catalog and the word lists. Days with new or edited posts are
     counted again from the post table, which must therefore hold all their posts. Tickers with a new
     latest page or a first mention are scored, and those with no mention left lose their sentiment.
+    A ``post_history`` gets every delivered version too.
 
     Each run is one numbered delivery in the change log of ``records``. After a stop at any point,
     start it again with the same arguments: it first finishes the delivery that was stopped.
@@ -154,7 +159,7 @@ def load_delivery(
     inputs.check("assets", "common_words", "stop_words", "lexicon", "modifier_words")
     for delivery in records.manifest.deliveries(**folders):
         load = _Load(inputs, records, delivery)
-        if days := load.merge_posts(posts):
+        if days := load.merge_posts(posts, post_history):
             load.recount(in_community(posts.read_days(days), community), days, mentions)
             TickerRoster(mentions).update()
         add_page_files(delivery, pages)

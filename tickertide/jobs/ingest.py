@@ -20,7 +20,7 @@ from tickertide.sources import landed
 from tickertide.sources.files import Folder, append_files, write_and_read
 from tickertide.sources.manifest import Delivery, FileManifest
 from tickertide.sources.pages import PageTable
-from tickertide.sources.posts import PostTable
+from tickertide.sources.posts import PostHistory, PostTable
 from tickertide.sources.stored import FeedPostTable, InvalidLineTable
 from tickertide.sources.tables import InputTables
 from tickertide.workspace import materialize
@@ -101,6 +101,16 @@ def merge_post_feed(inputs: InputTables, target: PostTable, quarantine: InvalidL
     log.info("the feed changed posts of %d days", len(days))
 
 
+def record_post_history(
+    inputs: InputTables, target: PostHistory, quarantine: InvalidLineTable
+) -> None:
+    """Add the versions of the archive and of the feed to a post history. It may be repeated."""
+    inputs.check("submissions", "post_feed")
+    delivered = feed.feed_versions(screen_feed(inputs, quarantine))
+    days = target.add(feed.archive_versions(inputs["submissions"]).unionByName(delivered))
+    log.info("recorded new versions of posts of %d days", len(days))
+
+
 def load_asset_catalog(
     spark: SparkSession,
     source: str,

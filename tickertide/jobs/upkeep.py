@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tickertide import schemas
 from tickertide.jobs.ingest import screen_feed
 from tickertide.operators.posts import is_withdrawn, with_post_date
+from tickertide.sources.posts import PostHistory
 from tickertide.sources.roster import TickerRoster
 from tickertide.sources.stored import InvalidLineTable, MentionTable, PostVersionTable, StoredTable
 from tickertide.sources.tables import InputTables
@@ -68,6 +70,15 @@ def expire_superseded_versions(target: PostVersionTable) -> DataFrame:
     return report
 
 
+def forget_post_history(target: PostHistory, before: date) -> None:
+    """Erase from a post history the titles and authors that were superseded before a day.
+
+    The posts read as they did for all later instants, and earlier ones are refused from then on.
+    Loading an erased version again does not bring it back. After a stop, run it again.
+    """
+    log.info("erased versions of posts of %d days", len(target.forget_before(before)))
+
+
 def list_expired_copies(table: StoredTable, target: str) -> None:
     """Write the paths of a table's superseded copies as text, for the storage's clean-up to take.
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertide.jobs.ingest import load_post_feed, screen_feed
+from tickertide.functions.dates import end_of
+from tickertide.jobs.ingest import load_post_feed, record_post_history, screen_feed
+from tickertide.operators import feed, revisions
+from tickertide.operators.posts import DEFAULT_COMMUNITY, in_community
+from tickertide.sources.posts import PostHistory
 from tickertide.sources.stored import FeedPostTable, InvalidLineTable
 from tickertide.sources.tables import Source, tables_in
 from tickertide.workspace import new_folder
 
+DEFAULT_PAST_DAY = date(2021, 10, 2)
+
 
 def ingest_post_feed(spark: SparkSession, folder: Source, output: str | None = None) -> DataFrame:
     """Load the feed into a typed post table and return it: each post in its latest version."""
@@ -26,3 +34,37 @@ def post_feed_quarantine(
     quarantine = InvalidLineTable(spark, output or new_folder(spark, "quarantine"))
     screen_feed(tables_in(spark, folder), quarantine)
     return quarantine.read()
+
+
+def point_in_time_posts(
+    spark: SparkSession, folder: Source, as_of: date = DEFAULT_PAST_DAY, output: str | None = None
+) -> DataFrame:
+    """Record archive and feed in a post history, and return the posts as they read on a past day.
+
+    Each post that had arrived by the end of ``as_of`` comes once, with its first arrival and the
+    feed line that it was last taken from, if any.
+    """
+    output = output or new_folder(spark, "history")
+    history = PostHistory(spark, f"{output}/posts")
+    quarantine = InvalidLineTable(spark, f"{output}/quarantine")
+    record_post_history(tables_in(spark, folder), history, quarantine)
+    return history.posts(before=end_of(as_of))
+
+
+def mention_vintages(
+    spark: SparkSession, folder: Source, community: str = DEFAULT_COMMUNITY
+) -> DataFrame:
+    """Each daily mention count as first known, and after every late post, edit and removal.
+
+    The versions come from the post history if one is given, and else from archive and feed.
+    """
+    inputs = tables_in(spark, folder)
+    if history := inputs.post_history:
+        spans = history.spans()
+    else:
+        delivered = feed.feed_versions(feed.decode_lines(inputs.spread("post_feed")))
+        versions = feed.archive_versions(inputs["submissions"]).unionByName(delivered)
+        spans = revisions.with_spans(revisions.arrivals(versions))
+    if inputs.cut_off:
+        spans = revisions.spans_before(spans, inputs.cut_off)
+    return revisions.mention_vintages(in_community(spans, community), inputs.matcher())

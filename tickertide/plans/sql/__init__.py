@@ -9,6 +9,9 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+# The statements for which ``posts`` holds every version from archive and feed.
+EVERY_VERSION = Path(__file__).parent / "every_version"
+
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 

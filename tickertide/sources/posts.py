@@ -1,18 +1,20 @@
-"""The lasting post table, into which new versions are merged at the cost of their own days."""
+"""The lasting post tables, into which new versions are merged at the cost of their own days."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertide import schemas
-from tickertide.operators import feed
+from tickertide.functions.dates import start_of
+from tickertide.operators import feed, revisions
 from tickertide.operators.lookup import Lookup
 from tickertide.operators.posts import with_post_date
 from tickertide.schemas import DATE, LONG, STRING, TIMESTAMP, extended, schema_of
 from tickertide.sources.files import ProgressLog
+from tickertide.sources.selection import EVERYTHING, Selection
 from tickertide.sources.stored import StoredTable
 from tickertide.workspace import materialize
 
@@ -41,27 +43,16 @@ def _id_ranges(posts: DataFrame) -> DataFrame:
     return posts.groupBy(_block(), "post_date").agg(*ends)
 
 
-class PostTable(StoredTable):
-    """One row per post, in its latest version. Fill it with ``start`` and ``merge``.
-
-    ``retrieved_at`` is when the post first arrived, and ``last_change`` is ``unchanged`` until a
-    merge inserts or updates it.
+class _IndexedPosts(StoredTable):
+    """Posts in folders by the day of their creation, which can also be found by id.
 
     An edit may move a post to another day, so its id alone must lead to the stored row. An index
     names the days for each block of ids. Ids that grow with time make that one or two, and a stray
     id adds one day to one block. The index only grows and is written first, so it misses no post.
     """
 
-    schema = extended(schemas.SUBMISSIONS, last_change=STRING, post_date=DATE)
-    key = ("post_id",)
     folders_by = day_column = "post_date"
 
-    def start(self, submissions: DataFrame) -> None:
-        """Replace all posts by the distinct ones of an archive."""
-        posts = feed.archive_versions(submissions).drop(*feed.VERSION_ORDER).distinct()
-        self.replace(with_post_date(posts).withColumn("last_change", F.lit("unchanged")))
-        self._index()
-
     def days_holding(self, posts: DataFrame) -> list[date]:
         """The days in which a stored post can have the ``post_id`` of one of these."""
         index = self._index()
@@ -70,6 +61,30 @@ class PostTable(StoredTable):
         is_hit = (ranges["block"] == ids["block"]) & is_inside
         return index.distinct_values(ranges.join(ids, is_hit, "left_semi"), F.col("post_date"))
 
+    def _index(self) -> _IdRanges:
+        """It lies inside the current copy, and is built when a copy has none yet."""
+        index = _IdRanges(self.spark, f"{self._writable_copy()}/_id_ranges")
+        if index.current_path() is None:
+            index.replace(_id_ranges(self.read()))
+        return index
+
+
+class PostTable(_IndexedPosts):
+    """One row per post, in its latest version. Fill it with ``start`` and ``merge``.
+
+    ``retrieved_at`` is when the post first arrived, and ``last_change`` is ``unchanged`` until a
+    merge inserts or updates it.
+    """
+
+    schema = extended(schemas.SUBMISSIONS, last_change=STRING, post_date=DATE)
+    key = ("post_id",)
+
+    def start(self, submissions: DataFrame) -> None:
+        """Replace all posts by the distinct ones of an archive."""
+        posts = feed.archive_versions(submissions).drop(*feed.VERSION_ORDER).distinct()
+        self.replace(with_post_date(posts).withColumn("last_change", F.lit("unchanged")))
+        self._index()
+
     def merge(self, versions: DataFrame, changed_days: ProgressLog | None = None) -> list[date]:
         """Upsert ``feed_versions`` or ``archive_versions``. Returns the days that it rewrote.
 
@@ -100,9 +115,78 @@ class PostTable(StoredTable):
     def _seen_lines(self) -> _SeenLines:
         return _SeenLines(self.spark, f"{self._writable_copy()}/_seen_lines")
 
-    def _index(self) -> _IdRanges:
-        """It lies inside the current copy, and is built when a copy has none yet."""
-        index = _IdRanges(self.spark, f"{self._writable_copy()}/_id_ranges")
-        if index.current_path() is None:
-            index.replace(_id_ranges(self.read()))
-        return index
+
+class PostHistory(_IndexedPosts):
+    """Every version of every post, with the span in which it was the latest. Fill it with ``add``.
+
+    The spans are worked out when versions are added. So reading some days as they were at a past
+    instant opens only those days and shuffles nothing, even where an edit moved a post elsewhere.
+    """
+
+    schema = extended(
+        schemas.SUBMISSIONS,
+        line_id=LONG,
+        landed_at=TIMESTAMP,
+        known_from=TIMESTAMP,
+        known_until=TIMESTAMP,
+        post_date=DATE,
+    )
+    key = ("post_id", "landed_at")
+
+    def add(self, versions: DataFrame) -> list[date]:
+        """Add ``feed_versions`` or ``archive_versions``. Returns the days that it rewrote.
+
+        The table is the same however the versions are split into loads, ordered or repeated.
+        """
+        incoming = materialize(revisions.arrivals(versions))
+        self.repair()
+        ids = Lookup.counted(incoming.select("post_id").distinct(), incoming.count())
+        known = self.read_days(self.days_holding(ids.rows)).join(ids.hinted(), "post_id", "semi")
+        known = materialize(known)
+        spans = revisions.with_spans(incoming.unionByName(known.select(*incoming.columns)))
+        if horizon := self.horizon():
+            spans = spans.where(revisions.lasted_until(horizon))
+        spans = materialize(self._conformed(with_post_date(spans)))
+        unmatched = spans.unionByName(known).groupBy(*self.schema.names).count().where("count = 1")
+        if days := self.days_of(unmatched):
+            changed = spans.where(self.on_days(days))
+            self._index().append(_id_ranges(changed))
+            kept = self.read_days(days).join(ids.hinted(), "post_id", "anti")
+            self.replace_days(kept.unionByName(changed), days)
+        return days
+
+    def posts(self, selection: Selection = EVERYTHING, before: datetime | None = None) -> DataFrame:
+        """The selected days' posts as they were known just before an instant, by default now.
+
+        Raises ``ValueError`` for an instant whose versions have been forgotten.
+        """
+        if before and (horizon := self.horizon()) and before < horizon:
+            raise ValueError(f"{self.path} has forgotten what was known before {horizon.date()}")
+        versions = revisions.held_before(self.read(selection), before)
+        return versions.select(*schemas.SUBMISSIONS.names, "line_id")
+
+    def spans(self) -> DataFrame:
+        """All versions. What held at the horizon counts as known from then, for lack of a past."""
+        if horizon := self.horizon():
+            return self.read().withColumn("known_from", F.greatest("known_from", F.lit(horizon)))
+        return self.read()
+
+    def forget_before(self, day: date) -> list[date]:
+        """Erase for good what was superseded before a day began. Returns the days that it rewrote.
+
+        The horizon is recorded first, so no reader sees a past that is half erased.
+        """
+        self._horizons().record(day.isoformat())
+        self.repair()
+        is_needed = revisions.lasted_until(self.horizon())
+        days = self.days_of(self.read().where(~is_needed))
+        self.replace_days(self.read_days(days).where(is_needed), days)
+        return days
+
+    def horizon(self) -> datetime | None:
+        """The earliest instant that can still be read; None if nothing has been forgotten."""
+        days = self._horizons().finished()
+        return start_of(date.fromisoformat(max(days))) if days else None
+
+    def _horizons(self) -> ProgressLog:
+        return ProgressLog(self.spark, f"{self.path}/_horizons")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tickertide.operators.scoring import HeadlineScorer
 from tickertide.operators.tokenizers import Tokenizer, tokenizer_for
 from tickertide.sources.files import Folder
 from tickertide.sources.pages import PageTable
+from tickertide.sources.posts import PostHistory
 from tickertide.sources.selection import EVERYTHING, NOTHING, Selection
 
 MENTION_INPUTS = ("submissions", "assets", "common_words", "stop_words")
@@ -33,7 +35,11 @@ SENTIMENT_INPUTS = ("quote_pages", "lexicon", "modifier_words")
 Reader = Callable[[Selection], DataFrame]
 
 _MIN_TASK_BYTES = 128 << 10
-_ARRIVAL_COLUMNS = {"submissions": "retrieved_at", "quote_pages": "fetched_at"}
+_ARRIVAL_COLUMNS = {
+    "submissions": "retrieved_at",
+    "post_feed": "landed_at",
+    "quote_pages": "fetched_at",
+}
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,7 @@ class InputTables:
     ``live`` names tables that come from elsewhere, such as a stored table or a database. They are
     looked up again on every read, and are told which days and symbol the reader wants. ``pages``
     stands in for ``quote_pages``. Posts and pages that arrived at ``cut_off`` or later are hidden.
+    A ``post_history`` stands in for ``submissions``, and hides the edits since then as well.
     """
 
     spark: SparkSession
@@ -50,6 +57,7 @@ class InputTables:
     live: Mapping[str, Reader] = field(default_factory=dict)
     pages: PageTable | None = None
     cut_off: datetime | None = None
+    post_history: PostHistory | None = None
     _file_schemas: dict[str, StructType] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -76,6 +84,12 @@ class InputTables:
         """These inputs with the quote pages taken from a page table."""
         return replace(self, pages=pages)
 
+    def with_post_history(self, history: PostHistory) -> InputTables:
+        """These inputs with the posts taken from a history, in the versions of the cut-off."""
+        if "submissions" in self.live:
+            raise ValueError("posts come from either a post table or a post history")
+        return replace(self, post_history=history)
+
     def before(self, instant: datetime) -> InputTables:
         """These inputs as they were just before an instant."""
         return replace(self, cut_off=instant)
@@ -153,6 +167,8 @@ class InputTables:
     def _live_reader(self, name: str) -> Reader | None:
         if name == "quote_pages" and (table := self._page_table()):
             return table.read
+        if name == "submissions" and self.post_history:
+            return partial(self.post_history.posts, before=self.cut_off)
         return self.live.get(name)
 
     def _read_files(self, name: str) -> DataFrame:

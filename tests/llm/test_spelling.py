@@ -103,11 +103,26 @@ def test_a_frequent_half_is_cut_into_bounded_tiles(spark):
     words = ["pre" + "".join(rest) for rest in product("abcdefghijkl", repeat=3)]
     vocabulary = frame(spark, "word string", zip(words))
     members = spelling._tiles(vocabulary, 100)
-    tiles = members.groupBy("length", "by_head", "bucket", "first", "second")
+    tiles = members.groupBy(*spelling._TILE)
     assert tiles.count().agg(F.max("count")).first()[0] < 260
     assert near_pairs(vocabulary, 100).count() == len(words) * 3 * 11 // 2
 
 
+@pytest.mark.parametrize("shape", ["prefix{}", "{}suffix"])
+def test_a_crowd_with_one_half_makes_few_copies_of_each_word(spark, shape):
+    words = [shape.format("".join(rest)) for rest in product("abcde", repeat=6)]
+    vocabulary = frame(spark, "word string", zip(words))
+    assert spelling._tiles(vocabulary, 100).count() < 20 * len(words)
+    assert near_pairs(vocabulary, 100).count() == len(words) * 6 * 4 // 2
+
+
+def test_windows_halved_down_to_one_place_find_each_pair_once(spark, no_broadcasts):
+    words = ["".join(letters) for n in range(1, 5) for letters in product("abé", repeat=n)]
+    pairs = rows_of(near_pairs(frame(spark, "word string", zip(words)), 2))
+    expected = [sorted(pair) for pair in combinations(words, 2) if is_near(*pair)]
+    assert_same_rows(map(sorted, pairs), expected)
+
+
 def test_the_gram_matrix_keeps_exactly_the_counts_within_two():
     left, right = np.random.default_rng(0).integers(0, 3, (2, 60, 4)).astype(float)
     expected = np.nonzero(np.square(left[:, None] - right).sum(2) <= 2)

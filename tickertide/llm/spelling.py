@@ -6,12 +6,14 @@ and only the pairs within 2 are compared letter by letter.
 
 A block holds words of one length and of the next. An edit also leaves the first or the second half
 of the shorter word as it is, so words are dealt to buckets by either half, and blocks of different
-buckets never meet. A bucket that outgrows a block is cut up, and each two of its blocks are a task.
+buckets never meet. Where a crowd of words shares a half, the window in which they may differ is
+halved again. A bucket that still outgrows a block is cut up, and each two of its blocks are a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,13 @@ BLOCK_WORDS = 1024
 _BLOCK_LETTERS = 1 << 20
 _COUNT_COLUMNS = 128
 _EDIT_DISTANCE_SQUARED = 2
+# Tiles copy a word once per block of its bucket, and halving its window copies it twice.
+_CROWD_BLOCKS = 4
+
+# The edits to words of one length that lie at a place from ``start`` up to ``end``.
+_WINDOW = ["length", "start", "end"]
+_BUCKET = [*_WINDOW, "bucket"]
+_TILE = [*_BUCKET, "first", "second"]
 
 
 def letter_runs(docs: DataFrame, min_letters: int = 1, letter: str = LETTER) -> DataFrame:
@@ -83,11 +92,11 @@ def _edit_place(shorter: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _tile_pairs(
-    codes: np.ndarray, blocks: np.ndarray, first: int, second: int, by_head: bool
+    codes: np.ndarray, blocks: np.ndarray, first: int, second: int, window: range
 ) -> Iterator[np.ndarray]:
-    """The near pairs of rows between two blocks. A pair with equal heads belongs to the heads."""
+    """The near pairs of rows between two blocks that first differ within the window."""
     counts, is_longer = _letter_counts(codes), codes[:, -1] >= 0
-    head, step = (codes.shape[1] - 1) // 2, max(1, _BLOCK_LETTERS // codes.shape[1])
+    step = max(1, _BLOCK_LETTERS // codes.shape[1])
     for own, other in sorted({(first, second), (second, first)}):
         left, right = np.flatnonzero((blocks == own) & ~is_longer), np.flatnonzero(blocks == other)
         rows, columns = close_counts(counts[left], counts[right])
@@ -96,44 +105,66 @@ def _tile_pairs(
         for start in range(0, pairs.shape[1], step):
             some = pairs[:, start : start + step]
             place = _edit_place(codes[some[0]], codes[some[1]])
-            yield some[:, (place >= 0) & ((place >= head) == by_head)]
+            yield some[:, (place >= window.start) & (place < window.stop)]
 
 
 def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
-    length, by_head, _, first, second = (part.as_py() for part in key)
+    length, start, end, _, first, second = (part.as_py() for part in key)
     words = tile["word"]
     codes = _code_points(words.to_pylist(), length + 1)
-    found = _tile_pairs(codes, tile["block"].to_numpy(), first, second, by_head)
+    found = _tile_pairs(codes, tile["block"].to_numpy(), first, second, range(start, end))
     source, target = np.hstack([np.empty((2, 0), np.int64), *found])
     return pa.table({"source": words.take(source), "target": words.take(target)})
 
 
+def _halved(members: DataFrame) -> DataFrame:
+    """Each member under both halves of its window, with a hash of its letters ``outside`` that."""
+    word, start, end = F.col("word"), F.col("start"), F.col("end")
+    middle = F.shiftright(start + end, 1)
+    halves = F.stack(F.lit(2), start, middle, middle, end).alias("start", "end")
+    outside = F.xxhash64(F.left(word, start), F.right(word, F.col("length") - end))
+    return members.select(word, "length", halves).withColumn("outside", outside)
+
+
+def _without_crowds(words: DataFrame, crowd: Column) -> Iterator[DataFrame]:
+    """Each word under its own length and the one below, in windows that cover all its places.
+
+    Two near words agree outside any window that holds their edit, so they are halved together. At
+    most ``crowd`` words stay together, unless the window is one place and the alphabet bounds them.
+    """
+    word, length, group = F.col("word"), F.col("length"), [*_WINDOW, "outside"]
+    lengths = F.explode(F.array(F.length(word), F.length(word) - 1)).alias("length")
+    uncut = words.select(word, lengths).where(length > 0)
+    uncut = uncut.withColumns({"start": F.lit(0), "end": length + 1})
+    while True:
+        members = _halved(uncut)
+        sizes = members.where(F.col("end") - F.col("start") > 1).groupBy(*group).count()
+        crowds = Lookup.measured(materialize_as_table(sizes.where(F.col("count") > crowd)))
+        if not crowds.size_bytes:
+            yield members
+            return
+        yield crowds.join_to(members, group, "left_anti")
+        uncut = materialize_as_table(crowds.join_to(members, group, "left_semi"))
+
+
 def _tiles(words: DataFrame, block_words: int) -> DataFrame:
-    """Each word under its own length and the one below, by both halves, in its block's tiles."""
+    """Each word in the tiles of its block, for every window under which it is compared."""
     word, length = F.col("word"), F.col("length")
     block_size = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(_BLOCK_LETTERS / length)))
-    lengths = F.explode(F.array(F.length(word), F.length(word) - 1)).alias("length")
-    members = words.select(word, lengths).where(length > 0)
-    # Buckets are half a block on average, so only those of a frequent half need cutting up.
+    members = reduce(DataFrame.unionByName, _without_crowds(words, _CROWD_BLOCKS * block_size))
+    # Buckets are half a block on average, so few need cutting up.
     bucket_count = F.ceil(2 * F.count("*") / block_size).alias("buckets")
-    per_length = Lookup.measured(members.groupBy("length").agg(bucket_count))
-    head = F.shiftright(length, 1)
-    half = F.when(F.col("by_head"), F.left(word, head)).otherwise(F.right(word, length - head))
-    members = with_salt(
-        per_length.join_to(members, "length")
-        .withColumn("by_head", F.explode(F.lit([True, False])))
-        .withColumn("bucket", F.pmod(F.xxhash64(half), "buckets")),
-        "word",
-    )
-    bucket = ["length", "by_head", "bucket"]
+    per_window = Lookup.measured(materialize_as_table(members.groupBy(*_WINDOW).agg(bucket_count)))
+    members = with_salt(per_window.join_to(members, _WINDOW), "word")
+    members = members.withColumn("bucket", F.pmod("outside", "buckets"))
     block_count = F.ceil(F.count("*") / block_size).alias("blocks")
-    sizes = members.groupBy(*bucket).agg(block_count, salts_present())
+    sizes = members.groupBy(*_BUCKET).agg(block_count, salts_present())
     return (
-        join_back(members, sizes, bucket)
+        join_back(members, sizes, _BUCKET)
         .withColumn("block", F.pmod(F.xxhash64(word, length), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .select(*bucket, "first", "second", "block", word)
+        .select(*_TILE, "block", word)
     )
 
 
@@ -142,9 +173,8 @@ def near_pairs(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     ``block_words`` sets the size of a task's matrices and has no effect on the result.
     """
-    tile = ["length", "by_head", "bucket", "first", "second"]
     tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.rdd.getNumPartitions())
-    tiles = _tiles(words, block_words).repartition(tasks, *tile).groupBy(*tile)
+    tiles = _tiles(words, block_words).repartition(tasks, *_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(_compare_tile, "source string, target string")
 
 

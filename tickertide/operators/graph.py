@@ -2,22 +2,23 @@
 
 Components take one ``source``, ``target`` row per link. The weighted computations take groups: an
 array of distinct ``nodes`` and a ``weight``, which links every two of them. What flows to a node
-from a group is the group's sum less the node's own part, so a step has one row per member of a
-group instead of one per pair.
+from a group is the group's sum less the node's own part, so a step's work follows the members of
+the groups instead of their pairs. The members are packed once and are not shuffled again.
 
-Every step is a join with a per-node table followed by an aggregate, so a hub's links are never
-gathered in one task. Lineage is cut in the shared checkpoint folder.
+A hub's links are never gathered in one task. Lineage is cut in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertide.operators.incidence import Incidence, Vectors, packed
 from tickertide.operators.lookup import Lookup
 from tickertide.workspace import materialize, materialize_as_table
 
@@ -25,7 +26,7 @@ DAMPING = 0.85
 RANK_TOLERANCE = 1e-9
 PROPAGATION_STEPS = 10
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECK = 5
 _MAX_STEPS = 1_000
 _HUB_SALTS = 256
 
@@ -84,39 +85,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return downward.toDF("node", "root")
 
 
-@contextmanager
-def memberships(groups: DataFrame) -> Iterator[DataFrame]:
-    """``group``, ``node`` and ``weight`` for the groups that link anything.
-
-    They are cached in the order of the groups, so summing over a group takes no shuffle whenever
-    the nodes' values fit a broadcast.
-    """
-    linking = groups.where(F.size("nodes") > 1)
-    numbered = materialize(linking.withColumn("group", F.monotonically_increasing_id()))
-    members = numbered.select("group", F.explode("nodes").alias("node"), "weight")
-    tasks = max(1, numbered.rdd.getNumPartitions())
-    members = members.repartition(tasks, "group").sortWithinPartitions("group").persist()
-    try:
-        yield members
-    finally:
-        members.unpersist()
-
-
-def _from_others(value: Column) -> Column:
-    """The weighted sum of a value over the other members of a row's group."""
-    return (F.sum(value).over(Window.partitionBy("group")) - value) * F.col("weight")
+def memberships(groups: DataFrame) -> AbstractContextManager[Incidence]:
+    """The packed members of the groups that link anything."""
+    return packed(groups.where(F.size("nodes") > 1).select("nodes", "weight"))
 
 
-def _strengths(members: DataFrame) -> DataFrame:
-    linked = members.withColumn("strength", _from_others(F.lit(1)))
-    return linked.groupBy("node").agg(F.sum("strength").alias("strength"))
-
-
-def _with_inflow(members: DataFrame, state: Lookup, sent: Column) -> DataFrame:
-    """Add to each node's state its ``inflow``: what its neighbours send, by the links' weights."""
-    flows = state.join_to(members, "node").withColumn("inflow", _from_others(sent))
-    kept = (F.max(name).alias(name) for name in state.rows.columns if name != "node")
-    return flows.groupBy("node").agg(*kept, F.sum("inflow").alias("inflow"))
+def _flow(nodes: Incidence, name: str, sent: Callable[[Vectors], np.ndarray]) -> None:
+    """Give each node the sum of what its neighbours send, by the links' weights."""
+    nodes.exchange(name, sent, lambda total, own, weight: (total - own) * weight)
 
 
 def page_rank(
@@ -128,31 +104,28 @@ def page_rank(
     undirected graph has real eigenvalues, so second-order Richardson iteration applies (Golub and
     Varga, 1961); in the worst case it takes under a third of the steps of power iteration.
     """
-    with memberships(groups) as members:
-        nodes = materialize(_strengths(members))
-        node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-        if not node_count:
-            return nodes.withColumn("centrality", F.lit(0.0))
-
-        strength, rank, earlier = F.col("strength"), F.col("rank"), F.col("earlier")
-        start = (1 - damping) / node_count + damping * strength / total_strength
-        ranks = nodes.withColumns({"rank": start, "earlier": start})
-        per_node = Lookup.measured(ranks)
-        walked = (1 - damping) / node_count + damping * F.col("inflow")
+    with memberships(groups) as nodes:
+        _flow(nodes, "strength", lambda v: v["one"])
+        count, total = nodes.totals(lambda v: v["one"], lambda v: v["strength"])
+        jump = (1 - damping) / count if nodes.count() else 0.0
         momentum = 2 / (1 + math.sqrt(1 - damping**2))
-        moved = earlier + momentum * (walked - earlier)
-        # A plain walk shrinks the error by the damping, so the change that it made bounds it.
-        error_bound = F.sum(F.abs(F.col("centrality") - earlier)) * damping / (1 - damping)
+        nodes.assign(rank=lambda v: jump + damping * v["strength"] / total)
+        nodes.assign(earlier=lambda v: v["rank"])
 
         for step in range(1, _MAX_STEPS + 1):
-            state = per_node.with_rows(ranks.drop("centrality", "inflow"))
-            ranks = _with_inflow(members, state, rank / strength).withColumns(
-                {"rank": moved, "earlier": rank, "centrality": walked}
+            _flow(nodes, "inflow", lambda v: v["rank"] / v["strength"])
+            nodes.assign(centrality=lambda v: jump + damping * v["inflow"])
+            nodes.assign(
+                rank=lambda v: v["earlier"] + momentum * (v["centrality"] - v["earlier"]),
+                earlier=lambda v: v["rank"],
             )
-            if step % _STEPS_PER_CHECKPOINT == 0:
-                ranks = materialize(ranks)
-                if ranks.agg(error_bound).first()[0] < tolerance:
-                    return ranks.select("node", "strength", "centrality")
+            if step % _STEPS_PER_CHECK == 0:
+                # A plain walk shrinks the error by the damping, so the change it made bounds it.
+                (change,) = nodes.totals(lambda v: abs(v["centrality"] - v["earlier"]))
+                if change * damping / (1 - damping) < tolerance:
+                    ranks = nodes.table("node", "strength", "centrality")
+                    summed = groups.agg(F.sum("weight")).schema[0].dataType
+                    return ranks.withColumn("strength", F.col("strength").cast(summed))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
@@ -162,15 +135,14 @@ def propagate(groups: DataFrame, known: DataFrame, steps: int = PROPAGATION_STEP
     Known values never change. The other nodes start at 0 and, in each step, all at once take the
     mean of their neighbours' values by the links' weights.
     """
-    value = F.col("value")
-    mean = F.when(F.col("is_known"), value).otherwise(F.col("inflow") / F.col("strength"))
-    with memberships(groups) as members:
-        nodes = _strengths(members).join(known, "node", "left")
-        values = materialize(nodes.withColumn("is_known", value.isNotNull()).fillna({"value": 0}))
-        per_node = Lookup.measured(values)
-        for step in range(1, steps + 1):
-            values = _with_inflow(members, per_node.with_rows(values), value)
-            values = values.withColumn("value", mean).drop("inflow")
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                values = materialize(values)
-    return values.select("node", "is_known", "value")
+    given = known.where(F.col("value").isNotNull()).fillna({"value": 0})
+    with memberships(groups) as nodes:
+        nodes.load(given.select("node", "value", F.lit(1.0).alias("is_known")))
+        _flow(nodes, "strength", lambda v: v["one"])
+        for _ in range(steps):
+            _flow(nodes, "inflow", lambda v: v["value"])
+            nodes.assign(
+                value=lambda v: np.where(v["is_known"], v["value"], v["inflow"] / v["strength"])
+            )
+        values = nodes.table("node", "is_known", "value")
+    return values.withColumn("is_known", F.col("is_known") > 0)

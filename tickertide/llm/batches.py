@@ -14,22 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertide.llm.words import readable
+from tickertide.workspace import BATCH_BYTES, limit_batches
 
-BATCH_BYTES = 2 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RESULT_ROWS = 256
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches unless the session sets one.
-
-    Spark's default holds tens of megabytes per task outside the heap, several times over.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts that exceed ``BATCH_BYTES`` by at most their last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -83,11 +83,11 @@ class _Load:
 
     def merge_posts(self, posts: PostTable, history: PostHistory | None) -> list[str]:
         """Returns the days with new or changed posts, those of earlier attempts included."""
-        paths, changed_days, versions = self.delivery.paths, self.delivery.notes("days"), []
-        if "posts" in paths:
-            archived = landed.read_post_files(posts.spark, paths["posts"])
+        kinds, changed_days, versions = self.delivery.counts, self.delivery.notes("days"), []
+        if "posts" in kinds:
+            archived = landed.read_post_files(posts.spark, self.delivery.paths("posts"))
             versions.append(feed.archive_versions(archived))
-        if "feed" in paths:
+        if "feed" in kinds:
             lines, quarantine = self.delivery.feed_lines(), self.records.invalid_lines
             versions.append(screen_delivered_lines(lines, quarantine, self.delivery))
         if versions:
@@ -163,7 +163,7 @@ def load_delivery(
             load.recount(in_community(posts.read_days(days), community), days, mentions)
             TickerRoster(mentions).update()
         add_page_files(delivery, pages)
-        if days or "pages" in delivery.paths:
+        if days or "pages" in delivery.counts:
             load.rescore(pages, TickerRoster(mentions).tickers(), sentiment, full_rules)
-        files = sum(map(len, delivery.paths.values()))
+        files = sum(delivery.counts.values())
         log.info("delivery %d: %d files changed %d days", delivery.number, files, len(days))

@@ -165,8 +165,8 @@ def load_modifier_words(spark: SparkSession, target: str, source: str | None = N
 
 def add_page_files(delivery: Delivery, target: PageTable) -> None:
     """Add a delivery's ``pages`` files to a page table, and the stray ones to its quarantine."""
-    if paths := delivery.paths.get("pages"):
-        pages, strays = landed.read_page_files(target.spark, paths)
+    if "pages" in delivery.counts:
+        pages, strays = landed.read_listed_pages(delivery.files("pages"))
         if count := (strays := materialize(strays.hint("rebalance"))).count():
             target.strays.append_once(strays, delivery.load_id)
             log.warning("quarantined %d page files with unusable names", count)

@@ -62,3 +62,14 @@ def test_pages_are_packed_from_a_store_that_is_not_mounted(spark, tmp_path):
     with session_setting(spark, "fs.viewfs.mounttable.crawls.link./in", folder.as_uri()):
         ingest.pack_page_files("viewfs://crawls/in", pages)
     assert_same_rows(pages.read().select("ticker", "html"), [("GME", "<p>")])
+
+
+def test_a_delivery_collects_no_page_paths(spark, inputs_with, crawl, tmp_path):
+    feed = crawl.with_name("feed")
+    feed.write_text(line(1, "2021-07-01", post(1, "2021-07-01", "GME"))[-1])
+    kinds = PostTable, PageTable, stored.MentionTable, stored.SentimentTable, DeliveryRecords
+    *tables, records = (kind(spark, f"{tmp_path}/{kind.__name__}") for kind in kinds)
+    load_delivery(inputs_with(), *tables, records, feed_files=str(feed), page_files=str(crawl))
+    added = {"mentions": 1.0, "sentiment": 0.4588}
+    expected = [(1, table, "GME", july(1), None, value) for table, value in added.items()]
+    assert_same_rows(records.change_log.read(), expected)

@@ -73,3 +73,14 @@ def test_a_delivery_collects_no_page_paths(spark, inputs_with, crawl, tmp_path):
     added = {"mentions": 1.0, "sentiment": 0.4588}
     expected = [(1, table, "GME", july(1), None, value) for table, value in added.items()]
     assert_same_rows(records.change_log.read(), expected)
+
+
+def test_a_first_load_collects_no_page_paths(spark, crawl, tmp_path):
+    texts = {"common_words": "yolo", "catalog": '{"symbol": "GME"}', "lexicon": "1\tgood\t2.0"}
+    for name, text in texts.items():
+        crawl.with_name(name).write_text(text)
+    crawl.with_name("feed").mkdir()
+    kinds = InputTables, PostTable, stored.InvalidLineTable
+    inputs, *tables = (kind(spark, f"{tmp_path}/{kind.__name__}") for kind in kinds)
+    ingest.load_landed_files(str(crawl.parent), inputs, *tables)
+    assert inputs["quote_pages"].count() == FILES
